@@ -1,15 +1,15 @@
 """A multinomial logistic model for the fare band.
 
 Trips with equal features and band are merged into one weighted row first. That leaves the loss
-exactly as it is, while the optimiser's passes read each repeated ride once.
+exactly as it is, while the fit's passes read each repeated ride once.
 """
 
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +18,13 @@ from fareloom.config import FEATURES
 from fareloom.functions.columns import all_of
 from fareloom.functions.fares import fare_band
 from fareloom.functions.missing import is_finite
-from fareloom.models.features import assembler
-from fareloom.models.fitted import WEIGHT, Fit, arrange_for_fit
+from fareloom.models.fitted import WEIGHT, Fit, NothingToLearn
+from fareloom.models.softmax import fit_softmax
 from fareloom.operators.metrics import LABEL, PREDICTION
+from fareloom.operators.spread import varies
 from fareloom.sources.tables import report_table
 from fareloom.workspace import materialize
 
-_COEFFICIENTS = "fare_class int, term string, coefficient double, n_trips bigint, objective double"
-
 
 @dataclass(frozen=True)
 class Logistic:
@@ -37,7 +36,6 @@ class Logistic:
 
     max_iter: int = 100
     c: float | None = None
-    tolerance: float = 1e-6
 
     @property
     def name(self) -> str:
@@ -46,16 +44,35 @@ class Logistic:
 
 
 LOGISTIC = Logistic()
-LOGISTIC_L2 = Logistic(max_iter=1000, c=1.0, tolerance=1e-8)
+LOGISTIC_L2 = Logistic(max_iter=1000, c=1.0)
 
 
-def merge_examples(
-    trips: DataFrame, features: Sequence[str] = FEATURES, by: Sequence[Column] = ()
-) -> DataFrame:
-    """Count the clean trips of each combination of features, band (as ``label``) and ``by``."""
-    names = [name.lower() for name in features]
-    groups = trips.groupBy(*by, *names, fare_band().alias(LABEL))
-    return materialize(groups.agg(F.count("*").alias(WEIGHT)))
+@dataclass(frozen=True)
+class BandModel:
+    """For each band that occurs, a row of ``coefficients``: one per feature, then the intercept.
+
+    ``objective`` is the penalised loss per trip that they reach on the ``n_trips`` training trips.
+    """
+
+    bands: list[int]
+    features: Sequence[str]
+    coefficients: np.ndarray
+    n_trips: int
+    objective: float
+
+    def pipeline(self) -> PipelineModel:
+        """A model that predicts the most probable band, or the lowest of equals, in plain SQL."""
+        terms = [*(f"`{name}`" for name in self.features), "1"]
+        margins = [
+            " + ".join(f"{value!r}D * {term}" for value, term in zip(row, terms))
+            for row in self.coefficients.tolist()
+        ]
+        band = str(self.bands[-1])
+        for k in reversed(range(len(margins) - 1)):
+            leads = " AND ".join(f"{margins[k]} >= {higher}" for higher in margins[k + 1 :])
+            band = f"if({leads}, {self.bands[k]}, {band})"
+        stage = SQLTransformer(statement=f"SELECT *, {band} AS {PREDICTION} FROM __THIS__")
+        return PipelineModel([stage])
 
 
 def fit_classifier(
@@ -63,91 +80,69 @@ def fit_classifier(
 ) -> Fit:
     """Fit the band classifier to clean trips."""
     started = time.perf_counter()
-    fit = fit_examples(merge_examples(train, features), logistic, features)
-    return Fit(fit.model, fit.n_train, time.perf_counter() - started)
+    model = fit_examples(merge_examples(train, features), logistic, features)
+    return Fit(model.pipeline(), model.n_trips, time.perf_counter() - started)
+
+
+def merge_examples(
+    trips: DataFrame, features: Sequence[str] = FEATURES, by: Sequence[Column] = ()
+) -> DataFrame:
+    """Count the clean trips of each combination of features, band (as ``label``) and ``by``."""
+    groups = trips.groupBy(*by, *features, fare_band().alias(LABEL))
+    return materialize(groups.agg(F.count("*").alias(WEIGHT)))
 
 
 def fit_examples(
     examples: DataFrame, logistic: Logistic = LOGISTIC, features: Sequence[str] = FEATURES
-) -> Fit:
-    """Fit to rows of :func:`merge_examples`. An infinite feature cannot be learned from.
+) -> BandModel:
+    """Fit to rows of :func:`merge_examples`. Those with an infinite feature get no weight.
 
-    Only the bands that occur become classes, since an empty class has no finite intercept.
+    The fit runs on centred and scaled features, with the penalty scaled to match, and its result is
+    translated back. Only bands that occur become classes, as an empty one has no finite intercept.
     """
-    started = time.perf_counter()
-    features = [name.lower() for name in features]
-    bands, n_examples, n_train = _census(examples, features)
+    usable = all_of(map(is_finite, features))
+    values = [F.when(usable, F.col(name).cast("double")) for name in features]
+    bands, n_trips, centre, scale = examples.agg(
+        F.array_sort(F.collect_set(F.when(usable, F.col(LABEL)))),
+        F.sum(WEIGHT),
+        F.array(*[F.when(varies(value), F.avg(value)).otherwise(F.min(value)) for value in values]),
+        F.array(*[F.when(varies(value), F.stddev_pop(value)).otherwise(1.0) for value in values]),
+    ).first()
     if not bands:
-        raise ValueError("there are no trips to train on")
-
-    vectors = assembler(features)
-    optimiser = LogisticRegression(
-        labelCol="class_index",
-        predictionCol="predicted_index",
-        weightCol=WEIGHT,
-        family="multinomial",
-        maxIter=logistic.max_iter,
-        tol=logistic.tolerance,
-        regParam=0.0 if logistic.c is None else 1 / (logistic.c * n_train),
-        standardization=False,
+        raise NothingToLearn
+
+    terms = {f"term_{n}": (F.col(name) - centre[n]) / scale[n] for n, name in enumerate(features)}
+    terms["intercept"] = F.lit(1.0)
+    standardised = examples.where(usable).select(
+        (F.array_position(F.lit(bands), F.col(LABEL)) - 1).cast("int").alias("class_index"),
+        (F.col(WEIGHT) / n_trips).alias("weight"),
+        *[term.alias(name) for name, term in terms.items()],
     )
-    usable = arrange_for_fit(examples.where(_all_finite(features)), [*features, LABEL], n_examples)
-    indexed = usable.withColumn("class_index", F.array_position(F.lit(bands), F.col(LABEL)) - 1)
-    softmax = optimiser.fit(vectors.transform(indexed))
-    band_of_index = f"array({', '.join(map(str, bands))})[int(predicted_index)]"
-    to_band = SQLTransformer(statement=f"SELECT *, {band_of_index} AS {PREDICTION} FROM __THIS__")
-    return Fit(PipelineModel([vectors, softmax, to_band]), n_train, time.perf_counter() - started)
+    strength = 0.0 if logistic.c is None else 1 / (logistic.c * n_trips)
+    ridge = np.append(strength / np.square(scale), 0.0)
+    found = fit_softmax(standardised, list(terms), len(bands), ridge, logistic.max_iter)
+
+    weights = found.coefficients[:, :-1] / scale
+    coefficients = np.column_stack([weights, found.coefficients[:, -1] - weights @ centre])
+    return BandModel(bands, features, coefficients, n_trips, found.objective)
 
 
 def coefficient_report(
     trips: DataFrame, logistic: Logistic = LOGISTIC_L2, features: Sequence[str] = FEATURES
 ) -> DataFrame:
-    """Fit to clean trips and list each band's weights and intercept.
+    """Fit to clean trips and list each band's weights and intercept, with the objective reached.
 
-    ``objective`` is the penalised loss per trip, computed afresh from the listed numbers. With
-    fewer than two bands there is nothing to tell apart, and the report is empty.
+    With fewer than two bands there is nothing to tell apart, and the report is empty.
     """
-    examples = merge_examples(trips, features)
-    bands, _, n_trips = _census(examples, features)
-    if len(bands) < 2:
-        return report_table(trips.sparkSession, [], _COEFFICIENTS)
-
-    _, softmax, _ = fit_examples(examples, logistic, features).model.stages
-    weights = softmax.coefficientMatrix.toArray()
-    terms = {
-        band: dict(zip(features, row.tolist()), intercept=float(intercept))
-        for band, row, intercept in zip(bands, weights, softmax.interceptVector.toArray())
-    }
-    penalty = 0.0 if logistic.c is None else float((weights**2).sum()) / (2 * logistic.c)
-    losses = examples.where(_all_finite(features)).agg(F.sum(F.col(WEIGHT) * _log_loss(terms)))
-    shared = {"n_trips": n_trips, "objective": (losses.first()[0] + penalty) / n_trips}
+    schema = "fare_class int, term string, coefficient double, n_trips bigint, objective double"
+    try:
+        model = fit_examples(merge_examples(trips, features), logistic, features)
+    except NothingToLearn:
+        return report_table(trips.sparkSession, [], schema)
+    shared = {"n_trips": model.n_trips, "objective": model.objective}
     rows = [
         {"fare_class": band, "term": term, "coefficient": coefficient, **shared}
-        for band, coefficients in terms.items()
-        for term, coefficient in coefficients.items()
+        for band, row in zip(model.bands, model.coefficients)
+        for term, coefficient in zip([*features, "intercept"], row)
     ]
-    return report_table(trips.sparkSession, rows, _COEFFICIENTS)
-
-
-def _all_finite(features: Sequence[str]) -> Column:
-    return all_of(map(is_finite, features))
-
-
-def _census(examples: DataFrame, features: Sequence[str]) -> tuple[list[int], int, int]:
-    """The bands that can be learned, the number of merged rows and the number of trips."""
-    bands = F.array_sort(F.collect_set(F.when(_all_finite(features), F.col(LABEL))))
-    return tuple(examples.agg(bands, F.count("*"), F.sum(WEIGHT)).first())
-
-
-def _log_loss(terms: dict[int, dict[str, float]]) -> Column:
-    """A row's softmax loss. The largest margin is taken out first so that nothing overflows."""
-    margins = {
-        band: sum(
-            F.lit(value) if term == "intercept" else F.col(term) * value
-            for term, value in coefficients.items()
-        )
-        for band, coefficients in terms.items()
-    }
-    largest = F.greatest(*margins.values())
-    own = F.coalesce(*[F.when(F.col(LABEL) == band, margin) for band, margin in margins.items()])
-    return largest - own + F.log(sum(F.exp(margin - largest) for margin in margins.values()))
+    return report_table(trips.sparkSession, rows if len(model.bands) > 1 else [], schema)

@@ -1,7 +1,5 @@
 """What the regressor and the classifier share: both are MLlib pipelines that add ``prediction``."""
 
-import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -14,13 +12,16 @@ from fareloom.sources import files
 # How many trips a merged training row stands for.
 WEIGHT = "weight"
 
-# The range of training rows per task. Below it, scheduling costs more than the work.
-MIN_ROWS_PER_TASK = 50_000
-MAX_ROWS_PER_TASK = 1_000_000
-
 _SAVED = "_saved"
 
 
+class NothingToLearn(ValueError):
+    """Raised when a model is asked to learn from no trips at all."""
+
+    def __init__(self) -> None:
+        super().__init__("there are no trips to train on")
+
+
 @dataclass(frozen=True)
 class Fit:
     """A fitted model, the number of trips it learned from and the seconds that took."""
@@ -30,20 +31,6 @@ class Fit:
     train_time: float
 
 
-def arrange_for_fit(examples: DataFrame, keys: Sequence[str], n_examples: int) -> DataFrame:
-    """Partition merged training rows for a fit that passes over them hundreds of times.
-
-    Their placement and order depend on their ``keys`` alone, so the model does not depend on how
-    the trips were stored.
-    """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(
-        min(cores, math.ceil(n_examples / MIN_ROWS_PER_TASK)),
-        math.ceil(n_examples / MAX_ROWS_PER_TASK),
-    )
-    return examples.repartition(n_tasks, *keys).sortWithinPartitions(*keys)
-
-
 def predict(model: PipelineModel, rows: DataFrame, output: str = PREDICTION) -> DataFrame:
     """Add the model's prediction to every row of a table or stream, inside the JVM."""
     scored = model.transform(with_lower_case_names(rows))

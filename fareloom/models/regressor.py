@@ -20,11 +20,15 @@ from pyspark.sql import functions as F
 from fareloom.config import FARE, FEATURES, SEED
 from fareloom.functions.missing import is_finite
 from fareloom.models.features import assembler
-from fareloom.models.fitted import WEIGHT, Fit, arrange_for_fit, with_lower_case_names
+from fareloom.models.fitted import WEIGHT, Fit, NothingToLearn, with_lower_case_names
 from fareloom.operators.metrics import LABEL
 from fareloom.operators.quantiles import feature_distributions
 from fareloom.workspace import materialize
 
+# The range of cells per task. With fewer, scheduling a task costs more than running it.
+MIN_CELLS_PER_TASK = 50_000
+MAX_CELLS_PER_TASK = 1_000_000
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -67,7 +71,7 @@ def fit_regressor(
     )
     n_cells, n_train = cells.agg(F.count(LABEL), F.sum("n")).first()
     if not n_cells:
-        raise ValueError("there are no trips to train on")
+        raise NothingToLearn
 
     vectors = assembler(levels)
     booster = GBTRegressor(
@@ -80,7 +84,7 @@ def fit_regressor(
         maxBins=trees.bins,
         seed=trees.seed,
     )
-    examples = arrange_for_fit(cells.where(F.col(WEIGHT) > 0), levels, n_cells)
+    examples = _arrange(cells.where(F.col(WEIGHT) > 0), levels, n_cells)
     model = PipelineModel([*binning.stages, vectors, booster.fit(vectors.transform(examples))])
     return Fit(model, n_train, time.perf_counter() - started)
 
@@ -118,10 +122,24 @@ def errors_by_tree(
     n_merged = merged.count()
     if not n_merged:
         return [[None] * booster.getNumTrees for _ in losses]
-    examples = vectors.transform(arrange_for_fit(merged, [*vectors.getInputCols(), LABEL], n_merged))
+    examples = vectors.transform(_arrange(merged, [*vectors.getInputCols(), LABEL], n_merged))
     return [list(booster.evaluateEachIteration(examples, loss)) for loss in losses]
 
 
+def _arrange(cells: DataFrame, keys: Sequence[str], n_cells: int) -> DataFrame:
+    """Partition cells for MLlib's many passes.
+
+    Their placement and order depend on their ``keys`` alone, so the model does not depend on how
+    the trips were stored.
+    """
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(
+        min(cores, math.ceil(n_cells / MIN_CELLS_PER_TASK)),
+        math.ceil(n_cells / MAX_CELLS_PER_TASK),
+    )
+    return cells.repartition(n_tasks, *keys).sortWithinPartitions(*keys)
+
+
 def _binning(edges: dict[str, list[float]]) -> tuple[PipelineModel, list[str]]:
     """The stages that turn features into bin numbers, and the columns that hold those."""
     bucketizer = Bucketizer(

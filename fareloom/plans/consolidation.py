@@ -40,10 +40,7 @@ def consolidate(
     A rerun replaces the table. It may lie in the landing folder, but not where the pattern would
     pick it up, since the next run would then double every row.
     """
-    files.require_apart(spark, output, landing)
-    inside, target = files.qualified(spark, landing) + "/", files.qualified(spark, output)
-    if target.startswith(inside) and name_matches(target[len(inside) :].split("/")[0], pattern):
-        raise ValueError(f"the output {output} would itself match {pattern}")
+    _require_clear_of_files(spark, output, landing, pattern)
     return write_table(read_many(spark, landing, pattern), output)
 
 
@@ -61,8 +58,9 @@ def run_consolidated_workload(
     ``month`` is the name of that one file, by default the last. Both the returned figures and the
     timing report have a ``scope`` of ``month`` or ``all``.
     """
-    files.require_apart(spark, output, lookup)
-    files.require_apart(spark, report, landing, lookup, output)
+    files.require_all_apart(spark, lookup, output, report)
+    for location in (output, report):
+        _require_clear_of_files(spark, location, landing, pattern)
     month = month or matching_entries(spark, landing, pattern)[-1]
     one_file = read_many(spark, landing, pattern).where(F.col(SOURCE_FILE) == month)
 
@@ -75,3 +73,12 @@ def run_consolidated_workload(
 
     write_report(scoped({scope: run.timings() for scope, run in runs.items()}), report)
     return scoped({scope: run.summary() for scope, run in runs.items()})
+
+
+def _require_clear_of_files(spark: SparkSession, output: str, landing: str, pattern: str) -> None:
+    if files.lies_within(spark, landing, output):
+        raise ValueError(f"writing to {output} would replace the landing folder")
+    if files.lies_within(spark, output, landing):
+        below = files.qualified(spark, output).removeprefix(files.qualified(spark, landing))
+        if name_matches(below.split("/")[1], pattern):
+            raise ValueError(f"the output {output} would itself match {pattern}")

@@ -103,10 +103,10 @@ def cross_validate(trips: DataFrame, n_folds: int = 5, logistic: Logistic = LOGI
 
     def judge(fold: int) -> dict:
         inside = F.col("fold") == fold
-        fit = fit_examples(examples.where(~inside), logistic)
-        scored = predict(fit.model, examples.where(inside))
+        model = fit_examples(examples.where(~inside), logistic)
+        scored = predict(model.pipeline(), examples.where(inside))
         found = classification_metrics(scored, weight=WEIGHT).first()
-        return {"fold": fold, "n_train": fit.n_train, "n_test": found.n_trips, **found.asDict()}
+        return {"fold": fold, "n_train": model.n_trips, "n_test": found.n_trips, **found.asDict()}
 
     rows = map_concurrently(trips.sparkSession, judge, folds if len(folds) > 1 else [])
     schema = (

@@ -1,6 +1,7 @@
 """Folder listings and marker files, through the same Hadoop file systems that Spark reads from."""
 
 import re
+from itertools import combinations
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import SparkSession
 
 def child(folder: str, name: str) -> str:
     """The location of ``name`` inside ``folder``."""
-    return f"{str(folder).rstrip('/')}/{name}"
+    return f"{folder.rstrip('/')}/{name}"
 
 
 def literal(location: str) -> str:
@@ -58,9 +59,19 @@ def touch(spark: SparkSession, location: str) -> None:
     file_system.create(path).close()
 
 
-def require_apart(spark: SparkSession, output: str, *inputs: str) -> None:
-    """Refuse an output location if replacing it would take one of the inputs along."""
-    replaced = qualified(spark, output) + "/"
-    for location in inputs:
-        if (qualified(spark, location) + "/").startswith(replaced):
-            raise ValueError(f"writing to {output} would replace the input {location}")
+def lies_within(spark: SparkSession, location: str, folder: str) -> bool:
+    """Whether the location is the folder itself or anywhere below it."""
+    return f"{qualified(spark, location)}/".startswith(f"{qualified(spark, folder)}/")
+
+
+def require_apart(spark: SparkSession, output: str, *others: str) -> None:
+    """Refuse an output that would replace one of the other locations or become a part of one."""
+    for other in others:
+        if lies_within(spark, other, output) or lies_within(spark, output, other):
+            raise ValueError(f"{output} and {other} must not overlap")
+
+
+def require_all_apart(spark: SparkSession, *locations: str) -> None:
+    """Refuse locations of which any two overlap."""
+    for first, second in combinations(locations, 2):
+        require_apart(spark, first, second)

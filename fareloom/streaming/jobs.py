@@ -1,12 +1,10 @@
-"""The streaming jobs. Each takes streams of raw trips and starts a query that keeps one table.
+"""The streaming jobs. Each takes a stream of raw trips and starts a query that keeps one table.
 
 None sets a watermark. Trips arrive up to weeks late and a faulty meter can date one years ahead,
 which would push a watermark past every real trip. State instead holds one small row per group, so
 it grows with the calendar and not with the traffic.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +15,18 @@ from fareloom.config import (
     PASSENGERS,
     PICKUP_TIME,
     PICKUP_ZONE,
+    SOURCE_FILE,
     TIP,
     TRIP_ID,
 )
 from fareloom.functions.fares import fare_band, fare_formula
+from fareloom.functions.patterns import column_matches
 from fareloom.functions.times import hour_start, month_label
 from fareloom.models.fitted import is_saved, load_model, predict, save_model
 from fareloom.models.regressor import TREES_50, Trees, fit_regressor
 from fareloom.models.tariff import RULE_OF_THUMB, Tariff
 from fareloom.operators.cleaning import clean
 from fareloom.operators.file_stats import workload_figures
-from fareloom.operators.layouts import monthly_rows
 from fareloom.operators.lookup import join_lookup
 from fareloom.operators.means import group_mean
 from fareloom.operators.metrics import LABEL, PREDICTION, error_measures
@@ -35,11 +34,9 @@ from fareloom.sources import files
 from fareloom.streaming.sinks import LiveTable, Output, append_rows, publish_totals, upsert_groups
 
 
-def consolidate(
-    layouts: Sequence[DataFrame], output: Output, pattern: str = MONTHLY_PATTERN
-) -> LiveTable:
-    """Append the monthly files' rows from several streams, one per layout, to a single table."""
-    return append_rows(monthly_rows(layouts, pattern), output)
+def consolidate(trips: DataFrame, output: Output, pattern: str = MONTHLY_PATTERN) -> LiveTable:
+    """Append all columns of the rows whose ``source_file`` fits the pattern."""
+    return append_rows(trips.where(column_matches(SOURCE_FILE, pattern)), output)
 
 
 def clean_and_enrich(trips: DataFrame, zones: DataFrame, output: Output) -> LiveTable:

@@ -1,8 +1,11 @@
 """Trip files as a stream."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fareloom.operators.layouts import union_all
 from fareloom.sources import files
 from fareloom.sources.tables import read_table
 
@@ -27,3 +30,8 @@ def read_stream(
         folder, _, name = path.rpartition("/")
         path = f"{folder or '.'}/{{{name}}}"
     return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
+
+
+def read_streams(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """Stream several locations, each with its own schema, as one stream in the united layout."""
+    return union_all([read_stream(spark, location) for location in locations])

@@ -1,5 +1,6 @@
 """Compare Spark's results with DuckDB's or with expected rows."""
 
+import csv
 import math
 from pathlib import Path
 
@@ -25,6 +26,13 @@ def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def read_report(folder: Path) -> list[dict[str, str]]:
+    """The rows of a report, which must be a single CSV file, as another tool would read them."""
+    (path,) = folder.glob("*.csv")
+    with path.open(newline="") as lines:
+        return list(csv.DictReader(lines))
+
+
 def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     """Order does not matter, repeats do, and NaN differs from null."""
     actual, expected = (

@@ -3,6 +3,7 @@ import os
 import pytest
 
 from fareloom.session import build_session
+from tests.samples import odd_tables, write_data_dir
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +14,9 @@ def spark():
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "3g",
+            # Thousands of tiny jobs never repay the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             # A zone with daylight saving shows up any wall-clock time that gets shifted.
             "spark.sql.session.timeZone": "America/Chicago",
         },
@@ -29,3 +33,22 @@ def small_data():
 @pytest.fixture(scope="session")
 def medium_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory):
+    return write_data_dir(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_data_dir(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def lookup_csv(tmp_path):
+    """A made-up lookup with Windows line ends, in which zone 2 is listed twice and 5 not at all."""
+    lines = ["LocationID,Borough,Zone", "1,North,Quay", "2,N/A,Hill", '2,South,"Hill, Upper"']
+    path = tmp_path / "lookup.csv"
+    path.write_bytes("\r\n".join([*lines, "3,South,Dock", "4,South,Park", ""]).encode())
+    return str(path)
