@@ -51,19 +51,20 @@ def distinct_profile(rows: DataFrame, by: str) -> DataFrame:
     The overall rows have null in ``by``, which must not be null in the data. They come from merging
     the groups' HyperLogLog sketches, so only sketches are shuffled.
     """
-
-    def tally(name: str) -> Column:
-        # Hashing first gives one input type for all columns, and makes empty text count.
-        hashed = F.when(is_present(rows, name), F.xxhash64(column(name)))
-        return F.struct(
-            F.count(present_value(rows, name)).alias("n"),
-            F.hll_sketch_agg(hashed, SKETCH_BITS).alias("sketch"),
-        )
-
+    # Hashing first gives one input type for all columns, and makes empty text count. As a step of
+    # its own it runs in generated code, which the arguments of a sketch would not.
+    hashes = {
+        f"hash_{index}": F.when(is_present(rows, name), F.xxhash64(column(name)))
+        for index, name in enumerate(rows.columns)
+    }
+    tallies = [
+        F.expr(f"struct(count({name}) AS n, hll_sketch_agg({name}, {SKETCH_BITS}) AS sketch)")
+        for name in hashes
+    ]
     lanes = (
-        rows.withColumn("_lane", F.spark_partition_id() % SKETCH_LANES)
-        .groupBy(column(by).alias("scope"), "_lane")
-        .agg(F.array(*map(tally, rows.columns)).alias("tallies"))
+        rows.withColumns({"lane": F.spark_partition_id() % SKETCH_LANES, **hashes})
+        .groupBy(column(by).alias("scope"), "lane")
+        .agg(F.array(*tallies).alias("tallies"))
         .select("scope", F.posexplode("tallies").alias("index", "tally"))
         .withColumn("scope", F.explode(F.array("scope", F.lit(None))))
     )

@@ -32,6 +32,22 @@ def tail(rows: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
     return rows.orderBy(*map(F.desc, order_by)).limit(n)
 
 
+def outskirts(rows: DataFrame, key: str, wanted: Column, n: int = 5) -> DataFrame:
+    """The rows at both ends of the key's range, as far in as it takes to hold ``n`` wanted ones.
+
+    Any number of heads and tails can then be taken for the price of about one scan. That scan finds
+    the extremes of some random lanes; the ``n``-th of those becomes a filter, with which Parquet
+    skips nearly all of a table whose keys rise with arrival.
+    """
+    lanes = rows.where(wanted).groupBy(F.pmod(F.xxhash64(key), F.lit(10 * n)))
+    extremes = lanes.agg(F.min(key).alias("low"), F.max(key).alias("high")).collect()
+    if len(extremes) < n:
+        return rows
+    low = sorted(lane.low for lane in extremes)[n - 1]
+    high = sorted(lane.high for lane in extremes)[-n]
+    return materialize(rows.where((F.col(key) <= low) | (F.col(key) >= high)))
+
+
 def top_per_group(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column], n: int, rank: str
 ) -> DataFrame:

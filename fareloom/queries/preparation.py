@@ -20,7 +20,7 @@ from fareloom.models.features import VECTOR, assemble
 from fareloom.operators import cleaning
 from fareloom.operators.lookup import join_coverage, join_lookup
 from fareloom.operators.metrics import LABEL
-from fareloom.operators.ranking import head, tail
+from fareloom.operators.ranking import head, outskirts, tail
 from fareloom.plans.quarantine import clean_with_quarantine
 from fareloom.queries.sql import CLEAN_SQL, DISTANCE_SQL, FARE_SQL, FORMULA_SQL
 from fareloom.sources import files
@@ -167,6 +167,7 @@ FULL JOIN (
 def preview_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last five raw and clean trips by ``trip_id``."""
     raw = cleaning.project(load(spark, data_dir, "trips"), [TRIP_ID, *MODEL_COLUMNS])
+    raw = outskirts(raw, TRIP_ID, cleaning.is_clean(raw))
     ends = [
         take(rows, order_by=[TRIP_ID]).withColumns({"stage": F.lit(stage), "side": F.lit(side)})
         for stage, rows in (("raw", raw), ("clean", cleaning.clean(raw, keep=[TRIP_ID])))

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from fareloom.operators.ranking import among_lowest, head, tail
+from fareloom.operators.ranking import among_lowest, head, outskirts, tail
 from tests.compare import tuples
 from tests.samples import frame_of
 
@@ -47,3 +47,11 @@ def test_head_and_tail_follow_the_order_not_the_layout(spark):
     assert tuples(head(rows, 2, ["key"])) == [(1,), (2,)]
     assert sorted(tuples(tail(rows, ["key"], 2))) == [(4,), (5,)]
     assert head(rows, 9).count() == 5
+
+
+@pytest.mark.parametrize("wanted", [range(1000), range(400, 600), range(500, 502)])
+def test_outskirts_hold_both_ends_of_all_rows_and_of_the_wanted_ones(spark, wanted):
+    near = outskirts(spark.range(1000), "id", F.col("id").between(wanted[0], wanted[-1]), n=3)
+    found = {key for (key,) in tuples(near)}
+    assert found >= {0, 1, 2, *wanted[:3], *wanted[-3:], 997, 998, 999}
+    assert len(found & set(wanted)) < 20
