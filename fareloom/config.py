@@ -4,6 +4,7 @@
 TRIP_ID = "trip_id"
 SOURCE_FILE = "source_file"
 PICKUP_TIME = "pickup_ts"
+DROPOFF_TIME = "dropoff_ts"
 DISTANCE = "trip_distance"
 PASSENGERS = "passenger_count"
 PICKUP_ZONE = "pulocationid"

@@ -44,6 +44,7 @@ def with_lower_case_names(rows: DataFrame) -> DataFrame:
 
 def save_model(spark: SparkSession, model: PipelineModel, location: str) -> None:
     """Save a model in place of an earlier one, and mark it once all its parts are there."""
+    files.require_replaceable(spark, location, parts="metadata|stages")
     model.write().overwrite().save(location)
     files.touch(spark, files.child(location, _SAVED))
 

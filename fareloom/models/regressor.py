@@ -19,14 +19,14 @@ from pyspark.sql import functions as F
 
 from fareloom.config import FARE, FEATURES, SEED
 from fareloom.functions.missing import is_finite
-from fareloom.models.features import assembler
+from fareloom.models.features import VECTOR, assembler
 from fareloom.models.fitted import WEIGHT, Fit, NothingToLearn, with_lower_case_names
 from fareloom.operators.metrics import LABEL
-from fareloom.operators.quantiles import feature_distributions
+from fareloom.operators.quantiles import bin_edges
 from fareloom.workspace import materialize
 
 # The range of cells per task. With fewer, scheduling a task costs more than running it.
-MIN_CELLS_PER_TASK = 50_000
+MIN_CELLS_PER_TASK = 25_000
 MAX_CELLS_PER_TASK = 1_000_000
 
 
@@ -51,7 +51,10 @@ TREES_100 = Trees(n_trees=100, bins=256)
 
 
 def fit_regressor(
-    train: DataFrame, trees: Trees = TREES_50, features: Sequence[str] = FEATURES, target: str = FARE
+    train: DataFrame,
+    trees: Trees = TREES_50,
+    features: Sequence[str] = FEATURES,
+    target: str = FARE,
 ) -> Fit:
     """Fit boosted trees to clean trips. An infinite target cannot be learned and gets no weight."""
     started = time.perf_counter()
@@ -84,27 +87,12 @@ def fit_regressor(
         maxBins=trees.bins,
         seed=trees.seed,
     )
-    examples = _arrange(cells.where(F.col(WEIGHT) > 0), levels, n_cells)
-    model = PipelineModel([*binning.stages, vectors, booster.fit(vectors.transform(examples))])
+    arranged = _arrange(cells.where(F.col(WEIGHT) > 0), levels, n_cells)
+    examples = materialize(vectors.transform(arranged).select(VECTOR, LABEL, WEIGHT))
+    model = PipelineModel([*binning.stages, vectors, booster.fit(examples)])
     return Fit(model, n_train, time.perf_counter() - started)
 
 
-def bin_edges(train: DataFrame, features: Sequence[str], bins: int) -> dict[str, list[float]]:
-    """The lowest value of each of a feature's bins, of which there are at most ``bins``.
-
-    A feature with few values gets a bin for each. Otherwise the bins are about equally full, and a
-    value goes where its middle trip would, so that a very common one has a bin to itself.
-    """
-    middle = (F.col("running") - F.col("weight") / 2) / F.col("total")
-    bin_id = F.when(F.col("n_points") <= bins, F.col("value")).otherwise(F.floor(middle * bins))
-    lowest = feature_distributions(train, features).groupBy("feature", bin_id).agg(F.min("value"))
-    edges: dict[str, list[float]] = {name: [] for name in features}
-    for name, _, value in lowest.collect():
-        if math.isfinite(value):
-            edges[name].append(value)
-    return {name: sorted(values) for name, values in edges.items()}
-
-
 def errors_by_tree(
     model: PipelineModel, trips: DataFrame, losses: Sequence[str], target: str = FARE
 ) -> list[list[float | None]]:
@@ -119,10 +107,9 @@ def errors_by_tree(
         .agg(F.count("*").alias(WEIGHT))
         .where(is_finite(LABEL))
     )
-    n_merged = merged.count()
-    if not n_merged:
+    if merged.isEmpty():
         return [[None] * booster.getNumTrees for _ in losses]
-    examples = vectors.transform(_arrange(merged, [*vectors.getInputCols(), LABEL], n_merged))
+    examples = vectors.transform(merged)
     return [list(booster.evaluateEachIteration(examples, loss)) for loss in losses]
 
 

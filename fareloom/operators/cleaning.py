@@ -9,9 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.config import MODEL_COLUMNS, POSITIVE_COLUMNS, SOURCE_FILE
+from fareloom.config import FARE, MODEL_COLUMNS, POSITIVE_COLUMNS, SOURCE_FILE
 from fareloom.functions.columns import all_of, column, require_columns
-from fareloom.functions.missing import is_present
+from fareloom.functions.missing import is_present, without_nan
 
 
 def project(
@@ -95,3 +95,20 @@ def funnel(trips: DataFrame, by: Sequence[str] = (SOURCE_FILE,)) -> DataFrame:
         F.count_if(complete & positive).alias("n_clean"),
     )
     return counts.withColumn("kept_share", F.try_divide("n_clean", "n_raw"))
+
+
+def missing_patterns(trips: DataFrame) -> DataFrame:
+    """Group trips by the set of columns they lack, with how many are clean and their mean fare.
+
+    Values that are missing together point to a cause, such as one way of booking. If those trips'
+    fares differ from the rest, dropping them tilts the modelling table.
+    """
+    flags = {f"lacks_{index}": name for index, name in enumerate(trips.columns)}
+    lacking = [(~is_present(trips, name)).alias(flag) for flag, name in flags.items()]
+    names = F.concat_ws(",", *[F.when(F.col(flag), name) for flag, name in flags.items()])
+    patterns = trips.groupBy(*lacking).agg(
+        F.count("*").alias("n_trips"),
+        F.count_if(is_clean(trips)).alias("n_clean"),
+        F.avg(without_nan(FARE)).alias("mean_fare"),
+    )
+    return patterns.select(names.alias("missing_columns"), "n_trips", "n_clean", "mean_fare")

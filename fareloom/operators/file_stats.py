@@ -5,11 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fareloom.config import DISTANCE, FARE, PICKUP_TIME, PICKUP_ZONE, SOURCE_FILE, TRIP_ID
+from fareloom.config import DISTANCE, FARE, PICKUP_ZONE, SOURCE_FILE
 from fareloom.functions.fares import fare_formula
-from fareloom.functions.hashing import fingerprint
 from fareloom.functions.missing import without_nan
-from fareloom.functions.times import month_label, month_start
 from fareloom.operators.lookup import with_match_count
 from fareloom.operators.profile import present_cells
 from fareloom.operators.spread import added_squares, moments, sample_stddev, stddev_from_squares
@@ -63,52 +61,3 @@ def cumulative_stats(trips: DataFrame) -> DataFrame:
         F.try_divide(F.sum("fares").over(so_far), F.sum("n_fares").over(so_far)).alias("mean_fare"),
         stddev_from_squares(squares, n_distances).alias("distance_stddev"),
     )
-
-
-def record_columns(trips: DataFrame) -> list[str]:
-    """The columns that the meter sent, as opposed to those given to a row when it landed."""
-    return [name for name in trips.columns if name.lower() not in (TRIP_ID, SOURCE_FILE)]
-
-
-def audit_files(trips: DataFrame) -> DataFrame:
-    """Count each file's undated trips, its trips from other months and its resent records.
-
-    A record is resent if a row with a lower ``trip_id``, in any file, has the same
-    :func:`record_columns`. A month is foreign if its label is not part of the file's name.
-    """
-    months = trips.groupBy(SOURCE_FILE, month_start(PICKUP_TIME).alias("month")).agg(
-        F.count("*").alias("n"), F.min(PICKUP_TIME).alias("first"), F.max(PICKUP_TIME).alias("last")
-    )
-    undated = F.col("month").isNull()
-    foreign = ~F.col(SOURCE_FILE).contains(month_label("month"))
-    dates = months.groupBy(SOURCE_FILE).agg(
-        F.sum("n").alias("n_rows"),
-        F.sum(F.when(undated, F.col("n")).otherwise(0)).alias("n_undated"),
-        F.sum(F.when(foreign, F.col("n")).otherwise(0)).alias("n_outside_month"),
-        F.min("first").alias("first_pickup"),
-        F.max("last").alias("last_pickup"),
-    )
-    audited = dates.join(_originals(trips), F.xxhash64(SOURCE_FILE) == F.col("file_id"), "left")
-    return audited.select(
-        SOURCE_FILE,
-        "n_rows",
-        "n_undated",
-        "n_outside_month",
-        (F.col("n_rows") - F.coalesce("n_originals", F.lit(0))).alias("n_repeats"),
-        "first_pickup",
-        "last_pickup",
-    )
-
-
-def _originals(trips: DataFrame) -> DataFrame:
-    """Count the records that each file was the first to hold.
-
-    Records and file names travel as hashes, so the shuffle carries 32 bytes per record and the
-    aggregate stays a hash aggregate. Copies within a task are merged before they are sent.
-    """
-    return (
-        trips.groupBy(*fingerprint(record_columns(trips)))
-        .agg(F.min_by(F.xxhash64(SOURCE_FILE), TRIP_ID).alias("file_id"))
-        .groupBy("file_id")
-        .agg(F.count("*").alias("n_originals"))
-    )

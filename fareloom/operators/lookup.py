@@ -1,9 +1,9 @@
 """Join trips to a lookup.
 
 Joins follow SQL: a null key matches nothing, and a key that is listed twice doubles its trips.
-Lookups carry no broadcast hint. Spark compares their size on disk with
-``spark.sql.autoBroadcastJoinThreshold``, and beyond it shuffles and splits skewed keys adaptively.
-Wherever only totals are wanted, trips are reduced to one row per key before they meet the lookup.
+Nothing is broadcast before its size has been checked. Beyond the limits both sides are shuffled,
+and adaptive execution splits the partitions of hot keys. Wherever only totals are wanted, trips are
+reduced to one row per key before they meet the lookup.
 """
 
 from pyspark.sql import DataFrame
@@ -11,10 +11,17 @@ from pyspark.sql import functions as F
 
 from fareloom.config import PICKUP_ZONE, ZONE_ID
 from fareloom.functions.columns import column_type
+from fareloom.workspace import materialize
 
-# Some tens of megabytes for the narrow, numeric tables that jobs derive and join back.
+# The limit for a lookup, by its size on disk.
+MAX_BROADCAST_BYTES = 10 * 2**20
+
+# The limit for the narrow tables that jobs derive and join back: some tens of megabytes.
 MAX_BROADCAST_ROWS = 500_000
 
+# The most keys that are turned into a filter instead of being joined.
+MAX_LISTED_KEYS = 1000
+
 
 def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     """Mark a derived table for broadcast if its counted size allows; otherwise it is shuffled.
@@ -24,6 +31,18 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
     return F.broadcast(rows) if n_rows <= MAX_BROADCAST_ROWS else rows
 
 
+def keep_listed(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose key is in ``keys``, a table of distinct values in a column of the same name.
+
+    A few keys become a filter, which lets the scan skip whole files and row groups.
+    """
+    (key,) = keys.columns
+    listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
+    if len(listed) <= MAX_LISTED_KEYS:
+        return rows.where(F.col(key).isin(listed))
+    return rows.join(materialize(keys), key, "semi")
+
+
 def align_key(
     lookup: DataFrame, trips: DataFrame, trip_key: str = PICKUP_ZONE, lookup_key: str = ZONE_ID
 ) -> DataFrame:
@@ -42,7 +61,7 @@ def join_lookup(
     how: str = "inner",
 ) -> DataFrame:
     """Pair each trip with every lookup row of its key, keeping both key columns."""
-    lookup = align_key(lookup, trips, trip_key, lookup_key)
+    lookup = _join_side(align_key(lookup, trips, trip_key, lookup_key))
     return trips.join(lookup, trips[trip_key] == lookup[lookup_key], how)
 
 
@@ -52,7 +71,7 @@ def with_match_count(
     """Add ``n_matches``, the number of lookup rows for a trip's key. No trip is lost or doubled."""
     keys = align_key(lookup, trips, trip_key, lookup_key)
     matches = keys.groupBy(F.col(lookup_key).alias(trip_key)).agg(F.count("*").alias("n_matches"))
-    return trips.join(matches, trip_key, "left").fillna({"n_matches": 0})
+    return trips.join(_join_side(matches), trip_key, "left").fillna({"n_matches": 0})
 
 
 def trips_per_lookup_row(
@@ -96,3 +115,53 @@ def join_coverage(
         (n_trips * n_lookup_rows).alias("n_joined"),
         status.alias("status"),
     )
+
+
+def edition_changes(
+    trips: DataFrame,
+    old: DataFrame,
+    new: DataFrame,
+    trip_key: str = PICKUP_ZONE,
+    lookup_key: str = ZONE_ID,
+) -> DataFrame:
+    """The keys whose rows differ between two editions of a lookup, and the trips that this touches.
+
+    ``status`` is ``added``, ``removed`` or ``changed``. ``joined_change`` is the number of rows that
+    the inner join gains, or loses, by moving to the new edition.
+    """
+    editions = [
+        align_key(edition, trips, trip_key, lookup_key).select(*old.columns, F.lit(is_new).alias("_new"))
+        for edition, is_new in ((old, False), (new, True))
+    ]
+    in_old, in_new = F.col("in_old"), F.col("in_new")
+    changed = (
+        DataFrame.union(*editions)
+        .where(F.col(lookup_key).isNotNull())
+        .groupBy(*old.columns)
+        .agg(F.count_if(~F.col("_new")).alias("in_old"), F.count_if("_new").alias("in_new"))
+        .groupBy(F.col(lookup_key).alias("zone_id"))
+        .agg(
+            F.sum(in_old).alias("n_old_rows"),
+            F.sum(in_new).alias("n_new_rows"),
+            F.bool_or(in_old != in_new).alias("differs"),
+        )
+        .where("differs")
+        .drop("differs")
+    )
+    per_key = trips.groupBy(F.col(trip_key).alias("zone_id")).agg(F.count("*").alias("n_trips"))
+    n_old, n_new = F.col("n_old_rows"), F.col("n_new_rows")
+    status = F.when(n_old == 0, "added").when(n_new == 0, "removed").otherwise("changed")
+    return (
+        changed.join(per_key, "zone_id", "left")
+        .fillna({"n_trips": 0})
+        .withColumns({"joined_change": F.col("n_trips") * (n_new - n_old), "status": status})
+    )
+
+
+def _join_side(lookup: DataFrame) -> DataFrame:
+    """Broadcast a small lookup, and compute a large one in advance.
+
+    Spark splits a hot key only if no step such as an aggregate lies between a shuffle and the join.
+    """
+    size = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return F.broadcast(lookup) if size <= MAX_BROADCAST_BYTES else materialize(lookup)

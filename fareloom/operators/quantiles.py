@@ -5,6 +5,7 @@ output more than a sketch of this precision would, and it does so in generated c
 ``percentile_approx``, it also never sends one sketch per input split to a hot group's single task.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -75,3 +76,19 @@ def equal_size_cuts(rows: DataFrame, features: Sequence[str], bins: int) -> Data
     found = quantiles(feature_distributions(rows, features), "feature", shares)
     cuts = found.select("feature", "n_values", F.posexplode("quantiles").alias("index", "cut_value"))
     return cuts.select("feature", (F.col("index") + 1).alias("cut_no"), "n_values", "cut_value")
+
+
+def bin_edges(rows: DataFrame, features: Sequence[str], bins: int) -> dict[str, list[float]]:
+    """The lowest value of each of a feature's bins, of which there are at most ``bins``.
+
+    A feature with few values gets a bin for each. Otherwise the bins are about equally full, and a
+    value goes where its middle row would, so that a very common one has a bin to itself.
+    """
+    middle = (F.col("running") - F.col("weight") / 2) / F.col("total")
+    bin_id = F.when(F.col("n_points") <= bins, F.col("value")).otherwise(F.floor(middle * bins))
+    lowest = feature_distributions(rows, features).groupBy("feature", bin_id).agg(F.min("value"))
+    edges: dict[str, list[float]] = {name: [] for name in features}
+    for name, _, value in lowest.collect():
+        if math.isfinite(value):
+            edges[name].append(value)
+    return {name: sorted(values) for name, values in edges.items()}

@@ -62,17 +62,20 @@ def run_consolidated_workload(
     for location in (output, report):
         _require_clear_of_files(spark, location, landing, pattern)
     month = month or matching_entries(spark, landing, pattern)[-1]
-    one_file = read_many(spark, landing, pattern).where(F.col(SOURCE_FILE) == month)
+    all_files = read_many(spark, landing, pattern)
+    one_file = all_files.where(F.col(SOURCE_FILE) == month)
 
-    runs = {"month": time_queries(lambda: (one_file, read_lookup(spark, lookup)))}
-    consolidate(spark, landing, output, pattern)
-    runs["all"] = time_queries(lambda: (read_table(spark, output), read_lookup(spark, lookup)))
+    before = time_queries(lambda: (one_file, read_lookup(spark, lookup)))
+    write_table(all_files, output)
+    after = time_queries(lambda: (read_table(spark, output), read_lookup(spark, lookup)))
 
-    def scoped(tables: dict[str, DataFrame]) -> DataFrame:
-        return union_all([t.select(F.lit(scope).alias("scope"), "*") for scope, t in tables.items()])
+    write_report(_by_scope(month=before.timings(), all=after.timings()), report)
+    return _by_scope(month=before.summary(), all=after.summary())
 
-    write_report(scoped({scope: run.timings() for scope, run in runs.items()}), report)
-    return scoped({scope: run.summary() for scope, run in runs.items()})
+
+def _by_scope(**tables: DataFrame) -> DataFrame:
+    scoped = [table.select(F.lit(scope).alias("scope"), "*") for scope, table in tables.items()]
+    return union_all(scoped)
 
 
 def _require_clear_of_files(spark: SparkSession, output: str, landing: str, pattern: str) -> None:

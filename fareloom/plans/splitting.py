@@ -1,12 +1,18 @@
-"""Store a train/test split, and compare the ways of making one."""
+"""Store a train/test split, compare the ways of making one, and check one for leaks."""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareloom.config import BAND, FARE
 from fareloom.functions.fares import fare_band
+from fareloom.functions.hashing import fingerprint
+from fareloom.operators.layouts import union_all
 from fareloom.operators.splits import (
     SPLIT,
+    TEST,
+    TRAIN,
     split_exact,
     split_random,
     split_sizes,
@@ -50,3 +56,26 @@ def compare_splits(trips: DataFrame) -> DataFrame:
     side_size = F.sum(n_trips).over(Window.partitionBy("method", SPLIT))
     figures = {"share": n_trips / side_size, "mean_fare": F.col("fares") / n_trips}
     return cells.withColumns(figures).drop("fares")
+
+
+def leakage_report(sides: DataFrame, likenesses: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Count the test rows that have a twin among the train rows, which flatters a model's metrics.
+
+    ``likenesses`` names each way of being a twin and gives the columns that must then agree.
+    """
+
+    def measure(likeness: str, names: Sequence[str]) -> DataFrame:
+        twins = sides.groupBy(*fingerprint(names)).agg(
+            F.count_if(F.col(SPLIT) == TEST).alias("tested"),
+            F.bool_or(F.col(SPLIT) == TRAIN).alias("trained"),
+        )
+        n_test = F.coalesce(F.sum("tested"), F.lit(0))
+        n_seen = F.coalesce(F.sum(F.when(F.col("trained"), F.col("tested"))), F.lit(0))
+        return twins.agg(
+            F.lit(likeness).alias("likeness"),
+            n_test.alias("n_test"),
+            n_seen.alias("n_seen_in_train"),
+            F.try_divide(n_seen, n_test).alias("seen_share"),
+        )
+
+    return union_all([measure(likeness, names) for likeness, names in likenesses.items()])

@@ -15,9 +15,9 @@ from fareloom.config import (
     TRIP_ID,
     ZONE_ID,
 )
-from fareloom.operators.file_stats import audit_files
+from fareloom.operators import audits
 from fareloom.operators.layouts import drift_report, monthly_rows, union_all
-from fareloom.operators.lookup import broadcast_if_small, trips_per_lookup_row
+from fareloom.operators.lookup import broadcast_if_small, edition_changes, trips_per_lookup_row
 from fareloom.operators.means import mean_state
 from fareloom.plans import fare_summary
 from fareloom.plans.quarantine import check_zone_lines, conform_legacy
@@ -33,6 +33,7 @@ from fareloom.sources import files
 from fareloom.sources.csv import read_csv, write_csv
 from fareloom.sources.monthly_table import MonthlyTable
 from fareloom.sources.tables import load
+from fareloom.sources.zone_csv import parse_zone_lines
 from fareloom.workspace import scratch_folder, store
 
 TRIP_TABLES = ("trips", "trips_legacy", "trips_incoming")
@@ -80,6 +81,32 @@ GROUP BY ALL
 """
 
 
+def lookup_edition_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones that the lookup's new CSV edition changes, and how many trips each affects."""
+    new = parse_zone_lines(load(spark, data_dir, "zone_lines"))
+    return edition_changes(load(spark, data_dir, "trips"), load(spark, data_dir, "zones"), new)
+
+
+LOOKUP_EDITION_CHANGES_SQL = f"""
+WITH edition AS (SELECT locationid, borough, zone_name, service_zone FROM ({READ_ZONE_CSV_SQL})),
+changed AS (
+    SELECT DISTINCT locationid AS zone_id
+    FROM ((FROM zones EXCEPT ALL FROM edition) UNION ALL (FROM edition EXCEPT ALL FROM zones))
+    WHERE locationid IS NOT NULL
+),
+counted AS (
+    SELECT zone_id, (SELECT count(*) FROM zones WHERE locationid = zone_id) AS n_old_rows,
+           (SELECT count(*) FROM edition WHERE locationid = zone_id) AS n_new_rows,
+           (SELECT count(*) FROM trips WHERE pulocationid = zone_id) AS n_trips
+    FROM changed
+)
+SELECT *, n_trips * (n_new_rows - n_old_rows) AS joined_change,
+       CASE 0 WHEN n_old_rows THEN 'added' WHEN n_new_rows THEN 'removed' ELSE 'changed' END
+           AS status
+FROM counted
+"""
+
+
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every row of all three trip tables in one united layout."""
     return union_all([load(spark, data_dir, name) for name in TRIP_TABLES])
@@ -220,7 +247,7 @@ GROUP BY ALL
 
 def monthly_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's undated trips, trips from other months and records that were sent again."""
-    return audit_files(load(spark, data_dir, "trips"))
+    return audits.audit_files(load(spark, data_dir, "trips"))
 
 
 MONTHLY_FILE_AUDIT_SQL = """
@@ -234,3 +261,53 @@ SELECT source_file, count(*) AS n_rows, count(*) FILTER (pickup_ts IS NULL) AS n
 FROM trips
 GROUP BY source_file
 """
+
+
+def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delivered file would keep, remove and add if it replaced its stored issue."""
+    stored, delivery = load(spark, data_dir, "trips"), load(spark, data_dir, "trips_incoming")
+    return audits.reissue_changes(stored, delivery)
+
+
+REISSUE_CHANGES_SQL = f"""
+WITH later AS (SELECT * EXCLUDE (trip_id) FROM trips_incoming),
+earlier AS (
+    SELECT * EXCLUDE (trip_id) FROM trips WHERE source_file IN (SELECT source_file FROM later)
+)
+SELECT source_file, count(*) FILTER (sign = 0) AS n_unchanged,
+       count(*) FILTER (sign < 0) AS n_removed, count(*) FILTER (sign > 0) AS n_added,
+       coalesce(sum(sign * {FARE_SQL}) FILTER (sign <> 0), 0) AS fare_change
+FROM (
+    SELECT *, 0 AS sign FROM (FROM earlier INTERSECT ALL FROM later)
+    UNION ALL SELECT *, -1 FROM (FROM earlier EXCEPT ALL FROM later)
+    UNION ALL SELECT *, 1 FROM (FROM later EXCEPT ALL FROM earlier)
+)
+GROUP BY source_file
+"""
+
+
+def reversed_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pickup month's charges that a reversal took back, but that cleaning would keep."""
+    return audits.reversed_fares(load(spark, data_dir, "trips"))
+
+
+REVERSED_FARES_SQL = f"""
+WITH rides AS (
+    SELECT pickup_ts, dropoff_ts, pulocationid, dolocationid, trip_distance,
+           abs(fare_amount) AS amount, fare_amount > 0 AS charged
+    FROM trips WHERE {FARE_SQL} <> 0
+),
+charges AS (SELECT * EXCLUDE (charged) FROM rides WHERE charged),
+reversals AS (SELECT * EXCLUDE (charged) FROM rides WHERE NOT charged)
+SELECT date_trunc('month', pickup_ts)::DATE AS pickup_month,
+       count(*) FILTER (kind = 'charge') AS n_charges,
+       count(*) FILTER (kind = 'reversal') AS n_reversals,
+       count(*) FILTER (kind = 'cancelled') AS n_cancelled,
+       coalesce(sum(amount) FILTER (kind = 'cancelled'), 0) AS cancelled_fares
+FROM (
+    SELECT *, 'charge' AS kind FROM charges
+    UNION ALL SELECT *, 'reversal' FROM reversals
+    UNION ALL SELECT *, 'cancelled' FROM (FROM charges INTERSECT ALL FROM reversals)
+)
+GROUP BY ALL
+"""

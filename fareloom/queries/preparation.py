@@ -22,7 +22,7 @@ from fareloom.operators.lookup import join_coverage, join_lookup
 from fareloom.operators.metrics import LABEL
 from fareloom.operators.ranking import head, outskirts, tail
 from fareloom.plans.quarantine import clean_with_quarantine
-from fareloom.queries.sql import CLEAN_SQL, DISTANCE_SQL, FARE_SQL, FORMULA_SQL
+from fareloom.queries.sql import CLEAN_SQL, COLUMNS_SQL, DISTANCE_SQL, FARE_SQL, FORMULA_SQL
 from fareloom.sources import files
 from fareloom.sources.tables import load
 from fareloom.workspace import scratch_folder
@@ -116,6 +116,28 @@ GROUP BY source_file
 """
 
 
+def missing_value_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns go missing together, and how those trips' fares differ from the others'."""
+    return cleaning.missing_patterns(load(spark, data_dir, "trips"))
+
+
+MISSING_VALUE_PATTERNS_SQL = f"""
+WITH gaps AS (
+    SELECT id AS trip_id, string_agg(column_name, ',' ORDER BY position) AS names
+    FROM (SELECT trip_id AS id, COLUMNS(*)::VARCHAR FROM trips)
+         UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(* EXCLUDE (id))))
+         JOIN ({COLUMNS_SQL.format(table="trips")}) USING (column_name)
+    WHERE cell IS NULL OR (data_type = 'double' AND cell IN ('nan', '-nan'))
+    GROUP BY id
+)
+SELECT coalesce(names, '') AS missing_columns, count(*) AS n_trips,
+       count(*) FILTER ({_COMPLETE_SQL} AND {_POSITIVE_SQL}) AS n_clean,
+       avg({FARE_SQL}) AS mean_fare
+FROM trips LEFT JOIN gaps USING (trip_id)
+GROUP BY ALL
+"""
+
+
 def fare_formula(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workload's formula on fare, tip and passengers, for every raw trip."""
     return load(spark, data_dir, "trips").select(TRIP_ID, fares.fare_formula().alias("result"))

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.config import BAND, TRIP_ID
+from fareloom.config import BAND, FEATURES, TRIP_ID
 from fareloom.functions.fares import fare_band
 from fareloom.operators import splits
-from fareloom.operators.cleaning import clean
-from fareloom.plans.splitting import compare_splits, save_split
+from fareloom.operators.audits import record_columns
+from fareloom.operators.cleaning import clean, is_clean
+from fareloom.plans.splitting import compare_splits, leakage_report, save_split
 from fareloom.queries.preparation import clean_trips
 from fareloom.queries.sql import CLEAN_SQL
 from fareloom.sources.tables import load
@@ -96,3 +97,27 @@ FROM (
 JOIN ({CLEAN_SQL}) USING (trip_id)
 GROUP BY method, split, fare_class
 """
+
+
+def split_leakage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many test trips also stand in train, as a resent record or with equal features."""
+    trips = load(spark, data_dir, "trips")
+    sides = splits.split_random(trips.where(is_clean(trips)))
+    return leakage_report(sides, {"record": record_columns(trips), "features": FEATURES})
+
+
+SPLIT_LEAKAGE_REPORT_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{likeness}' AS likeness, coalesce(sum(tested), 0)::BIGINT AS n_test,
+           coalesce(sum(tested) FILTER (tested < copies), 0)::BIGINT AS n_seen_in_train,
+           n_seen_in_train / nullif(n_test, 0) AS seen_share
+    FROM (
+        SELECT {names}, count(*) AS copies, count(*) FILTER (ticket < '33333333') AS tested
+        FROM ({CLEAN_SQL}) GROUP BY ALL
+    )
+    """
+    for likeness, names in (
+        ("record", "* EXCLUDE (trip_id, source_file, ticket)"),
+        ("features", ", ".join(FEATURES)),
+    )
+)

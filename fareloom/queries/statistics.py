@@ -12,6 +12,7 @@ from fareloom.operators.layouts import monthly_rows
 from fareloom.operators.means import group_mean
 from fareloom.operators.quantiles import distribution, equal_size_cuts, quantiles
 from fareloom.operators.spread import correlations, sample_stddev
+from fareloom.operators.stability import stability_report
 from fareloom.plans.workload import scaling_report
 from fareloom.queries.sql import (
     CELLS_SQL,
@@ -223,3 +224,9 @@ def approx_feature_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cuts that divide each feature into as many equal bins as the trees use."""
     cuts = equal_size_cuts(clean(load(spark, data_dir, "trips")), FEATURES, TREES_50.bins)
     return cuts.withColumnRenamed("n_values", "n_trips")
+
+
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each delivered file's features and fares have moved from the stored trips'."""
+    delivery = clean(load(spark, data_dir, "trips_incoming"), keep=[SOURCE_FILE])
+    return stability_report(clean(load(spark, data_dir, "trips")), delivery)

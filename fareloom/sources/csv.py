@@ -19,6 +19,7 @@ MAX_ROWS_PER_FILE = 1_000_000
 
 def write_csv(rows: DataFrame, location: str) -> None:
     """Write a folder of CSV files in place of an earlier one."""
+    files.require_replaceable(rows.sparkSession, location)
     rows.write.options(
         **_DIALECT,
         lineSep="\n",

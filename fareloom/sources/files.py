@@ -75,3 +75,15 @@ def require_all_apart(spark: SparkSession, *locations: str) -> None:
     """Refuse locations of which any two overlap."""
     for first, second in combinations(locations, 2):
         require_apart(spark, first, second)
+
+
+def require_replaceable(spark: SparkSession, output: str, parts: str = r"part-|\w+=") -> None:
+    """Refuse to overwrite anything but an earlier output, whether it was finished or not.
+
+    Such a folder holds only hidden entries and those whose names begin with the regex ``parts``.
+    """
+    if not exists(spark, output) or exists(spark, child(output, "_SUCCESS")):
+        return
+    foreign = [name for name in list_names(spark, output) if not re.match(f"[_.]|{parts}", name)]
+    if foreign:
+        raise ValueError(f"{output} is not an earlier output: it holds {foreign[0]}")

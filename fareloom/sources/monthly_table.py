@@ -6,6 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from fareloom.config import SOURCE_FILE
 from fareloom.functions.columns import column, require_columns
+from fareloom.operators.lookup import keep_listed
 from fareloom.sources import files
 from fareloom.sources.tables import read_table, replace_partitions, write_table
 from fareloom.workspace import materialize
@@ -54,8 +55,9 @@ class MonthlyTable:
         stored and came again, or ``kept`` if it was not delivered.
         """
         delivery = self._admit(delivery)
-        missing = delivery.join(self.loaded_files(), SOURCE_FILE, "left_anti")
-        return self._load(delivery, missing).select(SOURCE_FILE, _action("appended", "skipped"))
+        names = self._compare(delivery)
+        self._write(keep_listed(delivery, _new_names(names)), names)
+        return names.select(SOURCE_FILE, _action("appended", "skipped"))
 
     def replace_files(self, delivery: DataFrame) -> DataFrame:
         """Load all delivered files, each in place of any earlier issue of the same name.
@@ -64,7 +66,9 @@ class MonthlyTable:
         if it was not delivered.
         """
         delivery = self._admit(delivery)
-        return self._load(delivery, delivery).select(SOURCE_FILE, _action("added", "replaced"))
+        names = self._compare(delivery)
+        self._write(delivery, names)
+        return names.select(SOURCE_FILE, _action("added", "replaced"))
 
     def _admit(self, delivery: DataFrame) -> DataFrame:
         """Create the table on first use; later, refuse a delivery with other columns or types."""
@@ -82,18 +86,23 @@ class MonthlyTable:
             )
         return delivery.select(*map(column, self.schema.names))
 
-    def _load(self, delivery: DataFrame, rows: DataFrame) -> DataFrame:
-        """Write ``rows``, and return for each file whether it was ``stored`` and ``delivered``."""
+    def _compare(self, delivery: DataFrame) -> DataFrame:
+        """For each file on either side, whether it is ``stored`` now and whether ``delivered``."""
         delivered = delivery.select(SOURCE_FILE, F.lit(True).alias("arrives"))
         stored = self.loaded_files().withColumn("arrives", F.lit(False))
-        names = materialize(
+        return materialize(
             delivered.unionByName(stored)
             .groupBy(SOURCE_FILE)
             .agg(F.max("arrives").alias("delivered"), F.max(~F.col("arrives")).alias("stored"))
         )
+
+    def _write(self, rows: DataFrame, names: DataFrame) -> None:
         replace_partitions(rows, self._rows, [SOURCE_FILE])
-        write_table(names.where(~F.col("stored")).select(SOURCE_FILE), self._ledger, mode="append")
-        return names
+        write_table(_new_names(names), self._ledger, mode="append")
+
+
+def _new_names(names: DataFrame) -> DataFrame:
+    return names.where(~F.col("stored")).select(SOURCE_FILE)
 
 
 def _typed_names(schema: StructType) -> set[str]:

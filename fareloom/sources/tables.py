@@ -12,7 +12,7 @@ from fareloom.sources import files
 
 
 def read_table(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
-    """Read a Parquet file or folder. A known schema saves a look at the files, and may have none."""
+    """Read a Parquet file or folder. With a ``schema``, the folder may also be empty."""
     reader = spark.read if schema is None else spark.read.schema(schema)
     return reader.parquet(files.literal(location))
 
@@ -21,6 +21,8 @@ def write_table(
     rows: DataFrame, location: str, partition_by: Sequence[str] = (), mode: str = "overwrite"
 ) -> DataFrame:
     """Write a Parquet table, by default in place of an earlier one, and return it as stored."""
+    if mode == "overwrite":
+        files.require_replaceable(rows.sparkSession, location)
     rows.write.parquet(location, mode=mode, partitionBy=list(partition_by) or None)
     return read_table(rows.sparkSession, location, rows.schema)
 

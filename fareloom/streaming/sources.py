@@ -27,9 +27,10 @@ def read_stream(
     path = files.literal(location)
     if files.is_file(spark, location):
         # The file source takes a plain path for a folder, but accepts a glob that names one file.
-        folder, _, name = path.rpartition("/")
-        path = f"{folder or '.'}/{{{name}}}"
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes).parquet(path)
+        folder, slash, name = path.rpartition("/")
+        path = folder + slash + "{" + name.replace(",", r"\,") + "}"
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
+    return reader.parquet(path)
 
 
 def read_streams(spark: SparkSession, locations: Sequence[str]) -> DataFrame:

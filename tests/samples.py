@@ -156,7 +156,7 @@ def odd_trips(n: int, names, seed: int = 0, **more_faults) -> list[dict]:
 
 def odd_tables() -> dict[str, list[dict]]:
     unfit = [NAN, 1.5, 1e20, math.inf, 2.0**63, -(2.0**63), None]
-    legacy_names = ["yellow_2024.parquet", "green_2024.parquet", "yellow_2024.parquet.tmp"]
+    legacy_names = ["yellow_2024.parquet", "green.parquet", "yellow_2024.parquet.tmp", MONTHS[0]]
     return {
         "trips": odd_trips(900, (*MONTHS, "yellow_tripdata_2026-01.parquet", *ODD_NAMES)),
         "trips_incoming": odd_trips(120, [MONTHS[1], ODD_NAMES[0], "yellow_new.parquet", ""], seed=1),

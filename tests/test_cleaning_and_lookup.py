@@ -97,3 +97,9 @@ def test_match_counts_keep_every_trip_once(trips, zones):
 def test_a_malformed_lookup_key_stops_the_join(spark, trips):
     with pytest.raises(NumberFormatException):
         lookup.join_lookup(trips, frame_of(spark, LocationID=["1", "one"])).collect()
+
+
+@pytest.mark.parametrize("limit", [1, 1000])
+def test_listed_keys_select_the_same_rows_as_a_filter_or_a_join(spark, trips, monkeypatch, limit):
+    monkeypatch.setattr(lookup, "MAX_LISTED_KEYS", limit)
+    assert ids(lookup.keep_listed(trips, frame_of(spark, payment_type=[0, 2, 7]))) == [3, 5]

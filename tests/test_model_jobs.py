@@ -81,7 +81,7 @@ def test_held_out_fares_never_reach_the_model(spark, settings):
 def test_study_runs_on_a_file_without_keys_and_replaces_its_reports(spark, tmp_path, lookup_csv):
     published = TRIPS.remove(0).remove(0)
     trips = write_parquet(tmp_path / "month.parquet", plain_trips(201), published)
-    stale = tmp_path / "reports" / "models" / "stale.csv"
+    stale = tmp_path / "reports" / "models" / "part-stale.csv"
     stale.parent.mkdir(parents=True)
     stale.write_text("left by an earlier run")
     fare, band = study.EXACT.experiments

@@ -5,10 +5,10 @@ from contextlib import contextmanager
 
 import pytest
 
+from fareloom.operators import lookup
 from fareloom.operators.lookup import MAX_BROADCAST_ROWS, broadcast_if_small
-from fareloom.queries.catalog import all_queries, statement_of
+from fareloom.queries.catalog import all_queries
 from fareloom.sources.monthly_table import MonthlyTable
-from tests.compare import assert_matches_sql
 from tests.samples import frame_of
 
 # For each query: the scans of the trips and the shuffles that it may have.
@@ -90,12 +90,20 @@ def test_the_worst_of_a_zone_are_picked_before_the_shuffle(plan_of):
     assert found.index("WindowGroupLimit") < found.index("Exchange")
 
 
-@pytest.mark.parametrize("name", ["join_pickup_zones", "monthly_workload_results"])
-def test_a_lookup_over_the_size_limit_is_not_broadcast(spark, odd_data, explain, name):
-    query = all_queries()[name]
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1"):
-        assert "Broadcast" not in explain(query(spark, odd_data))
-        assert_matches_sql(query(spark, odd_data), statement_of(query), odd_data)
+@pytest.mark.parametrize("join", [lookup.join_lookup, lookup.with_match_count])
+def test_a_lookup_over_the_limit_is_shuffled_and_its_hot_key_split(spark, monkeypatch, explain, join):
+    trips = spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 7, id) AS pulocationid")
+    zones = spark.range(30_000).toDF("locationid")
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 1000)
+    with (
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1000"),
+        setting(spark, "spark.sql.shuffle.partitions", "64"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
+    ):
+        joined = join(trips, zones)
+        assert len(joined.collect()) == 30_000
+        assert "skew=true" in explain(joined)
 
 
 def test_a_derived_table_is_broadcast_only_within_its_bound(spark, explain):

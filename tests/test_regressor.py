@@ -6,15 +6,9 @@ from pyspark.ml.regression import GBTRegressor
 
 from fareloom.config import FEATURES
 from fareloom.models.fitted import NothingToLearn, is_saved, load_model, predict, save_model
-from fareloom.models.regressor import (
-    TREES_50,
-    TREES_100,
-    Trees,
-    bin_edges,
-    errors_by_tree,
-    fit_regressor,
-)
+from fareloom.models.regressor import TREES_50, TREES_100, Trees, errors_by_tree, fit_regressor
 from fareloom.operators.metrics import regression_metrics
+from fareloom.operators.quantiles import bin_edges
 from tests.compare import assert_same_rows, tuples
 from tests.samples import as_frame, frame_of, plain_trips
 
