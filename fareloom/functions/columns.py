@@ -1,4 +1,8 @@
-"""Helpers for naming columns and combining conditions."""
+"""Helpers for naming columns and writing SQL about them.
+
+Every ``Column`` operation is a call into the JVM, and a few hundred of them take longer than many
+queries do. Expressions that span many columns are therefore put together as SQL text.
+"""
 
 import operator
 from collections.abc import Iterable
@@ -9,9 +13,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 
+def quoted(name: str) -> str:
+    """SQL for the column with exactly this name, dots and backticks included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def text_sql(text: str) -> str:
+    """SQL for a text constant."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def double_sql(number: float) -> str:
+    """SQL for a finite number as a double, at full precision. A bare ``0.1`` would be a decimal."""
+    return f"{float(number)!r}D"
+
+
+def array_sql(elements: Iterable[str]) -> str:
+    """SQL for an array of the given SQL expressions."""
+    return f"array({', '.join(elements)})"
+
+
 def column(name: Column | str) -> Column:
-    """The column with exactly this name, dots and backticks included. A column passes through."""
-    return F.col("`" + name.replace("`", "``") + "`") if isinstance(name, str) else name
+    """The column with exactly this name. A column passes through."""
+    return F.expr(quoted(name)) if isinstance(name, str) else name
 
 
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
@@ -36,8 +60,3 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def any_of(conditions: Iterable[Column]) -> Column:
     """True where at least one condition holds."""
     return reduce(operator.or_, conditions, F.lit(False))
-
-
-def ratio_or_zero(part: Column, whole: Column) -> Column:
-    """``part / whole``, or 0 where ``whole`` is 0."""
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

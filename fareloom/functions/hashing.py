@@ -6,16 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from fareloom.config import SEED
-from fareloom.functions.columns import column
+from fareloom.functions.columns import quoted
 
 
-def key_hash(key: Column | str, seed: int = SEED) -> Column:
+def key_hash(key: str, seed: int = SEED) -> Column:
     """The hex MD5 of ``<seed>:<key>``: a row's lottery ticket.
 
     Unlike ``rand``, it is the same on every run, retry and file layout, and any other tool can
     compute it too.
     """
-    return F.md5(F.concat(F.lit(f"{seed}:"), column(key).cast("string")))
+    return F.expr(f"md5('{seed:d}:' || string({quoted(key)}))")
 
 
 def fingerprint(names: Sequence[str]) -> list[Column]:
@@ -24,5 +24,5 @@ def fingerprint(names: Sequence[str]) -> list[Column]:
     Among a trillion different records, the chance that any two share both is below 1e-14. Spark's
     hashes skip nulls, so each value is preceded by whether it is null.
     """
-    parts = [part for value in map(column, names) for part in (value.isNull(), value)]
-    return [F.xxhash64(F.lit(half), *parts).alias(f"fingerprint_{half}") for half in (1, 2)]
+    parts = ", ".join(f"{value} IS NULL, {value}" for value in map(quoted, names))
+    return [F.expr(f"xxhash64({half}, {parts}) AS fingerprint_{half}") for half in (1, 2)]

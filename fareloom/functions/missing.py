@@ -1,12 +1,10 @@
 """Missing values. Trip files use null and NaN alike for them, while Spark skips only null."""
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
-from fareloom.functions.columns import column, column_type
+from fareloom.functions.columns import column, column_type, quoted
 
 
 def can_hold_nan(rows: DataFrame, name: str) -> bool:
@@ -25,12 +23,12 @@ def present_value(rows: DataFrame, name: str) -> Column:
     return without_nan(name) if can_hold_nan(rows, name) else column(name)
 
 
-def is_present(rows: DataFrame, name: str) -> Column:
-    """True where a column of any type is neither null nor NaN. The null test reaches the scan."""
-    value = column(name)
-    return value.isNotNull() & ~F.isnan(value) if can_hold_nan(rows, name) else value.isNotNull()
+def is_present_sql(rows: DataFrame, name: str) -> str:
+    """SQL for whether a column of any type is neither null nor NaN."""
+    not_nan = f" AND NOT isnan({quoted(name)})" if can_hold_nan(rows, name) else ""
+    return f"({quoted(name)} IS NOT NULL{not_nan})"
 
 
-def is_finite(number: Column | str) -> Column:
-    """True where a number is neither infinite nor NaN, which Spark sorts above infinity."""
-    return F.abs(column(number).cast("double")) < math.inf
+def all_finite(*names: str) -> Column:
+    """True where no named number is infinite or NaN, which Spark sorts above infinity."""
+    return F.expr(" AND ".join(f"abs(double({quoted(name)})) < double('inf')" for name in names))

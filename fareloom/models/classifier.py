@@ -14,14 +14,14 @@ from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.config import FEATURES
-from fareloom.functions.columns import all_of
+from fareloom.config import BANDS, FEATURES
+from fareloom.functions.columns import array_sql, double_sql, quoted
 from fareloom.functions.fares import fare_band
-from fareloom.functions.missing import is_finite
+from fareloom.functions.missing import all_finite
 from fareloom.models.fitted import WEIGHT, Fit, NothingToLearn
 from fareloom.models.softmax import fit_softmax
 from fareloom.operators.metrics import LABEL, PREDICTION
-from fareloom.operators.spread import varies
+from fareloom.operators.spread import varies_sql
 from fareloom.sources.tables import report_table
 from fareloom.workspace import materialize
 
@@ -62,10 +62,10 @@ class BandModel:
 
     def pipeline(self) -> PipelineModel:
         """A model that predicts the most probable band, or the lowest of equals, in plain SQL."""
-        terms = [*(f"`{name}`" for name in self.features), "1"]
+        terms = [*map(quoted, self.features), "1"]
         margins = [
-            " + ".join(f"{value!r}D * {term}" for value, term in zip(row, terms))
-            for row in self.coefficients.tolist()
+            " + ".join(f"{double_sql(value)} * {term}" for value, term in zip(row, terms))
+            for row in self.coefficients
         ]
         band = str(self.bands[-1])
         for k in reversed(range(len(margins) - 1)):
@@ -100,23 +100,28 @@ def fit_examples(
     The fit runs on centred and scaled features, with the penalty scaled to match, and its result is
     translated back. Only bands that occur become classes, as an empty one has no finite intercept.
     """
-    usable = all_of(map(is_finite, features))
-    values = [F.when(usable, F.col(name).cast("double")) for name in features]
-    bands, n_trips, centre, scale = examples.agg(
-        F.array_sort(F.collect_set(F.when(usable, F.col(LABEL)))),
-        F.sum(WEIGHT),
-        F.array(*[F.when(varies(value), F.avg(value)).otherwise(F.min(value)) for value in values]),
-        F.array(*[F.when(varies(value), F.stddev_pop(value)).otherwise(1.0) for value in values]),
-    ).first()
+    examples = examples.withColumn("usable", all_finite(*features))
+    masked = [f"if(usable, {name}, NULL) AS {name}" for name in map(quoted, [*features, LABEL])]
+    centres = [f"if({varies_sql(n)}, avg({quoted(n)}), min({quoted(n)}))" for n in features]
+    scales = [f"if({varies_sql(n)}, stddev_pop({quoted(n)}), 1)" for n in features]
+    census = examples.selectExpr(WEIGHT, *masked).selectExpr(
+        f"array_compact({array_sql(f'max(if({LABEL} = {k}, {k}, NULL))' for k in BANDS)})",
+        f"sum({WEIGHT})",
+        array_sql(centres),
+        array_sql(scales),
+    )
+    bands, n_trips, centre, scale = census.first()
     if not bands:
         raise NothingToLearn
 
-    terms = {f"term_{n}": (F.col(name) - centre[n]) / scale[n] for n, name in enumerate(features)}
-    terms["intercept"] = F.lit(1.0)
-    standardised = examples.where(usable).select(
-        (F.array_position(F.lit(bands), F.col(LABEL)) - 1).cast("int").alias("class_index"),
-        (F.col(WEIGHT) / n_trips).alias("weight"),
-        *[term.alias(name) for name, term in terms.items()],
+    terms = {
+        f"term_{n}": f"({quoted(name)} - {double_sql(centre[n])}) / {double_sql(scale[n])}"
+        for n, name in enumerate(features)
+    } | {"intercept": double_sql(1)}
+    standardised = examples.where("usable").selectExpr(
+        f"array_position({array_sql(map(str, bands))}, {LABEL}) - 1 AS class_index",
+        f"{WEIGHT} / {n_trips} AS weight",
+        *[f"{sql} AS {name}" for name, sql in terms.items()],
     )
     strength = 0.0 if logistic.c is None else 1 / (logistic.c * n_trips)
     ridge = np.append(strength / np.square(scale), 0.0)

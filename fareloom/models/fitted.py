@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.functions.columns import column
+from fareloom.functions.columns import quoted
+from fareloom.operators.layouts import with_lower_case_names
 from fareloom.operators.metrics import PREDICTION
 from fareloom.sources import files
 
@@ -33,13 +34,9 @@ class Fit:
 
 def predict(model: PipelineModel, rows: DataFrame, output: str = PREDICTION) -> DataFrame:
     """Add the model's prediction to every row of a table or stream, inside the JVM."""
+    # MLlib, unlike Spark SQL, minds the case of column names.
     scored = model.transform(with_lower_case_names(rows))
-    return scored.select(*map(column, rows.columns), column(PREDICTION).alias(output))
-
-
-def with_lower_case_names(rows: DataFrame) -> DataFrame:
-    """MLlib, unlike Spark SQL, minds the case of column names."""
-    return rows.toDF(*[name.lower() for name in rows.columns])
+    return scored.selectExpr(*map(quoted, rows.columns), f"{PREDICTION} AS {quoted(output)}")
 
 
 def save_model(spark: SparkSession, model: PipelineModel, location: str) -> None:

@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.config import FARE, FEATURES, SEED
-from fareloom.functions.missing import is_finite
+from fareloom.functions.missing import all_finite
 from fareloom.models.features import VECTOR, assembler
-from fareloom.models.fitted import WEIGHT, Fit, NothingToLearn, with_lower_case_names
+from fareloom.models.fitted import WEIGHT, Fit, NothingToLearn
+from fareloom.operators.layouts import with_lower_case_names
 from fareloom.operators.metrics import LABEL
 from fareloom.operators.quantiles import bin_edges
 from fareloom.workspace import materialize
@@ -59,7 +60,7 @@ def fit_regressor(
     """Fit boosted trees to clean trips. An infinite target cannot be learned and gets no weight."""
     started = time.perf_counter()
     features = [name.lower() for name in features]
-    train = train.select(*features, F.when(is_finite(target), F.col(target)).alias(LABEL))
+    train = train.select(*features, F.when(all_finite(target), F.col(target)).alias(LABEL))
     binning, levels = _binning(bin_edges(train, features, trees.bins))
 
     # Single precision hides the order in which a cell's fares happened to be added.
@@ -105,7 +106,7 @@ def errors_by_tree(
     merged = materialize(
         binned.groupBy(*vectors.getInputCols(), F.col(target).alias(LABEL))
         .agg(F.count("*").alias(WEIGHT))
-        .where(is_finite(LABEL))
+        .where(all_finite(LABEL))
     )
     if merged.isEmpty():
         return [[None] * booster.getNumTrees for _ in losses]

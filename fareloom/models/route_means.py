@@ -1,6 +1,6 @@
 """The baseline that a fitted regressor must beat: the mean fare of the same route."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.config import DROPOFF_ZONE, FARE, PICKUP_ZONE
@@ -16,23 +16,23 @@ def predict_by_route_mean(train: DataFrame, trips: DataFrame) -> DataFrame:
     trips averaged. The training trips are read once, and the wider means come from the route sums.
     """
     route = [PICKUP_ZONE, DROPOFF_ZONE]
-    sums = materialize(train.groupBy(*route).agg(F.count("*").alias("n"), F.sum(FARE).alias("fares")))
-    mean, n_train = F.sum("fares") / F.sum("n"), F.coalesce(F.sum("n"), F.lit(0))
+    sums = materialize(
+        train.groupBy(*route).agg(F.count("*").alias("n"), F.sum(FARE).alias("fares"))
+    )
+    mean, n_train = F.expr("sum(fares) / sum(n)"), F.expr("coalesce(sum(n), 0)")
     overall_mean, n_overall, n_routes = sums.agg(mean, n_train, F.count("*")).first()
 
-    def estimate(basis, prediction, n):
-        return F.struct(
-            F.lit(prediction).cast("double").alias(PREDICTION),
-            F.lit(basis).alias("basis"),
-            F.lit(n).cast("bigint").alias("n_train"),
-        ).alias(f"by_{basis}")
-
-    by_route = sums.select(*route, estimate("route", F.col("fares") / F.col("n"), F.col("n")))
-    by_zone = sums.groupBy(PICKUP_ZONE).agg(estimate("zone", mean, n_train))
-    narrowest = F.coalesce("by_route", "by_zone", estimate("all", overall_mean, n_overall))
+    by_route = sums.select(*route, _estimate("route", F.expr("fares / n"), F.col("n")))
+    by_zone = sums.groupBy(PICKUP_ZONE).agg(_estimate("zone", mean, n_train))
+    overall = _estimate("all", F.lit(overall_mean).cast("double"), F.lit(n_overall).cast("bigint"))
     return (
         trips.join(broadcast_if_small(by_route, n_routes), route, "left")
         .join(broadcast_if_small(by_zone, n_routes), PICKUP_ZONE, "left")
-        .withColumn("estimate", narrowest)
+        .withColumn("estimate", F.coalesce("by_route", "by_zone", overall))
         .select(*trips.columns, "estimate.*")
     )
+
+
+def _estimate(basis: str, mean: Column, n_train: Column) -> Column:
+    parts = (mean.alias(PREDICTION), F.lit(basis).alias("basis"), n_train.alias("n_train"))
+    return F.struct(*parts).alias(f"by_{basis}")

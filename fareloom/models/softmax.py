@@ -16,6 +16,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fareloom.functions.columns import array_sql, double_sql
+
 # The fit stops once a further step promises less than this share of the objective.
 TOLERANCE = 1e-9
 
@@ -44,8 +46,8 @@ def fit_softmax(
 ) -> Softmax:
     """Minimise the weighted log-loss plus ``ridge / 2`` times each term's squared coefficients.
 
-    ``examples`` has a ``class_index`` from 0, a ``weight`` and the ``terms`` as doubles. An intercept
-    is a term that is always 1. Each term's coefficients sum to zero over the classes.
+    ``examples`` has a ``class_index`` from 0, a ``weight`` and the ``terms`` as doubles. An
+    intercept is a term that is always 1. Each term's coefficients sum to zero over the classes.
     """
     log_loss = _log_loss(examples, terms, n_classes)
     curvature = np.tile(ridge, n_classes)
@@ -98,7 +100,7 @@ def _log_loss(
             for a, b in combinations_with_replacement(terms, 2)
         ],
     ]
-    sums = F.expr(f"array({', '.join(f'sum(weight * ({part}))' for part in parts)}) AS sums")
+    sums = F.expr(array_sql(f"sum(weight * ({part}))" for part in parts)).alias("sums")
 
     def evaluate(coefficients: np.ndarray) -> _Derivatives:
         leads = [f"{_lead_sql(coefficients, k, terms)} AS lead_{k}" for k in classes]
@@ -115,10 +117,9 @@ def _lead_sql(coefficients: np.ndarray, k: int, terms: Sequence[str]) -> str:
     Spark hands arrays to generated code as data, where it would spell plain numbers out. Every pass
     therefore reuses the code that was compiled for the one before, which halves its time.
     """
-    gaps = (coefficients[k] - coefficients).T.tolist()
     return " + ".join(
-        f"array({', '.join(f'{gap!r}D' for gap in by_class)})[class_index] * {term}"
-        for term, by_class in zip(terms, gaps)
+        f"{array_sql(map(double_sql, gaps))}[class_index] * {term}"
+        for term, gaps in zip(terms, (coefficients[k] - coefficients).T)
     )
 
 

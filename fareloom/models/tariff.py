@@ -3,7 +3,7 @@
 The fit aggregates and refines (Park and Klabjan, 2016). Spark sums the trips up into cells, none of
 which straddles the current line, and that yields two figures at once: the line's true error, and
 the least error of any line on the cells' centres. Averaging can only hide error, so the second is a
-lower bound on the best that is possible. A group is finished when the two are close enough, which
+lower bound on the best that is possible. A file is finished when the two are close enough, which
 usually takes two or three passes. Until then its next line is the best one for the centres. Cells
 also keep to one side of all earlier lines, so no line is ever proposed twice.
 """
@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.config import DISTANCE, FARE, SOURCE_FILE
-from fareloom.functions.columns import column, column_type
+from fareloom.functions.columns import column, double_sql
 from fareloom.functions.fares import fare_band
-from fareloom.functions.missing import is_finite
+from fareloom.functions.missing import all_finite
 from fareloom.models.median_line import least_absolute_line
 from fareloom.operators.lookup import broadcast_if_small
 from fareloom.operators.metrics import LABEL, PREDICTION
@@ -29,11 +29,15 @@ RELATIVE_GAP = 2e-4
 ABSOLUTE_GAP = 2e-7
 MAX_PASSES = 50
 
-# Cells per factor of e in distance and in error. Both scales are logarithmic, so a group has some
+# Cells per factor of e in distance and in error. Both scales are logarithmic, so a file has some
 # thousands of cells however many trips it holds.
 _DISTANCE_STEPS = 6
 _ERROR_STEPS = 8
 
+# Below these shares of the range of distances and of the usual error, cells get no finer.
+_FINEST_DISTANCE = 0.0001
+_FINEST_ERROR = 0.05
+
 
 @dataclass(frozen=True)
 class Tariff:
@@ -59,104 +63,83 @@ class Tariff:
 RULE_OF_THUMB = Tariff(base_fare=7.5, per_mile=3.5)
 
 
-def fit_tariffs(trips: DataFrame, by: str = SOURCE_FILE) -> DataFrame:
-    """Fit ``base_fare`` and ``per_mile`` to each group's clean trips; give ``n_trips`` and ``mae``.
+def fit_tariffs(trips: DataFrame) -> DataFrame:
+    """Fit ``base_fare`` and ``per_mile`` to each file's clean trips; give ``n_trips`` and ``mae``.
 
-    All groups advance together. Trips with an infinite fare or distance are counted, but cannot be
-    fitted and are not part of ``mae``. A group with no other trips has a null tariff.
+    All files advance together. Trips with an infinite fare or distance are counted, but cannot be
+    fitted and are not part of ``mae``. A file with no other trips has a null tariff.
     """
     points = materialize(
-        trips.groupBy(
-            F.col(by).alias("group"), F.col(DISTANCE).alias("x"), F.col(FARE).alias("y")
-        ).agg(F.count("*").alias("weight"))
-    )
-    finite = is_finite("x") & is_finite("y")
-    fits = materialize(
-        points.groupBy("group").agg(
-            F.sum("weight").alias("n_trips"),
-            F.min(F.when(finite, F.col("x"))).alias("shortest"),
-            F.max(F.when(finite, F.col("x"))).alias("longest"),
-            F.array(_line(F.lit(0.0), F.lit(0.0))).alias("lines"),
-            F.avg(F.when(finite, F.abs("y"))).alias("bound"),
-            F.lit(None).cast("double").alias("mae"),
-            (~F.bool_or(finite)).alias("done"),
-        )
+        trips.groupBy(SOURCE_FILE, DISTANCE, FARE).count().toDF(SOURCE_FILE, "x", "y", "weight")
+    ).withColumn("finite", all_finite("x", "y"))
+    fits = points.groupBy(SOURCE_FILE).agg(
+        F.expr("sum(weight) AS n_trips"),
+        F.expr("min(x) FILTER (WHERE finite) AS shortest"),
+        F.expr("max(x) FILTER (WHERE finite) AS longest"),
+        F.expr("array(struct(0D AS base_fare, 0D AS per_mile)) AS lines"),
+        F.expr("avg(abs(y)) FILTER (WHERE finite) AS usual_error"),
+        F.expr("double(NULL) AS mae"),
+        F.expr("NOT bool_or(finite) AS done"),
     )
     finished = []
     for _ in range(MAX_PASSES):
+        fits = materialize(fits)
         finished.append(fits.where("done"))
-        unfinished = fits.where(~F.col("done"))
+        unfinished = fits.where("NOT done")
         n_unfinished = unfinished.count()
         if not n_unfinished:
-            return _tariffs(reduce(DataFrame.unionByName, finished), by)
-        fits = materialize(_refine(points.where(finite), broadcast_if_small(unfinished, n_unfinished)))
-    raise RuntimeError(f"the tariff fit did not converge in {MAX_PASSES} passes")
+            break
+        fits = _refine(points.where("finite"), broadcast_if_small(unfinished, n_unfinished))
+    else:
+        raise RuntimeError(f"the tariff fit did not converge in {MAX_PASSES} passes")
+    return (
+        reduce(DataFrame.unionByName, finished)
+        .selectExpr("*", "if(mae IS NULL, NULL, element_at(lines, -1)) AS line")
+        .select(SOURCE_FILE, "n_trips", "line.*", "mae")
+    )
 
 
 def _refine(points: DataFrame, fits: DataFrame) -> DataFrame:
-    """Measure each group's latest line, and append a better one unless it is good enough."""
-    group_type = column_type(points, "group").simpleString()
-    fits = fits.withColumnRenamed("group", "fitted_group")
-    same_group = F.col("group").eqNullSafe(F.col("fitted_group"))
+    """Measure each file's latest line, and append a better one unless it is good enough."""
 
     def solve(cells: pa.Table) -> pa.Table:
         x, y, weight, error = (cells[name].to_numpy() for name in ("x", "y", "weight", "error"))
         figures = (*least_absolute_line(x, y, weight), error.sum() / weight.sum())
-        columns = [cells["group"][:1], *([figure] for figure in figures)]
-        return pa.table(columns, names=["group", "base_fare", "per_mile", "bound", "mae"])
-
-    solved = (
-        _cells(points.join(fits, same_group))
-        .groupBy("group")
-        .applyInArrow(
-            solve, f"group {group_type}, base_fare double, per_mile double, bound double, mae double"
-        )
-    )
-    allowed = F.greatest(F.col("bound") * RELATIVE_GAP, F.lit(ABSOLUTE_GAP))
-    done = F.col("mae") - F.col("bound") <= allowed
-    extended = F.array_append("lines", _line(F.col("base_fare"), F.col("per_mile")))
-    return solved.join(fits.drop("bound", "mae"), same_group).select(
-        "group",
+        columns = [cells[SOURCE_FILE][:1], *([figure] for figure in figures)]
+        return pa.table(columns, names=[SOURCE_FILE, "base_fare", "per_mile", "bound", "mae"])
+
+    schema = f"{SOURCE_FILE} string, base_fare double, per_mile double, bound double, mae double"
+    solved = _cells(points.join(fits, SOURCE_FILE)).groupBy(SOURCE_FILE).applyInArrow(solve, schema)
+    allowed = f"greatest(bound * {double_sql(RELATIVE_GAP)}, {double_sql(ABSOLUTE_GAP)})"
+    return solved.join(fits.drop("mae", "done"), SOURCE_FILE).selectExpr(
+        SOURCE_FILE,
         "n_trips",
         "shortest",
         "longest",
-        F.when(done, F.col("lines")).otherwise(extended).alias("lines"),
-        "bound",
         "mae",
-        done.alias("done"),
+        "bound AS usual_error",
+        f"mae - bound <= {allowed} AS done",
+        "if(done, lines, array_append(lines, struct(base_fare, per_mile))) AS lines",
     )
 
 
 def _cells(points: DataFrame) -> DataFrame:
     """The centre, weight and summed absolute error of each cell. Cells are finest near the line."""
-    weight, shortest = F.col("weight"), F.col("shortest")
-    error = _error(F.element_at("lines", -1))
-    beyond_shortest = F.col("x") - shortest
-    distance_scale = (F.col("longest") - shortest) / 10_000
-    error_scale = F.greatest("bound", F.lit(ABSOLUTE_GAP)) / 20
-    cells = points.groupBy(
-        "group",
-        F.transform("lines", lambda line: _error(line) >= 0).alias("sides"),
-        F.floor(F.asinh(F.try_divide(beyond_shortest, distance_scale)) * _DISTANCE_STEPS),
-        F.floor(F.asinh(F.abs(error) / error_scale) * _ERROR_STEPS),
-    ).agg(
+    distance = "try_divide(x - shortest, longest - shortest)"
+    error = f"error / greatest(usual_error, {double_sql(ABSOLUTE_GAP)})"
+    placed = points.selectExpr(
+        "*",
+        "transform(lines, line -> y - (line.base_fare + line.per_mile * x)) AS errors",
+        "abs(element_at(errors, -1)) AS error",
+        "transform(errors, signed -> signed >= 0) AS sides",
+        f"floor(asinh({distance} / {_FINEST_DISTANCE}) * {_DISTANCE_STEPS}) AS distance_step",
+        f"floor(asinh({error} / {_FINEST_ERROR}) * {_ERROR_STEPS}) AS error_step",
+    )
+    cells = placed.groupBy(SOURCE_FILE, "sides", "distance_step", "error_step").agg(
         # Measured from the shortest trip, equal distances give exactly equal centres.
-        (F.min(shortest) + F.sum(weight * beyond_shortest) / F.sum(weight)).alias("x"),
-        (F.sum(weight * F.col("y")) / F.sum(weight)).alias("y"),
-        F.sum(weight).alias("weight"),
-        F.sum(weight * F.abs(error)).alias("error"),
+        F.expr("min(shortest) + sum(weight * (x - shortest)) / sum(weight) AS x"),
+        F.expr("sum(weight * y) / sum(weight) AS y"),
+        F.expr("sum(weight) AS weight"),
+        F.expr("sum(weight * error) AS error"),
     )
-    return cells.select("group", "x", "y", "weight", "error")
-
-
-def _line(base_fare: Column, per_mile: Column) -> Column:
-    return F.struct(base_fare.alias("base_fare"), per_mile.alias("per_mile"))
-
-
-def _error(line: Column) -> Column:
-    return F.col("y") - (line["base_fare"] + line["per_mile"] * F.col("x"))
-
-
-def _tariffs(fits: DataFrame, by: str) -> DataFrame:
-    line = F.when(F.col("mae").isNotNull(), F.element_at("lines", -1))
-    return fits.withColumn("line", line).select(F.col("group").alias(by), "n_trips", "line.*", "mae")
+    return cells.select(SOURCE_FILE, "x", "y", "weight", "error")

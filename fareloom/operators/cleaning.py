@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.config import FARE, MODEL_COLUMNS, POSITIVE_COLUMNS, SOURCE_FILE
-from fareloom.functions.columns import all_of, column, require_columns
-from fareloom.functions.missing import is_present, without_nan
+from fareloom.functions.columns import array_sql, quoted, require_columns, text_sql
+from fareloom.functions.missing import is_present_sql, without_nan
 
 
 def project(
@@ -19,27 +19,32 @@ def project(
 ) -> DataFrame:
     """Keep the named columns in that order, under new names where ``rename`` gives one."""
     require_columns(rows, names)
-    return rows.select(*[column(name).alias((rename or {}).get(name, name)) for name in names])
+    new_names = [(rename or {}).get(name, name) for name in names]
+    return rows.selectExpr(*map(quoted, names)).toDF(*new_names)
+
+
+def is_clean(
+    rows: DataFrame,
+    names: Sequence[str] = MODEL_COLUMNS,
+    positive: Sequence[str] = POSITIVE_COLUMNS,
+) -> Column:
+    """True where the named columns are present, and above zero if they are among ``positive``.
+
+    The tests stand side by side, so that all but those for NaN reach the Parquet scan.
+    """
+    tests = [is_present_sql(rows, name) for name in names]
+    tests += [f"{quoted(name)} > 0" for name in names if name in positive]
+    return F.expr(" AND ".join(tests))
 
 
 def is_complete(rows: DataFrame, names: Sequence[str] = MODEL_COLUMNS) -> Column:
     """True where none of the named columns is null or NaN."""
-    return all_of(is_present(rows, name) for name in names)
+    return is_clean(rows, names, positive=())
 
 
 def is_positive(rows: DataFrame, names: Sequence[str] = POSITIVE_COLUMNS) -> Column:
     """True where all named columns are above zero. NaN is not, although Spark sorts it last."""
-    return is_complete(rows, names) & all_of(column(name) > 0 for name in names)
-
-
-def is_clean(
-    rows: DataFrame,
-    names: Sequence[str] = MODEL_COLUMNS,
-    positive: Sequence[str] = POSITIVE_COLUMNS,
-) -> Column:
-    """True where the named columns are present, and above zero if they are among ``positive``."""
-    signed = [name for name in names if name in positive]
-    return is_complete(rows, names) & all_of(column(name) > 0 for name in signed)
+    return is_clean(rows, names, positive=names)
 
 
 def drop_missing(rows: DataFrame, names: Sequence[str] = MODEL_COLUMNS) -> DataFrame:
@@ -60,7 +65,7 @@ def clean(
 ) -> DataFrame:
     """The model columns of the clean trips, after any ``keep`` columns, which pass unchecked."""
     narrow = project(trips, [*keep, *names])
-    return narrow.where(is_clean(narrow, names, positive))
+    return narrow.where(is_clean(trips, names, positive))
 
 
 def rejected(
@@ -68,31 +73,30 @@ def rejected(
     names: Sequence[str] = MODEL_COLUMNS,
     positive: Sequence[str] = POSITIVE_COLUMNS,
 ) -> DataFrame:
-    """The trips that :func:`clean` drops, with the ``stage`` that stops them and all ``reasons``."""
+    """The trips that :func:`clean` drops, with the ``stage`` that stops them and ``reasons``."""
     require_columns(trips, names)
 
-    def reason(name: str) -> Column:
-        missing = F.when(~is_present(trips, name), f"missing:{name}")
+    def reason(name: str) -> str:
+        cases = f"WHEN NOT {is_present_sql(trips, name)} THEN {text_sql(f'missing:{name}')}"
         if name in positive:
-            return missing.when(column(name) <= 0, f"not_positive:{name}")
-        return missing
+            cases += f" WHEN {quoted(name)} <= 0 THEN {text_sql(f'not_positive:{name}')}"
+        return f"CASE {cases} END"
 
     return trips.where(~is_clean(trips, names, positive)).withColumns(
         {
             "stage": F.when(is_complete(trips, names), "not_positive").otherwise("incomplete"),
-            "reasons": F.concat_ws(",", *map(reason, names)),
+            "reasons": F.array_join(F.expr(array_sql(map(reason, names))), ","),
         }
     )
 
 
 def funnel(trips: DataFrame, by: Sequence[str] = (SOURCE_FILE,)) -> DataFrame:
     """Count in each group the trips that are complete, those that are positive, and the clean."""
-    complete, positive = is_complete(trips), is_positive(trips)
     counts = trips.groupBy(*by).agg(
         F.count("*").alias("n_raw"),
-        F.count_if(complete).alias("n_complete"),
-        F.count_if(positive).alias("n_positive"),
-        F.count_if(complete & positive).alias("n_clean"),
+        F.count_if(is_complete(trips)).alias("n_complete"),
+        F.count_if(is_positive(trips)).alias("n_positive"),
+        F.count_if(is_clean(trips)).alias("n_clean"),
     )
     return counts.withColumn("kept_share", F.try_divide("n_clean", "n_raw"))
 
@@ -103,12 +107,14 @@ def missing_patterns(trips: DataFrame) -> DataFrame:
     Values that are missing together point to a cause, such as one way of booking. If those trips'
     fares differ from the rest, dropping them tilts the modelling table.
     """
-    flags = {f"lacks_{index}": name for index, name in enumerate(trips.columns)}
-    lacking = [(~is_present(trips, name)).alias(flag) for flag, name in flags.items()]
-    names = F.concat_ws(",", *[F.when(F.col(flag), name) for flag, name in flags.items()])
-    patterns = trips.groupBy(*lacking).agg(
+    flags = {f"has_{index}": name for index, name in enumerate(trips.columns)}
+    presence = [F.expr(f"{is_present_sql(trips, name)} AS {flag}") for flag, name in flags.items()]
+    patterns = trips.groupBy(*presence).agg(
         F.count("*").alias("n_trips"),
         F.count_if(is_clean(trips)).alias("n_clean"),
         F.avg(without_nan(FARE)).alias("mean_fare"),
     )
-    return patterns.select(names.alias("missing_columns"), "n_trips", "n_clean", "mean_fare")
+    lacking = array_sql(f"if({flag}, NULL, {text_sql(name)})" for flag, name in flags.items())
+    return patterns.selectExpr(
+        f"array_join({lacking}, ',') AS missing_columns", "n_trips", "n_clean", "mean_fare"
+    )

@@ -4,17 +4,21 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NullType, NumericType
 
 from fareloom.config import MONTHLY_PATTERN, SOURCE_FILE
-from fareloom.functions.columns import column
-from fareloom.functions.missing import can_hold_nan, is_present, present_value
+from fareloom.functions.columns import array_sql, quoted, text_sql
+from fareloom.functions.missing import can_hold_nan, is_present_sql, present_value
 from fareloom.functions.patterns import column_matches
-from fareloom.operators.profile import non_null_counts
+from fareloom.operators.profile import profile
 
-_BIGINT_RANGE = 2.0**63
+
+def with_lower_case_names(rows: DataFrame) -> DataFrame:
+    """The same table with all its column names in lower case."""
+    names = [name.lower() for name in rows.columns]
+    return rows if names == rows.columns else rows.toDF(*names)
 
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
@@ -23,7 +27,7 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     Names become lower case, a column that a table lacks is null in its rows, and numeric types
     widen. Any other clash of types is an error, since Spark would settle it by changing values.
     """
-    tables = [table.toDF(*[name.lower() for name in table.columns]) for table in tables]
+    tables = [with_lower_case_names(table) for table in tables]
     types: dict[str, set[DataType]] = defaultdict(set)
     for table in tables:
         for field in table.schema.toNullable():
@@ -52,33 +56,30 @@ def drift_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _drift(table_name: str, table: DataFrame, united: Mapping[str, str]) -> DataFrame:
-    own = {name.lower(): kind for name, kind in table.dtypes}
-    padded = table.toDF(*own).withColumns({name: F.lit(None) for name in united if name not in own})
-    data_type, united_type = _type_of_column(own), _type_of_column(united)
-    status = F.when(data_type.isNull(), "absent").when(data_type != united_type, "widened")
-    return non_null_counts(padded).select(
-        F.lit(table_name).alias("table_name"),
+    own = {name.lower() for name in table.columns}
+    padded = table.selectExpr(
+        *[f"{quoted(name) if name in own else 'NULL'} AS {quoted(name)}" for name in united]
+    )
+    return profile(padded).selectExpr(
+        f"{text_sql(table_name)} AS table_name",
         "column_name",
-        data_type.alias("data_type"),
-        united_type.alias("united_type"),
-        status.otherwise("same").alias("status"),
+        "nullif(data_type, 'void') AS data_type",
+        f"element_at({array_sql(map(text_sql, united.values()))}, position) AS united_type",
+        "CASE data_type WHEN 'void' THEN 'absent' WHEN united_type THEN 'same' ELSE 'widened' END"
+        " AS status",
         "n_rows",
-        F.col("n_non_null").alias("n_present"),
+        "n_non_null AS n_present",
     )
 
 
-def _type_of_column(types: Mapping[str, str]) -> Column:
-    by_name = F.map_from_arrays(F.lit(list(types)), F.lit(list(types.values())))
-    return F.try_element_at(by_name, F.col("column_name"))
-
-
 def narrow_to_integers(rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Convert the named numeric columns to ``bigint`` in the rows where no value would change.
 
     Returns the converted rows, with NaN as null, and the others unchanged with their
     ``offending_columns``: those that are fractional, infinite or out of range.
     """
-    offences = F.concat_ws(",", *[F.when(_unfit_for_bigint(rows, name), name) for name in names])
+    culprits = [f"if({_unfit_sql(rows, name)}, {text_sql(name)}, NULL)" for name in names]
+    offences = F.array_join(F.expr(array_sql(culprits)), ",")
     as_integers = {name: present_value(rows, name).try_cast("bigint") for name in names}
     return (
         rows.where(offences == "").withColumns(as_integers),
@@ -86,10 +87,10 @@ def narrow_to_integers(rows: DataFrame, names: Sequence[str]) -> tuple[DataFrame
     )
 
 
-def _unfit_for_bigint(rows: DataFrame, name: str) -> Column:
-    value = column(name)
-    unfit = ~value.try_cast("bigint").eqNullSafe(value)
+def _unfit_sql(rows: DataFrame, name: str) -> str:
+    value = quoted(name)
+    unfit = f"try_cast({value} AS bigint) IS DISTINCT FROM {value}"
     if can_hold_nan(rows, name):
         # The cast lets 2**63 pass as the largest bigint, and as doubles the two compare equal.
-        unfit = unfit | (value >= _BIGINT_RANGE)
-    return is_present(rows, name) & unfit
+        unfit += f" OR {value} >= pow(2, 63)"
+    return f"{is_present_sql(rows, name)} AND ({unfit})"

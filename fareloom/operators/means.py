@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.config import FARE, PASSENGERS
-from fareloom.functions.missing import is_present, present_value, without_nan
+from fareloom.functions.missing import is_present_sql, present_value, without_nan
 
 
 def mean_state(trips: DataFrame, keys: Sequence[str], fare: str = FARE) -> DataFrame:
@@ -39,7 +39,7 @@ def group_mean(
     Trips without a key are a group of their own unless ``drop_null_keys`` is set.
     """
     if drop_null_keys:
-        trips = trips.where(is_present(trips, key))
+        trips = trips.where(is_present_sql(trips, key))
     return _with_mean(mean_state(trips, [key], fare)).drop("fare_sum")
 
 

@@ -7,15 +7,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.config import BANDS, TRIP_ID
-from fareloom.functions.columns import column, ratio_or_zero
+from fareloom.functions.columns import array_sql, column, quoted
 from fareloom.operators.ranking import top_per_group
-from fareloom.operators.spread import varies
+from fareloom.operators.spread import varies_sql
 
 LABEL, PREDICTION = "label", "prediction"
 
+# A class's scores, from its numbers of true, predicted and correctly predicted trips.
+_CLASS_SCORES = {
+    "precision": "try_divide(n_correct, n_predicted)",
+    "recall": "try_divide(n_correct, n_true)",
+    "f1": "try_divide(2 * n_correct, n_true + n_predicted)",
+}
+
 REGRESSION_METRICS = ("mae", "mse", "rmse", "r2")
-WEIGHTED_METRICS = ("precision_weighted", "recall_weighted", "f1_weighted")
-MACRO_METRICS = ("precision_macro", "recall_macro", "f1_macro")
+WEIGHTED_METRICS = tuple(f"{score}_weighted" for score in _CLASS_SCORES)
+MACRO_METRICS = tuple(f"{score}_macro" for score in _CLASS_SCORES)
 
 
 def absolute_error(label: Column | str = LABEL, prediction: Column | str = PREDICTION) -> Column:
@@ -24,24 +31,22 @@ def absolute_error(label: Column | str = LABEL, prediction: Column | str = PREDI
 
 
 def error_measures(
-    label: Column | str = LABEL,
-    prediction: Column | str = PREDICTION,
-    names: Sequence[str] = REGRESSION_METRICS,
+    label: str = LABEL, prediction: str = PREDICTION, names: Sequence[str] = REGRESSION_METRICS
 ) -> list[Column]:
     """Aggregates for the named regression metrics.
 
     ``r2`` is the share of the labels' variance that the predictions remove. It can be negative, and
     is null if the labels do not vary.
     """
-    error = absolute_error(label, prediction)
-    mse = F.avg(error * error)
+    error = f"({quoted(label)} - {quoted(prediction)})"
+    mse = f"avg({error} * {error})"
     measures = {
-        "mae": F.avg(error),
+        "mae": f"avg(abs{error})",
         "mse": mse,
-        "rmse": F.sqrt(mse),
-        "r2": F.when(varies(label), 1 - F.try_divide(mse, F.var_pop(label))),
+        "rmse": f"sqrt({mse})",
+        "r2": f"if({varies_sql(label)}, 1 - try_divide({mse}, var_pop({quoted(label)})), NULL)",
     }
-    return [measures[name].alias(name) for name in names]
+    return [F.expr(f"{measures[name]} AS {name}") for name in names]
 
 
 def regression_metrics(
@@ -65,22 +70,26 @@ def classification_metrics(
     occur as label or as prediction. A class's score is 0 where its divisor is. ``weight`` names a
     column that says how many trips a row stands for.
     """
-    counts = _confusion_counts(scored, label, prediction, classes, weight)
-    per_class = counts.select(
-        sum(_true(k, classes) for k in classes).alias("n_trips"),
-        sum(_cell(k, k) for k in classes).alias("n_correct"),
-        *[_class_scores(k, classes).alias(f"class_{k}") for k in classes],
+    trips = "1" if weight is None else quoted(weight)
+
+    def tally(k: int) -> str:
+        true, predicted = f"{quoted(label)} = {k}", f"{quoted(prediction)} = {k}"
+        return f"""struct(
+            sum(if({true}, {trips}, 0)) AS n_true,
+            sum(if({predicted}, {trips}, 0)) AS n_predicted,
+            sum(if({true} AND {predicted}, {trips}, 0)) AS n_correct
+        )"""
+
+    per_class = (
+        scored.selectExpr(f"inline({array_sql(map(tally, classes))})")
+        .where("n_true + n_predicted > 0")
+        .selectExpr("*", *[f"coalesce({sql}, 0) AS {name}" for name, sql in _CLASS_SCORES.items()])
     )
-    scores = [column(f"class_{k}") for k in classes]
-
-    def average(score: str, how: str) -> Column:
-        mean = F.try_divide(sum(s[score] * s[how] for s in scores), sum(s[how] for s in scores))
-        return mean.alias(f"{score}_{how}")
-
-    return per_class.select(
-        "n_trips",
-        F.try_divide("n_correct", "n_trips").alias("accuracy"),
-        *[average(*name.split("_")) for name in (*WEIGHTED_METRICS, *MACRO_METRICS)],
+    return per_class.selectExpr(
+        "coalesce(sum(n_true), 0) AS n_trips",
+        "sum(n_correct) / sum(n_true) AS accuracy",
+        *[f"sum({score} * n_true) / sum(n_true) AS {score}_weighted" for score in _CLASS_SCORES],
+        *[f"avg({score}) AS {score}_macro" for score in _CLASS_SCORES],
     )
 
 
@@ -91,23 +100,23 @@ def confusion_matrix(
     classes: Sequence[int] = BANDS,
 ) -> DataFrame:
     """Every cell of the confusion matrix, empty ones too, with its share of its row and column."""
-    cells = [
-        F.struct(
-            F.lit(true).alias("true_band"),
-            F.lit(guess).alias("predicted_band"),
-            _cell(true, guess).alias("n_trips"),
-            _true(true, classes).alias("n_true"),
-            _predicted(guess, classes).alias("n_predicted"),
-        )
+    label, prediction = quoted(label), quoted(prediction)
+    cells = array_sql(
+        f"""struct(
+            {true} AS true_band,
+            {guess} AS predicted_band,
+            count_if({label} = {true} AND {prediction} = {guess}) AS n_trips,
+            count_if({label} = {true}) AS n_true,
+            count_if({prediction} = {guess}) AS n_predicted
+        )"""
         for true, guess in product(classes, classes)
-    ]
-    matrix = _confusion_counts(scored, label, prediction, classes).select(F.inline(F.array(*cells)))
-    return matrix.select(
+    )
+    return scored.selectExpr(f"inline({cells})").selectExpr(
         "true_band",
         "predicted_band",
         "n_trips",
-        ratio_or_zero(F.col("n_trips"), F.col("n_true")).alias("share_of_true"),
-        ratio_or_zero(F.col("n_trips"), F.col("n_predicted")).alias("share_of_predicted"),
+        "coalesce(try_divide(n_trips, n_true), 0) AS share_of_true",
+        "coalesce(try_divide(n_trips, n_predicted), 0) AS share_of_predicted",
     )
 
 
@@ -122,44 +131,3 @@ def largest_errors(
     """The ``n`` worst predictions of each group, with their ``abs_error`` and ``error_rank``."""
     errors = scored.withColumn("abs_error", absolute_error(label, prediction))
     return top_per_group(errors, by, [F.desc("abs_error"), F.asc(key)], n, "error_rank")
-
-
-def _confusion_counts(
-    scored: DataFrame,
-    label: str,
-    prediction: str,
-    classes: Sequence[int],
-    weight: str | None = None,
-) -> DataFrame:
-    """One row with a column for each pair of a true and a predicted class."""
-    trips = F.lit(1) if weight is None else column(weight)
-
-    def count(true: int, guess: int) -> Column:
-        in_cell = F.when((column(label) == true) & (column(prediction) == guess), trips)
-        return F.coalesce(F.sum(in_cell), F.lit(0)).alias(f"cell_{true}_{guess}")
-
-    return scored.agg(*[count(true, guess) for true, guess in product(classes, classes)])
-
-
-def _cell(true: int, guess: int) -> Column:
-    return column(f"cell_{true}_{guess}")
-
-
-def _true(k: int, classes: Sequence[int]) -> Column:
-    return sum(_cell(k, guess) for guess in classes)
-
-
-def _predicted(k: int, classes: Sequence[int]) -> Column:
-    return sum(_cell(true, k) for true in classes)
-
-
-def _class_scores(k: int, classes: Sequence[int]) -> Column:
-    """A class's three scores, and what it counts for in each kind of average."""
-    correct, true, predicted = _cell(k, k), _true(k, classes), _predicted(k, classes)
-    return F.struct(
-        ratio_or_zero(correct, predicted).alias("precision"),
-        ratio_or_zero(correct, true).alias("recall"),
-        ratio_or_zero(2 * correct, true + predicted).alias("f1"),
-        true.alias("weighted"),
-        (true + predicted > 0).cast("int").alias("macro"),
-    )

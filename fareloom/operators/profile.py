@@ -1,10 +1,12 @@
 """Describe a table: its size, its columns and how well they are filled. Each takes one scan."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.columns import column
-from fareloom.functions.missing import is_present, present_value
+from fareloom.functions.columns import array_sql, quoted, text_sql
+from fareloom.functions.missing import is_present_sql
 
 # 2**14 registers give a standard error of 0.8%, in at most 16 kB per sketch.
 SKETCH_BITS = 14
@@ -20,29 +22,28 @@ def row_count(rows: DataFrame) -> DataFrame:
 
 def present_cells(rows: DataFrame) -> Column:
     """The number of a row's columns that are neither null nor NaN."""
-    return sum(is_present(rows, name).cast("int") for name in rows.columns)
+    return F.expr(" + ".join(f"int({is_present_sql(rows, name)})" for name in rows.columns))
 
 
-def non_null_counts(rows: DataFrame) -> DataFrame:
-    """For each ``column_name``, its ``position``, the table's ``n_rows`` and its ``n_non_null``."""
-    totals = rows.agg(
-        F.count("*").alias("n_rows"),
-        F.array(*[F.count(present_value(rows, name)) for name in rows.columns]).alias("counts"),
-    )
-    return totals.select("n_rows", F.posexplode("counts").alias("index", "n_non_null")).select(
-        (F.col("index") + 1).alias("position"),
-        _at_index(rows.columns).alias("column_name"),
-        "n_rows",
-        "n_non_null",
+def profile(rows: DataFrame) -> DataFrame:
+    """Each column's ``position``, name and ``data_type``, with ``n_rows`` and ``n_non_null``."""
+    counts = array_sql(f"count_if({is_present_sql(rows, name)})" for name in rows.columns)
+    return (
+        rows.selectExpr("count(*) AS n_rows", f"{counts} AS counts")
+        .selectExpr("n_rows", "posexplode(counts) AS (index, n_non_null)")
+        .selectExpr(
+            "index + 1 AS position",
+            f"{_at_index(rows.columns)} AS column_name",
+            f"{_at_index(kind for _, kind in rows.dtypes)} AS data_type",
+            "n_rows",
+            "n_non_null",
+        )
     )
 
 
-def profile(rows: DataFrame) -> DataFrame:
-    """The counts of :func:`non_null_counts` with each column's ``data_type``."""
-    data_type = F.element_at(F.lit([kind for _, kind in rows.dtypes]), F.col("position"))
-    return non_null_counts(rows).select(
-        "position", "column_name", data_type.alias("data_type"), "n_rows", "n_non_null"
-    )
+def non_null_counts(rows: DataFrame) -> DataFrame:
+    """Each ``column_name`` with ``n_non_null``, its number of values other than null and NaN."""
+    return profile(rows).select("column_name", "n_non_null")
 
 
 def distinct_profile(rows: DataFrame, by: str) -> DataFrame:
@@ -53,36 +54,36 @@ def distinct_profile(rows: DataFrame, by: str) -> DataFrame:
     """
     # Hashing first gives one input type for all columns, and makes empty text count. As a step of
     # its own it runs in generated code, which the arguments of a sketch would not.
-    hashes = {
-        f"hash_{index}": F.when(is_present(rows, name), F.xxhash64(column(name)))
+    hashes = [
+        f"if({is_present_sql(rows, name)}, xxhash64({quoted(name)}), NULL) AS hash_{index}"
         for index, name in enumerate(rows.columns)
-    }
-    tallies = [
-        F.expr(f"struct(count({name}) AS n, hll_sketch_agg({name}, {SKETCH_BITS}) AS sketch)")
-        for name in hashes
     ]
+    tallies = array_sql(
+        f"struct(count(hash_{index}) AS n, hll_sketch_agg(hash_{index}, {SKETCH_BITS}) AS sketch)"
+        for index in range(len(hashes))
+    )
+    lane = f"spark_partition_id() % {SKETCH_LANES} AS lane"
     lanes = (
-        rows.withColumns({"lane": F.spark_partition_id() % SKETCH_LANES, **hashes})
-        .groupBy(column(by).alias("scope"), "lane")
-        .agg(F.array(*tallies).alias("tallies"))
-        .select("scope", F.posexplode("tallies").alias("index", "tally"))
-        .withColumn("scope", F.explode(F.array("scope", F.lit(None))))
+        rows.selectExpr(f"{quoted(by)} AS scope", lane, *hashes)
+        .groupBy("scope", "lane")
+        .agg(F.expr(tallies).alias("tallies"))
+        .selectExpr("scope", "posexplode(tallies) AS (index, tally)")
+        .selectExpr("explode(array(scope, NULL)) AS scope", "index", "tally.*")
     )
     # These blank tallies give an empty table its overall rows too.
-    blanks = rows.sparkSession.range(0, len(rows.columns), 1, 1).toDF("index")
+    blanks = rows.sparkSession.range(0, len(hashes), 1, 1).toDF("index")
     merged = (
         lanes.unionByName(blanks, allowMissingColumns=True)
         .groupBy("scope", "index")
-        .agg(F.sum("tally.n").alias("n"), F.hll_union_agg("tally.sketch", True).alias("sketch"))
-        .fillna({"n": 0})
+        .agg(F.expr("coalesce(sum(n), 0) AS n"), F.hll_union_agg("sketch", True).alias("sketch"))
     )
-    return merged.select(
-        F.col("scope").alias(by),
-        _at_index(rows.columns).alias("column_name"),
-        F.col("n").alias("n_non_null"),
-        F.least(F.hll_sketch_estimate("sketch"), "n").alias("approx_distinct"),
+    return merged.selectExpr(
+        f"scope AS {quoted(by)}",
+        f"{_at_index(rows.columns)} AS column_name",
+        "n AS n_non_null",
+        "least(hll_sketch_estimate(sketch), n) AS approx_distinct",
     )
 
 
-def _at_index(names: list[str]) -> Column:
-    return F.lit(names)[F.col("index")]
+def _at_index(texts: Iterable[str]) -> str:
+    return f"{array_sql(map(text_sql, texts))}[index]"

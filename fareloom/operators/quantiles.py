@@ -8,11 +8,11 @@ output more than a sketch of this precision would, and it does so in generated c
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.functions.columns import column
-from fareloom.functions.missing import is_present
+from fareloom.functions.columns import array_sql, column, double_sql, quoted
+from fareloom.functions.missing import is_present_sql
 
 # A group's distinct values are spread over this many lanes and thinned there.
 LANES = 1024
@@ -27,46 +27,46 @@ def distribution(
     """Summarise the present values of each group as weighted points, all of which occur in it.
 
     Each point has its ``value``, its ``weight`` and the ``running`` weight up to and including it,
-    beside the group's ``total`` weight and its ``n_points``. Within a lane, neighbouring values that
-    together hold less than ``1 / resolution`` of it are merged into the value below. A group thus
-    ends with at most ``lanes * resolution`` points, however many different values it has.
+    beside the group's ``total`` weight and its ``n_points``. Within a lane, neighbouring values
+    that together hold less than ``1 / resolution`` of it are merged into the value below. A group
+    thus ends with at most ``lanes * resolution`` points, however many different values it has.
     """
     counts = (
-        rows.where(is_present(rows, value))
+        rows.where(is_present_sql(rows, value))
         .groupBy(by, column(value).alias("value"))
-        .agg(F.count("*").alias("weight"))
-        .withColumn("lane", F.pmod(F.xxhash64("value"), F.lit(lanes)))
+        .count()
+        .selectExpr("*", f"pmod(xxhash64(value), {lanes}) AS lane")
     )
-    lane = Window.partitionBy(by, "lane")
-    share_so_far = F.sum("weight").over(lane.orderBy("value")) / F.sum("weight").over(lane)
+    group = f"PARTITION BY {quoted(by)}"
+    so_far = f"sum(count) OVER ({group}, lane ORDER BY value) / sum(count) OVER ({group}, lane)"
     points = (
-        counts.withColumn("step", F.ceil(share_so_far * resolution))
+        counts.selectExpr("*", f"ceil({so_far} * {resolution}) AS step")
         .groupBy(by, "lane", "step")
-        .agg(F.min("value").alias("value"), F.sum("weight").alias("weight"))
+        .agg(F.min("value").alias("value"), F.sum("count").alias("weight"))
     )
-    group = Window.partitionBy(by)
-    return points.select(
-        by,
+    return points.selectExpr(
+        quoted(by),
         "value",
         "weight",
-        F.sum("weight").over(group.orderBy("value")).alias("running"),
-        F.sum("weight").over(group).alias("total"),
-        F.count("*").over(group).alias("n_points"),
+        f"sum(weight) OVER ({group} ORDER BY value) AS running",
+        f"sum(weight) OVER ({group}) AS total",
+        f"count(*) OVER ({group}) AS n_points",
     )
 
 
 def quantiles(points: DataFrame, by: str, shares: Sequence[float]) -> DataFrame:
     """From a :func:`distribution`: each group's ``n_values`` and its array of ``quantiles``."""
-    reached = [F.col("running") >= F.col("total") * share for share in shares]
+    first_to_reach = array_sql(
+        f"min(if(running >= total * {double_sql(share)}, value, NULL))" for share in shares
+    )
     return points.groupBy(by).agg(
-        F.max("total").alias("n_values"),
-        F.array(*[F.min(F.when(test, F.col("value"))) for test in reached]).alias("quantiles"),
+        F.max("total").alias("n_values"), F.expr(first_to_reach).alias("quantiles")
     )
 
 
 def feature_distributions(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The :func:`distribution` of several columns from one scan, told apart by ``feature``."""
-    numbers = rows.select(*[column(name).cast("double").alias(name) for name in features])
+    numbers = rows.selectExpr(*[f"double({name}) AS {name}" for name in map(quoted, features)])
     return distribution(numbers.unpivot([], None, "feature", "value"), "feature", "value")
 
 
@@ -74,8 +74,8 @@ def equal_size_cuts(rows: DataFrame, features: Sequence[str], bins: int) -> Data
     """The ``bins - 1`` values of each feature that divide the rows evenly. Equal cuts all stay."""
     shares = [number / bins for number in range(1, bins)]
     found = quantiles(feature_distributions(rows, features), "feature", shares)
-    cuts = found.select("feature", "n_values", F.posexplode("quantiles").alias("index", "cut_value"))
-    return cuts.select("feature", (F.col("index") + 1).alias("cut_no"), "n_values", "cut_value")
+    cuts = found.selectExpr("*", "posexplode(quantiles) AS (index, cut_value)")
+    return cuts.selectExpr("feature", "index + 1 AS cut_no", "n_values", "cut_value")
 
 
 def bin_edges(rows: DataFrame, features: Sequence[str], bins: int) -> dict[str, list[float]]:
@@ -84,8 +84,8 @@ def bin_edges(rows: DataFrame, features: Sequence[str], bins: int) -> dict[str,
     A feature with few values gets a bin for each. Otherwise the bins are about equally full, and a
     value goes where its middle row would, so that a very common one has a bin to itself.
     """
-    middle = (F.col("running") - F.col("weight") / 2) / F.col("total")
-    bin_id = F.when(F.col("n_points") <= bins, F.col("value")).otherwise(F.floor(middle * bins))
+    middle = "(running - weight / 2) / total"
+    bin_id = F.expr(f"if(n_points <= {bins}, value, floor({middle} * {bins}))")
     lowest = feature_distributions(rows, features).groupBy("feature", bin_id).agg(F.min("value"))
     edges: dict[str, list[float]] = {name: [] for name in features}
     for name, _, value in lowest.collect():

@@ -10,19 +10,22 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fareloom.functions.columns import column
+from fareloom.functions.columns import array_sql, quoted, text_sql
 from fareloom.functions.missing import without_nan
 
 
-def varies(value: Column | str) -> Column:
-    """Aggregate: whether a group has two different values. A computed variance can miss zero."""
-    return F.min(value) < F.max(value)
+def varies_sql(name: str) -> str:
+    """SQL for whether a group has two different values. A computed variance can miss zero."""
+    return f"min({quoted(name)}) < max({quoted(name)})"
 
 
 def sample_stddev(value: Column | str) -> Column:
-    """Aggregate: the deviation of the present values with divisor n - 1, null below two."""
+    """Aggregate: the deviation of the present values with divisor n - 1, null below two.
+
+    Equal values give exactly 0.
+    """
     value = without_nan(value)
-    return F.when(varies(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
+    return F.when(F.min(value) < F.max(value), F.stddev_samp(value)).when(F.count(value) > 1, 0.0)
 
 
 def moments(value: Column | str) -> Column:
@@ -58,17 +61,15 @@ def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
     It is null where either column is constant.
     """
-    values = {name: column(name).cast("double") for name in names}
-    spreads = {name: F.when(varies(name), F.stddev_pop(value)) for name, value in values.items()}
-    pairs = [
-        F.struct(
-            F.lit(a).alias("column_a"),
-            F.lit(b).alias("column_b"),
-            F.count("*").alias("n_trips"),
-            F.try_divide(F.covar_pop(values[a], values[b]), spreads[a] * spreads[b]).alias(
-                "correlation"
-            ),
-        )
+    spreads = {name: f"if({varies_sql(name)}, stddev_pop({quoted(name)}), 0)" for name in names}
+    pairs = array_sql(
+        f"""struct(
+            {text_sql(a)} AS column_a,
+            {text_sql(b)} AS column_b,
+            count(*) AS n_trips,
+            try_divide(covar_pop({quoted(a)}, {quoted(b)}), {spreads[a]} * {spreads[b]})
+                AS correlation
+        )"""
         for a, b in combinations(names, 2)
-    ]
-    return rows.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+    )
+    return rows.selectExpr(f"inline({pairs})")

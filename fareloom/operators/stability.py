@@ -1,12 +1,13 @@
 """Tell whether new trips still look like those that the models learned from."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.config import MODEL_COLUMNS, SOURCE_FILE
+from fareloom.functions.columns import array_sql, double_sql, quoted, text_sql
 from fareloom.operators.quantiles import bin_edges
 
 # The customary readings of the population stability index.
@@ -23,45 +24,30 @@ def stability_report(
 
     ``stability_index`` sums ``(new - old) * ln(new / old)`` over the two sides' shares of bins that
     divide the stored trips evenly, and ``status`` reads it as ``stable``, ``shifted`` or
-    ``changed``. Only bin counts are shuffled.
+    ``changed``. Only counts are shuffled.
     """
     edges = bin_edges(stored, names, bins)
-    (expected,) = stored.agg(_bin_counts(edges)).first()
-    counted = delivery.groupBy(SOURCE_FILE).agg(
-        F.count("*").alias("n_trips"), _bin_counts(edges).alias("counts")
+    shares = {name: _bin_shares_sql(name, edges[name][1:]) for name in names}
+    usual = stored.selectExpr(*map(array_sql, shares.values())).first()
+
+    def compared(name: str, usual_shares: Sequence[float]) -> str:
+        pairs = zip(shares[name], map(double_sql, usual_shares))
+        index = " + ".join(f"({new} - {old}) * ln({new} / {old})" for new, old in pairs)
+        return f"struct({text_sql(name)} AS column_name, {index} AS stability_index)"
+
+    report = delivery.groupBy(SOURCE_FILE).agg(
+        F.count("*").alias("n_trips"), F.inline(F.expr(array_sql(map(compared, names, usual))))
     )
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            _stability_index(F.col("counts")[place], F.lit(expected[place])).alias("stability_index"),
-        )
-        for place, name in enumerate(edges)
-    ]
     index = F.col("stability_index")
     status = F.when(index < SHIFTED, "stable").when(index < CHANGED, "shifted").otherwise("changed")
-    report = counted.select(SOURCE_FILE, "n_trips", F.inline(F.array(*columns)))
     return report.withColumn("status", status)
 
 
-def _bin_counts(edges: Mapping[str, Sequence[float]]) -> Column:
-    """Aggregate: for each column, its bins' counts. The first and last bin are open-ended."""
-
-    def counts(name: str, borders: Sequence[float]) -> Column:
-        reaching = [F.count("*"), *[F.count_if(F.col(name) >= border) for border in borders], F.lit(0)]
-        return F.array(*[here - beyond for here, beyond in pairwise(reaching)])
-
-    return F.array(*[counts(name, lowest[1:]) for name, lowest in edges.items()])
-
-
-def _stability_index(new_counts: Column, old_counts: Column) -> Column:
-    def total(numbers: Column) -> Column:
-        return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
-
-    def shares(counts: Column) -> Column:
-        smoothed = F.transform(counts, lambda count: count + SMOOTHING)
-        return F.transform(smoothed, lambda count: count / total(smoothed))
-
-    def divergence(new: Column, old: Column) -> Column:
-        return (new - old) * F.log(new / old)
-
-    return total(F.zip_with(shares(new_counts), shares(old_counts), divergence))
+def _bin_shares_sql(name: str, borders: Sequence[float]) -> list[str]:
+    """Aggregates for each bin's share of the rows. The first and last bin are open-ended."""
+    reaching = [f"count_if({quoted(name)} >= {double_sql(border)})" for border in borders]
+    extra = double_sql(SMOOTHING)
+    return [
+        f"({here} - {beyond} + {extra}) / (count(*) + {len(borders) + 1} * {extra})"
+        for here, beyond in pairwise(["count(*)", *reaching, "0"])
+    ]

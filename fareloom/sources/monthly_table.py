@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fareloom.config import SOURCE_FILE
-from fareloom.functions.columns import column, require_columns
+from fareloom.functions.columns import quoted, require_columns
 from fareloom.operators.lookup import keep_listed
 from fareloom.sources import files
 from fareloom.sources.tables import read_table, replace_partitions, write_table
@@ -42,7 +42,7 @@ class MonthlyTable:
         """All stored rows. A filter on ``source_file`` skips the other files."""
         rows = read_table(self._spark, self._rows, self.schema)
         # Spark reads a partition whose value is empty text back as null.
-        return rows.fillna({SOURCE_FILE: ""}).select(*map(column, self.schema.names))
+        return rows.fillna({SOURCE_FILE: ""}).selectExpr(*map(quoted, self.schema.names))
 
     def loaded_files(self) -> DataFrame:
         """The ``source_file`` of every fully loaded file."""
@@ -84,7 +84,7 @@ class MonthlyTable:
                 f"the delivery does not fit the table: it lacks {sorted(stored - delivered)} "
                 f"and brings {sorted(delivered - stored)}"
             )
-        return delivery.select(*map(column, self.schema.names))
+        return delivery.selectExpr(*map(quoted, self.schema.names))
 
     def _compare(self, delivery: DataFrame) -> DataFrame:
         """For each file on either side, whether it is ``stored`` now and whether ``delivered``."""
