@@ -5,19 +5,21 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
-from fareloom.config import MONTHLY_PATTERN
+from fareloom.config import MONTHLY_PATTERN, ZONE_ID
 from fareloom.plans import consolidation, quarantine, scoring, training
 from fareloom.plans.study import EXACT, STANDARD, run_study
 from fareloom.plans.workload import run_workload
 from fareloom.queries.catalog import all_queries
 from fareloom.session import build_session
 from fareloom.sources import files
-from fareloom.sources.csv import read_lookup, write_csv
+from fareloom.sources.csv import write_csv
+from fareloom.sources.landing import read_many
 from fareloom.sources.monthly_table import MonthlyTable
 from fareloom.sources.tables import read_table, write_table
-from fareloom.sources.zone_csv import read_lines
+from fareloom.sources.zone_csv import read_lines, read_zones, write_zones
 from fareloom.streaming import jobs
 from fareloom.streaming.sinks import Output
 from fareloom.streaming.sources import read_streams
@@ -29,7 +31,7 @@ STREAMS = ("consolidate", "enrich", "mean-fares", "totals", "hourly-fares", "err
 
 # A command's parameters are its options. Those with a default are optional.
 OPTIONS = {
-    "name": {"help": "a name from `fareloom list`", "choices": list(all_queries()), "metavar": "NAME"},
+    "name": {"help": "see `fareloom list`", "choices": list(all_queries()), "metavar": "NAME"},
     "data": {"help": "folder with trips.parquet, zones.parquet and the other tables"},
     "trips": {"help": "Parquet file or folder of trips"},
     "lookup": {"help": "zone lookup as header CSV"},
@@ -40,7 +42,7 @@ OPTIONS = {
     "rejects": {"help": "where to write the rows that are set aside"},
     "report": {"help": "folder for the CSV output"},
     "table": {"help": "folder of the stored table; the first delivery creates it"},
-    "reissues": {"help": "what to do with a file that the table has", "choices": ["skip", "replace"]},
+    "reissues": {"help": "what to do with a file already stored", "choices": ["skip", "replace"]},
     "models": {"help": "folder of the saved models"},
     "variant": {"help": "which splits and models to use", "choices": list(STUDIES)},
     "job": {"help": "which table to keep current", "choices": STREAMS},
@@ -103,11 +105,18 @@ def consolidated_workload(
     )
 
 
-def deliver(spark: SparkSession, trips: str, table: str, reissues: str = "skip") -> DataFrame:
-    """Load delivered trips, told apart by their source_file column, into a stored table."""
+def deliver(
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    pattern: str = MONTHLY_PATTERN,
+    reissues: str = "skip",
+) -> DataFrame:
+    """Load a landing folder's monthly files into a stored table."""
+    files.require_apart(spark, table, landing)
     stored = MonthlyTable(spark, table)
     apply = stored.replace_files if reissues == "replace" else stored.append_missing
-    return apply(read_table(spark, trips))
+    return apply(read_many(spark, landing, pattern))
 
 
 def clean(spark: SparkSession, trips: str, output: str, rejects: str) -> DataFrame:
@@ -123,10 +132,12 @@ def conform(spark: SparkSession, trips: str, output: str, rejects: str) -> None:
     quarantine.conform_legacy(read_table(spark, trips), output, rejects)
 
 
-def check_lookup(spark: SparkSession, lookup: str, rejects: str) -> DataFrame:
-    """Check a zone lookup line by line and quarantine the lines without a usable key."""
-    files.require_apart(spark, rejects, lookup)
-    return quarantine.check_zone_lines(read_lines(spark, lookup), rejects).groupBy("status").count()
+def check_lookup(spark: SparkSession, lookup: str, output: str, rejects: str) -> DataFrame:
+    """Write a zone lookup's usable lines as a new CSV lookup and quarantine the others."""
+    files.require_all_apart(spark, lookup, output, rejects)
+    parsed = quarantine.check_zone_lines(read_lines(spark, lookup), rejects)
+    write_zones(parsed.dropna(subset=ZONE_ID), output)
+    return parsed.groupBy("status").count()
 
 
 def export(spark: SparkSession, trips: str, output: str) -> None:
@@ -165,9 +176,9 @@ def stream(
     trips, target = read_streams(spark, sources), Output(output, every)
     starts = {
         "consolidate": lambda: jobs.consolidate(trips, target),
-        "enrich": lambda: jobs.clean_and_enrich(trips, _zones(spark, lookup), target),
+        "enrich": lambda: jobs.clean_and_enrich(trips, read_zones(spark, lookup), target),
         "mean-fares": lambda: jobs.mean_fares(trips, target),
-        "totals": lambda: jobs.workload_totals(trips, _zones(spark, lookup), target),
+        "totals": lambda: jobs.workload_totals(trips, read_zones(spark, lookup), target),
         "hourly-fares": lambda: jobs.hourly_zone_fares(trips, target),
         "errors": lambda: jobs.daily_errors(trips, target),
         "score": lambda: jobs.score_fares(trips, read_table(spark, history), target),
@@ -208,14 +219,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("fareloom").setLevel(logging.INFO)
     try:
         result = command(build_session(f"fareloom {command.__name__}"), **options)
-    except (ValueError, FileNotFoundError) as refusal:
-        parser.exit(1, f"fareloom: {refusal}\n")
-    if result is not None:
-        result.show(ROWS_SHOWN, truncate=40)
-
-
-def _zones(spark: SparkSession, lookup: str) -> DataFrame:
-    return read_lookup(spark, lookup).withColumnRenamed("Zone", "zone_name")
+        if result is not None:
+            result.show(ROWS_SHOWN, truncate=40)
+    except (ValueError, FileNotFoundError, PySparkException) as failure:
+        parser.exit(1, f"fareloom: {failure}\n")
 
 
 def _parser() -> argparse.ArgumentParser:

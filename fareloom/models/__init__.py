@@ -1 +1 @@
-"""Fare models. Each first merges trips that it cannot tell apart, then fits to the weighted rows."""
+"""Fare models. Each merges the trips that it cannot tell apart, then fits to weighted rows."""

@@ -58,19 +58,21 @@ def audit_files(trips: DataFrame) -> DataFrame:
 
 
 def reissue_changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
-    """Count the records that each delivered file would keep, remove and add, and its change in fares.
+    """Count the records that each delivered file would keep, remove and add, and sum the change.
 
     A reissue numbers its rows afresh, so they are compared by content, copy for copy. A corrected
     record counts as one removed and one added. Only the stored issues of delivered files are read.
     """
     earlier = keep_listed(stored, delivery.select(SOURCE_FILE).distinct())
-    issues = earlier.withColumn("sign", F.lit(-1)).unionByName(delivery.withColumn("sign", F.lit(1)))
-    sign, before, after = F.col("sign"), F.col("before"), F.col("after")
+    issues = earlier.withColumn("is_new", F.lit(False)).unionByName(
+        delivery.withColumn("is_new", F.lit(True))
+    )
     records = issues.groupBy(SOURCE_FILE, *fingerprint(record_columns(stored))).agg(
-        F.count_if(sign < 0).alias("before"),
-        F.count_if(sign > 0).alias("after"),
+        F.count_if(~F.col("is_new")).alias("before"),
+        F.count_if("is_new").alias("after"),
         F.max(without_nan(FARE)).alias("fare"),
     )
+    before, after = F.col("before"), F.col("after")
     both = F.least(before, after)
     fare_change = F.sum(F.when(after != before, (after - before) * F.col("fare")))
     return records.groupBy(SOURCE_FILE).agg(

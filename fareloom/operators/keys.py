@@ -18,7 +18,7 @@ def number_copies(rows: DataFrame, max_run: int = MAX_RUN) -> DataFrame:
     """Add ``_copy``, which numbers identical rows from 0.
 
     ``row_number`` would pull all copies of a row through one task. Here only their count is
-    shuffled, and a row with very many is cut into runs that are spread out before they are expanded.
+    shuffled, and a row with very many is cut into runs that are spread out and then expanded.
     """
     values = [column(name) for name in rows.columns]
     copies, first = F.col("_copies"), F.col("_first")

@@ -126,19 +126,17 @@ def edition_changes(
 ) -> DataFrame:
     """The keys whose rows differ between two editions of a lookup, and the trips that this touches.
 
-    ``status`` is ``added``, ``removed`` or ``changed``. ``joined_change`` is the number of rows that
-    the inner join gains, or loses, by moving to the new edition.
+    ``status`` is ``added``, ``removed`` or ``changed``. ``joined_change`` is the number of rows
+    that the inner join gains, or loses, by moving to the new edition.
     """
-    editions = [
-        align_key(edition, trips, trip_key, lookup_key).select(*old.columns, F.lit(is_new).alias("_new"))
-        for edition, is_new in ((old, False), (new, True))
-    ]
+    old, new = (align_key(edition, trips, trip_key, lookup_key) for edition in (old, new))
     in_old, in_new = F.col("in_old"), F.col("in_new")
     changed = (
-        DataFrame.union(*editions)
+        old.withColumn("is_new", F.lit(False))
+        .union(new.select(*old.columns, F.lit(True)))
         .where(F.col(lookup_key).isNotNull())
         .groupBy(*old.columns)
-        .agg(F.count_if(~F.col("_new")).alias("in_old"), F.count_if("_new").alias("in_new"))
+        .agg(F.count_if(~F.col("is_new")).alias("in_old"), F.count_if("is_new").alias("in_new"))
         .groupBy(F.col(lookup_key).alias("zone_id"))
         .agg(
             F.sum(in_old).alias("n_old_rows"),

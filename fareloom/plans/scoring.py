@@ -37,9 +37,11 @@ def score_delivery(delivery: DataFrame, models: str, output: str) -> DataFrame:
     null predictions. Returns the table as stored.
     """
     spark, names = delivery.sparkSession, (FARE_MODEL, BAND_MODEL)
-    loaded = map_concurrently(spark, lambda name: load_model(spark, files.child(models, name)), names)
+    locations = [files.child(models, name) for name in names]
+    loaded = map_concurrently(spark, lambda location: load_model(spark, location), locations)
     rows = delivery.withColumn("scored", is_clean(delivery, FEATURES))
     for name, model in zip(names, loaded):
         result = f"predicted_{name}"
-        rows = predict(model, rows, result).withColumn(result, F.when(F.col("scored"), F.col(result)))
+        if_scored = F.when(F.col("scored"), F.col(result))
+        rows = predict(model, rows, result).withColumn(result, if_scored)
     return write_table(rows, output)

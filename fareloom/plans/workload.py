@@ -62,8 +62,9 @@ class Workload:
             (DEVIATION, None, self.distance_stddev),
             (JOIN, None, self.n_joined),
         ]
+        seconds = self.durations
         rows = [
-            {"operation": step, "column_name": name, "value": value, "duration": self.durations[step]}
+            {"operation": step, "column_name": name, "value": value, "duration": seconds[step]}
             for step, name, value in found
         ]
         schema = "operation string, column_name string, value double, duration double"
@@ -71,7 +72,7 @@ class Workload:
             F.lit(GROUP_MEAN).alias("operation"),
             PASSENGERS,
             F.col("mean_fare_amount").alias("value"),
-            F.lit(self.durations[GROUP_MEAN]).alias("duration"),
+            F.lit(seconds[GROUP_MEAN]).alias("duration"),
         )
         return (
             report_table(self.means.sparkSession, rows, schema)
@@ -113,7 +114,7 @@ def time_queries(
         trips, zones = open_tables()
         n_rows = trips.count()
     with timed(COUNT):
-        n_non_null = dict(non_null_counts(trips).select("column_name", "n_non_null").collect())
+        n_non_null = dict(non_null_counts(trips).collect())
     with timed(FORMULA):
         (formula_sum,) = trips.agg(F.sum(fare_formula())).first()
     with timed(DEVIATION):

@@ -67,7 +67,8 @@ def band_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BAND_CONFUSION_SQL = f"""
 SELECT *,
-       coalesce(n_trips / nullif(sum(n_trips) OVER (PARTITION BY true_band), 0), 0) AS share_of_true,
+       coalesce(n_trips / nullif(sum(n_trips) OVER (PARTITION BY true_band), 0), 0)
+           AS share_of_true,
        coalesce(n_trips / nullif(sum(n_trips) OVER (PARTITION BY predicted_band), 0), 0)
            AS share_of_predicted
 FROM (
@@ -129,7 +130,9 @@ def route_mean_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ROUTE_MEAN_BASELINE_SQL = f"""
-WITH sides AS (SELECT *, CASE WHEN ticket >= '33333333' THEN fare_amount END AS known FROM ({CLEAN_SQL}))
+WITH sides AS (
+    SELECT *, CASE WHEN ticket >= '33333333' THEN fare_amount END AS known FROM ({CLEAN_SQL})
+)
 SELECT trip_id, fare_amount AS label,
        coalesce(avg(known) OVER route, avg(known) OVER pickup, avg(known) OVER ()) AS prediction,
        CASE WHEN count(known) OVER route > 0 THEN 'route'
@@ -143,5 +146,5 @@ QUALIFY known IS NULL
 
 
 def monthly_tariff_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's base fare and price per mile by least absolute error, which shows price changes."""
+    """Each file's base fare and price per mile by least absolute error, to show price changes."""
     return fit_tariffs(clean(load(spark, data_dir, "trips"), keep=[SOURCE_FILE]))

@@ -116,7 +116,7 @@ UNION_BY_NAME_SQL = " UNION ALL BY NAME ".join(f"SELECT * FROM {name}" for name
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each trip table's columns differ from the united layout, and how many values that hits."""
+    """How each trip table's columns differ from the united layout, with their value counts."""
     return drift_report({name: load(spark, data_dir, name) for name in TRIP_TABLES})
 
 
@@ -188,7 +188,8 @@ FROM (
                    THEN 'skipped' ELSE 'kept' END AS action
     FROM trips
     UNION ALL
-    SELECT *, 'appended' FROM trips_incoming WHERE source_file NOT IN (SELECT source_file FROM trips)
+    SELECT *, 'appended' FROM trips_incoming
+    WHERE source_file NOT IN (SELECT source_file FROM trips)
 )
 GROUP BY ALL
 """

@@ -39,7 +39,8 @@ _POSITIVE_SQL = f"{FARE_SQL} > 0 AND {DISTANCE_SQL} > 0 AND passenger_count > 0"
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw trip's key and features, with its fare renamed to ``label``."""
-    return cleaning.project(load(spark, data_dir, "trips"), [TRIP_ID, *MODEL_COLUMNS], {FARE: LABEL})
+    trips = load(spark, data_dir, "trips")
+    return cleaning.project(trips, [TRIP_ID, *MODEL_COLUMNS], {FARE: LABEL})
 
 
 PROJECT_COLUMNS_SQL = f"SELECT {_KEYED_FEATURES_SQL}, fare_amount AS label FROM trips"
@@ -214,7 +215,8 @@ ends AS (
     SELECT 'tail', * FROM staged
     QUALIFY row_number() OVER (PARTITION BY stage ORDER BY trip_id DESC) <= 5
 )
-SELECT stage, side, (row_number() OVER (PARTITION BY stage, side ORDER BY trip_id))::INT AS position,
+SELECT stage, side,
+       (row_number() OVER (PARTITION BY stage, side ORDER BY trip_id))::INT AS position,
        * EXCLUDE (stage, side)
 FROM ends
 """

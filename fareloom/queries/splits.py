@@ -28,7 +28,8 @@ FROM ({CLEAN_SQL})
 
 def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many clean trips the per-trip split gives to each side."""
-    return splits.split_sizes(splits.split_random(clean_trips(spark, data_dir))).drop("n_validation")
+    sides = splits.split_random(clean_trips(spark, data_dir))
+    return splits.split_sizes(sides).drop("n_validation")
 
 
 SPLIT_SIZES_SQL = f"""

@@ -17,9 +17,12 @@ SETTINGS = {
 }
 
 
-def build_session(name: str = "fareloom", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    name: str = "fareloom", settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to the deployment.
 
     Every job also accepts a session made elsewhere.
     """
-    return SparkSession.builder.appName(name).config(map=SETTINGS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()

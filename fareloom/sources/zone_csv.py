@@ -1,4 +1,4 @@
-"""A strict reading of the zone lookup's CSV lines, which says what is wrong with each bad one.
+"""The zone lookup's CSV file, with a strict reading that says what is wrong with each bad line.
 
 Spark's CSV reader repairs stray quotes and pads short lines without a word. A lookup repaired that
 way moves trips to the wrong borough, so a line is either exactly right or set aside.
@@ -11,15 +11,32 @@ from pyspark.sql import functions as F
 
 from fareloom.config import ZONE_ID
 from fareloom.sources import files
+from fareloom.sources.csv import read_lookup, write_csv
 
-KEY_HEADING = "LocationID"
-TEXT_FIELDS = ("borough", "zone_name", "service_zone")
+# The lookup's columns in order, each with its heading in the file.
+HEADINGS = {
+    ZONE_ID: "LocationID",
+    "borough": "Borough",
+    "zone_name": "Zone",
+    "service_zone": "service_zone",
+}
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
 _FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = r"\A" + ",".join([_FIELD] * (1 + len(TEXT_FIELDS))) + r"\z"
+_RECORD = r"\A" + ",".join([_FIELD] * len(HEADINGS)) + r"\z"
 _WHOLE_NUMBER = r"\A[+-]?[0-9]++\z"
-_HEADER = re.compile(rf'\ufeff?("?) *{KEY_HEADING} *\1(,|$)', re.IGNORECASE)
+_HEADER = re.compile(rf'\ufeff?("?) *{HEADINGS[ZONE_ID]} *\1(,|$)', re.IGNORECASE)
+
+
+def read_zones(spark: SparkSession, location: str) -> DataFrame:
+    """Read a well-formed lookup, under its column names rather than its headings."""
+    names = {heading: name for name, heading in HEADINGS.items()}
+    return read_lookup(spark, location).withColumnsRenamed(names)
+
+
+def write_zones(zones: DataFrame, location: str) -> None:
+    """Write a lookup as CSV with its usual headings."""
+    write_csv(zones.select(*HEADINGS).toDF(*HEADINGS.values()), location)
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -50,7 +67,7 @@ def parse_zone_lines(lines: DataFrame) -> DataFrame:
     return records.select(
         "line_no",
         key.alias(ZONE_ID),
-        *[_field(place).alias(name) for place, name in enumerate(TEXT_FIELDS, start=2)],
+        *[_field(place).alias(name) for place, name in enumerate(HEADINGS, start=1) if place > 1],
         status.alias("status"),
         "line_text",
     )
@@ -61,7 +78,7 @@ def _below_header(lines: DataFrame) -> DataFrame:
     if header is None:
         return lines
     if not _HEADER.match(header.line_text):
-        raise ValueError(f"the lookup must begin with {KEY_HEADING}, not {header.line_text!r}")
+        raise ValueError(f"a lookup begins with {HEADINGS[ZONE_ID]}, not {header.line_text!r}")
     return lines.where(F.col("line_no") > header.line_no)
 
 

@@ -5,6 +5,9 @@ import pytest
 from fareloom.session import build_session
 from tests.samples import odd_tables, write_data_dir
 
+# Thousands of tiny jobs never repay the JVM's optimising compiler.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,8 +18,7 @@ def spark():
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "3g",
-            # Thousands of tiny jobs never repay the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
             # A zone with daylight saving shows up any wall-clock time that gets shifted.
             "spark.sql.session.timeZone": "America/Chicago",
         },

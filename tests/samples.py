@@ -58,7 +58,10 @@ LEGACY = pa.schema(
     }
 )
 ZONES = pa.schema(
-    {"locationid": pa.int64(), **dict.fromkeys(["borough", "zone_name", "service_zone"], pa.string())}
+    {
+        "locationid": pa.int64(),
+        **dict.fromkeys(["borough", "zone_name", "service_zone"], pa.string()),
+    }
 )
 ZONE_LINES = pa.schema({"line_no": pa.int64(), "line_text": pa.string()})
 SCHEMAS = {
@@ -70,7 +73,14 @@ SCHEMAS = {
 }
 
 MONTHS = tuple(f"yellow_tripdata_2025-{month:02}.parquet" for month in (2, 3, 4))
-ODD_NAMES = ("yellow é+%41 [x].parquet", "yellow.parquet", "Yellow.parquet", "old/yellow.parquet", "007")
+ODD_NAMES = (
+    "yellow é+%41 [x].parquet",
+    "yellow.parquet",
+    "Yellow.parquet",
+    "old/yellow.parquet",
+    "yellow.parquet/inner.parquet",
+    "007",
+)
 
 ODD_ZONES = [
     (1, "North", "Quay", "Core"),
@@ -129,7 +139,7 @@ def plain_trips(n: int, names=MONTHS, seed: int = 0) -> list[dict]:
 
 
 def odd_trips(n: int, names, seed: int = 0, **more_faults) -> list[dict]:
-    """Trips with nulls, NaN, edge values, records sent again, and one ride in a third of all rows."""
+    """Trips with nulls, NaN, edge values, resent records, and one ride in a third of all rows."""
     faults = {
         "pickup_ts": [None, datetime(2025, 3, 9, 2, 30, 0, 1), datetime(2031, 6, 1)],
         "passenger_count": [None, 0, -1, 9],
@@ -156,15 +166,18 @@ def odd_trips(n: int, names, seed: int = 0, **more_faults) -> list[dict]:
 
 def odd_tables() -> dict[str, list[dict]]:
     unfit = [NAN, 1.5, 1e20, math.inf, 2.0**63, -(2.0**63), None]
+    incoming_names = [MONTHS[1], ODD_NAMES[0], "yellow_new.parquet", ""]
     legacy_names = ["yellow_2024.parquet", "green.parquet", "yellow_2024.parquet.tmp", MONTHS[0]]
     return {
         "trips": odd_trips(900, (*MONTHS, "yellow_tripdata_2026-01.parquet", *ODD_NAMES)),
-        "trips_incoming": odd_trips(120, [MONTHS[1], ODD_NAMES[0], "yellow_new.parquet", ""], seed=1),
+        "trips_incoming": odd_trips(120, incoming_names, seed=1),
         "trips_legacy": odd_trips(
             400, legacy_names, seed=2, rate_code=unfit, passenger_count=[NAN, 1.5, -1.0, None]
         ),
         "zones": [dict(zip(ZONES.names, zone)) for zone in ODD_ZONES],
-        "zone_lines": [{"line_no": 7 + 2 * n, "line_text": text} for n, text in enumerate(ODD_LINES)],
+        "zone_lines": [
+            {"line_no": 7 + 2 * n, "line_text": text} for n, text in enumerate(ODD_LINES)
+        ],
     }
 
 

@@ -28,7 +28,8 @@ def noisy_trips(n):
 def objective_and_gradient(trips, coefficients):
     """The penalised loss per trip, from its definition."""
     terms = np.array([[*(trip[name] for name in FEATURES), 1.0] for trip in trips])
-    _, classes = np.unique(np.digitize([t["fare_amount"] for t in trips], [15, 40]), return_inverse=True)
+    bands = np.digitize([trip["fare_amount"] for trip in trips], [15, 40])
+    _, classes = np.unique(bands, return_inverse=True)
     margins = terms @ coefficients.T
     log_chances = margins - np.logaddexp.reduce(margins, axis=1, keepdims=True)
     truth = np.eye(len(coefficients))[classes]
@@ -41,7 +42,7 @@ CASES = {
     "a cheap trip of 900 miles": noisy_trips(500) * 40
     + [plain_trips(1)[0] | {"trip_distance": 900.0, "fare_amount": 7.5}],
     "no middle band and a constant feature": [
-        trip | {"payment_type": 1} for trip in noisy_trips(300) if not 15 <= trip["fare_amount"] < 40
+        t | {"payment_type": 1} for t in noisy_trips(300) if not 15 <= t["fare_amount"] < 40
     ],
 }
 
@@ -75,7 +76,8 @@ def test_one_band_or_separable_bands_are_predicted_as_themselves(spark, fares):
     table = as_frame(spark, [*trips, endless])
     fit = fit_classifier(table)
     assert fit.n_train == 61
-    assert all(a == b for a, b in tuples(predict(fit.model, table).select("prediction", fare_band())))
+    scored = predict(fit.model, table).select("prediction", fare_band())
+    assert all(predicted == true for predicted, true in tuples(scored))
 
 
 def test_too_few_bands_give_no_coefficients_and_no_trips_no_model(spark):

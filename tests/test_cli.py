@@ -3,7 +3,7 @@ import pytest
 
 from fareloom.cli import main
 from fareloom.queries.catalog import all_queries
-from tests.samples import MONTHS, plain_trips, write_parquet
+from tests.samples import MONTHS, ODD_LINES, plain_trips, write_parquet
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -26,10 +26,10 @@ def test_a_query_is_shown_and_stored(small_data, tmp_path, capsys):
 
 
 def test_deliveries_are_skipped_or_replaced_as_asked(tmp_path, capsys):
-    trips = write_parquet(tmp_path / "trips.parquet", plain_trips(3, MONTHS[:1]))
-    run("deliver", trips=trips, table=tmp_path / "table")
+    write_parquet(tmp_path / "in" / MONTHS[0], plain_trips(3))
+    run("deliver", landing=tmp_path / "in", table=tmp_path / "table")
     assert "appended" in capsys.readouterr().out
-    run("deliver", trips=trips, table=tmp_path / "table", reissues="replace")
+    run("deliver", landing=tmp_path / "in", table=tmp_path / "table", reissues="replace")
     assert "replaced" in capsys.readouterr().out
 
 
@@ -46,3 +46,15 @@ def test_an_output_on_top_of_the_input_is_refused(tmp_path, capsys):
     assert stopped.value.code == 1
     assert "must not overlap" in capsys.readouterr().err
     assert pq.read_table(trips).num_rows == 3
+
+
+def test_a_faulty_lookup_stops_the_workload_until_it_is_checked(tmp_path, capsys):
+    trips = write_parquet(tmp_path / "trips.parquet", plain_trips(3))
+    faulty = tmp_path / "faulty.csv"
+    faulty.write_text("\n".join(ODD_LINES))
+    with pytest.raises(SystemExit):
+        run("workload", trips=trips, lookup=faulty, report=tmp_path / "report")
+    assert "fareloom: [CAST_INVALID_INPUT]" in capsys.readouterr().err
+    run("check-lookup", lookup=faulty, output=tmp_path / "zones", rejects=tmp_path / "rejects")
+    run("workload", trips=trips, lookup=tmp_path / "zones", report=tmp_path / "report")
+    assert "Join & Count" in capsys.readouterr().out

@@ -42,8 +42,9 @@ def test_a_fare_on_a_cut_belongs_to_the_higher_band(spark):
     ],
 )
 def test_patterns_mean_the_same_in_listings_and_columns(spark, pattern, expected):
-    names = ["yellow.parquet", "yellow_1.parquet", "yellow\n.parquet", "Yellow.parquet", "[a]%", "a%"]
-    names += ["yellow/1.parquet", "yellow.parquet.tmp", "yellow.parquet\n", "yellowxparquet", "a\\b"]
+    names = ["yellow.parquet", "yellow_1.parquet", "yellow\n.parquet", "Yellow.parquet"]
+    names += ["yellow/1.parquet", "yellow.parquet.tmp", "yellow.parquet\n", "yellowxparquet"]
+    names += ["[a]%", "a%", "a\\b"]
     matched = frame_of(spark, name=names).where(column_matches("name", pattern))
     assert values(matched, "name") == expected
     assert [name for name in names if name_matches(name, pattern)] == expected
@@ -52,7 +53,8 @@ def test_patterns_mean_the_same_in_listings_and_columns(spark, pattern, expected
 def test_an_hour_that_daylight_saving_skips_keeps_its_wall_clock_time(spark):
     times = frame_of(spark, text=["2025-03-09 02:59:59.999999", "1969-12-31 23:30:00", None])
     time = F.col("text").cast("timestamp_ntz")
-    assert values(times, hour_start(time)) == [datetime(2025, 3, 9, 2), datetime(1969, 12, 31, 23), None]
+    hours = [datetime(2025, 3, 9, 2), datetime(1969, 12, 31, 23), None]
+    assert values(times, hour_start(time)) == hours
     assert values(times, month_label(time)) == ["2025-03", "1969-12", None]
 
 

@@ -67,7 +67,8 @@ def test_consolidating_again_does_not_double_rows(spark, landing):
 
 
 @pytest.mark.parametrize(
-    "output", ["yellow_all.parquet", "yellow_3.parquet/all", "old/../yellow_all.parquet/", ".", ".."]
+    "output",
+    ["yellow_all.parquet", "yellow_3.parquet/all", "old/../yellow_all.parquet/", ".", ".."],
 )
 def test_an_output_that_would_be_read_again_or_wipe_the_input_is_refused(spark, landing, output):
     before = sorted(landing.rglob("*"))

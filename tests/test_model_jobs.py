@@ -57,7 +57,8 @@ def test_experiments_are_accurate_on_their_held_out_trips(
     assert list(report)[3:] == ["train_time", "n_train", "n_test", *experiment.metrics]
     assert (int(report["n_train"]), int(report["n_test"])) == (len(sides) - len(ids), len(ids))
     if experiment.task == "regression":
-        mae, mean = statistics.fmean(abs(a - b) for a, b in zip(labels, guesses)), statistics.fmean(labels)
+        mae = statistics.fmean(abs(a - b) for a, b in zip(labels, guesses))
+        mean = statistics.fmean(labels)
         assert float(report["mae"]) == pytest.approx(mae)
         assert mae < statistics.fmean(abs(label - mean) for label in labels) / 4
     else:
@@ -85,7 +86,8 @@ def test_study_runs_on_a_file_without_keys_and_replaces_its_reports(spark, tmp_p
     stale.parent.mkdir(parents=True)
     stale.write_text("left by an earlier run")
     fare, band = study.EXACT.experiments
-    quick = replace(study.EXACT, experiments=(replace(fare, settings=FEW), replace(band, settings=BRIEF)))
+    experiments = (replace(fare, settings=FEW), replace(band, settings=BRIEF))
+    quick = replace(study.EXACT, experiments=experiments)
 
     regression, classification = study.run_study(
         spark, trips, lookup_csv, str(tmp_path / "reports"), quick
@@ -97,7 +99,8 @@ def test_study_runs_on_a_file_without_keys_and_replaces_its_reports(spark, tmp_p
     assert [row["task"] for row in read_report(stale.parent)] == ["regression", "classification"]
     assert len(read_report(tmp_path / "reports" / "timings")) == 6
     profile = read_report(tmp_path / "reports" / "profile")
-    assert [(row["column_name"], row["n_rows"]) for row in profile] == [(n, "201") for n in published.names]
+    assert [row["column_name"] for row in profile] == published.names
+    assert {row["n_rows"] for row in profile} == {"201"}
 
 
 def test_a_delivery_is_scored_wherever_its_features_allow(spark, tmp_path):
@@ -137,7 +140,9 @@ def test_every_fold_is_accurate_despite_extreme_distances(spark, medium_data):
     trips = clean_trips(spark, medium_data)
     folds = validation.cross_validate(trips).collect()
     assert [row.fold for row in folds] == [0, 1, 2, 3, 4]
-    assert {row.n_train + row.n_test for row in folds} == {sum(r.n_test for r in folds), trips.count()}
+    n_trips = trips.count()
+    assert sum(row.n_test for row in folds) == n_trips
+    assert all(row.n_train + row.n_test == n_trips for row in folds)
     assert all(row.accuracy > 0.9 for row in folds)
 
 
@@ -148,8 +153,9 @@ def test_a_single_fold_or_file_has_nothing_to_be_tested_against(spark):
 
 
 def test_backtest_shows_the_month_in_which_prices_rose(spark):
-    rise = {MONTHS[0]: 0, MONTHS[1]: 0, MONTHS[2]: 20}
-    trips = [t | {"fare_amount": t["fare_amount"] + rise[t["source_file"]]} for t in plain_trips(601)]
+    trips = plain_trips(601)
+    for trip in trips[2::3]:
+        trip["fare_amount"] += 20
     steady, dearer = validation.monthly_backtest(as_frame(spark, trips), FEW).collect()
     assert steady[:4] == (MONTHS[1], MONTHS[0], 201, 200)
     assert dearer[:4] == (MONTHS[2], MONTHS[1], 200, 200)
@@ -176,6 +182,7 @@ def test_overcharged_trips_are_the_suspects(spark):
     overcharged = trips[10:13]
     for number, trip in enumerate(overcharged):
         trip.update(trip_distance=1.0 + number, fare_amount=150.0)
-    rows = validation.flag_suspects(as_frame(spark, trips), 0.005, Trees(n_trees=1, depth=2)).collect()
+    coarse = Trees(n_trees=1, depth=2)
+    rows = validation.flag_suspects(as_frame(spark, trips), 0.005, coarse).collect()
     assert sorted(row.trip_id for row in rows) == [trip["trip_id"] for trip in trips]
     assert {row.trip_id for row in rows if row.suspect} == {trip["trip_id"] for trip in overcharged}

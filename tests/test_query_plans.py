@@ -91,7 +91,7 @@ def test_the_worst_of_a_zone_are_picked_before_the_shuffle(plan_of):
 
 
 @pytest.mark.parametrize("join", [lookup.join_lookup, lookup.with_match_count])
-def test_a_lookup_over_the_limit_is_shuffled_and_its_hot_key_split(spark, monkeypatch, explain, join):
+def test_a_large_lookup_is_shuffled_and_the_hot_key_split(spark, monkeypatch, explain, join):
     trips = spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 7, id) AS pulocationid")
     zones = spark.range(30_000).toDF("locationid")
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 1000)

@@ -62,7 +62,8 @@ def test_a_saved_model_predicts_the_same_whatever_the_case_of_names(spark, trips
     assert not is_saved(spark, location)
     save_model(spark, fit.model, location)
     respelled = trips.withColumnRenamed("pulocationid", "PULocationID")
-    assert_same_rows(predictions(load_model(spark, location), respelled), predictions(fit.model, trips))
+    loaded = load_model(spark, location)
+    assert_same_rows(predictions(loaded, respelled), predictions(fit.model, trips))
 
 
 def test_bins_are_even_and_a_common_value_has_its_own(spark):

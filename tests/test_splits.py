@@ -42,7 +42,8 @@ def test_equal_remainders_favour_the_lower_class():
 
 
 @pytest.mark.parametrize(
-    "split", [splits.split_random, splits.split_exact, splits.split_stratified, splits.split_keyless]
+    "split",
+    [splits.split_random, splits.split_exact, splits.split_stratified, splits.split_keyless],
 )
 def test_splits_keep_every_row_and_ignore_the_layout(rows, split):
     sides = tuples(split(rows))
@@ -109,4 +110,5 @@ def test_a_saved_split_keeps_both_sides_and_their_sizes(rows, tmp_path):
     sides = splits.split_exact(rows)
     assert_same_rows(save_split(sides, str(tmp_path)), sides)
     assert (tmp_path / "sides" / "split=test").is_dir()
-    assert read_report(tmp_path / "sizes") == [{"n_train": "400", "n_validation": "0", "n_test": "101"}]
+    (sizes,) = read_report(tmp_path / "sizes")
+    assert sizes == {"n_train": "400", "n_validation": "0", "n_test": "101"}

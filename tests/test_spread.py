@@ -31,9 +31,10 @@ def test_pooled_deviation_keeps_its_precision_far_from_zero(spark):
 def test_running_deviation_survives_blank_and_distant_files(spark):
     blank = [trip | {"trip_distance": NAN} for trip in plain_trips(3, MONTHS[:1])]
     near, far = plain_trips(20, MONTHS[1:2]), far_away(plain_trips(20, MONTHS[2:]))
-    found = cumulative_stats(as_frame(spark, far + blank + near)).select("n_files", "distance_stddev")
+    found = cumulative_stats(as_frame(spark, far + blank + near))
     wanted = [statistics.stdev(t["trip_distance"] for t in trips) for trips in (near, near + far)]
-    assert_same_rows(found, [(1, None), (2, wanted[0]), (3, wanted[1])])
+    expected = [(1, None), (2, wanted[0]), (3, wanted[1])]
+    assert_same_rows(found.select("n_files", "distance_stddev"), expected)
 
 
 def test_correlation_ignores_a_shift_and_is_null_for_a_constant(spark):

@@ -10,7 +10,7 @@ from fareloom.streaming.sources import read_stream
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.samples import as_frame, frame_of, plain_trips, write_parquet
 
-MATCHING_TRIPS_SQL = "SELECT * FROM trips WHERE source_file LIKE 'yellow%.parquet'"
+MATCHING_TRIPS_SQL = "SELECT * FROM trips WHERE source_file SIMILAR TO 'yellow[^/]*[.]parquet'"
 
 JOBS = {
     "consolidate": MATCHING_TRIPS_SQL,
@@ -25,7 +25,8 @@ JOBS = {
 @pytest.mark.parametrize("job", JOBS)
 def test_late_files_restarts_and_a_repeated_batch_change_nothing(spark, odd_data, tmp_path, job):
     trips = pq.read_table(f"{odd_data}/trips.parquet").to_pylist()
-    zones = [load(spark, odd_data, "zones")] if job in ("clean_and_enrich", "workload_totals") else []
+    needs_zones = job in ("clean_and_enrich", "workload_totals")
+    zones = [load(spark, odd_data, "zones")] if needs_zones else []
 
     def run():
         stream = read_stream(spark, str(tmp_path / "in"))
@@ -87,7 +88,8 @@ def test_scoring_resumes_with_the_model_of_its_first_start(spark, tmp_path):
         arrivals = [ride | {"trip_id": number}, ride | {"trip_id": 9, "fare_amount": None}]
         write_parquet(tmp_path / "in" / f"{number}.parquet", arrivals)
         stream, output = read_stream(spark, str(tmp_path / "in")), Output(str(tmp_path / "out"))
-        table = jobs.score_fares(stream, as_frame(spark, history), output, Trees(n_trees=1)).finish()
+        scoring = jobs.score_fares(stream, as_frame(spark, history), output, Trees(n_trees=1))
+        table = scoring.finish()
         history = [trip | {"fare_amount": 500.0} for trip in history]
     first, second = sorted(tuples(table))
     assert (first[0], second[0]) == (0, 1)

@@ -30,7 +30,8 @@ def test_the_six_queries_give_their_results_and_timings(spark, tmp_path, lookup_
     }
     report = read_report(tmp_path / "timings")
     assert [row["operation"][0] for row in report] == list("123456")
-    assert {(r["operation"], float(r["duration"])) for r in report} == {(r[0], r[4]) for r in results}
+    reported = {(row["operation"], float(row["duration"])) for row in report}
+    assert reported == {(row[0], row[4]) for row in results}
 
 
 def test_a_report_may_not_replace_the_trips(spark, tmp_path, lookup_csv):
@@ -51,8 +52,9 @@ def test_scaling_report_times_growing_runs_of_files(spark, tmp_path, names, runs
 
 def test_every_trip_is_either_cleaned_or_quarantined(spark, odd_data, tmp_path):
     trips = load(spark, odd_data, "trips")
-    rejected = quarantine.clean_with_quarantine(trips, str(tmp_path / "good"), str(tmp_path / "bad"))
-    kept = read_table(spark, str(tmp_path / "good"))
+    good, bad = str(tmp_path / "good"), str(tmp_path / "bad")
+    rejected = quarantine.clean_with_quarantine(trips, good, bad)
+    kept = read_table(spark, good)
     assert rejected.columns == [*trips.columns, "stage", "reasons"]
     both = kept.select("trip_id").union(rejected.select("trip_id"))
     assert sorted(tuples(both)) == sorted(tuples(trips.select("trip_id")))

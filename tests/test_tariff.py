@@ -79,13 +79,15 @@ def test_infinite_values_are_counted_but_not_fitted(spark):
         trip_distance=[1.0, math.inf, 1.0],
         fare_amount=[9.0, 9.0, math.inf],
     )
-    assert sorted(tuples(fit_tariffs(trips))) == [("a", 2, 9.0, 0.0, 0.0), ("b", 1, None, None, None)]
+    expected = [("a", 2, 9.0, 0.0, 0.0), ("b", 1, None, None, None)]
+    assert sorted(tuples(fit_tariffs(trips))) == expected
 
 
 @pytest.mark.parametrize("data", ["medium_data", "empty_data"])
 def test_the_fit_on_cells_is_as_good_as_one_on_all_trips(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    statement = f"SELECT source_file, list([trip_distance, fare_amount]) FROM ({CLEAN_SQL}) GROUP BY 1"
+    points = "list([trip_distance, fare_amount])"
+    statement = f"SELECT source_file, {points} FROM ({CLEAN_SQL}) GROUP BY 1"
     files = dict(tuples(run_sql(statement, data_dir)))
     fits = tuples(monthly_tariff_fit(spark, data_dir))
     assert len(fits) == len(files)
