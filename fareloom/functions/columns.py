@@ -38,10 +38,14 @@ def column(name: Column | str) -> Column:
     return F.expr(quoted(name)) if isinstance(name, str) else name
 
 
+def has_column(rows: DataFrame, name: str) -> bool:
+    """Whether there is a column of this name, whatever its case."""
+    return name.lower() in map(str.lower, rows.columns)
+
+
 def require_columns(rows: DataFrame, names: Iterable[str]) -> None:
     """Fail with a message that lists every one of ``names`` that ``rows`` lacks."""
-    found = {name.lower() for name in rows.columns}
-    absent = [name for name in names if name.lower() not in found]
+    absent = [name for name in names if not has_column(rows, name)]
     if absent:
         raise ValueError(f"required columns are absent: {', '.join(absent)}")
 

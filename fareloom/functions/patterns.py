@@ -1,4 +1,4 @@
-"""File name patterns, with one meaning for folder listings and for name columns.
+"""File names, and patterns for them with one meaning for folder listings and for name columns.
 
 ``*`` stands for any run of characters and ``?`` for one. A pattern covers the whole name, minds
 case and never reaches into a subfolder.
@@ -7,6 +7,7 @@ case and never reaches into a subfolder.
 import fnmatch
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from fareloom.functions.columns import column
 
@@ -22,3 +23,9 @@ def column_matches(name: Column | str, pattern: str) -> Column:
     """True where a column of names fits the pattern."""
     name = column(name)
     return name.like(pattern.translate(_AS_LIKE)) & ~name.contains("/")
+
+
+def from_uri(name: Column | str) -> Column:
+    """A name as it is on disk, from its percent-encoded form in Spark's ``_metadata``."""
+    # In a path a plus is a plus, but ``url_decode`` would read it as a space.
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.config import TRIP_ID
-from fareloom.functions.columns import column
+from fareloom.functions.columns import quoted
 from fareloom.functions.hashing import fingerprint
 from fareloom.workspace import store
 
@@ -20,17 +20,17 @@ def number_copies(rows: DataFrame, max_run: int = MAX_RUN) -> DataFrame:
     ``row_number`` would pull all copies of a row through one task. Here only their count is
     shuffled, and a row with very many is cut into runs that are spread out and then expanded.
     """
-    values = [column(name) for name in rows.columns]
-    copies, first = F.col("_copies"), F.col("_first")
-    counted = rows.groupBy(*values).agg(F.count("*").alias("_copies"))
-    rare = counted.where(copies <= max_run).withColumn("_first", F.lit(0))
-    common = (
-        counted.where(copies > max_run)
-        .withColumn("_first", F.explode(F.sequence(F.lit(0), copies - 1, F.lit(max_run))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *values, first)
+    values = [quoted(name) for name in rows.columns]
+    # With a stated width, Spark does not merge the runs back together for being small in bytes.
+    width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    runs = (
+        rows.groupBy(*values)
+        .agg(F.count("*").alias("_copies"))
+        .selectExpr("*", f"explode(sequence(0, _copies - 1, {max_run})) AS _first")
+        .repartition(width, *values, "_first")
     )
-    numbers = F.sequence(first, F.least(first + max_run, copies) - 1)
-    return rare.unionByName(common).select(*values, F.explode(numbers).alias(COPY))
+    numbers = f"sequence(_first, least(_first + {max_run}, _copies) - 1)"
+    return runs.selectExpr(*values, f"explode({numbers}) AS {COPY}")
 
 
 def with_trip_id(rows: DataFrame) -> DataFrame:
@@ -40,4 +40,4 @@ def with_trip_id(rows: DataFrame) -> DataFrame:
     """
     numbered = number_copies(rows)
     key = F.concat_ws("-", *map(F.hex, fingerprint(numbered.columns)))
-    return store(numbered.select(key.alias(TRIP_ID), *map(column, rows.columns)), "keyed")
+    return store(numbered.select(key.alias(TRIP_ID), *map(quoted, rows.columns)), "keyed")

@@ -15,7 +15,7 @@ from fareloom.config import (
     TRIP_ID,
     ZONE_ID,
 )
-from fareloom.functions.columns import require_columns
+from fareloom.functions.columns import has_column, require_columns
 from fareloom.operators.cleaning import clean, rejected
 from fareloom.operators.layouts import narrow_to_integers
 from fareloom.sources.tables import write_table
@@ -30,7 +30,7 @@ LEGACY_COLUMNS = (SOURCE_FILE, PICKUP_TIME, "rate_code", TIP, *MODEL_COLUMNS)
 
 def clean_with_quarantine(trips: DataFrame, output: str, quarantine: str) -> DataFrame:
     """Write the modelling table, and the rejected trips with all columns. Returns the rejected."""
-    identity = [name for name in trips.columns if name.lower() in (TRIP_ID, SOURCE_FILE)]
+    identity = [name for name in (TRIP_ID, SOURCE_FILE) if has_column(trips, name)]
     write_table(clean(trips, keep=identity), output)
     return write_table(rejected(trips), quarantine)
 

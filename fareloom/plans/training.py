@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fareloom.concurrency import map_concurrently
 from fareloom.config import FARE, LIBRARY, TRIP_ID
+from fareloom.functions.columns import has_column
 from fareloom.functions.fares import fare_band
 from fareloom.models.classifier import LOGISTIC, LOGISTIC_L2, Logistic, fit_classifier
 from fareloom.models.fitted import Fit, predict
@@ -76,7 +77,7 @@ class Outcome:
 
 def modelling_table(trips: DataFrame) -> DataFrame:
     """The clean trips with a ``trip_id`` to split on: their own, or else one made for them."""
-    if TRIP_ID in map(str.lower, trips.columns):
+    if has_column(trips, TRIP_ID):
         return clean(trips, keep=[TRIP_ID])
     return with_trip_id(clean(trips))
 
@@ -138,7 +139,10 @@ def train_and_report(trips: DataFrame, experiment: Experiment, output: str) -> O
 def compare_models(
     trips: DataFrame, report: str, experiments: Sequence[Experiment] = COMPARISON
 ) -> DataFrame:
-    """Run several experiments on raw trips side by side, and write and return their report."""
+    """Run several experiments on raw trips side by side, and write and return their report.
+
+    They share the cluster, so each ``train_time`` is somewhat longer than that of a lone fit.
+    """
     table = modelling_table(trips)
     outcomes = map_concurrently(
         trips.sparkSession, lambda experiment: run_experiment(table, experiment), experiments

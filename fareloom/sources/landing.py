@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from fareloom.concurrency import map_concurrently
 from fareloom.config import MONTHLY_PATTERN, SOURCE_FILE
-from fareloom.functions.patterns import name_matches
+from fareloom.functions.patterns import from_uri, name_matches
 from fareloom.operators.layouts import union_all
 from fareloom.sources import files
 from fareloom.sources.tables import read_table
@@ -52,7 +52,4 @@ def _scan(spark: SparkSession, folder: str, names: list[str], schema: StructType
 def _entry_name(folder: str, names: list[str]) -> Column:
     entry_uri = F.substring_index("_metadata.file_path", "/", folder.count("/") + 2)
     encoded = F.substring_index(entry_uri, "/", -1)
-    if all(quote(name) == name for name in names):
-        return encoded
-    # In a path a plus is a plus, but ``url_decode`` would read it as a space.
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return encoded if all(quote(name) == name for name in names) else from_uri(encoded)

@@ -84,7 +84,8 @@ def upsert_groups(
     """Write the groups that a batch changed over their stored rows.
 
     The table is partitioned by ``period``, an expression of the keys that is never null, and only
-    periods with a change are rewritten.
+    periods with a change are rewritten. Each becomes one file, so choose a period that holds at
+    most some millions of groups.
     """
     dated = groups.withColumn(PERIOD, F.lit("all") if period is None else period)
 
@@ -103,7 +104,7 @@ def upsert_batch(changes: DataFrame, batch_id: int, keys: Sequence[str], output:
     """
     spark = changes.sparkSession
     if batch_id == 0:
-        write_table(changes.hint("rebalance", PERIOD), output.table, [PERIOD])
+        write_table(changes.repartition(PERIOD), output.table, [PERIOD])
         return
 
     staged = files.child(output.staging, f"_batch-{batch_id}")
@@ -115,7 +116,7 @@ def upsert_batch(changes: DataFrame, batch_id: int, keys: Sequence[str], output:
             stored = read_table(spark, output.table, changes.schema)
             same_group = all_of(stored[key].eqNullSafe(changes[key]) for key in keys)
             unchanged = stored.where(stored[PERIOD].isin(periods)).join(changes, same_group, "anti")
-            write_table(unchanged.unionByName(changes).hint("rebalance", PERIOD), output.staging)
+            write_table(unchanged.unionByName(changes).repartition(PERIOD), output.staging)
             files.touch(spark, staged)
     finally:
         changes.unpersist()

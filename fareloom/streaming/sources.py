@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fareloom.config import SOURCE_FILE
+from fareloom.functions.columns import has_column
+from fareloom.functions.patterns import from_uri
 from fareloom.operators.layouts import union_all
 from fareloom.sources import files
 from fareloom.sources.tables import read_table
@@ -21,7 +24,8 @@ def read_stream(
 ) -> DataFrame:
     """Stream the Parquet files that land in a folder, or a single file.
 
-    Without a ``schema``, that of the files already there is taken.
+    Without a ``schema``, that of the files already there is taken. Rows that do not name their
+    ``source_file`` get the name of the file they came in.
     """
     schema = schema or read_table(spark, location).schema
     path = files.literal(location)
@@ -30,7 +34,10 @@ def read_stream(
         folder, slash, name = path.rpartition("/")
         path = folder + slash + "{" + name.replace(",", r"\,") + "}"
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
-    return reader.parquet(path)
+    trips = reader.parquet(path)
+    if has_column(trips, SOURCE_FILE):
+        return trips
+    return trips.withColumn(SOURCE_FILE, from_uri("_metadata.file_name"))
 
 
 def read_streams(spark: SparkSession, locations: Sequence[str]) -> DataFrame:

@@ -26,6 +26,7 @@ BUDGETS = {
     "feature_fare_correlations": (1, 1),
     "zone_join_coverage": (1, 1),
     "worst_predictions": (1, 1),
+    "split_keyless": (1, 2),
     "borough_summary": (1, 2),
     "borough_flows": (1, 2),
     "cumulative_monthly_stats": (1, 2),
@@ -68,7 +69,8 @@ def steps(plan):
 @pytest.mark.parametrize("name", BUDGETS)
 def test_queries_keep_to_their_scans_and_shuffles_and_stay_in_the_jvm(plan_of, name):
     plan = plan_of(name)
-    assert (plan.count("trips.parquet]"), steps(plan).count("Exchange")) == BUDGETS[name]
+    scans = re.findall(r"trips\w*\.parquet]", plan)
+    assert (len(scans), steps(plan).count("Exchange")) == BUDGETS[name]
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SortAggregate", plan)
 
 

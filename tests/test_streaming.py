@@ -6,9 +6,9 @@ from fareloom.queries import streams
 from fareloom.sources.tables import load, read_table
 from fareloom.streaming import jobs, sinks
 from fareloom.streaming.sinks import Output, upsert_batch
-from fareloom.streaming.sources import read_stream
+from fareloom.streaming.sources import read_stream, read_streams
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
-from tests.samples import as_frame, frame_of, plain_trips, write_parquet
+from tests.samples import LEGACY, TRIPS, as_frame, frame_of, plain_trips, write_parquet
 
 MATCHING_TRIPS_SQL = "SELECT * FROM trips WHERE source_file SIMILAR TO 'yellow[^/]*[.]parquet'"
 
@@ -94,3 +94,14 @@ def test_scoring_resumes_with_the_model_of_its_first_start(spark, tmp_path):
     first, second = sorted(tuples(table))
     assert (first[0], second[0]) == (0, 1)
     assert first[2] == second[2] == pytest.approx(ride["fare_amount"], abs=4)
+
+
+def test_files_of_two_layouts_are_named_and_consolidated(spark, tmp_path):
+    old, new = LEGACY.remove(0), TRIPS.remove(1)
+    write_parquet(tmp_path / "old" / "yellow a+b.parquet", plain_trips(2), old)
+    write_parquet(tmp_path / "old" / "green.parquet", plain_trips(4), old)
+    single = write_parquet(tmp_path / "yellow,{1}.parquet", plain_trips(3), new)
+    trips = read_streams(spark, [str(tmp_path / "old"), single])
+    table = jobs.consolidate(trips, Output(str(tmp_path / "out"))).finish()
+    counts = dict(tuples(table.groupBy("source_file").count()))
+    assert counts == {"yellow a+b.parquet": 2, "yellow,{1}.parquet": 3}
