@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fareloom.config import BANDS, FEATURES
@@ -101,16 +101,7 @@ def fit_examples(
     translated back. Only bands that occur become classes, as an empty one has no finite intercept.
     """
     examples = examples.withColumn("usable", all_finite(*features))
-    masked = [f"if(usable, {name}, NULL) AS {name}" for name in map(quoted, [*features, LABEL])]
-    centres = [f"if({varies_sql(n)}, avg({quoted(n)}), min({quoted(n)}))" for n in features]
-    scales = [f"if({varies_sql(n)}, stddev_pop({quoted(n)}), 1)" for n in features]
-    census = examples.selectExpr(WEIGHT, *masked).selectExpr(
-        f"array_compact({array_sql(f'max(if({LABEL} = {k}, {k}, NULL))' for k in BANDS)})",
-        f"sum({WEIGHT})",
-        array_sql(centres),
-        array_sql(scales),
-    )
-    bands, n_trips, centre, scale = census.first()
+    bands, n_trips, centre, scale = _census(examples, features)
     if not bands:
         raise NothingToLearn
 
@@ -151,3 +142,19 @@ def coefficient_report(
         for term, coefficient in zip([*features, "intercept"], row)
     ]
     return report_table(trips.sparkSession, rows if len(model.bands) > 1 else [], schema)
+
+
+def _census(examples: DataFrame, features: Sequence[str]) -> Row:
+    """The bands that occur, the number of trips, and each feature's centre and scale.
+
+    A constant feature is centred exactly on its value, so that it drops out of the fit.
+    """
+    usable = [f"if(usable, {name}, NULL) AS {name}" for name in map(quoted, [*features, LABEL])]
+    seen = array_sql(f"if(bool_or({LABEL} = {band}), {band}, NULL)" for band in BANDS)
+    figures = (
+        f"array_compact({seen})",
+        f"sum({WEIGHT})",
+        array_sql(f"if({varies_sql(x)}, avg({quoted(x)}), min({quoted(x)}))" for x in features),
+        array_sql(f"if({varies_sql(x)}, stddev_pop({quoted(x)}), 1)" for x in features),
+    )
+    return examples.selectExpr(WEIGHT, *usable).selectExpr(*figures).first()

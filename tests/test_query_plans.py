@@ -1,7 +1,6 @@
 """The shapes of plans that decide how the queries behave on large tables."""
 
 import re
-from contextlib import contextmanager
 
 import pytest
 
@@ -37,16 +36,6 @@ BUDGETS = {
 }
 
 
-@contextmanager
-def setting(spark, name, value):
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 @pytest.fixture
 def explain(capsys):
     def text_of(rows):
@@ -93,27 +82,25 @@ def test_the_worst_of_a_zone_are_picked_before_the_shuffle(plan_of):
 
 
 @pytest.mark.parametrize("join", [lookup.join_lookup, lookup.with_match_count])
-def test_a_large_lookup_is_shuffled_and_the_hot_key_split(spark, monkeypatch, explain, join):
-    trips = spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 7, id) AS pulocationid")
-    zones = spark.range(30_000).toDF("locationid")
+def test_a_large_lookup_is_shuffled_and_the_hot_key_split(
+    spark, configure, monkeypatch, explain, join
+):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", 1000)
-    with (
-        setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1000"),
-        setting(spark, "spark.sql.shuffle.partitions", "64"),
-        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k"),
-        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k"),
-    ):
-        joined = join(trips, zones)
-        assert len(joined.collect()) == 30_000
-        assert "skew=true" in explain(joined)
-
-
-def test_a_derived_table_is_broadcast_only_within_its_bound(spark, explain):
-    left, right = spark.range(10), spark.range(10)
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1"):
-        for n_rows, expected in ((MAX_BROADCAST_ROWS, True), (MAX_BROADCAST_ROWS + 1, False)):
-            plan = explain(left.join(broadcast_if_small(right, n_rows), "id"))
-            assert ("Broadcast" in plan) == expected
+    configure("spark.sql.autoBroadcastJoinThreshold", "1000")
+    configure("spark.sql.shuffle.partitions", "64")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    trips = spark.range(0, 30_000, 1, 8).selectExpr("id", "if(id % 3 = 0, 7, id) AS pulocationid")
+    joined = join(trips, spark.range(30_000).toDF("locationid"))
+    assert len(joined.collect()) == 30_000
+    assert "skew=true" in explain(joined)
+
+
+def test_a_derived_table_is_broadcast_only_within_its_bound(spark, configure, explain):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    for n_rows, expected in ((MAX_BROADCAST_ROWS, True), (MAX_BROADCAST_ROWS + 1, False)):
+        plan = explain(spark.range(10).join(broadcast_if_small(spark.range(10), n_rows), "id"))
+        assert ("Broadcast" in plan) == expected
 
 
 def test_reading_one_stored_file_skips_the_others(spark, tmp_path, explain):

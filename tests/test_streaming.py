@@ -22,6 +22,11 @@ JOBS = {
 }
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(configure):
+    configure("spark.sql.shuffle.partitions", "2")
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_late_files_restarts_and_a_repeated_batch_change_nothing(spark, odd_data, tmp_path, job):
     trips = pq.read_table(f"{odd_data}/trips.parquet").to_pylist()
