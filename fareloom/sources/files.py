@@ -1,5 +1,6 @@
 """Folder listings and marker files, through the same Hadoop file systems that Spark reads from."""
 
+import os
 import re
 from itertools import combinations
 
@@ -7,9 +8,9 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def child(folder: str, name: str) -> str:
+def child(folder: str | os.PathLike, name: str) -> str:
     """The location of ``name`` inside ``folder``."""
-    return f"{folder.rstrip('/')}/{name}"
+    return f"{os.fspath(folder).rstrip('/')}/{name}"
 
 
 def literal(location: str) -> str:

@@ -71,7 +71,8 @@ def hourly_zone_fares(trips: DataFrame, output: Output) -> LiveTable:
         .groupBy(hour_start(PICKUP_TIME).alias("hour_start"), PICKUP_ZONE)
         .agg(F.count("*").alias("n_trips"), F.avg(FARE).alias("mean_fare"))
     )
-    return upsert_groups(hours, ["hour_start", PICKUP_ZONE], output, month_label("hour_start"))
+    month = month_label("hour_start")
+    return upsert_groups(hours, ["hour_start", PICKUP_ZONE], output, month, max_state_stores=64)
 
 
 def daily_errors(trips: DataFrame, output: Output, tariff: Tariff = RULE_OF_THUMB) -> LiveTable:

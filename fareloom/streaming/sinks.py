@@ -1,6 +1,8 @@
 """Parquet sinks that count every row once, across stops and restarts."""
 
-from collections.abc import Sequence
+import threading
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from fareloom.functions.columns import all_of
+from fareloom.session import SHUFFLE_WIDTH
 from fareloom.sources import files
 from fareloom.sources.tables import read_table, replace_partitions, write_table
 
 PERIOD = "period"
 
+_NARROWING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Output:
@@ -79,20 +84,28 @@ def publish_totals(totals: DataFrame, output: Output) -> LiveTable:
 
 
 def upsert_groups(
-    groups: DataFrame, keys: Sequence[str], output: Output, period: Column | None = None
+    groups: DataFrame,
+    keys: Sequence[str],
+    output: Output,
+    period: Column | None = None,
+    max_state_stores: int = 4,
 ) -> LiveTable:
     """Write the groups that a batch changed over their stored rows.
 
     The table is partitioned by ``period``, an expression of the keys that is never null, and only
     periods with a change are rewritten. Each becomes one file, so choose a period that holds at
     most some millions of groups.
+
+    Spark keeps a state store per shuffle partition and commits each in every batch. A width that
+    suits the trips would be far too much for their groups, hence ``max_state_stores``.
     """
     dated = groups.withColumn(PERIOD, F.lit("all") if period is None else period)
 
     def write(changes: DataFrame, batch_id: int) -> None:
         upsert_batch(changes, batch_id, keys, output)
 
-    return _start(groups, dated.writeStream.outputMode("update").foreachBatch(write), output)
+    with _shuffle_width_at_most(groups.sparkSession, max_state_stores):
+        return _start(groups, dated.writeStream.outputMode("update").foreachBatch(write), output)
 
 
 def upsert_batch(changes: DataFrame, batch_id: int, keys: Sequence[str], output: Output) -> None:
@@ -129,3 +142,15 @@ def _start(result: DataFrame, writer: DataStreamWriter, output: Output) -> LiveT
     trigger = {"processingTime": output.every} if output.every else {"availableNow": True}
     query = writer.option("checkpointLocation", output.checkpoint).trigger(**trigger).start()
     return LiveTable(spark, query, output.table, result.schema)
+
+
+@contextmanager
+def _shuffle_width_at_most(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Narrow the session's shuffles for a moment. A query keeps the width that it starts with."""
+    with _NARROWING:
+        usual = spark.conf.get(SHUFFLE_WIDTH)
+        spark.conf.set(SHUFFLE_WIDTH, min(int(usual), limit))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_WIDTH, usual)

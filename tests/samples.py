@@ -92,6 +92,8 @@ ODD_ZONES = [
     (8, "Unused", "Marsh", "Outer"),
     (None, "Unknown", "Unnumbered", "N/A"),
 ]
+
+# A made-up lookup file, damaged on purpose from its fifth line on.
 ODD_LINES = [
     '"LocationID","Borough","Zone","service_zone"',
     '0001,"North","Quay",Core',

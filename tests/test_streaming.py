@@ -110,3 +110,12 @@ def test_files_of_two_layouts_are_named_and_consolidated(spark, tmp_path):
     table = jobs.consolidate(trips, Output(str(tmp_path / "out"))).finish()
     counts = dict(tuples(table.groupBy("source_file").count()))
     assert counts == {"yellow a+b.parquet": 2, "yellow,{1}.parquet": 3}
+
+
+def test_a_wide_session_still_gives_few_groups_few_state_stores(spark, configure, tmp_path):
+    configure("spark.sql.shuffle.partitions", "5000")
+    trips = read_stream(spark, write_parquet(tmp_path / "trips.parquet", plain_trips(5)))
+    table = jobs.mean_fares(trips, Output(str(tmp_path / "out")))
+    table.finish()
+    assert table.query.lastProgress.stateOperators[0].numShufflePartitions == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
