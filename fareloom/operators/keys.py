@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fareloom.config import TRIP_ID
 from fareloom.functions.columns import quoted
 from fareloom.functions.hashing import fingerprint
-from fareloom.session import SHUFFLE_WIDTH
+from fareloom.session import shuffle_width
 from fareloom.workspace import store
 
 COPY = "_copy"
@@ -23,7 +23,7 @@ def number_copies(rows: DataFrame, max_run: int = MAX_RUN) -> DataFrame:
     """
     values = [quoted(name) for name in rows.columns]
     # With a stated width, Spark does not merge the runs back together for being small in bytes.
-    width = int(rows.sparkSession.conf.get(SHUFFLE_WIDTH))
+    width = shuffle_width(rows.sparkSession)
     runs = (
         rows.groupBy(*values)
         .agg(F.count("*").alias("_copies"))

@@ -57,6 +57,7 @@ def drift_report(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def _drift(table_name: str, table: DataFrame, united: Mapping[str, str]) -> DataFrame:
     own = {name.lower() for name in table.columns}
+    # An absent column is filled with a bare null, whose type is ``void``.
     padded = table.selectExpr(
         *[f"{quoted(name) if name in own else 'NULL'} AS {quoted(name)}" for name in united]
     )

@@ -13,16 +13,17 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.columns import array_sql, column, double_sql, quoted
 from fareloom.functions.missing import is_present_sql
+from fareloom.session import shuffle_width
 
-# A group's distinct values are spread over this many lanes and thinned there.
-LANES = 1024
+# A group's distinct values are thinned in lanes: one per shuffle partition, and at least this many.
+MIN_LANES = 64
 
 # A position among n values is off by less than n / RESOLUTION.
 RESOLUTION = 2000
 
 
 def distribution(
-    rows: DataFrame, by: str, value: str, resolution: int = RESOLUTION, lanes: int = LANES
+    rows: DataFrame, by: str, value: str, resolution: int = RESOLUTION, lanes: int | None = None
 ) -> DataFrame:
     """Summarise the present values of each group as weighted points, all of which occur in it.
 
@@ -31,6 +32,7 @@ def distribution(
     that together hold less than ``1 / resolution`` of it are merged into the value below. A group
     thus ends with at most ``lanes * resolution`` points, however many different values it has.
     """
+    lanes = lanes or max(MIN_LANES, shuffle_width(rows.sparkSession))
     counts = (
         rows.where(is_present_sql(rows, value))
         .groupBy(by, column(value).alias("value"))

@@ -1,5 +1,7 @@
 """Merge a landing folder's monthly files into one table."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from fareloom.sources.csv import read_lookup, write_report
 from fareloom.sources.landing import matching_entries, read_many
 from fareloom.sources.tables import read_table, write_table
 
+log = logging.getLogger(__name__)
+
 # The fees that were introduced, respelled or dropped from one layout to the next.
 DRIFTING_FEES = ("airport_fee", "cordon_fee", "booking_fee")
 
@@ -66,6 +70,8 @@ def run_consolidated_workload(
     one_file = all_files.where(F.col(SOURCE_FILE) == month)
 
     before = time_queries(lambda: (one_file, read_lookup(spark, lookup)))
+    if not before.n_rows:
+        log.warning("no matching file named %s has any rows", month)
     write_table(all_files, output)
     after = time_queries(lambda: (read_table(spark, output), read_lookup(spark, lookup)))
 

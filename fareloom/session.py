@@ -28,3 +28,8 @@ def build_session(
     """
     builder = SparkSession.builder.appName(name)
     return builder.config(map=SETTINGS | dict(settings or {})).getOrCreate()
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions that the deployment wants a large shuffle to have."""
+    return int(spark.conf.get(SHUFFLE_WIDTH))

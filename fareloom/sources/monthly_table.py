@@ -88,7 +88,8 @@ class MonthlyTable:
 
     def _compare(self, delivery: DataFrame) -> DataFrame:
         """For each file on either side, whether it is ``stored`` now and whether ``delivered``."""
-        delivered = delivery.select(SOURCE_FILE, F.lit(True).alias("arrives"))
+        name = F.coalesce(SOURCE_FILE, F.raise_error(f"a delivered row has no {SOURCE_FILE}"))
+        delivered = delivery.select(name.alias(SOURCE_FILE), F.lit(True).alias("arrives"))
         stored = self.loaded_files().withColumn("arrives", F.lit(False))
         return materialize(
             delivered.unionByName(stored)

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from fareloom.functions.columns import all_of
-from fareloom.session import SHUFFLE_WIDTH
+from fareloom.session import SHUFFLE_WIDTH, shuffle_width
 from fareloom.sources import files
 from fareloom.sources.tables import read_table, replace_partitions, write_table
 
@@ -148,8 +148,8 @@ def _start(result: DataFrame, writer: DataStreamWriter, output: Output) -> LiveT
 def _shuffle_width_at_most(spark: SparkSession, limit: int) -> Iterator[None]:
     """Narrow the session's shuffles for a moment. A query keeps the width that it starts with."""
     with _NARROWING:
-        usual = spark.conf.get(SHUFFLE_WIDTH)
-        spark.conf.set(SHUFFLE_WIDTH, min(int(usual), limit))
+        usual = shuffle_width(spark)
+        spark.conf.set(SHUFFLE_WIDTH, min(usual, limit))
         try:
             yield
         finally:

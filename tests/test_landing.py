@@ -43,6 +43,11 @@ def test_drifting_files_are_read_as_one_table_with_a_scan_per_layout(spark, land
     assert trips._jdf.queryExecution().sparkPlan().toString().count("FileScan") == 2
 
 
+def test_one_file_can_be_picked_by_its_name(spark, landing):
+    trips = read_many(spark, str(landing))
+    assert_same_rows(trips.where(trips.source_file == ODD_NAME).select(COLUMNS), ROWS[-1:])
+
+
 def test_no_match_is_an_error(spark, landing):
     with pytest.raises(FileNotFoundError, match="blue"):
         read_many(spark, str(landing), "blue*.parquet")

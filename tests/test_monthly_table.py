@@ -1,4 +1,5 @@
 import pytest
+from pyspark.errors import PySparkException
 
 from fareloom.plans import fare_summary
 from fareloom.sources import monthly_table
@@ -60,6 +61,12 @@ def test_a_delivery_must_have_the_tables_columns_and_types(spark, table):
     assert_same_rows(table.read(), [*STORED, ("apr", 9)])
 
 
+def test_a_delivery_with_a_nameless_row_is_refused_whole(spark, table):
+    with pytest.raises(PySparkException, match="has no source_file"):
+        table.append_missing(delivery_of(spark, [("mar", 1), (None, 2)]))
+    assert_same_rows(table.read(), STORED)
+
+
 def test_file_names_come_back_exactly(spark, tmp_path):
     rows = [(name, 1) for name in ("007", "7", "", " a ", "a/b=c:%41*", "é", "É", "2025-01-01")]
     table = MonthlyTable(spark, str(tmp_path))
