@@ -8,13 +8,22 @@ small enough to compare between runs; call the operators for the texts themselve
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareloom.llm import recipe
+from fareloom.llm import quality, recipe
 from fareloom.llm.exact_dedup import mark_exact_duplicates
+from fareloom.llm.frames import WORD
+from fareloom.llm.jaccard_join import jaccard_join
+from fareloom.llm.language_id import fit_language_model, identify_languages
 from fareloom.llm.mixing import plan_mix
 from fareloom.llm.packing import pack_documents
+from fareloom.llm.substring_dedup import remove_repeated_passages
 from fareloom.sources.tables import load
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, at a similarity of 0.8 on runs of five words."""
+    return jaccard_join(load(spark, data_dir, "documents"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the id that stays for its text: the largest among identical texts."""
     return mark_exact_duplicates(load(spark, data_dir, "documents"), keep="largest")
@@ -28,6 +37,24 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 """
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learned from the labels of those that are not held out."""
+    held_out = recipe.held_out_from_quality_model()
+    labels = load(spark, data_dir, "labels").where(~held_out)
+    measured = quality.measure_texts(load(spark, data_dir, "documents"))
+    ranker = quality.fit_ranker(measured, quality.preferences_from_labels(labels))
+    share = quality.best_drop_share(measured, ranker, labels)
+    scored = quality.score_quality(measured, ranker, share, recipe.QUALITY_PASS_MARK)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted", "strength")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from those that are not held out."""
+    documents, held_out = load(spark, data_dir, "documents"), recipe.held_out_from_language_model()
+    identified = identify_languages(documents, fit_language_model(documents.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece of every document with its place in a sequence of at most 4096 tokens."""
     documents = load(spark, data_dir, "documents")
@@ -36,6 +63,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every document loses when runs of 20 words that start earlier are removed."""
+    cut = remove_repeated_passages(load(spark, data_dir, "documents"), recipe.REPEAT_WORDS)
+    kept_words = F.array_join(F.regexp_extract_all("text", F.lit(WORD), 0), " ")
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the training mix takes, and at which positions."""
     return plan_mix(load(spark, data_dir, "documents"), recipe.CURRICULUM)

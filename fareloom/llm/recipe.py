@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from fareloom.llm.mixing import Curriculum, Schedule
 from fareloom.llm.tokens import Vocabulary
 
+QUALITY_PASS_MARK = 0.3
+REPEAT_WORDS = 20
+
 SEQUENCE_TOKENS = 4096
 VOCABULARY_FILE = "word_bpe_49k.json"
 END_ID = 1
