@@ -1,7 +1,7 @@
 """DataFrame and SQL idioms that several text operators share."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -49,3 +49,22 @@ def let(name: str, value: str, body: str) -> str:
     Inside a lambda, Spark would otherwise compute a shared expression again for every element.
     """
     return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def running(values: str, combine: Callable[[str, str], str]) -> str:
+    """SQL for the running results of ``combine`` over an array of integers, from an initial 0.
+
+    Appending copies an array, so results are carried from block to block first. That keeps arrays
+    of a million elements affordable.
+    """
+    block = 256
+
+    def scan(array: str, first: str) -> str:
+        grown = f"array_append(sofar, {combine('element_at(sofar, -1)', 'item')})"
+        return f"aggregate({array}, cast(array({first}) AS array<int>), (sofar, item) -> {grown})"
+
+    blocks = f"transform(sequence(0, size(items), {block}), at -> slice(items, at + 1, {block}))"
+    totals = f"transform(blocks, one -> aggregate(one, 0, (all, item) -> {combine('all', 'item')}))"
+    inside = f"transform(blocks, (one, n) -> slice({scan('one', 'carried[n]')}, 1, {block}))"
+    scanned = let("carried", scan(totals, "0"), f"flatten({inside})")
+    return let("items", values, let("blocks", blocks, scanned))

@@ -15,6 +15,8 @@ from fareloom.llm.jaccard_join import jaccard_join
 from fareloom.llm.language_id import fit_language_model, identify_languages
 from fareloom.llm.mixing import plan_mix
 from fareloom.llm.packing import pack_documents
+from fareloom.llm.pii.detector import find_personal_data, fit_detector
+from fareloom.llm.pii.examples import drawn_examples
 from fareloom.llm.substring_dedup import remove_repeated_passages
 from fareloom.sources.tables import load
 
@@ -70,6 +72,24 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's spans of personal data, with counts and a digest of the certain ones."""
+
+    def listed(spans: str) -> str:
+        return f"array_join(transform({spans}, s -> concat(s.kind, ':', s.start, ':', s.end)), ',')"
+
+    detector = fit_detector(drawn_examples(spark))
+    return find_personal_data(load(spark, data_dir, "documents"), detector).selectExpr(
+        "doc_id",
+        *(
+            f"bigint(size(filter(spans, s -> s.certain AND s.kind = '{kind}'))) AS n_{kind}"
+            for kind in ("email", "ip", "card", "phone")
+        ),
+        f"sha2({listed('filter(spans, s -> s.certain)')}, 256) AS base_sha256",
+        f"{listed('spans')} AS spans",
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the training mix takes, and at which positions."""
     return plan_mix(load(spark, data_dir, "documents"), recipe.CURRICULUM)
