@@ -53,7 +53,7 @@ GENERATORS = (
         f"length(digits) BETWEEN 13 AND 19 AND {LUHN}",
     ),
     Generator("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]", "length(digits) BETWEEN 9 AND 15"),
-    Generator("email", r"[\[(@]|AT", rf"(?<![\w.%+-])[\w.%+-]++{AT}[\w-]++(?:{DOT}[\w-]++)++"),
+    Generator("email", r"[\[(@]|AT", rf"(?<![\w.%+-])[\w.%+-]++{AT}[\w-]++(?:{DOT}[A-Za-z]++)++"),
     Generator("ip", ":[0-9A-Fa-f:]", r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}+:){2,7}[0-9A-Fa-f]{1,4}\b"),
     Generator("card", "[0-9]{4}", r"(?<![0-9])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9])"),
     Generator("phone", "[0-9]{2}", rf"(?<![\w+]){AREA_CODE}(?:\d{{2,4}}[ .-]){{0,3}}\d{{2,8}}\b"),

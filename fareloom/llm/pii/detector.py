@@ -34,16 +34,19 @@ def fit_detector(
 ) -> Detector:
     """Learn from at most ``max_examples`` proposals in ``text``s whose true ``spans`` are known.
 
-    A proposal is right if a true span has its ``kind``, ``start`` and ``end``. A quarter of the texts
-    is kept from the trees, to calibrate them and to find the threshold that reaches ``precision``.
-    Without any proposal to learn from, the detector selects only the certain spans.
+    A proposal is right if a true span has its ``kind``, ``start`` and ``end``. A mere part of a true
+    span is neither right nor harmless, and is left out. A quarter of the texts is kept from the
+    trees, to calibrate them and to find the threshold that reaches ``precision``. Without any
+    proposal to learn from, the detector selects only the certain spans.
     """
-    same = " AND ".join(f"known.{field} = span.{field}" for field in ("kind", "start", "end"))
-    proposals = F.explode(F.expr(candidates_sql(WHOLE_TEXT))).alias("span")
+    around = "filter(nvl(spans, array()), t -> t.start <= span.start AND t.end >= span.end) AS around"
+    proposals = F.explode_outer(F.expr(candidates_sql(WHOLE_TEXT))).alias("span")
     examples = (
         annotated.select(F.xxhash64(F.lit(SEED), "text").alias("lot"), "spans", proposals)
-        .selectExpr("lot", f"{features_sql()} AS f", f"exists(spans, known -> {same}) <=> true AS right")
-        .orderBy("lot", "f", "right")
+        .selectExpr("lot", "span", around)
+        .where("span IS NOT NULL AND forall(around, t -> t.start = span.start AND t.end = span.end)")
+        .selectExpr("lot", f"{features_sql()} AS f", "array_contains(around.kind, span.kind) AS hit")
+        .orderBy("lot", "f", "hit")
         .take(max_examples)
     )
     if not examples:

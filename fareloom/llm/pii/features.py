@@ -30,7 +30,7 @@ def _count(pattern: str) -> str:
 
 
 def _follows(cues: tuple[str, ...]) -> str:
-    return _has("before", rf"(?i)(?<![a-z])(?:{'|'.join(cues)})\W+(?:\w+\W+)?$")
+    return _has("before", rf"(?i)(?<![a-z])(?:{'|'.join(cues)})\W+(?:\w+\W+)?\z")
 
 
 FEATURES = {
@@ -49,9 +49,9 @@ FEATURES = {
     "passes_luhn": f"length(digits) BETWEEN 13 AND 19 AND {LUHN}",
     "all_octets": OCTETS,
     "like_a_date": _has("value", r"^(?:[0-3]?\d[./-][01]?\d[./-])?(?:19|20)\d\d\b"),
-    "inside_a_word": f"{_has('before', '[A-Za-z0-9_]$')} OR {_has('after', '^[A-Za-z0-9_]')}",
-    "inside_a_number": f"{_has('before', r'\d[.,/-]$')} OR {_has('after', r'^[.,/:-]\d')}",
-    "assigned": _has("before", "[=:] *[\"']?$"),
+    "inside_a_word": _has("before", r"\w\z") + " OR " + _has("after", r"^\w"),
+    "inside_a_number": _has("before", r"\d[.,/-]\z") + " OR " + _has("after", r"^[.,/:-]\d"),
+    "assigned": _has("before", r"[=:] *['\x22]?\z"),
     "personal_cue": _follows(PERSONAL_CUES),
     "secret_cue": _follows(SECRET_CUES),
     "harmless_cue": _follows(HARMLESS_CUES),
