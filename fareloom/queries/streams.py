@@ -20,14 +20,14 @@ from fareloom.queries.statistics import MEAN_FARE_BY_PASSENGERS_SQL
 from fareloom.sources.tables import load, table_location
 from fareloom.streaming import jobs
 from fareloom.streaming.sinks import Output
-from fareloom.streaming.sources import read_stream, read_streams
+from fareloom.streaming.sources import read_stream
 from fareloom.workspace import scratch_folder
 
 
 def stream_consolidate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly file's share of a table that streams of both layouts have filled."""
     layouts = [table_location(data_dir, "trips"), table_location(data_dir, "trips_legacy")]
-    table = jobs.consolidate(read_streams(spark, layouts), _output(spark)).finish()
+    table = jobs.consolidate_landing(spark, layouts, _output(spark))
     return table.groupBy(SOURCE_FILE).agg(
         F.count("*").alias("n_rows"),
         F.count(TRIP_ID).alias("n_trip_ids"),

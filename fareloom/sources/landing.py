@@ -43,13 +43,17 @@ def read_many(spark: SparkSession, folder: str, pattern: str = MONTHLY_PATTERN)
     return union_all([_scan(spark, folder, group, schema) for schema, group in layouts.items()])
 
 
-def _scan(spark: SparkSession, folder: str, names: list[str], schema: StructType) -> DataFrame:
-    paths = [files.literal(files.child(folder, name)) for name in names]
-    rows = spark.read.schema(schema).parquet(*paths)
-    return rows.withColumn(SOURCE_FILE, _entry_name(folder, names))
+def entry_name(folder: str, names: list[str] | None = None) -> Column:
+    """The entry of a qualified ``folder`` that a row was read from.
 
-
-def _entry_name(folder: str, names: list[str]) -> Column:
+    Knowing all possible ``names`` may spare decoding them.
+    """
     entry_uri = F.substring_index("_metadata.file_path", "/", folder.count("/") + 2)
     encoded = F.substring_index(entry_uri, "/", -1)
-    return encoded if all(quote(name) == name for name in names) else from_uri(encoded)
+    return encoded if names and all(quote(name) == name for name in names) else from_uri(encoded)
+
+
+def _scan(spark: SparkSession, folder: str, names: list[str], schema: StructType) -> DataFrame:
+    paths = [files.literal(files.child(folder, name)) for name in names]
+    rows = spark.read.schema(schema).parquet(*paths)
+    return rows.withColumn(SOURCE_FILE, entry_name(folder, names))

@@ -5,7 +5,10 @@ which would push a watermark past every real trip. State instead holds one small
 it grows with the calendar and not with the traffic.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from time import sleep
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareloom.config import (
@@ -19,6 +22,7 @@ from fareloom.config import (
     TIP,
     TRIP_ID,
 )
+from fareloom.functions.columns import text_sql
 from fareloom.functions.fares import fare_band, fare_formula
 from fareloom.functions.patterns import column_matches
 from fareloom.functions.times import hour_start, month_label
@@ -32,6 +36,7 @@ from fareloom.operators.means import group_mean
 from fareloom.operators.metrics import LABEL, PREDICTION, error_measures
 from fareloom.sources import files
 from fareloom.streaming.sinks import LiveTable, Output, append_rows, publish_totals, upsert_groups
+from fareloom.streaming.sources import read_streams
 
 
 def consolidate(trips: DataFrame, output: Output, pattern: str = MONTHLY_PATTERN) -> LiveTable:
@@ -39,6 +44,23 @@ def consolidate(trips: DataFrame, output: Output, pattern: str = MONTHLY_PATTERN
     return append_rows(trips.where(column_matches(SOURCE_FILE, pattern)), output)
 
 
+def consolidate_landing(
+    spark: SparkSession, locations: Sequence[str], output: Output, pattern: str = MONTHLY_PATTERN
+) -> DataFrame:
+    """Run :func:`consolidate` on landing folders until it ends, and return the table.
+
+    A stream's columns are fixed when it starts. So each pass takes only the files whose columns it
+    has seen, and a job that keeps running starts a new pass at every interval. Read a table that
+    has gained columns with ``mergeSchema``.
+    """
+    while True:
+        trips = read_streams(spark, locations, pattern=pattern, only_present=True)
+        table = consolidate(trips, Output(output.folder), pattern).finish()
+        if output.every is None:
+            return table
+        sleep(spark.sql(f"SELECT INTERVAL {text_sql(output.every)}").first()[0].total_seconds())
+
+
 def clean_and_enrich(trips: DataFrame, zones: DataFrame, output: Output) -> LiveTable:
     """Append clean trips with their pickup zone, fare band and formula value."""
     enriched = join_lookup(clean(trips, keep=[TRIP_ID, TIP]), zones).select(

@@ -1,8 +1,7 @@
 """Parquet sinks that count every row once, across stops and restarts."""
 
-import threading
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +16,6 @@ from fareloom.sources.tables import read_table, replace_partitions, write_table
 
 PERIOD = "period"
 
-_NARROWING = threading.Lock()
-
 
 @dataclass(frozen=True)
 class Output:
@@ -75,10 +72,10 @@ def append_rows(stream: DataFrame, output: Output) -> LiveTable:
 
 
 def publish_totals(totals: DataFrame, output: Output) -> LiveTable:
-    """Rewrite a small aggregate in full after every batch."""
+    """Replace a small aggregate after every batch, once the new one is computed and staged."""
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        write_table(batch, output.table)
+        replace_partitions(batch.withColumn(PERIOD, F.lit("all")), output.table, [PERIOD])
 
     return _start(totals, totals.writeStream.outputMode("complete").foreachBatch(publish), output)
 
@@ -104,8 +101,8 @@ def upsert_groups(
     def write(changes: DataFrame, batch_id: int) -> None:
         upsert_batch(changes, batch_id, keys, output)
 
-    with _shuffle_width_at_most(groups.sparkSession, max_state_stores):
-        return _start(groups, dated.writeStream.outputMode("update").foreachBatch(write), output)
+    writer = _in_narrow_session(dated, max_state_stores).writeStream
+    return _start(groups, writer.outputMode("update").foreachBatch(write), output)
 
 
 def upsert_batch(changes: DataFrame, batch_id: int, keys: Sequence[str], output: Output) -> None:
@@ -144,13 +141,15 @@ def _start(result: DataFrame, writer: DataStreamWriter, output: Output) -> LiveT
     return LiveTable(spark, query, output.table, result.schema)
 
 
-@contextmanager
-def _shuffle_width_at_most(spark: SparkSession, limit: int) -> Iterator[None]:
-    """Narrow the session's shuffles for a moment. A query keeps the width that it starts with."""
-    with _NARROWING:
-        usual = shuffle_width(spark)
-        spark.conf.set(SHUFFLE_WIDTH, min(usual, limit))
-        try:
-            yield
-        finally:
-            spark.conf.set(SHUFFLE_WIDTH, usual)
+def _in_narrow_session(stream: DataFrame, max_width: int) -> DataFrame:
+    """The same stream in a copy of its session whose shuffles have at most ``max_width`` parts."""
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set(SHUFFLE_WIDTH, min(shuffle_width(spark), max_width))
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -7,39 +7,63 @@ from pyspark.sql.types import StructType
 
 from fareloom.config import SOURCE_FILE
 from fareloom.functions.columns import has_column
-from fareloom.functions.patterns import from_uri
+from fareloom.functions.patterns import from_uri, name_matches
 from fareloom.operators.layouts import union_all
 from fareloom.sources import files
-from fareloom.sources.tables import read_table
+from fareloom.sources.landing import entry_name, matching_entries
 
 # A backlog is worked off in batches of about this size, so a stop loses little finished work.
 MAX_BATCH_BYTES = 2**40
 
+# By default Spark skips a file that is dated a week before the newest, as a late month may well be.
+MAX_FILE_AGE = "36500d"
+
 
 def read_stream(
     spark: SparkSession,
     location: str,
     schema: StructType | None = None,
     max_batch_bytes: int = MAX_BATCH_BYTES,
+    pattern: str | None = None,
+    only_present: bool = False,
 ) -> DataFrame:
-    """Stream the Parquet files that land in a folder, or a single file.
+    """Stream the Parquet files that land in a folder, however old, or a single file.
 
-    Without a ``schema``, that of the files already there is taken. Rows that do not name their
-    ``source_file`` get the name of the file they came in.
+    With a ``pattern``, a landing folder's other entries are never opened; the parts of a written
+    table are all read. Without a ``schema``, the stream has every column of the files already
+    there, and ``only_present`` leaves later entries, whose columns nobody has seen, for the next
+    start. Rows that do not name their ``source_file`` get the name of the entry they came in.
     """
-    schema = schema or read_table(spark, location).schema
-    path = files.literal(location)
+    location = files.qualified(spark, location)
     if files.is_file(spark, location):
         # The file source takes a plain path for a folder, but accepts a glob that names one file.
-        folder, slash, name = path.rpartition("/")
-        path = folder + slash + "{" + name.replace(",", r"\,") + "}"
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", max_batch_bytes)
-    trips = reader.parquet(path)
-    if has_column(trips, SOURCE_FILE):
-        return trips
-    return trips.withColumn(SOURCE_FILE, from_uri("_metadata.file_name"))
+        folder, _, name = location.rpartition("/")
+        path, origin = _glob_of(folder, [name]), from_uri("_metadata.file_name")
+    elif pattern is None or _is_table(spark, location, pattern):
+        path, origin = files.literal(location), from_uri("_metadata.file_name")
+    else:
+        names, origin = matching_entries(spark, location, pattern), entry_name(location)
+        wildcards = files.literal(pattern).replace(r"\*", "*").replace(r"\?", "?")
+        any_match = files.child(files.literal(location), wildcards)
+        path = _glob_of(location, names) if only_present else any_match
+
+    reader = spark.readStream.options(maxBytesPerTrigger=max_batch_bytes, maxFileAge=MAX_FILE_AGE)
+    trips = reader.schema(schema or spark.read.parquet(path, mergeSchema=True).schema).parquet(path)
+    return trips if has_column(trips, SOURCE_FILE) else trips.withColumn(SOURCE_FILE, origin)
 
 
-def read_streams(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+def read_streams(spark: SparkSession, locations: Sequence[str], **options) -> DataFrame:
     """Stream several locations, each with its own schema, as one stream in the united layout."""
-    return union_all([read_stream(spark, location) for location in locations])
+    return union_all([read_stream(spark, location, **options) for location in locations])
+
+
+def _glob_of(folder: str, names: Sequence[str]) -> str:
+    listed = ",".join(files.literal(name).replace(",", r"\,") for name in names)
+    return files.child(files.literal(folder), "{" + listed + "}")
+
+
+def _is_table(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether no entry fits the pattern, but the rows name their own files."""
+    if any(name_matches(name, pattern) for name in files.list_names(spark, folder)):
+        return False
+    return has_column(spark.read.parquet(files.literal(folder)), SOURCE_FILE)

@@ -1,5 +1,11 @@
+import os
+import time
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fareloom.models.regressor import Trees
 from fareloom.queries import streams
@@ -27,6 +33,12 @@ def few_state_stores(configure):
     configure("spark.sql.shuffle.partitions", "2")
 
 
+def date_back(path, days=30):
+    """Make a file look as if it had been moved in with its old modification time."""
+    then = time.time() - days * 86400
+    os.utime(path, (then, then))
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_late_files_restarts_and_a_repeated_batch_change_nothing(spark, odd_data, tmp_path, job):
     trips = pq.read_table(f"{odd_data}/trips.parquet").to_pylist()
@@ -39,7 +51,7 @@ def test_late_files_restarts_and_a_repeated_batch_change_nothing(spark, odd_data
 
     write_parquet(tmp_path / "in" / "first.parquet", trips[:850])
     run()
-    write_parquet(tmp_path / "in" / "late.parquet", trips[850:])
+    date_back(write_parquet(tmp_path / "in" / "late.parquet", trips[850:]))
     run()
     # Without its commit record the second batch looks as if it had stopped just after writing.
     for record in (tmp_path / "out" / "checkpoint" / "commits").glob("*1*"):
@@ -91,7 +103,7 @@ def test_scoring_resumes_with_the_model_of_its_first_start(spark, tmp_path):
     history = plain_trips(200)
     for number in range(2):
         arrivals = [ride | {"trip_id": number}, ride | {"trip_id": 9, "fare_amount": None}]
-        write_parquet(tmp_path / "in" / f"{number}.parquet", arrivals)
+        date_back(write_parquet(tmp_path / "in" / f"{number}.parquet", arrivals), 30 * number)
         stream, output = read_stream(spark, str(tmp_path / "in")), Output(str(tmp_path / "out"))
         scoring = jobs.score_fares(stream, as_frame(spark, history), output, Trees(n_trees=1))
         table = scoring.finish()
@@ -112,10 +124,64 @@ def test_files_of_two_layouts_are_named_and_consolidated(spark, tmp_path):
     assert counts == {"yellow a+b.parquet": 2, "yellow,{1}.parquet": 3}
 
 
-def test_a_wide_session_still_gives_few_groups_few_state_stores(spark, configure, tmp_path):
+def test_a_wide_session_still_gives_few_groups_few_state_stores(
+    spark, configure, monkeypatch, tmp_path
+):
     configure("spark.sql.shuffle.partitions", "5000")
     trips = read_stream(spark, write_parquet(tmp_path / "trips.parquet", plain_trips(5)))
-    table = jobs.mean_fares(trips, Output(str(tmp_path / "out")))
+    with monkeypatch.context() as patch:
+        patch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"the job set {setting}"))
+        table = jobs.mean_fares(trips, Output(str(tmp_path / "out")))
     table.finish()
     assert table.query.lastProgress.stateOperators[0].numShufflePartitions == 4
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
+def test_strays_cost_no_column_and_a_new_column_is_kept(spark, tmp_path):
+    landing, published = tmp_path / "in", TRIPS.remove(1)
+    narrow = pa.schema([TRIPS.field("trip_id"), TRIPS.field("fare_amount")])
+    write_parquet(landing / "green_1.parquet", plain_trips(4), narrow)
+    write_parquet(landing / "yellow_1.parquet", plain_trips(3), published)
+    # A deliberately cut-off copy.
+    (landing / "yellow_1.parquet.tmp").write_bytes((landing / "yellow_1.parquet").read_bytes()[:99])
+
+    def run():
+        return jobs.consolidate_landing(spark, [str(landing)], Output(str(tmp_path / "out")))
+
+    assert_same_rows(run().select(published.names), as_frame(spark, plain_trips(3), published))
+    wider = published.append(pa.field("new_fee", pa.float64()))
+    write_parquet(landing / "yellow_2.parquet" / "a.parquet", [{"new_fee": 2.5}], wider)
+    expected = [("yellow_1.parquet", None)] * 3 + [("yellow_2.parquet", 2.5)]
+    assert_same_rows(run().select("source_file", "new_fee"), expected)
+
+
+def test_a_running_consolidation_takes_up_a_new_column(spark, tmp_path, monkeypatch):
+    output, pauses = Output(str(tmp_path / "out"), every="2 minutes"), []
+    write_parquet(tmp_path / "in" / "yellow_1.parquet", [{"a": 1}], pa.schema({"a": pa.int64()}))
+
+    def pause(seconds):
+        if pauses:
+            raise InterruptedError
+        pauses.append(seconds)
+        pq.write_table(pa.table({"b": [2]}), tmp_path / "in" / "yellow_2.parquet")
+
+    monkeypatch.setattr(jobs, "sleep", pause)
+    with pytest.raises(InterruptedError):
+        jobs.consolidate_landing(spark, [str(tmp_path / "in")], output)
+    stored = spark.read.parquet(output.table, mergeSchema=True)
+    assert_same_rows(stored.select("a", "b"), [(1, None), (None, 2)])
+    assert pauses == [120]
+
+
+def test_published_totals_outlast_a_batch_that_fails(spark, tmp_path):
+    output = Output(str(tmp_path / "out"))
+
+    def run(name, fare):
+        write_parquet(tmp_path / "in" / name, [{"fare_amount": fare}])
+        totals = read_stream(spark, str(tmp_path / "in")).agg(F.sum(1 / F.col("fare_amount")))
+        sinks.publish_totals(totals.toDF("total"), output).finish()
+
+    run("fine.parquet", 4.0)
+    with pytest.raises(StreamingQueryException):
+        run("zero.parquet", 0.0)
+    assert tuples(read_table(spark, output.table).select("total")) == [(0.25,)]
