@@ -19,17 +19,17 @@ def number_copies(rows: DataFrame, max_run: int = MAX_RUN) -> DataFrame:
     """Add ``_copy``, which numbers identical rows from 0.
 
     ``row_number`` would pull all copies of a row through one task. Here only their count is
-    shuffled, and a row with very many is cut into runs that are spread out and then expanded.
+    shuffled. A row with very many, and no other, is cut into runs that are shuffled again.
     """
     values = [quoted(name) for name in rows.columns]
+    counted = rows.groupBy(*values).agg(F.count("*").alias("_copies"))
     # With a stated width, Spark does not merge the runs back together for being small in bytes.
-    width = shuffle_width(rows.sparkSession)
-    runs = (
-        rows.groupBy(*values)
-        .agg(F.count("*").alias("_copies"))
+    spread = (
+        counted.where(F.col("_copies") > max_run)
         .selectExpr("*", f"explode(sequence(0, _copies - 1, {max_run})) AS _first")
-        .repartition(width, *values, "_first")
+        .repartition(shuffle_width(rows.sparkSession), *values, "_first")
     )
+    runs = counted.where(F.col("_copies") <= max_run).selectExpr("*", "0L AS _first").union(spread)
     numbers = f"sequence(_first, least(_first + {max_run}, _copies) - 1)"
     return runs.selectExpr(*values, f"explode({numbers}) AS {COPY}")
 

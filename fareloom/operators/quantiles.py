@@ -13,39 +13,41 @@ from pyspark.sql import functions as F
 
 from fareloom.functions.columns import array_sql, column, double_sql, quoted
 from fareloom.functions.missing import is_present_sql
-from fareloom.session import shuffle_width
 
-# A group's distinct values are thinned in lanes: one per shuffle partition, and at least this many.
-MIN_LANES = 64
+# A group's distinct values are thinned in many lanes, and what is left again in fewer. The counts
+# are fixed, because they decide which values are merged.
+LANES = (4096, 64)
 
 # A position among n values is off by less than n / RESOLUTION.
 RESOLUTION = 2000
 
 
 def distribution(
-    rows: DataFrame, by: str, value: str, resolution: int = RESOLUTION, lanes: int | None = None
+    rows: DataFrame, by: str, value: str, resolution: int = RESOLUTION, lanes: Sequence[int] = LANES
 ) -> DataFrame:
     """Summarise the present values of each group as weighted points, all of which occur in it.
 
     Each point has its ``value``, its ``weight`` and the ``running`` weight up to and including it,
-    beside the group's ``total`` weight and its ``n_points``. Within a lane, neighbouring values
-    that together hold less than ``1 / resolution`` of it are merged into the value below. A group
-    thus ends with at most ``lanes * resolution`` points, however many different values it has.
+    beside the group's ``total`` weight and its ``n_points``. Each level of ``lanes`` cuts every
+    lane into equally heavy steps, as many as its share of the error needs, and merges a step into
+    its lowest value. However many different values a group has, by default no window after the
+    first level holds more than 256,000 of its points.
     """
-    lanes = lanes or max(MIN_LANES, shuffle_width(rows.sparkSession))
-    counts = (
+    points = (
         rows.where(is_present_sql(rows, value))
         .groupBy(by, column(value).alias("value"))
-        .count()
-        .selectExpr("*", f"pmod(xxhash64(value), {lanes}) AS lane")
+        .agg(F.count("*").alias("weight"))
+        .withColumn("lane", F.xxhash64("value"))
     )
     group = f"PARTITION BY {quoted(by)}"
-    so_far = f"sum(count) OVER ({group}, lane ORDER BY value) / sum(count) OVER ({group}, lane)"
-    points = (
-        counts.selectExpr("*", f"ceil({so_far} * {resolution}) AS step")
-        .groupBy(by, "lane", "step")
-        .agg(F.min("value").alias("value"), F.sum("count").alias("weight"))
-    )
+    so_far = f"sum(weight) OVER ({group}, lane ORDER BY value) / sum(weight) OVER ({group}, lane)"
+    for n_lanes in lanes:
+        points = (
+            points.withColumn("lane", F.pmod("lane", F.lit(n_lanes)))
+            .withColumn("step", F.expr(f"ceil({so_far} * {resolution * len(lanes)})"))
+            .groupBy(by, "lane", "step")
+            .agg(F.min("value").alias("value"), F.sum("weight").alias("weight"))
+        )
     return points.selectExpr(
         quoted(by),
         "value",
@@ -86,9 +88,14 @@ def bin_edges(rows: DataFrame, features: Sequence[str], bins: int) -> dict[str,
     A feature with few values gets a bin for each. Otherwise the bins are about equally full, and a
     value goes where its middle row would, so that a very common one has a bin to itself.
     """
+    return edges_from(feature_distributions(rows, features), features, bins)
+
+
+def edges_from(points: DataFrame, features: Sequence[str], bins: int) -> dict[str, list[float]]:
+    """The :func:`bin_edges` of :func:`feature_distributions` that are already at hand."""
     middle = "(running - weight / 2) / total"
     bin_id = F.expr(f"if(n_points <= {bins}, value, floor({middle} * {bins}))")
-    lowest = feature_distributions(rows, features).groupBy("feature", bin_id).agg(F.min("value"))
+    lowest = points.groupBy("feature", bin_id).agg(F.min("value"))
     edges: dict[str, list[float]] = {name: [] for name in features}
     for name, _, value in lowest.collect():
         if math.isfinite(value):

@@ -33,19 +33,25 @@ def tail(rows: DataFrame, order_by: Sequence[str], n: int = 5) -> DataFrame:
 
 
 def outskirts(rows: DataFrame, key: str, wanted: Column, n: int = 5) -> DataFrame:
-    """The rows at both ends of the key's range, as far in as it takes to hold ``n`` wanted ones.
+    """A few rows that include the ``n`` lowest and highest keys, of all rows and of the wanted.
 
     Any number of heads and tails can then be taken for the price of about one scan. That scan finds
     the extremes of some random lanes; the ``n``-th of those becomes a filter, with which Parquet
-    skips nearly all of a table whose keys rise with arrival.
+    skips nearly all of a table whose keys rise with arrival. Nothing is stored.
     """
-    lanes = rows.where(wanted).groupBy(F.pmod(F.xxhash64(key), F.lit(10 * n)))
-    extremes = lanes.agg(F.min(key).alias("low"), F.max(key).alias("high")).collect()
-    if len(extremes) < n:
-        return rows
-    low = sorted(lane.low for lane in extremes)[n - 1]
-    high = sorted(lane.high for lane in extremes)[-n]
-    return materialize(rows.where((F.col(key) <= low) | (F.col(key) >= high)))
+    stages = F.lit(True), wanted
+    keys = [F.when(stage, F.col(key)) for stage in stages]
+    lanes = rows.groupBy(F.pmod(F.xxhash64(key), F.lit(10 * n)))
+    extremes = lanes.agg(*(F.array(F.min(own), F.max(own)) for own in keys)).collect()
+
+    def near_an_end(number: int, stage: Column) -> Column:
+        spans = [lane[number] for lane in extremes if None not in lane[number]]
+        if len(spans) < n:
+            return stage
+        lows, highs = map(sorted, zip(*spans))
+        return stage & ((F.col(key) <= lows[n - 1]) | (F.col(key) >= highs[-n]))
+
+    return rows.where(any_of(near_an_end(*numbered) for numbered in enumerate(stages, start=1)))
 
 
 def top_per_group(

@@ -27,7 +27,7 @@ def test_thinning_bounds_both_the_points_and_the_error(spark):
     draw = random.Random(3)
     numbers = [1e9 + draw.expovariate(1) for _ in range(6000)] + [1e9 + 0.5] * 3000
     rows = frame_of(spark, group=[1] * 9002, x=[*numbers, NAN, None])
-    points = distribution(rows, "group", "x", resolution=50, lanes=4)
+    points = distribution(rows, "group", "x", resolution=50, lanes=(16, 2))
     assert points.count() <= 4 * 50
     shares = [step / 20 for step in range(21)]
     ((_, n_values, found),) = tuples(quantiles(points, "group", shares))
@@ -36,6 +36,16 @@ def test_thinning_bounds_both_the_points_and_the_error(spark):
         assert_near_rank(value, sorted(numbers), share, resolution=50)
 
 
+def test_the_points_do_not_depend_on_the_shuffle_width(spark, configure):
+    rows = spark.range(30_000).selectExpr("1 AS group", "sqrt(id) AS x")
+    found = []
+    for width in (4, 400):
+        configure("spark.sql.shuffle.partitions", width)
+        found.append(sorted(tuples(distribution(rows, "group", "x", resolution=2))))
+    assert found[0] == found[1]
+    assert len(found[0]) <= 64 * 4
+
+
 @pytest.mark.parametrize("data", DATA)
 def test_fare_quantiles_of_each_zone(spark, request, data):
     data_dir = request.getfixturevalue(data)

@@ -25,14 +25,13 @@ BUDGETS = {
     "feature_fare_correlations": (1, 1),
     "zone_join_coverage": (1, 1),
     "worst_predictions": (1, 1),
-    "split_keyless": (1, 2),
     "borough_summary": (1, 2),
     "borough_flows": (1, 2),
     "cumulative_monthly_stats": (1, 2),
     "monthly_workload_results": (1, 2),
     "approx_distinct_profile": (1, 2),
-    "approx_fare_quantiles": (1, 3),
-    "approx_feature_bins": (1, 3),
+    "approx_fare_quantiles": (1, 4),
+    "approx_feature_bins": (1, 4),
 }
 
 
@@ -63,6 +62,14 @@ def test_queries_keep_to_their_scans_and_shuffles_and_stay_in_the_jvm(plan_of, n
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SortAggregate", plan)
 
 
+def test_the_keyless_split_scans_once_and_shuffles_again_only_what_is_crowded(spark, small_data):
+    sides = all_queries()["split_keyless"](spark, small_data)
+    sides.collect()
+    ran = sides._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+    assert ran.count("FileScan") == ran.count("Exchange") == 1
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop|SortAggregate", ran)
+
+
 def test_cleaning_reaches_the_scan(plan_of):
     plan = plan_of("borough_summary")
     for name in ("fare_amount", "trip_distance", "passenger_count"):

@@ -55,3 +55,4 @@ def test_outskirts_hold_both_ends_of_all_rows_and_of_the_wanted_ones(spark, want
     found = {key for (key,) in tuples(near)}
     assert found >= {0, 1, 2, *wanted[:3], *wanted[-3:], 997, 998, 999}
     assert len(found & set(wanted)) < 20
+    assert len(found) < 40
