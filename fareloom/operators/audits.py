@@ -16,6 +16,7 @@ from fareloom.config import (
 from fareloom.functions.hashing import fingerprint
 from fareloom.functions.missing import without_nan
 from fareloom.functions.times import month_label, month_start
+from fareloom.operators.cleaning import is_clean
 from fareloom.operators.lookup import keep_listed
 
 # The source has no key for a ride, so these stand in for one.
@@ -84,17 +85,18 @@ def reissue_changes(stored: DataFrame, delivery: DataFrame) -> DataFrame:
 
 
 def reversed_fares(trips: DataFrame) -> DataFrame:
-    """Count per pickup month the charges that a later record took back, and what they come to.
+    """Count per pickup month the clean charges that a later record took back, and their sum.
 
     A reversal repeats a ride with its fare negated. Cleaning drops the reversal but keeps the
-    charge, so the models learn from fares that were never paid. Each reversal cancels one charge of
-    its ride; the two kinds are counted per ride, and no pairs are ever formed.
+    charge, so the models learn from fares that were never paid. Charges that cleaning drops anyway
+    do not count. Each reversal cancels one charge of its ride; the two kinds are counted per ride,
+    and no pairs are ever formed.
     """
     fare = without_nan(FARE)
     rides = (
         trips.where(fare != 0)
         .groupBy(*RIDE_COLUMNS, F.abs(fare).alias("amount"))
-        .agg(F.count_if(fare > 0).alias("charges"), F.count_if(fare < 0).alias("reversals"))
+        .agg(F.count_if(is_clean(trips)).alias("charges"), F.count_if(fare < 0).alias("reversals"))
     )
     cancelled = F.least("charges", "reversals")
     months = rides.groupBy(month_start(PICKUP_TIME).alias("pickup_month")).agg(

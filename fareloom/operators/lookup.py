@@ -8,6 +8,7 @@ reduced to one row per key before they meet the lookup.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from fareloom.config import PICKUP_ZONE, ZONE_ID
 from fareloom.functions.columns import column_type
@@ -48,9 +49,15 @@ def align_key(
 ) -> DataFrame:
     """Give the lookup's key the type of the trips' key, so that the large side needs no cast.
 
-    A key that does not fit the type stops the job rather than losing its trips.
+    A key that does not fit the type, such as 87.5, stops the job rather than losing its trips or
+    taking those of another.
     """
-    return lookup.withColumn(lookup_key, F.col(lookup_key).cast(column_type(trips, trip_key)))
+    key = F.col(lookup_key)
+    aligned = key.cast(column_type(trips, trip_key))
+    if isinstance(column_type(lookup, lookup_key), FractionalType):
+        complaint = F.format_string("the lookup key %s does not fit the trips' key", key)
+        aligned = F.when(aligned != key, F.raise_error(complaint)).otherwise(aligned)
+    return lookup.withColumn(lookup_key, aligned)
 
 
 def join_lookup(

@@ -61,7 +61,6 @@ def classification_metrics(
     scored: DataFrame,
     label: str = LABEL,
     prediction: str = PREDICTION,
-    classes: Sequence[int] = BANDS,
     weight: str | None = None,
 ) -> DataFrame:
     """One row with ``n_trips``, ``accuracy``, and weighted and macro precision, recall and F1.
@@ -71,17 +70,18 @@ def classification_metrics(
     column that says how many trips a row stands for.
     """
     trips = "1" if weight is None else quoted(weight)
-
-    def tally(k: int) -> str:
-        true, predicted = f"{quoted(label)} = {k}", f"{quoted(prediction)} = {k}"
-        return f"""struct(
-            sum(if({true}, {trips}, 0)) AS n_true,
-            sum(if({predicted}, {trips}, 0)) AS n_predicted,
-            sum(if({true} AND {predicted}, {trips}, 0)) AS n_correct
-        )"""
-
+    pairs = scored.groupBy(column(label).alias("truth"), column(prediction).alias("guess"))
     per_class = (
-        scored.selectExpr(f"inline({array_sql(map(tally, classes))})")
+        pairs.agg(F.expr(f"sum({trips}) AS n"))
+        .coalesce(1)
+        .selectExpr("*", "posexplode(array(truth, guess)) AS (role, class)")
+        .where("class IS NOT NULL")
+        .groupBy("class")
+        .agg(
+            F.expr("sum(if(role = 0, n, 0)) AS n_true"),
+            F.expr("sum(if(role = 1, n, 0)) AS n_predicted"),
+            F.expr("sum(if(role = 0 AND truth = guess, n, 0)) AS n_correct"),
+        )
         .where("n_true + n_predicted > 0")
         .selectExpr("*", *[f"coalesce({sql}, 0) AS {name}" for name, sql in _CLASS_SCORES.items()])
     )
@@ -99,8 +99,13 @@ def confusion_matrix(
     prediction: str = PREDICTION,
     classes: Sequence[int] = BANDS,
 ) -> DataFrame:
-    """Every cell of the confusion matrix, empty ones too, with its share of its row and column."""
-    label, prediction = quoted(label), quoted(prediction)
+    """Every cell of the confusion matrix, empty ones too, with its share of its row and column.
+
+    A label or prediction that is not among the ``classes`` stops the job.
+    """
+    label, prediction, listed = quoted(label), quoted(prediction), ", ".join(map(str, classes))
+    unlisted = f"{label} NOT IN ({listed}) OR {prediction} NOT IN ({listed})"
+    scored = scored.where(f"if({unlisted}, raise_error('a class is not among {listed}'), true)")
     cells = array_sql(
         f"""struct(
             {true} AS true_band,

@@ -13,7 +13,7 @@ from fareloom.plans.workload import time_queries
 from fareloom.sources import files
 from fareloom.sources.csv import read_lookup, write_report
 from fareloom.sources.landing import matching_entries, read_many
-from fareloom.sources.tables import read_table, write_table
+from fareloom.sources.tables import read_table, report_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -22,10 +22,11 @@ DRIFTING_FEES = ("airport_fee", "cordon_fee", "booking_fee")
 
 
 def inventory(spark: SparkSession, landing: str, pattern: str = MONTHLY_PATTERN) -> DataFrame:
-    """Account for each matching file: its rows, its passengers and the drifting fees it fills."""
+    """Account for each matching file, even an empty one: its rows, passengers and drifting fees."""
+    names = [{SOURCE_FILE: name} for name in matching_entries(spark, landing, pattern)]
     trips = read_many(spark, landing, pattern)
     absent = {fee: F.lit(None).cast("double") for fee in DRIFTING_FEES if fee not in trips.columns}
-    return (
+    figures = (
         trips.withColumns(absent)
         .groupBy(SOURCE_FILE)
         .agg(
@@ -34,6 +35,8 @@ def inventory(spark: SparkSession, landing: str, pattern: str = MONTHLY_PATTERN)
             *[F.count(without_nan(fee)).alias(f"n_{fee}") for fee in DRIFTING_FEES],
         )
     )
+    listed = report_table(spark, names, f"{SOURCE_FILE} string").join(figures, SOURCE_FILE, "left")
+    return listed.fillna(0, [name for name in figures.columns if name.startswith("n_")])
 
 
 def consolidate(
@@ -66,13 +69,15 @@ def run_consolidated_workload(
     for location in (output, report):
         _require_clear_of_files(spark, location, landing, pattern)
     month = month or matching_entries(spark, landing, pattern)[-1]
-    all_files = read_many(spark, landing, pattern)
-    one_file = all_files.where(F.col(SOURCE_FILE) == month)
 
-    before = time_queries(lambda: (one_file, read_lookup(spark, lookup)))
+    def open_month() -> tuple[DataFrame, DataFrame]:
+        one_file = read_many(spark, landing, pattern).where(F.col(SOURCE_FILE) == month)
+        return one_file, read_lookup(spark, lookup)
+
+    before = time_queries(open_month)
     if not before.n_rows:
         log.warning("no matching file named %s has any rows", month)
-    write_table(all_files, output)
+    consolidate(spark, landing, output, pattern)
     after = time_queries(lambda: (read_table(spark, output), read_lookup(spark, lookup)))
 
     write_report(_by_scope(month=before.timings(), all=after.timings()), report)

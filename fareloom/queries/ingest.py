@@ -23,6 +23,7 @@ from fareloom.plans import fare_summary
 from fareloom.plans.quarantine import check_zone_lines, conform_legacy
 from fareloom.queries.sql import (
     AFTER_REISSUE_SQL,
+    CLEAN_SQL,
     FARE_SQL,
     MONTHLY_ROWS_SQL,
     PASSENGERS_SQL,
@@ -293,13 +294,14 @@ def reversed_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REVERSED_FARES_SQL = f"""
-WITH rides AS (
-    SELECT pickup_ts, dropoff_ts, pulocationid, dolocationid, trip_distance,
-           abs(fare_amount) AS amount, fare_amount > 0 AS charged
-    FROM trips WHERE {FARE_SQL} <> 0
+WITH charges AS (
+    SELECT pickup_ts, dropoff_ts, pulocationid, dolocationid, trip_distance, fare_amount AS amount
+    FROM ({CLEAN_SQL})
 ),
-charges AS (SELECT * EXCLUDE (charged) FROM rides WHERE charged),
-reversals AS (SELECT * EXCLUDE (charged) FROM rides WHERE NOT charged)
+reversals AS (
+    SELECT pickup_ts, dropoff_ts, pulocationid, dolocationid, trip_distance, -fare_amount AS amount
+    FROM trips WHERE fare_amount < 0
+)
 SELECT date_trunc('month', pickup_ts)::DATE AS pickup_month,
        count(*) FILTER (kind = 'charge') AS n_charges,
        count(*) FILTER (kind = 'reversal') AS n_reversals,

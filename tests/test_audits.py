@@ -33,6 +33,12 @@ def test_each_reversal_cancels_one_charge_of_the_same_amount(spark):
     assert tuples(audits.reversed_fares(trips)) == [(date(2025, 3, 1), 3, 3, 2, 20.0)]
 
 
+def test_a_reversed_charge_that_cleaning_drops_is_not_counted(spark):
+    ride = plain_trips(1)[0] | {"pickup_ts": datetime(2025, 3, 1), "passenger_count": None}
+    trips = as_frame(spark, [ride | {"fare_amount": fare} for fare in (10.0, -10.0)])
+    assert tuples(audits.reversed_fares(trips)) == [(date(2025, 3, 1), 0, 1, 0, 0.0)]
+
+
 def test_stability_index_follows_its_definition(spark):
     files = {"same": list(range(100)), "dearer": list(range(30, 230, 2)), "cheap": [-5] * 3}
     names, fares = zip(*[(name, fare) for name, values in files.items() for fare in values])

@@ -1,5 +1,5 @@
 import pytest
-from pyspark.errors import NumberFormatException
+from pyspark.errors import NumberFormatException, SparkRuntimeException
 
 from fareloom.operators import cleaning, lookup
 from fareloom.operators.means import group_mean, mean_state, merge_means
@@ -103,3 +103,9 @@ def test_a_malformed_lookup_key_stops_the_join(spark, trips):
 def test_listed_keys_select_the_same_rows_as_a_filter_or_a_join(spark, trips, monkeypatch, limit):
     monkeypatch.setattr(lookup, "MAX_LISTED_KEYS", limit)
     assert ids(lookup.keep_listed(trips, frame_of(spark, payment_type=[0, 2, 7]))) == [3, 5]
+
+
+def test_a_fractional_lookup_key_stops_the_join_and_a_whole_one_passes(spark, trips):
+    assert tuples(lookup.join_count(trips, frame_of(spark, locationid=[2.0, None]))) == [(3,)]
+    with pytest.raises(SparkRuntimeException, match="2.5"):
+        lookup.join_count(trips, frame_of(spark, locationid=[2.0, 2.5])).collect()

@@ -91,3 +91,10 @@ def test_workload_runs_on_the_last_month_and_on_all(spark, tmp_path, lookup_csv)
     assert set(tuples(figures.select("scope", "n_rows"))) == {("month", 20), ("all", 50)}
     assert pq.read_table(tmp_path / "all").num_rows == 50
     assert [row["scope"] for row in read_report(tmp_path / "report")] == ["month"] * 6 + ["all"] * 6
+
+
+def test_a_matching_file_without_rows_is_in_the_inventory(spark, tmp_path):
+    write_parquet(tmp_path / MONTHS[0], [{"passenger_count": 2}])
+    write_parquet(tmp_path / MONTHS[1], [])
+    expected = [(MONTHS[0], 1, 2.0, 0, 0, 0), (MONTHS[1], 0, None, 0, 0, 0)]
+    assert_same_rows(inventory(spark, str(tmp_path)), expected)

@@ -1,9 +1,10 @@
 import random
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
 
-from fareloom.operators.metrics import classification_metrics, regression_metrics
+from fareloom.operators.metrics import classification_metrics, confusion_matrix, regression_metrics
 from tests.compare import assert_same_rows
 from tests.samples import frame_of
 
@@ -30,6 +31,14 @@ def test_a_class_that_never_occurs_does_not(spark):
     assert_same_rows(classification_metrics(scored), [(2, *[1.0] * 7)])
 
 
+def test_a_fourth_class_counts_in_the_metrics_and_must_be_listed_for_the_matrix(spark):
+    scored = frame_of(spark, label=[0, 1, 3, 3], prediction=[0, 1, 0, 1])
+    assert classification_metrics(scored).first()[:2] == (4, 0.5)
+    with pytest.raises(SparkRuntimeException, match="not among"):
+        confusion_matrix(scored).collect()
+    assert sum(row.n_trips for row in confusion_matrix(scored, classes=range(4)).collect()) == 4
+
+
 def test_metrics_agree_with_mllib(spark):
     draw = random.Random(5)
     labels = [float(draw.choice([0, 0, 0, 1, 1, 2])) for _ in range(300)]
