@@ -4,6 +4,7 @@ Trips with equal features and band are merged into one weighted row first. That
 exactly as it is, while the fit's passes read each repeated ride once.
 """
 
+import logging
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from fareloom.operators.spread import varies_sql
 from fareloom.sources.tables import report_table
 from fareloom.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Logistic:
@@ -101,9 +104,11 @@ def fit_examples(
     translated back. Only bands that occur become classes, as an empty one has no finite intercept.
     """
     examples = examples.withColumn("usable", all_finite(*features))
-    bands, n_trips, centre, scale = _census(examples, features)
+    bands, n_trips, n_unusable, centre, scale = _census(examples, features)
     if not bands:
         raise NothingToLearn
+    if n_unusable:
+        log.warning("%d trips with an infinite feature get no weight", n_unusable)
 
     terms = {
         f"term_{n}": f"({quoted(name)} - {double_sql(centre[n])}) / {double_sql(scale[n])}"
@@ -145,7 +150,7 @@ def coefficient_report(
 
 
 def _census(examples: DataFrame, features: Sequence[str]) -> Row:
-    """The bands that occur, the number of trips, and each feature's centre and scale.
+    """The bands that occur, the counts of all and of unusable trips, and the centres and scales.
 
     A constant feature is centred exactly on its value, so that it drops out of the fit.
     """
@@ -154,6 +159,7 @@ def _census(examples: DataFrame, features: Sequence[str]) -> Row:
     figures = (
         f"array_compact({seen})",
         f"sum({WEIGHT})",
+        f"sum(if({LABEL} IS NULL, {WEIGHT}, 0))",
         array_sql(f"if({varies_sql(x)}, avg({quoted(x)}), min({quoted(x)}))" for x in features),
         array_sql(f"if({varies_sql(x)}, stddev_pop({quoted(x)}), 1)" for x in features),
     )

@@ -6,12 +6,13 @@ weight. So the trips are read just twice, to place the bins and to fill the cell
 its hundreds of passes over the cells, whose number is limited by the grid and not by the data.
 """
 
+import logging
 import math
 import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.feature import Bucketizer, SQLTransformer
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
@@ -23,13 +24,18 @@ from fareloom.models.features import VECTOR, assembler
 from fareloom.models.fitted import WEIGHT, Fit, NothingToLearn
 from fareloom.operators.layouts import with_lower_case_names
 from fareloom.operators.metrics import LABEL
-from fareloom.operators.quantiles import bin_edges
+from fareloom.operators.quantiles import edges_from, feature_distributions
 from fareloom.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # The range of cells per task. With fewer, scheduling a task costs more than running it.
 MIN_CELLS_PER_TASK = 25_000
 MAX_CELLS_PER_TASK = 1_000_000
 
+# MLlib squares its number of bins as a 32-bit integer.
+MAX_MLLIB_BINS = math.isqrt(2**31 - 1)
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -51,6 +57,16 @@ TREES_50 = Trees()
 TREES_100 = Trees(n_trees=100, bins=256)
 
 
+@dataclass(frozen=True)
+class Cells:
+    """Trips reduced to the ``examples`` of a bin grid, with the ``stages`` that bin a trip."""
+
+    stages: list[Transformer]
+    examples: DataFrame
+    n_cells: int
+    n_trips: int
+
+
 def fit_regressor(
     train: DataFrame,
     trees: Trees = TREES_50,
@@ -59,9 +75,23 @@ def fit_regressor(
 ) -> Fit:
     """Fit boosted trees to clean trips. An infinite target cannot be learned and gets no weight."""
     started = time.perf_counter()
+    cells = fill_cells(train, trees.bins, features, target)
+    return Fit(fit_cells(cells, trees), cells.n_trips, time.perf_counter() - started)
+
+
+def fill_cells(
+    train: DataFrame,
+    bins: int,
+    features: Sequence[str] = FEATURES,
+    target: str = FARE,
+    distributions: DataFrame | None = None,
+) -> Cells:
+    """Prepare clean trips for any number of fits. Known feature ``distributions`` save a scan."""
     features = [name.lower() for name in features]
     train = train.select(*features, F.when(all_finite(target), F.col(target)).alias(LABEL))
-    binning, levels = _binning(bin_edges(train, features, trees.bins))
+    if distributions is None:
+        distributions = feature_distributions(train, features)
+    binning, levels = _binning(edges_from(distributions, features, bins))
 
     # Single precision hides the order in which a cell's fares happened to be added.
     cells = materialize(
@@ -73,11 +103,22 @@ def fit_regressor(
             F.avg(LABEL).cast("float").alias(LABEL),
         )
     )
-    n_cells, n_train = cells.agg(F.count(LABEL), F.sum("n")).first()
+    n_cells, n_trips, n_usable = cells.agg(F.count(LABEL), F.sum("n"), F.sum(WEIGHT)).first()
     if not n_cells:
         raise NothingToLearn
+    if n_usable < n_trips:
+        log.warning("%d trips with an infinite %s get no weight", n_trips - n_usable, target)
 
     vectors = assembler(levels)
+    arranged = _arrange(cells.where(F.col(WEIGHT) > 0), levels, n_cells)
+    examples = materialize(vectors.transform(arranged).select(VECTOR, LABEL, WEIGHT))
+    return Cells([*binning.stages, vectors], examples, n_cells, n_trips)
+
+
+def fit_cells(cells: Cells, trees: Trees = TREES_50) -> PipelineModel:
+    """Fit boosted trees to cells that were filled with the same number of bins."""
+    # MLlib bins the levels once more, from a sample of maxBins squared rows that differs with the
+    # number of tasks. With room to spare and all cells in that sample, it keeps every level apart.
     booster = GBTRegressor(
         labelCol=LABEL,
         weightCol=WEIGHT,
@@ -85,13 +126,10 @@ def fit_regressor(
         maxIter=trees.n_trees,
         maxDepth=trees.depth,
         stepSize=trees.step,
-        maxBins=trees.bins,
+        maxBins=max(trees.bins + 2, min(math.isqrt(cells.n_cells) + 1, MAX_MLLIB_BINS)),
         seed=trees.seed,
     )
-    arranged = _arrange(cells.where(F.col(WEIGHT) > 0), levels, n_cells)
-    examples = materialize(vectors.transform(arranged).select(VECTOR, LABEL, WEIGHT))
-    model = PipelineModel([*binning.stages, vectors, booster.fit(examples)])
-    return Fit(model, n_train, time.perf_counter() - started)
+    return PipelineModel([*cells.stages, booster.fit(cells.examples)])
 
 
 def errors_by_tree(
@@ -117,8 +155,8 @@ def errors_by_tree(
 def _arrange(cells: DataFrame, keys: Sequence[str], n_cells: int) -> DataFrame:
     """Partition cells for MLlib's many passes.
 
-    Their placement and order depend on their ``keys`` alone, so the model does not depend on how
-    the trips were stored.
+    Their placement and order do not depend on how the trips were stored. The number of tasks
+    changes only the order of sums, and so at most which of two equally good splits wins.
     """
     cores = cells.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(

@@ -5,6 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 
 from fareloom.config import FEATURES
+from fareloom.models import regressor
 from fareloom.models.fitted import NothingToLearn, is_saved, load_model, predict, save_model
 from fareloom.models.regressor import TREES_50, TREES_100, Trees, errors_by_tree, fit_regressor
 from fareloom.operators.metrics import regression_metrics
@@ -49,6 +50,26 @@ def test_the_model_does_not_depend_on_the_layout(trips, fit):
     assert_same_rows(predictions(again.model, trips), predictions(fit.model, trips), tolerance=0)
 
 
+@pytest.mark.parametrize("bins", [32, 256])
+def test_the_model_does_not_depend_on_the_number_of_tasks(spark, monkeypatch, bins):
+    """Nearly every trip has its own cell, and the two dearest each have a level to themselves."""
+    trips = spark.range(70_000).selectExpr(
+        "id AS trip_id",
+        *[f"pmod(xxhash64(id, '{name}'), {bins}) AS {name}" for name in "abcd"],
+        "if(id IN (1, 2), 4 + id, id % 4) AS rare",
+        "a * a / 9 + sqrt(b) + if(id IN (1, 2), 9e4 * (id + 1), 0) AS fare_amount",
+    )
+    found = []
+    for n_tasks in (1, 3, 8):
+        monkeypatch.setattr(regressor, "MIN_CELLS_PER_TASK", 70_000 / n_tasks)
+        monkeypatch.setattr(regressor, "MAX_CELLS_PER_TASK", 70_000 / n_tasks)
+        fit = fit_regressor(trips, Trees(n_trees=2, depth=4, bins=bins), [*"abcd", "rare"])
+        found.append(tuples(predictions(fit.model, trips.where("trip_id < 3000"))))
+    assert_same_rows(found[1], found[0])
+    assert_same_rows(found[2], found[0])
+    assert dict(found[0])[2] > 270_000 - 1000
+
+
 def test_errors_fall_with_each_tree_and_end_at_the_models_own(trips, fit):
     squared, absolute = errors_by_tree(fit.model, trips, ["squared", "absolute"])
     final = regression_metrics(predict(fit.model, trips), "fare_amount").first()
