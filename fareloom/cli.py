@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.config import MONTHLY_PATTERN, ZONE_ID
 from fareloom.plans import consolidation, quarantine, scoring, training
+from fareloom.plans.refresh import refresh_regressor
 from fareloom.plans.study import EXACT, STANDARD, run_study
 from fareloom.plans.workload import run_workload
 from fareloom.queries.catalog import all_queries
@@ -27,6 +28,13 @@ from fareloom.streaming.sources import read_streams
 ROWS_SHOWN = 40
 
 STUDIES = {"standard": STANDARD, "exact": EXACT}
+MODELS = {
+    "both": (training.FARE_50, training.BAND_PLAIN),
+    "fare": (training.FARE_50,),
+    "fare-100": (training.FARE_100,),
+    "band": (training.BAND_PLAIN,),
+    "band-l2": (training.BAND_L2,),
+}
 STREAMS = ("consolidate", "enrich", "mean-fares", "totals", "hourly-fares", "errors", "score")
 
 # A command's parameters are its options. Those with a default are optional.
@@ -45,9 +53,14 @@ OPTIONS = {
     "reissues": {"help": "what to do with a file already stored", "choices": ["skip", "replace"]},
     "models": {"help": "folder of the saved models"},
     "variant": {"help": "which splits and models to use", "choices": list(STUDIES)},
+    "model": {"help": "which models to fit (default: %(default)s)", "choices": list(MODELS)},
+    "predictions": {"help": "folder in which to keep each model's scored test trips"},
+    "fits": {"help": "together is quicker, but blurs the times", "choices": ["alone", "together"]},
+    "delivery": {"help": "Parquet trips of the newly delivered files"},
     "job": {"help": "which table to keep current", "choices": STREAMS},
     "sources": {"help": "folder that trip files land in; one per layout", "nargs": "+"},
     "history": {"help": "Parquet trips to fit the regressor to on the first start"},
+    "names": {"help": f"names of the files to read (default: all; consolidate: {MONTHLY_PATTERN})"},
     "every": {"help": "keep running and look for files this often, such as '1 minute'"},
 }
 
@@ -66,16 +79,34 @@ def workload(spark: SparkSession, trips: str, lookup: str, report: str) -> DataF
 
 
 def study(
-    spark: SparkSession, trips: str, lookup: str, report: str, variant: str = "standard"
+    spark: SparkSession,
+    trips: str,
+    lookup: str,
+    report: str,
+    variant: str = "standard",
+    predictions: str | None = None,
 ) -> DataFrame:
     """Profile trips, time the six queries, and train and judge both fare models."""
-    return run_study(spark, trips, lookup, report, STUDIES[variant])
+    return run_study(spark, trips, lookup, report, STUDIES[variant], predictions)
 
 
-def compare(spark: SparkSession, trips: str, report: str) -> DataFrame:
+def evaluate(spark: SparkSession, trips: str, output: str, model: str = "both") -> DataFrame:
+    """Train and judge one fare model or both, and keep their predictions and report."""
+    files.require_apart(spark, output, trips)
+    return training.keep_predictions(read_table(spark, trips), output, MODELS[model])
+
+
+def compare(spark: SparkSession, trips: str, report: str, fits: str = "alone") -> DataFrame:
     """Train and judge all four models on one split."""
     files.require_apart(spark, report, trips)
-    return training.compare_models(read_table(spark, trips), report)
+    side_by_side = fits == "together"
+    return training.compare_models(read_table(spark, trips), report, side_by_side=side_by_side)
+
+
+def refresh(spark: SparkSession, trips: str, delivery: str, output: str) -> DataFrame:
+    """Refit the regressor after a delivery, and keep the better model in use."""
+    files.require_apart(spark, output, trips, delivery)
+    return refresh_regressor(read_table(spark, trips), read_table(spark, delivery), output)
 
 
 def inventory(spark: SparkSession, landing: str, pattern: str = MONTHLY_PATTERN) -> DataFrame:
@@ -166,6 +197,7 @@ def stream(
     lookup: str | None = None,
     history: str | None = None,
     every: str | None = None,
+    names: str | None = None,
 ) -> DataFrame:
     """Start or resume a streaming job."""
     if job in ("enrich", "totals") and lookup is None:
@@ -173,9 +205,11 @@ def stream(
     if job == "score" and history is None:
         raise ValueError("the job score needs --history")
     files.require_apart(spark, output, *sources)
-    trips, target = read_streams(spark, sources), Output(output, every)
+    target = Output(output, every)
+    if job == "consolidate":
+        return jobs.consolidate_landing(spark, sources, target, names or MONTHLY_PATTERN)
+    trips = read_streams(spark, sources, pattern=names)
     starts = {
-        "consolidate": lambda: jobs.consolidate(trips, target),
         "enrich": lambda: jobs.clean_and_enrich(trips, read_zones(spark, lookup), target),
         "mean-fares": lambda: jobs.mean_fares(trips, target),
         "totals": lambda: jobs.workload_totals(trips, read_zones(spark, lookup), target),
@@ -190,7 +224,9 @@ COMMANDS = (
     query,
     workload,
     study,
+    evaluate,
     compare,
+    refresh,
     inventory,
     consolidate,
     consolidated_workload,

@@ -36,22 +36,30 @@ EXACT = Study((FARE_100, BAND_L2), drop_null_keys=True)
 
 
 def run_study(
-    spark: SparkSession, trips: str, lookup: str, reports: str, study: Study = STANDARD
+    spark: SparkSession,
+    trips: str,
+    lookup: str,
+    reports: str,
+    study: Study = STANDARD,
+    predictions: str | None = None,
 ) -> DataFrame:
     """Profile Parquet trips, time the six queries, then train and judge the study's models.
 
     ``reports`` receives the CSV folders ``profile``, ``timings`` and ``models``, which a rerun
-    replaces. Returns the model report.
+    replaces. If ``predictions`` names a folder, each model's scored test trips are kept there.
+    Returns the model report.
     """
     profile, timings, models = (files.child(reports, n) for n in ("profile", "timings", "models"))
     for report in (profile, timings, models):
         files.require_apart(spark, report, trips, lookup)
+    if predictions:
+        files.require_apart(spark, predictions, trips, lookup, profile, timings, models)
     raw = read_table(spark, trips)
     require_columns(raw, [*MODEL_COLUMNS, TIP])
 
     workload = run_workload(spark, trips, lookup, timings, study.drop_null_keys)
     write_report(_profile(raw, workload), profile)
-    return compare_models(raw, models, study.experiments)
+    return compare_models(raw, models, study.experiments, predictions)
 
 
 def _profile(raw: DataFrame, workload: Workload) -> DataFrame:

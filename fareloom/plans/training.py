@@ -3,17 +3,19 @@
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.concurrency import map_concurrently
-from fareloom.config import FARE, LIBRARY, TRIP_ID
+from fareloom.config import BAND, FARE, LIBRARY, TRIP_ID
 from fareloom.functions.columns import has_column
 from fareloom.functions.fares import fare_band
-from fareloom.models.classifier import LOGISTIC, LOGISTIC_L2, Logistic, fit_classifier
+from fareloom.models.classifier import LOGISTIC, LOGISTIC_L2, Logistic
 from fareloom.models.fitted import Fit, predict
-from fareloom.models.regressor import TREES_50, TREES_100, Trees, fit_regressor
+from fareloom.models.regressor import TREES_50, TREES_100, Trees
+from fareloom.models.training_set import TrainingSet
 from fareloom.operators.cleaning import clean
 from fareloom.operators.keys import with_trip_id
 from fareloom.operators.metrics import (
@@ -25,6 +27,7 @@ from fareloom.operators.metrics import (
     classification_metrics,
     regression_metrics,
 )
+from fareloom.operators.ranking import head
 from fareloom.operators.splits import TEST, TRAIN, side_of, split_exact, split_random
 from fareloom.plans.splitting import split_by_band
 from fareloom.sources import files
@@ -35,6 +38,8 @@ log = logging.getLogger(__name__)
 
 Split = Callable[[DataFrame], DataFrame]
 
+_STORED_NAMES = {"regression": (FARE, "predicted_fare"), "classification": (BAND, "predicted_band")}
+
 
 @dataclass(frozen=True)
 class Experiment:
@@ -89,22 +94,31 @@ def run_experiment(
 
     If ``predictions`` names a location, the scored trips are stored there.
     """
-    sides = experiment.split(table)
-    train, test = side_of(sides, TRAIN), side_of(sides, TEST)
-    if experiment.task == "regression":
-        fit = fit_regressor(train, experiment.settings)
-        label, evaluate = F.col(FARE), regression_metrics
-    else:
-        fit = fit_classifier(train, experiment.settings)
-        label, evaluate = fare_band(), classification_metrics
+    return _fit_and_judge(*_prepare(table, experiment.split), experiment, predictions)
 
-    scored = predict(fit.model, test).select(TRIP_ID, label.alias(LABEL), PREDICTION)
-    if predictions:
-        scored = write_table(scored, predictions)
-    found = evaluate(scored).first()
-    log.info("%s: %d train and %d test trips", experiment.settings.name, fit.n_train, found.n_trips)
-    metrics = {name: found[name] for name in experiment.metrics}
-    return Outcome(experiment, fit, scored, found.n_trips, metrics)
+
+def run_experiments(
+    table: DataFrame,
+    experiments: Sequence[Experiment],
+    predictions: str | None = None,
+    side_by_side: bool = False,
+) -> list[Outcome]:
+    """Like :func:`run_experiment`, but each split is made and prepared once for all its models.
+
+    The models are fitted one at a time, so that their ``train_time`` can be compared. Fitting them
+    ``side_by_side`` ends sooner, but each time then includes waiting for the others. The scored
+    trips of each are stored under its name in the folder ``predictions``, if one is given.
+    """
+    splits = dict.fromkeys(experiment.split for experiment in experiments)
+    prepared = {split: _prepare(table, split) for split in splits}
+
+    def run(experiment: Experiment) -> Outcome:
+        location = predictions and files.child(predictions, experiment.settings.name)
+        return _fit_and_judge(*prepared[experiment.split], experiment, location)
+
+    if side_by_side:
+        return map_concurrently(table.sparkSession, run, experiments)
+    return [run(experiment) for experiment in experiments]
 
 
 def model_report(outcomes: Sequence[Outcome]) -> DataFrame:
@@ -137,16 +151,59 @@ def train_and_report(trips: DataFrame, experiment: Experiment, output: str) -> O
 
 
 def compare_models(
-    trips: DataFrame, report: str, experiments: Sequence[Experiment] = COMPARISON
+    trips: DataFrame,
+    report: str,
+    experiments: Sequence[Experiment] = COMPARISON,
+    predictions: str | None = None,
+    side_by_side: bool = False,
 ) -> DataFrame:
-    """Run several experiments on raw trips side by side, and write and return their report.
-
-    They share the cluster, so each ``train_time`` is somewhat longer than that of a lone fit.
-    """
-    table = modelling_table(trips)
-    outcomes = map_concurrently(
-        trips.sparkSession, lambda experiment: run_experiment(table, experiment), experiments
-    )
+    """Do :func:`run_experiments` on raw trips, and write and return their report."""
+    outcomes = run_experiments(modelling_table(trips), experiments, predictions, side_by_side)
     models = model_report(outcomes)
     write_report(models, report)
     return models
+
+
+def keep_predictions(
+    trips: DataFrame, output: str, experiments: Sequence[Experiment] = (FARE_50, BAND_PLAIN)
+) -> DataFrame:
+    """Run a regression, a classification or both on one split of raw trips, and keep the results.
+
+    ``output`` receives ``predictions``, with a table for each model, and their CSV ``report``; a
+    rerun replaces them. Five scored trips of each model are logged. Returns the stored predictions
+    side by side, as ``predicted_fare`` and ``predicted_band`` after the true values.
+    """
+    location = files.child(output, "predictions")
+    outcomes = run_experiments(modelling_table(trips), experiments, location)
+    write_report(model_report(outcomes), files.child(output, "report"))
+    for outcome in outcomes:
+        for row in head(outcome.predictions, order_by=[TRIP_ID]).collect():
+            log.info("%s: trip %s has %s, predicted %s", outcome.experiment.settings.name, *row)
+
+    names = [_STORED_NAMES[outcome.experiment.task] for outcome in outcomes]
+    tables = [outcome.predictions.toDF(TRIP_ID, *pair) for outcome, pair in zip(outcomes, names)]
+    labels, guesses = zip(*names)
+    return reduce(lambda a, b: a.join(b, TRIP_ID), tables).select(TRIP_ID, *labels, *guesses)
+
+
+def _prepare(table: DataFrame, split: Split) -> tuple[TrainingSet, DataFrame]:
+    sides = split(table)
+    return TrainingSet(side_of(sides, TRAIN)), side_of(sides, TEST)
+
+
+def _fit_and_judge(
+    train: TrainingSet, test: DataFrame, experiment: Experiment, predictions: str | None
+) -> Outcome:
+    fit = train.fit(experiment.settings)
+    if experiment.task == "regression":
+        label, evaluate = F.col(FARE), regression_metrics
+    else:
+        label, evaluate = fare_band(), classification_metrics
+
+    scored = predict(fit.model, test).select(TRIP_ID, label.alias(LABEL), PREDICTION)
+    if predictions:
+        scored = write_table(scored, predictions)
+    found = evaluate(scored).first()
+    log.info("%s: %d train and %d test trips", experiment.settings.name, fit.n_train, found.n_trips)
+    metrics = {name: found[name] for name in experiment.metrics}
+    return Outcome(experiment, fit, scored, found.n_trips, metrics)

@@ -12,6 +12,7 @@ from fareloom.config import FARE, FEATURES, SOURCE_FILE, TEST_SHARE, TRIP_ID
 from fareloom.models.classifier import LOGISTIC, Logistic, fit_examples, merge_examples
 from fareloom.models.fitted import WEIGHT, predict
 from fareloom.models.regressor import TREES_50, TREES_100, Trees, errors_by_tree, fit_regressor
+from fareloom.models.training_set import TrainingSet
 from fareloom.operators.metrics import (
     LABEL,
     PREDICTION,
@@ -73,10 +74,11 @@ def tune_regressor(
     sizes = split_sizes(sides).first().asDict()
     if not sizes["n_validation"]:
         raise ValueError("there are no trips to validate on")
+    train = TrainingSet(side_of(sides, TRAIN))
 
     def fit_and_validate(depth: int):
         longest = replace(trees, n_trees=max(tree_counts), depth=depth)
-        model = fit_regressor(side_of(sides, TRAIN), longest).model
+        model = train.fit(longest).model
         return model, *errors_by_tree(model, side_of(sides, VALIDATION), ["absolute"])
 
     fits = dict(zip(depths, map_concurrently(trips.sparkSession, fit_and_validate, depths)))

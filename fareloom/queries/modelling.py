@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fareloom.config import SOURCE_FILE, TRIP_ID
 from fareloom.models.classifier import coefficient_report
 from fareloom.operators.cleaning import clean
-from fareloom.plans import scoring, training, validation
+from fareloom.plans import refresh, scoring, training, validation
 from fareloom.queries.preparation import clean_trips
 from fareloom.sources import files
 from fareloom.sources.tables import load
@@ -39,6 +39,18 @@ def model_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.select("model", *report.drop("library", "model").columns)
 
 
+def study_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every held-out trip's fare and band beside both models' stored predictions."""
+    trips = load(spark, data_dir, "trips")
+    return training.keep_predictions(trips, scratch_folder(spark, "predictions"))
+
+
+def fare_model_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current and a refitted regressor on unseen trips of a delivery, and which one stays."""
+    stored, delivery = load(spark, data_dir, "trips"), load(spark, data_dir, "trips_incoming")
+    return refresh.refresh_regressor(stored, delivery, scratch_folder(spark, "refresh"))
+
+
 def score_incoming_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery's fares and bands as predicted by saved models of the stored trips."""
     folder = scratch_folder(spark, "scoring")

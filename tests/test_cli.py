@@ -3,6 +3,7 @@ import pytest
 
 from fareloom.cli import main
 from fareloom.queries.catalog import all_queries
+from tests.compare import read_report
 from tests.samples import MONTHS, ODD_LINES, plain_trips, write_parquet
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -25,6 +26,15 @@ def test_a_query_is_shown_and_stored(small_data, tmp_path, capsys):
     assert pq.read_table(tmp_path / "out").num_rows > 0
 
 
+def test_one_model_is_run_into_a_folder_that_lasts(tmp_path, capsys):
+    trips = write_parquet(tmp_path / "trips.parquet", plain_trips(100))
+    run("evaluate", trips=trips, output=tmp_path / "out", model="band-l2")
+    assert "predicted_band" in capsys.readouterr().out
+    (report,) = read_report(tmp_path / "out" / "report")
+    stored = pq.read_table(tmp_path / "out" / "predictions" / report["model"])
+    assert stored.num_rows == int(report["n_test"]) == 20
+
+
 def test_deliveries_are_skipped_or_replaced_as_asked(tmp_path, capsys):
     write_parquet(tmp_path / "in" / MONTHS[0], plain_trips(3))
     run("deliver", landing=tmp_path / "in", table=tmp_path / "table")

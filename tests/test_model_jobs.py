@@ -2,17 +2,20 @@
 
 import hashlib
 import statistics
+import time
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 
 from fareloom.config import FEATURES
+from fareloom.models import training_set
 from fareloom.models.classifier import Logistic
 from fareloom.models.regressor import Trees
-from fareloom.plans import scoring, study, training, validation
+from fareloom.plans import refresh, scoring, study, training, validation
 from fareloom.queries.preparation import clean_trips
 from fareloom.queries.splits import SPLIT_EXACT_SQL, SPLIT_RANDOM_SQL, SPLIT_STRATIFIED_SQL
-from fareloom.sources.tables import load
+from fareloom.sources.tables import load, read_table
 from tests.compare import assert_same_rows, read_report, run_sql, tuples
 from tests.samples import MONTHS, NAN, TRIPS, as_frame, plain_trips, write_parquet
 
@@ -28,6 +31,15 @@ def is_test(trip):
     return ticket(trip) < "33333333"
 
 
+@pytest.fixture
+def preparations(monkeypatch):
+    """Counts the distributions, cell tables and example tables that are built."""
+    names = ("feature_distributions", "fill_cells", "merge_examples")
+    for name in names:
+        monkeypatch.setattr(training_set, name, Mock(wraps=getattr(training_set, name)))
+    return lambda: tuple(getattr(training_set, name).call_count for name in names)
+
+
 def shortened(experiment):
     if experiment.task == "regression":
         return replace(experiment, settings=replace(experiment.settings, n_trees=3))
@@ -90,9 +102,11 @@ def test_study_runs_on_a_file_without_keys_and_replaces_its_reports(spark, tmp_p
     quick = replace(study.EXACT, experiments=experiments)
 
     regression, classification = study.run_study(
-        spark, trips, lookup_csv, str(tmp_path / "reports"), quick
+        spark, trips, lookup_csv, str(tmp_path / "reports"), quick, str(tmp_path / "kept")
     ).collect()
 
+    for row in (regression, classification):
+        assert read_table(spark, str(tmp_path / "kept" / row.model)).count() == 41
     assert (regression.n_train, regression.n_test, classification.n_test) == (160, 41, 41)
     assert regression.rmse**2 == pytest.approx(regression.mse)
     assert regression.accuracy is classification.mae is None
@@ -126,7 +140,7 @@ def test_learning_curve_has_a_row_per_tree(spark):
     assert all(row.test_mae <= row.test_rmse for row in curve)
 
 
-def test_tuning_tests_only_the_best_validated_model(spark):
+def test_tuning_tests_only_the_best_validated_model(spark, preparations):
     trips = plain_trips(400)
     rows = validation.tune_regressor(as_frame(spark, trips), (1, 3), (1, 3)).collect()
     assert {(row.n_trees, row.depth) for row in rows} == {(1, 1), (1, 3), (3, 1), (3, 3)}
@@ -134,6 +148,63 @@ def test_tuning_tests_only_the_best_validated_model(spark):
     best = min(rows, key=lambda row: row.validation_mae)
     assert [row for row in rows if row.chosen] == [best] == [row for row in rows if row.test_mae]
     assert (best.n_trees, best.depth) == (3, 3)
+    assert preparations() == (1, 1, 0)
+
+
+@pytest.mark.parametrize("side_by_side", [False, True])
+def test_a_comparison_prepares_its_trips_once(spark, tmp_path, preparations, side_by_side):
+    settings = FEW, replace(FEW, n_trees=1, bins=64), BRIEF, replace(BRIEF, c=1.0)
+    experiments = [replace(e, settings=own) for e, own in zip(training.COMPARISON, settings)]
+    trips, started = as_frame(spark, plain_trips(200)), time.perf_counter()
+    report = training.compare_models(trips, str(tmp_path), experiments, side_by_side=side_by_side)
+    elapsed = time.perf_counter() - started
+    assert preparations() == (1, 2, 1)
+    assert [0 < row.train_time < elapsed for row in report.collect()] == [True] * 4
+
+
+def test_both_models_predictions_are_kept_beside_their_report(spark, tmp_path, caplog):
+    trips = plain_trips(300)
+    experiments = replace(training.FARE_50, settings=FEW), training.BAND_PLAIN
+    with caplog.at_level("INFO", "fareloom"):
+        kept = training.keep_predictions(as_frame(spark, trips), str(tmp_path), experiments)
+    assert kept.columns[1:] == ["fare_amount", "fare_class", "predicted_fare", "predicted_band"]
+    rows, (fares, bands) = kept.collect(), read_report(tmp_path / "report")
+    assert sorted(row.trip_id for row in rows) == [t["trip_id"] for t in trips if is_test(t)]
+    assert float(fares["mae"]) == pytest.approx(statistics.fmean(abs(r[1] - r[3]) for r in rows))
+    assert float(bands["accuracy"]) == pytest.approx(statistics.fmean(r[2] == r[4] for r in rows))
+    assert caplog.text.count("predicted") == 10
+
+
+def test_a_refit_takes_over_when_it_is_better_and_only_once_it_is_saved(spark, tmp_path):
+    stored, reissue = plain_trips(300), plain_trips(40, MONTHS[:1], seed=1)
+    dearer = [t | {"fare_amount": 2 * t["fare_amount"]} for t in plain_trips(300, ["new"], seed=2)]
+    tested = [trip["fare_amount"] for trip in dearer if is_test(trip)]
+
+    def run(delivery):
+        tables = as_frame(spark, stored), as_frame(spark, delivery)
+        return refresh.refresh_regressor(*tables, str(tmp_path), Trees(1, depth=3)).collect()
+
+    current, refitted = run(reissue + dearer)
+    assert current[:3] == ("current", 300, len(tested))
+    assert refitted[:3] == ("refitted", 200 + 40 + 300 - len(tested), len(tested))
+    assert (current.chosen, refitted.chosen) == (False, True)
+    mean = statistics.fmean(trip["fare_amount"] for trip in stored)
+    assert current.baseline_mae == pytest.approx(statistics.fmean(abs(x - mean) for x in tested))
+    assert read_table(spark, str(tmp_path / "predictions")).count() == 2 * len(tested)
+    assert [row["chosen"] for row in read_report(tmp_path / "report")] == ["false", "true"]
+
+    # What a stop in the middle of saving a later model would leave.
+    (tmp_path / "models" / "000002" / "regressor" / "stages").mkdir(parents=True)
+    current, _ = run(reissue)
+    assert tuple(current) == ("current", refitted.n_train, 0, None, None, None, True)
+
+
+def test_a_refresh_without_any_trip_keeps_no_model(spark, tmp_path):
+    nothing = as_frame(spark, [])
+    current, refitted = tuples(refresh.refresh_regressor(nothing, nothing, str(tmp_path)))
+    assert current == ("current", 0, 0, None, None, None, True)
+    assert refitted == ("refitted", 0, 0, None, None, None, False)
+    assert refresh.model_in_use(spark, str(tmp_path)) is None
 
 
 def test_every_fold_is_accurate_despite_extreme_distances(spark, medium_data):

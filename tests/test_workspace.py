@@ -1,3 +1,5 @@
+import subprocess
+import sys
 from pathlib import Path
 from unittest.mock import Mock
 
@@ -26,6 +28,20 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
         shared_folder(cluster_session({}))
 
 
+def test_a_local_session_leaves_no_folder_behind(monkeypatch, tmp_path):
+    monkeypatch.setenv("SPARK_CONF_DIR", str(tmp_path))
+    script = (
+        "from fareloom import session, workspace\n"
+        "spark = session.build_session(settings={'spark.master': 'local'})\n"
+        "print(workspace.shared_folder(spark))"
+    )
+    command = [sys.executable, "-c", script]
+    # The output ends only when the JVM, which shares the pipe, has exited too.
+    folder = subprocess.check_output(command, cwd=Path(__file__).parents[1], text=True, timeout=120)
+    assert "fareloom-" in folder
+    assert not Path(folder.splitlines()[-1]).exists()
+
+
 def test_scratch_folders_are_new_and_shared(spark):
     first, second = scratch_folder(spark, "test"), scratch_folder(spark, "test")
     assert first != second
