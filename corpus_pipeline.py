@@ -35,7 +35,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents to meet the sources' targets, and put them in training order."""
+    """Leave out or repeat documents to meet the sources' targets, in training order."""
     return mix_sources(docs, recipe.CURRICULUM)
 
 
