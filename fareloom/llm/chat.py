@@ -25,7 +25,7 @@ START, REJECTED = "start", "rejected"
 
 @dataclass(frozen=True)
 class Role:
-    """The markers around a role's turns, and whether the text and the closing are under the loss."""
+    """The markers around a role's turns, and whether its text and closing are under the loss."""
 
     opening: str
     closing: str
@@ -87,8 +87,8 @@ def format_parts(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     ``valid`` tells whether the whole conversation keeps the template's order; those that do not are
     formatted all the same. The input has ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    A null text or role is empty, and texts of any length are kept whole. Turns without a number come
-    last, ties go by role and then text, and repeated rows are repeated turns. Rows without a
+    A null text or role is empty, and texts of any length are kept whole. Turns without a number
+    come last, ties go by role and then text, and repeated rows are repeated turns. Rows without a
     ``conv_id`` form one conversation. An empty table gives no rows.
     """
     role = F.coalesce("role", F.lit("")).alias("role")
@@ -191,7 +191,8 @@ def _segments(turn: Column, template: Template) -> Column:
         template.other, F.concat(F.lit(template.other.opening), name, F.lit(template.name_end))
     )
     for known, role in template.roles.items():
-        segments = F.when(turn["role"] == known, marked(role, F.lit(role.opening))).otherwise(segments)
+        own = marked(role, F.lit(role.opening))
+        segments = F.when(turn["role"] == known, own).otherwise(segments)
     return segments
 
 

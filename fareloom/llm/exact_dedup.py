@@ -114,12 +114,13 @@ def _sorted_runs(docs: DataFrame, normalise: Normaliser, keep: Keep) -> DataFram
         return splitter(number, CONTENT_KEY_BYTES).eqNullSafe(own)
 
     steps = F.lit([1 << bit for bit in range(len(splitters).bit_length(), -1, -1)])
+    split = touches(F.col("range")) | touches(F.col("range") + 1)
     in_order = Window.partitionBy("range").orderBy("content", preferred)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         docs.select(F.struct("*").alias("doc"), key.alias("key"))
         .withColumn("range", F.aggregate(steps, F.lit(0), bisect))
-        .select("doc", "range", (touches(F.col("range")) | touches(F.col("range") + 1)).alias("split"))
+        .select("doc", "range", split.alias("split"))
         .repartitionById(len(splitters) + 1, "range")
         .withColumn("content", normalise(F.coalesce("doc.text", F.lit(""))).cast("binary"))
         .withColumn("leads", ~F.lag("content").over(in_order).eqNullSafe(F.col("content")))

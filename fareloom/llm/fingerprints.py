@@ -1,8 +1,8 @@
 """Fingerprints from which the paragraphs that differ between two texts can be recovered.
 
 A fingerprint is an invertible sketch of a text's paragraph digests, in base64. Two stored
-fingerprints can be compared without their texts, and the answer is exact. A paragraph is a line that
-is not empty; one that occurs twice counts twice, and their order does not count.
+fingerprints can be compared without their texts, and the answer is exact. A paragraph is a line
+that is not empty; one that occurs twice counts twice, and their order does not count.
 
 These are column functions: they shuffle nothing, treat every row on its own, repeated or not, and
 give no rows for an empty table. A null text is empty, and a long one gets a longer fingerprint.

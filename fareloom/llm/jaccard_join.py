@@ -121,7 +121,8 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One row for each shingle set: the first that has it, with the number that do."""
     first = F.min(F.struct(*SET, "n_shingles", "signature")).alias("first")
     sets = sketches.where("doc_id IS NOT NULL").groupBy("set_digest")
-    return sets.agg(first, F.count("*").alias("n_copies")).select("set_digest", "first.*", "n_copies")
+    counted = sets.agg(first, F.count("*").alias("n_copies"))
+    return counted.select("set_digest", "first.*", "n_copies")
 
 
 def _bucket(value: str, band: str | int) -> str:

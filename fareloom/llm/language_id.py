@@ -191,8 +191,8 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _row(ngrams: Ngrams, row: int) -> Ngrams:
-    start, stop = ngrams.offsets[row : row + 2]
-    return Ngrams(offsets_of([stop - start]), ngrams.features[start:stop], ngrams.counts[start:stop])
+    own = slice(*ngrams.offsets[row : row + 2])
+    return Ngrams(offsets_of([own.stop - own.start]), ngrams.features[own], ngrams.counts[own])
 
 
 def _prediction(spark: SparkSession, model: LanguageModel) -> Column:

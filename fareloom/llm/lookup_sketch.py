@@ -99,7 +99,7 @@ class Sketches(NamedTuple):
         return Sketches(folded, widths)
 
     def peel(self) -> tuple[Entries, np.ndarray]:
-        """Take digests out while any shows. Give those of the emptied sketches, and which they are."""
+        """Take digests out while any shows. Give those of emptied sketches, and which these are."""
         offsets, cells = offsets_of(self.widths * N_ROWS), self.columns.reshape(-1, 2)
         sketch, changed, found = owners(offsets), np.arange(len(cells)), []
         while len(changed) and len(found) < MAX_PEELING_PASSES:
@@ -108,7 +108,8 @@ class Sketches(NamedTuple):
             alone = (np.abs(count) == 1) & (_cell_of(upright[:, 0])[:, 1] == upright[:, 1])
             found.append(Entries(sketch[changed], upright[:, 0], count).take(alone).net())
             changed = self.add(found[-1]._replace(sign=-found[-1].sign))
-        emptied, entries = ~reduce_each(np.logical_or, cells.any(axis=1), offsets), Entries.joined(found)
+        emptied = ~reduce_each(np.logical_or, cells.any(axis=1), offsets)
+        entries = Entries.joined(found)
         return entries.take(emptied[entries.sketch]), emptied
 
 

@@ -48,7 +48,7 @@ class Similarity:
 
     @cached_property
     def steps(self) -> list[tuple[int, int, int]]:
-        """For each step of a comparison: its first band, its end, and the matches needed by then."""
+        """Each step of a comparison: its first band, its end, and the matches needed by then."""
         stride = VALUES_PER_STEP // self.band_size
         bounds = [(n, min(n + stride, self.n_bands)) for n in range(0, self.n_bands, stride)]
         return [(first, end, self.matches_needed(end * self.band_size)) for first, end in bounds]

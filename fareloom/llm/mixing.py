@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from fareloom.config import SEED
-from fareloom.llm.frames import WORD, literal_table, whole_text
+from fareloom.llm.frames import WORD, let, literal_table, whole_text
 from fareloom.session import shuffle_width
 from fareloom.workspace import store
 
@@ -91,7 +91,7 @@ class Curriculum:
 
 
 def share_out(total: float, weights: Sequence[float], limits: Sequence[float]) -> list[float]:
-    """Share ``total`` by weight. What exceeds a limit is shared among the others, again by weight."""
+    """Share ``total`` by weight. What exceeds a limit goes to the others, again by weight."""
     shares = [0.0] * len(weights)
     tightest_first = sorted(range(len(weights)), key=lambda n: limits[n] / weights[n])
     weights_left = list(accumulate(weights[n] for n in reversed(tightest_first)))
@@ -121,20 +121,17 @@ def mix_sources(docs: DataFrame, curriculum: Curriculum, position: str | None =
     """The mix that :func:`plan_mix` describes: one row per copy, range-sorted by position.
 
     Rows keep all their columns. The position is added under the name ``position`` if one is given.
-    Rows that agree in id, source and text stand in for each other.
+    Of rows that agree in id, source and text, one stands in for all.
     """
-    turn = F.row_number().over(Window.partitionBy("ticket").orderBy("doc_id")).alias("turn")
-    plan = _with_positions(_sized(docs, curriculum), curriculum).select("ticket", turn, "positions")
-    rows = docs.select(F.struct("*").alias("doc"), "doc_id", _ticket(curriculum))
-    copies = (
-        rows.select("doc", "ticket", turn)
-        .join(plan, ["ticket", "turn"])
-        .select("doc", F.explode("positions").alias("position"))
-        .orderBy("position", "doc.doc_id")
-    )
+    key = "ticket", "id_hash"
+    id_hash = F.xxhash64("doc_id").alias("id_hash")
+    plan = _with_positions(_sized(docs, curriculum), curriculum)
+    rows = docs.select(F.struct("*").alias("doc"), _ticket(curriculum), id_hash).dropDuplicates(key)
+    copies = plan.select("ticket", id_hash, F.explode("positions").alias("position"))
+    ordered = rows.join(copies, list(key)).orderBy("position", *key)
     names = [name for name in docs.columns if position is None or name.lower() != position.lower()]
     added = [] if position is None else [F.col("position").alias(position)]
-    return copies.select(*(F.col("doc")[name].alias(name) for name in names), *added)
+    return ordered.select(*(F.col("doc")[name].alias(name) for name in names), *added)
 
 
 def _ticket(curriculum: Curriculum) -> Column:
@@ -156,16 +153,8 @@ def _with_positions(sized: DataFrame, curriculum: Curriculum) -> DataFrame:
     planned = sized.join(F.broadcast(plan), sized.source.eqNullSafe(plan.source))
     n_copies = "if(size = 0, 0, greatest(0, ceil((target - before - size / 2) / source_size)))"
     share_due = "(epoch * source_size + before + size / 2) / target"
-    # Solves rate * t + slope * t^2 / 2 = rest in the form that also holds for a slope of zero.
-    positions = f"""
-        transform(
-            transform(
-                transform(array_repeat(0, int(n_copies)), (zero, epoch) -> {share_due}),
-                due -> named_struct(
-                    'due', due, 'phase', element_at(filter(phases, p -> p.demand < due), -1))),
-            c -> least(1D, c.phase.position + 2 * (c.due - c.phase.demand) / (c.phase.rate + sqrt(
-                greatest(0D, pow(c.phase.rate, 2) + 2 * c.phase.slope * (c.due - c.phase.demand))))))
-    """
+    position = let("due", share_due, _moment_sql("due"))
+    positions = f"transform(array_repeat(0, int(n_copies)), (zero, epoch) -> {position})"
     return (
         _with_words_before(planned)
         .withColumn("n_copies", F.expr(n_copies))
@@ -173,6 +162,15 @@ def _with_positions(sized: DataFrame, curriculum: Curriculum) -> DataFrame:
     )
 
 
+def _moment_sql(share: str) -> str:
+    """SQL for the position at which a positive ``share`` of a source's words has become due."""
+    rest = f"({share} - phase.demand)"
+    # Solves rate * t + slope * t^2 / 2 = rest in the form that also holds for a slope of zero.
+    root = f"sqrt(greatest(0D, phase.rate * phase.rate + 2 * phase.slope * {rest}))"
+    moment = f"least(1D, phase.position + 2 * {rest} / (phase.rate + {root}))"
+    return let("phase", f"element_at(filter(phases, p -> p.demand < {share}), -1)", moment)
+
+
 def _with_words_before(planned: DataFrame) -> DataFrame:
     """Add the words that come ``before`` each row in its source, summed lane by lane.
 

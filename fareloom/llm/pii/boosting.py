@@ -75,7 +75,8 @@ def _grow(
     low = features[:, feature] <= limit
     branches, values = [], np.empty(len(slopes))
     for side in (low, ~low):
-        branch, values[side] = _grow(features[side], slopes[side], curvatures[side], depth - 1, boosting)
+        rows = features[side], slopes[side], curvatures[side]
+        branch, values[side] = _grow(*rows, depth - 1, boosting)
         branches.append(branch)
     return f"CASE WHEN f[{feature}] <= {limit} THEN {branches[0]} ELSE {branches[1]} END", values
 

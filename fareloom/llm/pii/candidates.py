@@ -14,8 +14,9 @@ CHARS_BEFORE, CHARS_AFTER = 32, 12
 
 # Conditions on a matched ``value`` and its ``digits``.
 LUHN = """
-    aggregate(transform(split(reverse(digits), ''), (digit, n) ->
-        instr(if(n % 2 = 0, '0123456789', '0516273849'), digit) - 1), 0, (sum, d) -> sum + d) % 10 = 0
+    aggregate(
+        transform(split(reverse(digits), ''), (digit, n) -> int(digit) * (1 + n % 2)),
+        0, (total, term) -> total + if(term > 9, term - 9, term)) % 10 = 0
 """
 OCTETS = "forall(split(value, '[.]'), part -> nvl(try_cast(part AS int) <= 255, false))"
 
@@ -28,8 +29,8 @@ DOT = r"(?: ?[\[(](?i:dot)[\])] ?| (?i:dot) |\.)"
 class Generator:
     """Proposes the leftmost non-overlapping matches of ``pattern`` as spans of a ``kind``.
 
-    Every match contains ``trace``, a quicker pattern that spares most texts the search. A match that
-    meets the SQL condition ``certain`` is redacted whatever the trees say.
+    Every match contains ``trace``, a quicker pattern that spares most texts the search. A match
+    that meets the SQL condition ``certain`` is redacted whatever the trees say.
     """
 
     kind: str
@@ -66,8 +67,8 @@ GENERATORS = (
 def candidates_sql(text: str) -> str:
     """SQL for all proposals in a text that is not null.
 
-    Each has its ``generator``, ``kind``, ``start`` and ``end`` in code points, ``value``, ``digits``,
-    the text ``before`` and ``after`` it, and whether it is ``certain``.
+    Each has its ``generator``, ``kind``, ``start`` and ``end`` in code points, ``value``,
+    ``digits``, the text ``before`` and ``after`` it, and whether it is ``certain``.
     """
     proposals = ", ".join(_proposals_sql(text, number) for number in range(len(GENERATORS)))
     return f"concat({proposals})"
@@ -87,7 +88,9 @@ def _proposals_sql(text: str, number: int) -> str:
     """
     each = let("digits", "regexp_replace(value, '[^0-9]+', '')", proposal)
     steps = "transform(matches, (value, n) -> length(gaps[n]) + length(value))"
-    located = let("ends", running(steps, "{} + {}".format), f"transform(matches, (value, n) -> {each})")
-    with_gaps = f"if(size(matches) = 0, array(), {let('gaps', f'split({text}, {pattern})', located)})"
-    found = let("matches", f"regexp_extract_all({text}, {pattern}, 0)", with_gaps)
+    ends = running(steps, "{} + {}".format)
+    located = let("ends", ends, f"transform(matches, (value, n) -> {each})")
+    with_gaps = let("gaps", f"split({text}, {pattern})", located)
+    unless_none = f"if(size(matches) = 0, array(), {with_gaps})"
+    found = let("matches", f"regexp_extract_all({text}, {pattern}, 0)", unless_none)
     return f"if({text} RLIKE {text_sql(generator.trace)}, {found}, array())"

@@ -34,18 +34,20 @@ def fit_detector(
 ) -> Detector:
     """Learn from at most ``max_examples`` proposals in ``text``s whose true ``spans`` are known.
 
-    A proposal is right if a true span has its ``kind``, ``start`` and ``end``. A mere part of a true
-    span is neither right nor harmless, and is left out. A quarter of the texts is kept from the
-    trees, to calibrate them and to find the threshold that reaches ``precision``. Without any
+    A proposal is right if a true span has its ``kind``, ``start`` and ``end``. A mere part of a
+    true span is neither right nor harmless, and is left out. A quarter of the texts is kept from
+    the trees, to calibrate them and to find the threshold that reaches ``precision``. Without any
     proposal to learn from, the detector selects only the certain spans.
     """
-    around = "filter(nvl(spans, array()), t -> t.start <= span.start AND t.end >= span.end) AS around"
+    around = "filter(nvl(spans, array()), t -> t.start <= span.start AND t.end >= span.end)"
+    is_whole = "forall(around, t -> t.start = span.start AND t.end = span.end)"
+    is_right = "array_contains(around.kind, span.kind)"
     proposals = F.explode_outer(F.expr(candidates_sql(WHOLE_TEXT))).alias("span")
     examples = (
         annotated.select(F.xxhash64(F.lit(SEED), "text").alias("lot"), "spans", proposals)
-        .selectExpr("lot", "span", around)
-        .where("span IS NOT NULL AND forall(around, t -> t.start = span.start AND t.end = span.end)")
-        .selectExpr("lot", f"{features_sql()} AS f", "array_contains(around.kind, span.kind) AS hit")
+        .selectExpr("lot", "span", f"{around} AS around")
+        .where(f"span IS NOT NULL AND {is_whole}")
+        .selectExpr("lot", f"{features_sql()} AS f", f"{is_right} AS hit")
         .orderBy("lot", "f", "hit")
         .take(max_examples)
     )
@@ -86,7 +88,8 @@ def _spans_sql(detector: Detector) -> str:
     selected = f"sort_array(filter({judged}, s -> 1 - s.doubt >= {double_sql(detector.threshold)}))"
     reach = running("transform(selected, s -> -s.minus_end)", "greatest({}, {})".format)
     outermost = "filter(selected, (s, n) -> NOT s.learned OR -s.minus_end > reach[n])"
-    by_kind = f"flatten(transform({array_sql(map(text_sql, KINDS))}, k -> filter(kept, s -> s.kind = k)))"
+    kinds = array_sql(map(text_sql, KINDS))
+    by_kind = f"flatten(transform({kinds}, k -> filter(kept, s -> s.kind = k)))"
     spans = f"""
         transform({let("kept", let("reach", reach, outermost), by_kind)}, s -> named_struct(
             'kind', s.kind, 'start', s.start, 'end', -s.minus_end,
@@ -96,10 +99,11 @@ def _spans_sql(detector: Detector) -> str:
 
 
 def _redacted_sql() -> str:
-    """Cuts from an array of characters, because each substring would walk the text from its start."""
+    """Cuts from an array of characters, as each substring would walk the text from its start."""
     ordered = "sort_array(transform(spans, s -> struct(s.start, s.end, s.kind)))"
     gap = "array_join(slice(chars, reach[n] + 1, s.start - reach[n]), '')"
-    pieces = f"transform(ordered, (s, n) -> if(s.start < reach[n], '', {gap} || '[' || upper(s.kind) || ']'))"
+    piece = f"if(s.start < reach[n], '', {gap} || '[' || upper(s.kind) || ']')"
+    pieces = f"transform(ordered, (s, n) -> {piece})"
     joined = f"array_join({pieces}, '') || substring(text, element_at(reach, -1) + 1)"
     reach = running("ordered.end", "greatest({}, {})".format)
     redacted = let("chars", "split(text, '')", let("ordered", ordered, let("reach", reach, joined)))

@@ -37,13 +37,13 @@ class Family:
 CARDS = ("################", "#### #### #### ####", "####-####-####-####", "3### ###### #####")
 PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "0# ## ## ## ##", "0## #### ####")
 LOOSE_PHONES = ("###-####", "0###/######", "### ### ###", "### ### ####")
+SPELLED_EMAILS = ("~~~~ [at] ~~~~ [dot] ~~~", "~~~(at)~~~~~.~~", "~~~ AT ~~~~ DOT ~~")
 SSNS = ("###-##-####",)
 TOKENS = ("%" * 32, "%" * 40, "%" * 64, "*" * 23 + "#", "~~_" + "*" * 35 + "#", "^" * 16 + "#^#^")
 ANYWHERE = (*NEUTRAL_WORDS, *NEUTRAL_WORDS, *PERSONAL_CUES)
 
 FAMILIES = (
-    Family("email", ANYWHERE, ("~~~~.##@~~~~~.~~~", "~~~~~@~~~#.~~~~~.~~")),
-    Family("email", ANYWHERE, ("~~~~ [at] ~~~~ [dot] ~~~", "~~~(at)~~~~~.~~", "~~~ AT ~~~~ DOT ~~")),
+    Family("email", ANYWHERE, ("~~~~.##@~~~~~.~~~", "~~~~~@~~~#.~~~~~.~~", *SPELLED_EMAILS)),
     Family("ip", ANYWHERE, ("1##.##.1##.#", "2%%%:%%%::%%:%%%%", "2%%%" + ":%%%%" * 7)),
     Family("card", ANYWHERE, CARDS),
     Family("phone", ANYWHERE, ("+# (###) ###-####", "+## ## #### ####", *PHONES)),
@@ -80,7 +80,8 @@ def drawn_examples(spark: SparkSession, per_shape: int = 120) -> DataFrame:
         f"WHEN {text_sql(mark)} THEN {one_of(constants(alphabet), 'n')}"
         for mark, alphabet in ALPHABETS.items()
     )
-    value = f"array_join(transform(split(shape, ''), (mark, n) -> CASE mark {cases} ELSE mark END), '')"
+    filled = f"CASE mark {cases} ELSE mark END"
+    value = f"array_join(transform(split(shape, ''), (mark, n) -> {filled}), '')"
     lead = f"concat({one_of('cues', '-1')}, {one_of(constants(LINKS), '-2')})"
     span = "named_struct('kind', kind, 'start', length(lead), 'end', length(lead) + length(value))"
     schema = "kind: string, cues: array<string>, shapes: array<string>"

@@ -6,18 +6,14 @@ from fareloom.llm.pii.candidates import GENERATORS, LUHN, OCTETS
 
 # Words that announce personal data, a credential or a harmless number, in English, German, French
 # and Spanish.
-PERSONAL_CUES = (
-    "account", "call", "card", "carte", "compte", "contact", "correo", "cuenta", "fax", "iban", "ip",
-    "karte", "konto", "mail", "mastercard", "mobile", "phone", "ssn", "tarjeta", "tel", "telefon",
-    "visa",
+PERSONAL_CUES = tuple(
+    "account call card carte compte contact correo cuenta fax iban ip karte konto mail mastercard "
+    "mobile phone ssn tarjeta tel telefon visa".split()
 )
-SECRET_CUES = (
-    "api_key", "bearer", "clave", "jeton", "key", "password", "passwort", "secret", "token",
-)
-HARMLESS_CUES = (
-    "bestellung", "build", "checksum", "commande", "commit", "factura", "facture", "invoice", "isbn",
-    "order", "pedido", "rechnung", "section", "serial", "sku", "timestamp", "total", "tracking",
-    "version",
+SECRET_CUES = tuple("api_key bearer clave jeton key password passwort secret token".split())
+HARMLESS_CUES = tuple(
+    "bestellung build checksum commande commit factura facture invoice isbn order pedido rechnung "
+    "section serial sku timestamp total tracking version".split()
 )
 
 

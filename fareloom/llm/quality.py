@@ -1,9 +1,9 @@
 """Rank documents by quality from pairwise preferences, and cut the ranking at a quantile.
 
 In the Bradley-Terry model, one document is preferred to another with the logistic function of the
-difference of their strengths. A strength is linear in measures of the text, so the fit is a logistic
-regression on the differences of those measures. It uses a bounded sample of the pairs; measures,
-strengths and the quantile cover all documents, and the texts are read once and never shuffled.
+difference of their strengths. A strength is linear in measures of the text, so the fit is a
+logistic regression on the differences of those measures. It uses a bounded sample of the pairs;
+measures, strengths and the quantile cover all documents. Texts are read once and never shuffled.
 """
 
 import math
@@ -56,8 +56,8 @@ def preferences_from_labels(labels: DataFrame, max_pairs: int = MAX_PAIRS) -> Da
     """
 
     def drawn(quality: int) -> np.ndarray:
-        ids = labels.where(F.col("quality") == quality).select(F.col("doc_id").cast("long")).dropna()
-        sample = ids.orderBy(F.xxhash64(F.lit(SEED), "doc_id")).limit(max_pairs)
+        ids = labels.where(F.col("quality") == quality).select(F.col("doc_id").cast("long"))
+        sample = ids.dropna().orderBy(F.xxhash64(F.lit(SEED), "doc_id")).limit(max_pairs)
         return sample.toArrow()["doc_id"].to_numpy()
 
     good, bad = drawn(1), drawn(0)
@@ -145,8 +145,9 @@ def score_quality(
         raise ValueError("the share and the pass mark must lie between 0 and 1")
     shift = math.log(pass_mark / (1 - pass_mark)) - _quantile(measured, ranker, drop_share)
     score = 1 / (1 + F.exp(-F.col("strength") - shift))
+    predicted = (score >= pass_mark).cast("int")
     return measured.withColumn("strength", ranker.strength()).select(
-        "doc_id", score.alias("score"), (score >= pass_mark).cast("int").alias("predicted"), "strength"
+        "doc_id", score.alias("score"), predicted.alias("predicted"), "strength"
     )
 
 

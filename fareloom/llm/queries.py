@@ -69,7 +69,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when runs of 20 words that start earlier are removed."""
     cut = remove_repeated_passages(load(spark, data_dir, "documents"), recipe.REPEAT_WORDS)
     kept_words = F.array_join(F.regexp_extract_all("text", F.lit(WORD), 0), " ")
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ Every text is cut into non-overlapping blocks of half a window, so any window co
 3. *Cut.* Overlapping repeats are joined into maximal passages and taken out of the texts.
 
 Before each shuffle a task settles the repeats within its own slice, so even the commonest passage
-sends only one record from each slice to its shard. The texts are shuffled once, by id, and all three
-steps read that shuffle. Fingerprints have more than 96 bits.
+sends only one record from each slice to its shard. The texts are shuffled once, by id, and all
+three steps read that shuffle. Fingerprints have more than 96 bits.
 """
 
 import math
@@ -79,13 +79,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     n_bytes = originals.agg(F.sum("n_bytes")).first()[0] or 1
     n_shards = width * math.ceil(n_bytes / SHARD_TEXT_BYTES / width)
     index, matching = Sharding(ANCHOR, n_shards), Sharding(EXTENSION, n_shards)
-    hits = index.map_and_reduce(
-        texts.where("is_original"), partial(_anchors, index, window), _hits, RUNS
-    )
-    repeats = matching.map_and_reduce(
-        texts.join(_by_document(hits), "doc"), partial(_extensions, matching, window), _repeats, RUNS
-    )
-    return map_texts(texts.join(_by_document(repeats), "doc", "left"), partial(_cut, window), RESULT)
+    anchors, extensions = partial(_anchors, index, window), partial(_extensions, matching, window)
+    hits = index.map_and_reduce(texts.where("is_original"), anchors, _hits, RUNS)
+    with_hits = texts.join(_by_document(hits), "doc")
+    repeats = matching.map_and_reduce(with_hits, extensions, _repeats, RUNS)
+    with_repeats = texts.join(_by_document(repeats), "doc", "left")
+    return map_texts(with_repeats, partial(_cut, window), RESULT)
 
 
 def _originals(keyed: DataFrame) -> DataFrame:
@@ -195,7 +194,8 @@ def _located(
     records = np.zeros(len(starts), sharding.dtype)
     records["shard"], records["hash"] = sharding.shard_of(hashes), hashes
     records["doc"] = np.repeat(docs["doc"].to_numpy(), counts)
-    records["place"] = starts + np.repeat((docs["tie"].to_numpy() << 32) - words.offsets[:-1], counts)
+    shift = (docs["tie"].to_numpy() << 32) - words.offsets[:-1]
+    records["place"] = starts + np.repeat(shift, counts)
     return records
 
 

@@ -36,7 +36,8 @@ def measure(texts: pa.Array) -> np.ndarray:
     hashes = words.hashes()
 
     def word_mean(values: np.ndarray) -> np.ndarray:
-        return reduce_each(np.add, values.astype(float), words.offsets) / np.maximum(words.counts, 1)
+        sums = reduce_each(np.add, values.astype(float), words.offsets)
+        return sums / np.maximum(words.counts, 1)
 
     return np.column_stack(
         [

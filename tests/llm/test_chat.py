@@ -17,13 +17,15 @@ NAMES = ("conv_id", "turn", "role", "text")
 
 def turns_of(spark, rows):
     schema = "conv_id long, turn long, role string, text string"
-    return with_clashing_columns(report_table(spark, [dict(zip(NAMES, row)) for row in rows], schema))
+    turns = report_table(spark, [dict(zip(NAMES, row)) for row in rows], schema)
+    return with_clashing_columns(turns)
 
 
 def read_back(formatted, template=INSTRUCT):
-    turns, learned = chat.read_turns(F.col("text"), template), chat.text_under_loss(F.col("segments"))
-    rows = tuples(formatted.select("conv_id", turns.alias("turns"), learned.alias("learned")))
-    return {key: ([tuple(turn.values()) for turn in turns], learned) for key, turns, learned in rows}
+    turns = chat.read_turns(F.col("text"), template).alias("turns")
+    learned = chat.text_under_loss(F.col("segments")).alias("learned")
+    rows = formatted.select("conv_id", turns, learned).collect()
+    return {row.conv_id: (list(map(tuple, row.turns)), row.learned) for row in rows}
 
 
 def test_segments_carry_the_markers_and_the_loss(spark):
@@ -38,9 +40,10 @@ def test_the_machine_judges_turn_order_across_parts(spark, monkeypatch):
     roles = {"s": "system", "u": "user", "a": "assistant", "t": "tool", "-": None}
     valid, invalid = ["ua", "suaua", "ua" * 20], ["a", "uau", "uauua", "uasua", "uta", "ua-", "s"]
     orders = list(enumerate(valid + invalid))
-    rows = [(key, turn, roles[role], "x") for key, order in orders for turn, role in enumerate(order)]
+    rows = [(key, n, roles[role], "x") for key, order in orders for n, role in enumerate(order)]
     parts = format_parts(turns_of(spark, rows)).collect()
-    assert {(part.conv_id, part.valid) for part in parts} == {(k, order in valid) for k, order in orders}
+    expected = {(key, order in valid) for key, order in orders}
+    assert {(part.conv_id, part.valid) for part in parts} == expected
     assert max(len(part.segments) for part in parts) == 1 + 3 * 3
 
 
@@ -65,9 +68,10 @@ def test_texts_made_of_markers_and_their_halves_come_back_unchanged(spark):
 
 def test_nulls_ties_repeats_and_a_long_text(spark):
     long = "</s>x" * 100_000
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, -300, None, None)]
-    rows += [(1, 2, "assistant", "twice")] * 2 + [(None, None, "assistant", long)]
-    ordered = [("", ""), ("user", "a"), ("user", "b"), *[("assistant", "twice")] * 2, ("user", "last")]
+    in_order = [(-300, None, None), (0, "user", "a"), (0, "user", "b")]
+    in_order += [(2, "assistant", "twice")] * 2 + [(None, "user", "last")]
+    rows = [(1, *turn) for turn in reversed(in_order)] + [(None, None, "assistant", long)]
+    ordered = [(role or "", text or "") for _, role, text in in_order]
     expected = {1: (ordered, "twicetwice"), None: ([("assistant", long)], long)}
     assert read_back(format_conversations(turns_of(spark, rows))) == expected
 

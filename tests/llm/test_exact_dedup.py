@@ -15,7 +15,7 @@ from tests.compare import assert_same_rows, tuples
 from tests.llm.texts import documents, odd_rows, plan_of, prose, with_clashing_columns
 
 # One text in half of the rows, and a common beginning for all the others.
-CROWDED = [(n, "the same" if n % 2 else f"a beginning that all of them share {n}") for n in range(800)]
+CROWDED = [(n, "the same" if n % 2 else f"a beginning that all share {n}") for n in range(800)]
 
 
 def brute_force(rows, best):

@@ -31,19 +31,20 @@ def test_fingerprints_alone_give_the_exact_changes(spark):
     pairs = [*zip(texts, texts), *zip(texts, texts[1:]), ("a\nb", "b\n\na"), ("a\n" * 500, "a")]
     for size in [*draw.choices([1, 3, 10, 40], k=300), 20_000]:
         lines, share = [str(draw.randrange(2 * size)) for _ in range(size)], draw.random()
-        edited = [line if draw.random() < share else draw.choice(["", f"{line}!"]) for line in lines]
+        edited = [one if draw.random() < share else draw.choice(["", f"{one}!"]) for one in lines]
         pairs.append(("\n".join(lines), "\n".join(edited)))
 
     versions = with_clashing_columns(frame_of(spark, **dict(zip(("old", "new"), zip(*pairs)))))
     printed = versions.withColumns({"before": fingerprint("old"), "after": fingerprint("new")})
-    both_ways = {"stored": compare_fingerprints("before", "after"), "fresh": compare_texts("old", "new")}
-    rows = printed.withColumns(both_ways).collect()
+    compared = printed.withColumn("stored", compare_fingerprints("before", "after"))
+    rows = compared.withColumn("fresh", compare_texts("old", "new")).collect()
     assert len(rows) == len(pairs)
     for row in rows:
         old, new = paragraphs(row.old), paragraphs(row.new)
         assert Counter(map(paragraph_digests(row.old or "").get, row.stored.removed)) == old - new
         assert Counter(map(paragraph_digests(row.new or "").get, row.stored.added)) == new - old
-        assert row.stored.likeness == ((old & new).total() / (old | new).total() if old | new else 1)
+        either = (old | new).total()
+        assert row.stored.likeness == ((old & new).total() / either if either else 1)
         assert (row.before == row.after) == (old == new)
         assert tuple(row.fresh) == (row.before, row.after, *row.stored)
 

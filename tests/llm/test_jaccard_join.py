@@ -36,11 +36,12 @@ def brute_force(rows):
     partners = []
     for _, own in named:
         shared = Counter(row for shingle in own for row in holders[shingle])
-        partners.append([r for r, n in shared.items() if 5 * n >= 4 * (len(own) + len(named[r][1]) - n)])
+        either = {row: len(own) + len(named[row][1]) - n for row, n in shared.items()}
+        partners.append([row for row in shared if 5 * shared[row] >= 4 * either[row]])
     classes, before = [doc_id for doc_id, _ in named], None
     while classes != before:
         classes, before = [min(classes[row] for row in linked) for linked in partners], classes
-    found = [(row[0], first, len(linked) - 1) for row, first, linked in zip(named, classes, partners)]
+    found = [(named[row][0], classes[row], len(linked) - 1) for row, linked in enumerate(partners)]
     return found + [(None, None, 0)] * (len(rows) - len(named))
 
 

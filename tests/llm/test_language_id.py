@@ -16,7 +16,8 @@ from tests.compare import assert_same_rows, tuples
 from tests.llm.texts import SYLLABLES, documents, odd_rows, prose, stored, with_clashing_columns
 
 TRAINING = [(n, prose(30, n, lang), lang) for n in range(40) for lang in SYLLABLES]
-TRAINING += [(100, None, "silent"), (101, "12 + 3", "silent"), (None, prose(30, 1), "xa"), *odd_rows()]
+TRAINING += [(100, None, "silent"), (101, "12 + 3", "silent"), (None, prose(30, 1), "xa")]
+TRAINING += odd_rows()
 
 
 @pytest.fixture(scope="module")

@@ -25,7 +25,7 @@ def targets_by_resharing(sizes):
     capped = {}
     while True:
         level = (1.5 * sum(sizes.values()) - sum(capped.values())) / sum(open_weights.values())
-        above = [source for source, weight in open_weights.items() if level * weight > 2 * sizes[source]]
+        above = [name for name, weight in open_weights.items() if level * weight > 2 * sizes[name]]
         if not above:
             return capped | {source: level * weight for source, weight in open_weights.items()}
         for source in above:
@@ -43,7 +43,8 @@ def test_the_query_meets_every_target_within_half_a_document(spark, medium_data)
     sizes = {source: sum(row.size for row in rows) for source, rows in by_source.items()}
     for source, target in targets_by_resharing(sizes).items():
         rows = by_source[source]
-        assert all((row.source_size, row.target) == (sizes[source], pytest.approx(target)) for row in rows)
+        assert all(row.source_size == sizes[source] for row in rows)
+        assert all(row.target == pytest.approx(target) for row in rows)
         assert all(row.taken == row.size * len(row.positions) <= 2 * row.size for row in rows)
         assert abs(sum(row.taken for row in rows) - target) <= max(row.size for row in rows) / 2
     assert not found
@@ -56,7 +57,11 @@ def test_an_excess_is_shared_again_until_none_is_left():
 
 def test_every_stretch_of_the_mix_follows_the_schedules(spark):
     schedules = {"early": Schedule((2, 0)), "late": Schedule((0, 0, 4)), None: Schedule((1,))}
-    due = {"early": lambda t: 2 * t - t * t, "late": lambda t: max(0, 2 * t - 1) ** 2, None: lambda t: t}
+    due = {
+        "early": lambda t: 2 * t - t * t,
+        "late": lambda t: max(0, 2 * t - 1) ** 2,
+        None: lambda t: t,
+    }
     rows = [(n, prose(5, n), None, list(schedules)[n % 3]) for n in range(600)]
     curriculum = Curriculum(lambda number, source: schedules[source])
     mix = tuples(mix_sources(documents(spark, rows), curriculum, "at").select("at", "source"))
@@ -84,7 +89,7 @@ def test_odd_rows_give_one_plan_at_any_width_and_the_mix_obeys_it(spark, configu
 
     mix = mix_sources(docs, EVEN)
     assert mix.columns == docs.columns
-    copies = [(doc_id, len(words_of(text))) for doc_id, text in tuples(mix.select("doc_id", "text"))]
+    copies = [(row.doc_id, len(words_of(row.text))) for row in mix.collect()]
     assert_same_rows(copies, [(row.doc_id, row.size) for row in plan for _ in row.positions])
     configure("spark.sql.shuffle.partitions", "17")
     assert_same_rows(plan_mix(documents(spark, rows[::-1], 5), EVEN), [tuple(row) for row in plan])

@@ -41,7 +41,8 @@ def plain_pieces(rows, capacity):
 
 def count_gapless_sequences(pieces, capacity):
     sequences = defaultdict(list)
-    for sequence_id, offset, length in sorted(tuples(pieces.select(["sequence_id", "offset", "length"]))):
+    places = tuples(pieces.select(["sequence_id", "offset", "length"]))
+    for sequence_id, offset, length in sorted(places):
         sequences[sequence_id].append((offset, length))
     for placed in sequences.values():
         *offsets, end = accumulate((length for _, length in placed), initial=0)
@@ -63,7 +64,7 @@ def test_odd_rows_are_all_packed_and_can_be_assembled(spark):
     rows = [*odd_rows(), *enumerate(AWKWARD), (5, "a " * 255), (6, "a " * 256)]
     pieces = pack_documents(with_clashing_columns(documents(spark, rows)), recipe.vocabulary(), 256)
     found = pieces.toArrow()
-    assert_same_rows(found.select(["doc_id", "piece", "start", "length", "ids"]), plain_pieces(rows, 256))
+    assert_same_rows(found.select(range(5)), plain_pieces(rows, 256))
     sequences = dict(tuples(assemble_sequences(pieces).select("sequence_id", "ids")))
     assert len(sequences) == count_gapless_sequences(found, 256)
     for sequence_id, offset, ids in tuples(found.select(["sequence_id", "offset", "ids"])):

@@ -67,9 +67,10 @@ def test_the_query_keeps_the_certain_spans_adds_others_and_spares_prose(spark, m
     for doc_id, text in stored(medium_data, "documents", "doc_id", "text"):
         row, certain = found.pop(doc_id), certain_spans(text)
         listed = [":".join(map(str, span)) for span in certain]
-        assert list(row[1:5]) == [sum(span[0] == kind for span in certain) for kind in PLAIN_PATTERNS]
+        kinds = [kind for kind, _, _ in certain]
+        assert all(row[f"n_{kind}"] == kinds.count(kind) for kind in PLAIN_PATTERNS)
         assert row.base_sha256 == hashlib.sha256(",".join(listed).encode()).hexdigest()
-        cards = [f"card:{match.start()}:{match.end()}" for match in re.finditer(r"\b\d{16}\b", text)]
+        cards = ["card:%d:%d" % match.span() for match in re.finditer(r"\b\d{16}\b", text)]
         assert set(listed + cards) <= set(row.spans.split(","))
         assert re.search(r"@|\d\d", text) or not row.spans
     assert not found
@@ -82,7 +83,8 @@ def test_certain_spans_are_those_of_the_plain_patterns(spark, detector):
     rows += [(-1, "a@b.c_d@e.f+g@h.i"), (-2, "1.2.3.4.5.6.7.8 999.1.1.1.1")]
     found = find_personal_data(documents(spark, rows), detector)
     for text, spans in tuples(found.select("text", "spans")):
-        assert [tuple(span.values())[:3] for span in spans if span["certain"]] == certain_spans(text)
+        certain = [tuple(span.values())[:3] for span in spans if span["certain"]]
+        assert certain == certain_spans(text)
 
 
 def test_format_and_context_decide_what_is_redacted(spark, detector):

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from fareloom.llm import quality, queries
-from tests.compare import tuples
+from tests.compare import assert_same_rows, tuples
 from tests.llm.texts import documents, odd_rows, prose, stored, with_clashing_columns
 from tests.samples import frame_of
 
@@ -13,7 +13,7 @@ from tests.samples import frame_of
 def test_the_query_is_accurate_on_held_out_labels(spark, medium_data):
     labels = dict(stored(medium_data, "labels", "doc_id", "quality"))
     rows = queries.quality_scores(spark, medium_data).collect()
-    assert sorted((row.doc_id,) for row in rows) == sorted(stored(medium_data, "documents", "doc_id"))
+    assert_same_rows([row[:1] for row in rows], stored(medium_data, "documents", "doc_id"))
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     for label in (0, 1):
@@ -28,7 +28,8 @@ def test_preferences_alone_give_a_ranking_that_a_quantile_cuts(spark):
     preferences = frame_of(spark, winner=[*range(80), None, 5], loser=[*range(20, 100), 3, 777])
     ranker = quality.fit_ranker(measured, preferences)
     scored = quality.score_quality(measured, ranker, drop_share=0.25).orderBy("doc_id").collect()
-    assert statistics.correlation(range(100), [row.score for row in scored], method="ranked") < -0.95
+    scores = [row.score for row in scored]
+    assert statistics.correlation(range(100), scores, method="ranked") < -0.95
     assert sum(row.predicted for row in scored) == pytest.approx(75, abs=1)
 
 
@@ -36,14 +37,16 @@ def test_the_fit_recovers_the_weights_behind_noisy_preferences():
     draw, weights = np.random.default_rng(0), np.array([1.5, -0.5, 0.0])
     differences = draw.normal(size=(20_000, 3))
     first_wins = differences @ weights + draw.logistic(size=20_000) > 0
-    found = quality.bradley_terry_weights(np.where(first_wins[:, None], differences, -differences), 1e-6)
+    winner_minus_loser = np.where(first_wins[:, None], differences, -differences)
+    found = quality.bradley_terry_weights(winner_minus_loser, 1e-6)
     assert found == pytest.approx(weights, abs=0.07)
 
 
 def test_odd_rows_and_odd_labels_all_get_scores(spark):
     rows = [*odd_rows(), (1, prose(50, 1)), (2, "buy " * 50)]
     measured = quality.measure_texts(with_clashing_columns(documents(spark, rows)))
-    labels = frame_of(spark, doc_id=[1, 1, 2, 9007, None, 9001, 404], quality=[1, 1, 0, 1, 0, None, 0])
+    labelled = [1, 1, 2, 9007, None, 9001, 404]
+    labels = frame_of(spark, doc_id=labelled, quality=[1, 1, 0, 1, 0, None, 0])
     ranker = quality.fit_ranker(measured, quality.preferences_from_labels(labels))
     share = quality.best_drop_share(measured, ranker, labels)
     scored = quality.score_quality(measured, ranker, share).collect()
@@ -59,5 +62,6 @@ def test_without_labels_all_documents_tie_and_pass(spark, rows):
     measured = quality.measure_texts(documents(spark, rows))
     labels = frame_of(spark, doc_id=[1], quality=[1]).limit(0)
     ranker = quality.fit_ranker(measured, quality.preferences_from_labels(labels))
-    scored = quality.score_quality(measured, ranker, quality.best_drop_share(measured, ranker, labels))
+    share = quality.best_drop_share(measured, ranker, labels)
+    scored = quality.score_quality(measured, ranker, share)
     assert tuples(scored.select("predicted")) == [(1,)] * len(rows)

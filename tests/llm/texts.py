@@ -18,11 +18,10 @@ SYLLABLES = {
 
 # Names that the operators use for their working and result columns.
 CLASHING = (
-    "doc", "key", "range", "run", "content", "split", "leads", "kept", "keep_id", "size", "ticket",
-    "turn", "position", "positions", "target", "lane", "text_hash", "class_id", "home", "bucket",
-    "score", "lang_pred", "lot", "count", "measures", "piece", "start", "length", "ids", "offset",
-    "tie", "runs", "spans", "redacted", "span", "value", "digits", "n", "s", "f", "odd.name",
-)
+    "doc key range run content split leads kept keep_id size ticket turn position positions target "
+    "lane text_hash class_id home bucket score lang_pred lot count measures piece start length ids "
+    "offset tie runs spans redacted span value digits n s f odd.name"
+).split()
 
 
 def words_of(text):
@@ -31,7 +30,8 @@ def words_of(text):
 
 def prose(n_words, seed, lang="xa"):
     draw = random.Random(f"{lang}{seed}")
-    return " ".join("".join(draw.choices(SYLLABLES[lang], k=draw.randint(1, 5))) for _ in range(n_words))
+    words = (draw.choices(SYLLABLES[lang], k=draw.randint(1, 5)) for _ in range(n_words))
+    return " ".join(map("".join, words))
 
 
 def reworded(text, n_changes, seed):
