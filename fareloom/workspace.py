@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from fareloom.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHORT_LIVED: ContextVar[list[str]] = ContextVar("short_lived")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -36,9 +41,24 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system, path = files.resolve(spark, location)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _SHORT_LIVED.get([]).append(location)
     return location
 
 
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes within the block as soon as it ends."""
+    made: list[str] = []
+    token = _SHORT_LIVED.set(made)
+    try:
+        yield
+    finally:
+        _SHORT_LIVED.reset(token)
+        for location in made:
+            file_system, path = files.resolve(spark, location)
+            file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)

@@ -7,7 +7,7 @@ import pytest
 
 from fareloom.concurrency import map_concurrently
 from fareloom.sources import files
-from fareloom.workspace import materialize, scratch_folder, shared_folder
+from fareloom.workspace import materialize, scratch_folder, shared_folder, short_lived_scratch
 
 
 def cluster_session(settings):
@@ -49,6 +49,15 @@ def test_scratch_folders_are_new_and_shared(spark):
     assert files.list_names(spark, first) == []
 
 
+def test_only_the_folders_made_within_a_block_go_with_it(spark):
+    before = scratch_folder(spark, "before")
+    with short_lived_scratch(spark):
+        within = scratch_folder(spark, "within")
+        assert files.exists(spark, within)
+    after = scratch_folder(spark, "after")
+    assert [files.exists(spark, made) for made in (before, within, after)] == [True, False, True]
+
+
 def test_materialized_rows_lie_in_files_not_on_executors(spark):
     shared_folder(spark)
     folder = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
