@@ -116,7 +116,7 @@ def format_conversations(turns: DataFrame, template: Template = INSTRUCT) -> Dat
 
 
 def read_turns(formatted: Column, template: Template = INSTRUCT) -> Column:
-    """The ``role`` and ``text`` of every turn of a formatted conversation."""
+    """The ``role`` and ``text`` of every turn of a formatted conversation, or of a part of one."""
     openings = [role.opening for role in (*template.roles.values(), template.other)]
 
     def parsed(turn: Column) -> Column:
@@ -128,7 +128,8 @@ def read_turns(formatted: Column, template: Template = INSTRUCT) -> Column:
         return found
 
     pieces = F.split(formatted, f"(?={_any_of(openings)})")
-    return F.transform(F.filter(pieces, lambda piece, number: number > 0), parsed)
+    turns = F.filter(pieces, lambda piece: piece.rlike(f"^(?:{_any_of(openings)})"))
+    return F.transform(turns, parsed)
 
 
 def text_under_loss(segments: Column) -> Column:

@@ -84,11 +84,9 @@ def drop_exact_duplicates(
 ) -> DataFrame:
     """The rows that :func:`mark_exact_duplicates` keeps, unchanged and with all their columns."""
     leaders = _sorted_runs(docs, normalise, keep).where("leads")
-    contested = F.when(F.col("split"), F.col("content")).alias("content")
-    leaders = store(leaders.select("doc", contested), "run-leaders")
     wins = _is_best(Window.partitionBy("content"), F.col("doc.doc_id"), keep)
-    winners = leaders.where("content IS NOT NULL").withColumn("wins", wins).where("wins")
-    return leaders.where("content IS NULL").select("doc.*").union(winners.select("doc.*"))
+    winners = leaders.where("split").withColumn("wins", wins).where("wins")
+    return leaders.where("NOT split").select("doc.*").union(winners.select("doc.*"))
 
 
 def _sorted_runs(docs: DataFrame, normalise: Normaliser, keep: Keep) -> DataFrame:

@@ -58,6 +58,12 @@ def test_a_hot_text_is_spread_evenly_by_one_native_shuffle(spark, configure):
     assert max(Counter(tuples(runs.select("range"))).values()) < 2 * 4000 / 8
 
 
+def test_dropping_reads_and_shuffles_the_texts_once(spark, small_data):
+    kept = drop_exact_duplicates(spark.read.parquet(f"{small_data}/documents.parquet"))
+    kept.collect()
+    assert plan_of(kept).partition("Initial Plan")[0].count("FileScan") == 1
+
+
 def test_texts_that_differ_only_at_their_far_end_both_stay(spark):
     text = prose(20_000, 1)
     assert drop_exact_duplicates(documents(spark, [(1, text + "a"), (2, text + "b")])).count() == 2
