@@ -6,6 +6,8 @@ stages but the last return the columns of the documents. Null and empty texts go
 what the others do with odd rows is said by the operators that they call.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fareloom.llm import recipe
@@ -14,8 +16,10 @@ from fareloom.llm.jaccard_join import drop_near_duplicates
 from fareloom.llm.language_id import fit_language_model, keep_identified
 from fareloom.llm.mixing import mix_sources
 from fareloom.llm.packing import pack_documents
-from fareloom.sources.tables import load
-from fareloom.workspace import store
+from fareloom.session import build_session
+from fareloom.sources import files
+from fareloom.sources.tables import load, write_table
+from fareloom.workspace import scratch_folder, short_lived_scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,9 +57,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` table of a data folder."""
-    docs = load(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the ``documents`` table of a data folder, and return the last result.
+
+    Each result is written under its stage's name in the new folder ``output``, or else in a scratch
+    folder. What a stage stores on the way is removed as soon as its result is written.
+    """
+    docs, output = load(spark, sf_dir, "documents"), output or scratch_folder(spark, "corpus")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        with short_lived_scratch(spark):
+            docs = write_table(stage(spark, docs, sf_dir), files.child(output, name), mode="error")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the result of each stage")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data, options.output)
