@@ -28,11 +28,12 @@ class Sharding:
 
     A task makes parcels for at most ``fan_out`` addresses at a time. With more shards than that, an
     address first stands for many of them, and a further shuffle tells those apart. So parcels stay
-    well filled at any size.
+    well filled at any size. Before every shuffle, ``combine`` may thin out the records at hand.
     """
 
     dtype: np.dtype
     n_shards: int
+    combine: Callable[["Sharding", np.ndarray], np.ndarray]
     fan_out: int = 4096
 
     def shard_of(self, hashes: np.ndarray) -> np.ndarray:
@@ -67,6 +68,7 @@ class Sharding:
         return shards.applyInArrow(receive, schema)
 
     def _wrap(self, records: np.ndarray, stride: int) -> dict:
+        records = self.combine(self, records)
         addresses = (records["shard"] // stride).astype(np.min_scalar_type(self.n_shards // stride))
         order = np.argsort(addresses, kind="stable")
         rows = records.view(np.uint8).reshape(-1, self.dtype.itemsize).take(order, axis=0)

@@ -11,7 +11,7 @@ Every text is cut into non-overlapping blocks of half a window, so any window co
 
 Before each shuffle a task settles the repeats within its own slice, so even the commonest passage
 sends only one record from each slice to its shard. The texts are shuffled once, by id, and all
-three steps read that shuffle. Fingerprints have more than 96 bits.
+three steps read that shuffle. Fingerprints have at least 96 bits.
 """
 
 import math
@@ -78,7 +78,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     width = shuffle_width(docs.sparkSession)
     n_bytes = originals.agg(F.sum("n_bytes")).first()[0] or 1
     n_shards = width * math.ceil(n_bytes / SHARD_TEXT_BYTES / width)
-    index, matching = Sharding(ANCHOR, n_shards), Sharding(EXTENSION, n_shards)
+    index = Sharding(ANCHOR, n_shards, _settle_hits)
+    matching = Sharding(EXTENSION, n_shards, _settle_repeats)
     anchors, extensions = partial(_anchors, index, window), partial(_extensions, matching, window)
     hits = index.map_and_reduce(texts.where("is_original"), anchors, _hits, RUNS)
     with_hits = texts.join(_by_document(hits), "doc")
@@ -103,30 +104,38 @@ def _block_words(window: int) -> int:
 
 
 def _anchors(index: Sharding, window: int, docs: pa.RecordBatch) -> np.ndarray:
-    """One record for each different run of block length, marked if it is a block anywhere here."""
+    """A probe for the run of block length at every word. The aligned ones are also the blocks."""
     words, block = Words.of(docs["text"]), _block_words(window)
     starts, _ = words.window_starts(block)
-    hashes = rolling_hashes(words.hashes(), block)[starts]
-    records = _located(index, docs, words, starts, hashes)
+    records = _located(index, docs, words, starts, rolling_hashes(words.hashes(), block)[starts])
+    records["is_block"] = records["place"].astype(np.uint32) % block == 0
+    return records
+
+
+def _equal_anchors(records: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The open records in order of hash, the runs of equal ones, and which runs hold a block."""
+    order = np.flatnonzero(~records["settled"])
+    hashes = (records["shard"].astype(np.uint64) << 32 | records["hash"])[order]
+    by_hash = np.argsort(hashes)
+    order, runs = order[by_hash], run_offsets(hashes[by_hash])
+    return order, runs, reduce_each(np.logical_or, records["is_block"].copy()[order], runs)
 
-    order = np.argsort(hashes)
-    runs = run_offsets(hashes[order])
-    sent, settled = np.zeros((2, len(records)), bool)
+
+def _settle_hits(index: Sharding, records: np.ndarray) -> np.ndarray:
+    """Anchors that are equal within a slice count as hits, and one of them goes on for all."""
+    order, runs, has_block = _equal_anchors(records)
+    sent, repeated = np.zeros((2, len(records)), bool)
     sent[order[runs[:-1]]] = True
-    settled[order] = np.repeat(np.diff(runs) > 1, np.diff(runs))
-    aligned = records["place"].astype(np.uint32) % block == 0
-    records["is_block"][order[runs[:-1]]] = reduce_each(np.logical_or, aligned[order], runs)
-    return _outgoing(index, records, sent, settled)
+    repeated[order] = np.repeat(np.diff(runs) > 1, np.diff(runs))
+    records["is_block"][order[runs[:-1][has_block]]] = True
+    return _outgoing(index, records, sent, repeated | records["settled"])
 
 
 def _hits(records: np.ndarray) -> dict:
     """The blocks of a shard that some probe finds, and the probes that find one."""
+    order, runs, has_block = _equal_anchors(records)
     found = records["settled"].copy()
-    order = np.flatnonzero(~found)
-    order = order[np.argsort(records["hash"][order])]
-    runs = run_offsets(records["hash"][order])
-    indexed = reduce_each(np.logical_or, records["is_block"][order], runs)
-    found[order] = np.repeat(indexed & (np.diff(runs) > 1), np.diff(runs))
+    found[order] = np.repeat(has_block & (np.diff(runs) > 1), np.diff(runs))
     return _as_runs(records.compress(found))
 
 
@@ -141,22 +150,27 @@ def _extensions(matching: Sharding, window: int, docs: pa.RecordBatch) -> np.nda
     hashes = words.hashes()
     records = _located(matching, docs, words, starts, rolling_hashes(hashes, window)[starts])
     records["check"] = rolling_hashes(scramble(hashes + GOLDEN), window)[starts]
-    later = _is_later(records)
-    return _outgoing(matching, records, ~later, later)
+    return records
 
 
-def _repeats(records: np.ndarray) -> dict:
-    """The windows of a shard that also start earlier."""
-    repeated = records["settled"].copy()
-    repeated[~repeated] = _is_later(records.compress(~repeated))
-    return _as_runs(records.compress(repeated))
+def _is_repeat(records: np.ndarray) -> np.ndarray:
+    """Which windows are settled as repeats, or equal an earlier one among these."""
+    repeat = np.ones(len(records), bool)
+    unsettled = np.flatnonzero(~records["settled"])
+    windows = records.take(unsettled)
+    order = np.lexsort([windows[name] for name in ("place", "doc", "hash", "check")])
+    earliest = order[run_offsets(windows["check"][order], windows["hash"][order])[:-1]]
+    repeat[unsettled[earliest]] = False
+    return repeat
 
 
-def _is_later(windows: np.ndarray) -> np.ndarray:
-    order = np.lexsort([windows[name] for name in ("place", "doc", "hash", "check")])
-    later = np.ones(len(windows), bool)
-    later[order[run_offsets(windows["check"][order], windows["hash"][order])[:-1]]] = False
-    return later
+def _settle_repeats(matching: Sharding, records: np.ndarray) -> np.ndarray:
+    repeat = _is_repeat(records)
+    return _outgoing(matching, records, ~repeat, repeat)
+
+
+def _repeats(records: np.ndarray) -> dict:
+    return _as_runs(records.compress(_is_repeat(records)))
 
 
 def _cut(window: int, docs: pa.RecordBatch) -> dict:
