@@ -106,13 +106,15 @@ def plan_mix(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
 
     The columns are ``doc_id``, its ``size`` in words, its source's ``source_size`` and ``target``,
     the words ``taken`` with repeats counted, and the ``positions`` of its copies. Documents are
-    taken whole, however long, so a source misses its target by at most half of one document.
+    taken whole, however long, so a source misses its target by at most half of one document. The
+    rows are range-sorted by their first position, and those that are not taken come last.
 
     The null source is a source like any other. Texts that are null or have no words are never
     taken. Ids may be null or repeated; every row counts. An empty table gives no rows. The result
     depends on the rows and the seed only, not on their order or partitioning.
     """
-    return _with_positions(_sized(docs, curriculum), curriculum).selectExpr(
+    plan = _with_positions(_sized(docs, curriculum), curriculum)
+    return plan.orderBy(F.get("positions", 0).asc_nulls_last(), "ticket").selectExpr(
         "doc_id", "size", "source_size", "target", "size * n_copies AS taken", "positions"
     )
 
