@@ -8,6 +8,7 @@ usually takes two or three passes. Until then its next line is the best one for
 also keep to one side of all earlier lines, so no line is ever proposed twice.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import reduce
 
@@ -24,6 +25,8 @@ from fareloom.operators.lookup import broadcast_if_small
 from fareloom.operators.metrics import LABEL, PREDICTION
 from fareloom.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 # A fit is accepted once its error is proven to be this close to the least possible.
 RELATIVE_GAP = 2e-4
 ABSOLUTE_GAP = 2e-7
@@ -72,6 +75,8 @@ def fit_tariffs(trips: DataFrame) -> DataFrame:
     points = materialize(
         trips.groupBy(SOURCE_FILE, DISTANCE, FARE).count().toDF(SOURCE_FILE, "x", "y", "weight")
     ).withColumn("finite", all_finite("x", "y"))
+    if n_unusable := points.where("NOT finite").agg(F.sum("weight")).first()[0]:
+        log.warning("%d trips with an infinite fare or distance get no weight", n_unusable)
     fits = points.groupBy(SOURCE_FILE).agg(
         F.expr("sum(weight) AS n_trips"),
         F.expr("min(x) FILTER (WHERE finite) AS shortest"),

@@ -98,13 +98,14 @@ def test_bins_are_even_and_a_common_value_has_its_own(spark):
     assert bin_edges(rows, rows.columns, 4) == expected
 
 
-def test_extreme_and_unseen_values_get_finite_predictions(spark):
+def test_extreme_and_unseen_values_get_finite_predictions(spark, caplog):
     first, second, third = plain_trips(3)
     train = [first, second | {"trip_distance": math.inf}, third | {"fare_amount": math.inf}]
     model = fit_regressor(as_frame(spark, train), Trees(n_trees=2, depth=2)).model
     unseen = first | {"pulocationid": -5, "trip_distance": 1e300}
     found = tuples(predictions(model, as_frame(spark, [*train, unseen])))
     assert [math.isfinite(prediction) for _, prediction in found] == [True] * 4
+    assert "1 trips with an infinite fare_amount" in caplog.text
 
 
 def test_no_trips_give_no_model(spark):
