@@ -6,12 +6,13 @@
    of reaching the threshold falls below the tolerance (Satuluri and Parthasarathy, 2012).
 4. The survivors' texts are fetched, and their similarity is computed exactly.
 
-Pairs exist only inside tasks. A bucket is cut into blocks of bounded size, a *tile* is one or two
-such blocks, and a tile returns only a link count and a root for each member. Near copies share most
-of their bands, so each set also has a *home*, the smallest id that it meets in any bucket. Sets with
-one home are compared once, in a bucket of their own, and a band's bucket is looked at only if it
-mixes homes. No bucket is capped: counting the links among m different near copies takes about
-m * m / 2 comparisons, spread over as many tiles as it needs.
+No bucket is capped, and pairs exist only inside the tasks of :mod:`.tiles`, which return a link
+count and a root for each member. Two things keep large groups of near copies affordable:
+
+- Near copies share most of their bands. So each set has a *home*, the smallest id that it meets in
+  any bucket. Sets with one home are compared once, in a bucket of their own, and not in the bands.
+- Where a home is too crowded for one block, its sets are first verified against its most central
+  one. Those near enough form a *core*, whose links the triangle inequality proves without any pair.
 """
 
 from collections.abc import Iterator
@@ -29,33 +30,26 @@ from fareloom.llm.batches import (
     binary_rows,
     map_batches,
     map_texts,
-    offsets_of,
-    owners,
-    ranges,
-    reduce_each,
     run_offsets,
-    stretches,
     text_slices,
 )
 from fareloom.llm.components import connected_components, smallest_linked
 from fareloom.llm.frames import broadcast_if_few, ids_and_texts
 from fareloom.llm.minhash import N_HASHES, VALUE, Similarity
+from fareloom.llm.tiles import SEAT, TILE, Pairing, assign_seats, gather_tiles, pairings
 from fareloom.workspace import store
 
 # A block has about this many shingles, and at most about 512 sets.
 BLOCK_SHINGLES = 1 << 20
 LEAST_WEIGHT = BLOCK_SHINGLES // 512
-PAIRS_AT_ONCE = 1 << 18
 
 # The low byte of a bucket is its band.
 HOME_BAND = 255
+
 SET = ("doc_id", "text_hash")
-TILE = ("bucket", "low_block", "high_block")
-SEATS = (
-    "bucket long, low_block long, high_block long, side boolean, "
-    "doc_id long, text_hash long, home long, n_copies long, signature binary"
-)
 SKETCHES = "doc_id long, text_hash long, set_digest binary, n_shingles long, signature binary"
+MEMBER = "doc_id long, text_hash long, home long, n_copies long"
+SURVIVORS = f"{SEAT}, {MEMBER}, signature binary"
 LINKS = "doc_id long, text_hash long, n_linked long, root long"
 
 
@@ -71,15 +65,33 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     id can join their classes. A row without an id has no class and no links. An empty table gives
     no rows.
     """
+    # Two sets within half the allowed distance of a third are within that distance of each other.
+    return _join(docs, similarity, core_similarity=(1 + similarity.threshold) / 2)
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Keep the document with the smallest id of each class, with all its columns.
+
+    Rows without an id stay, and rows that share an id stay or go together.
+    """
+    # As no links are counted here, a core may hold all that are linked to its centre.
+    joined = _join(docs, similarity, core_similarity=similarity.threshold)
+    classes = joined.groupBy("doc_id").agg(F.max("class_id").alias("kept"))
+    dropped = store(classes.where("doc_id != kept").select("doc_id"), "near-duplicates")
+    return docs.join(broadcast_if_few(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
+
+
+def _join(docs: DataFrame, similarity: Similarity, core_similarity: float) -> DataFrame:
     texts = ids_and_texts(docs).withColumn("text_hash", F.xxhash64("text"))
     sketches = store(map_texts(texts, partial(_sketch, similarity), SKETCHES), "sketches")
     sets = store(_distinct_sets(sketches), "shingle-sets")
+    colliding = store(_colliding(sets, similarity), "colliding-sets")
+    core = _cores(colliding, texts, similarity.n_words, core_similarity)
 
-    candidates = _tiles(_seats(store(_colliding(sets, similarity), "colliding-sets")))
-    survivors = store(map_batches(candidates, partial(_survivors, similarity), SEATS), "survivors")
-    wanted = texts.join(broadcast_if_few(survivors.select("doc_id")), "doc_id", "left_semi")
-    with_texts = _tiles(survivors.join(wanted, list(SET)))
-    links = store(map_batches(with_texts, partial(_verify, similarity), LINKS), "links")
+    candidates = gather_tiles(_seats(colliding, core))
+    survivors = map_batches(candidates, partial(_survivors, similarity), SURVIVORS)
+    plausible = gather_tiles(_with_texts(store(survivors, "survivors"), texts))
+    links = store(map_batches(plausible, partial(_verify, similarity), LINKS).union(core), "links")
 
     classes = connected_components(links, "doc_id", "root").toDF("doc_id", "class_id")
     by_set = (
@@ -96,14 +108,10 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep the document with the smallest id of each class, with all its columns.
-
-    Rows without an id stay, and rows that share an id stay or go together.
-    """
-    classes = jaccard_join(docs, similarity).groupBy("doc_id").agg(F.max("class_id").alias("kept"))
-    dropped = store(classes.where("doc_id != kept").select("doc_id"), "near-duplicates")
-    return docs.join(broadcast_if_few(dropped), docs["doc_id"] == dropped["doc_id"], "left_anti")
+def _with_texts(stored: DataFrame, texts: DataFrame) -> DataFrame:
+    """Add each set's text, once even if its row is repeated."""
+    wanted = texts.join(broadcast_if_few(stored.select("doc_id")), "doc_id", "left_semi")
+    return stored.join(wanted.dropDuplicates(SET), list(SET))
 
 
 def _sketch(similarity: Similarity, docs: pa.RecordBatch) -> dict:
@@ -119,7 +127,8 @@ def _sketch(similarity: Similarity, docs: pa.RecordBatch) -> dict:
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One row for each shingle set: the first that has it, with the number that do."""
-    first = F.min(F.struct(*SET, "n_shingles", "signature")).alias("first")
+    weight = F.greatest("n_shingles", F.lit(LEAST_WEIGHT)).alias("weight")
+    first = F.min(F.struct(*SET, weight, "signature")).alias("first")
     sets = sketches.where("doc_id IS NOT NULL").groupBy("set_digest")
     counted = sets.agg(first, F.count("*").alias("n_copies"))
     return counted.select("set_digest", "first.*", "n_copies")
@@ -136,51 +145,72 @@ def _band_buckets(similarity: Similarity) -> Column:
 
 
 def _colliding(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The sets that meet another, with their ``home`` and the ``buckets`` in which they do."""
+    """The sets that meet another: in which ``buckets``, how many, and their ``home``."""
     entries = sets.select("doc_id", F.explode(_band_buckets(similarity)).alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     # Stored, so that adaptive execution may split a crowded bucket in the join.
-    shared = store(sizes.where("n > 1").drop("n"), "shared-buckets")
-    met = entries.join(shared, "bucket").groupBy("doc_id")
-    homes = met.agg(F.min("first").alias("home"), F.collect_list("bucket").alias("buckets"))
+    met = entries.join(store(sizes.where("n > 1"), "shared-buckets"), "bucket")
+    homes = met.groupBy("doc_id").agg(
+        F.min("first").alias("home"),
+        F.sum("n").alias("n_met"),
+        F.collect_list("bucket").alias("buckets"),
+    )
     own = F.array_intersect("buckets", _band_buckets(similarity))
     buckets = F.array_append(own, F.expr(_bucket("home", HOME_BAND)))
     return sets.drop("set_digest").join(homes, "doc_id").withColumn("buckets", buckets)
 
 
-def _seats(colliding: DataFrame) -> DataFrame:
-    """A row for each set in each tile. ``side`` is true in the higher of two different blocks."""
-    members = colliding.select(*SET, "home", "n_shingles", F.explode("buckets").alias("bucket"))
-    is_home = F.col("bucket").bitwiseAND(0xFF) == HOME_BAND
-    shapes = members.groupBy("bucket").agg(
-        F.ceil(F.sum(F.greatest("n_shingles", F.lit(LEAST_WEIGHT))) / BLOCK_SHINGLES).alias("n"),
-        ((F.min("home") < F.max("home")) | is_home & (F.count("*") > 1)).alias("has_pairs"),
+def _cores(colliding: DataFrame, texts: DataFrame, n_words: int, least: float) -> DataFrame:
+    """The links within the core of each crowded home, whose centre is the set that meets most."""
+    homes = colliding.groupBy("home").agg(
+        F.sum("weight").alias("weight"), F.max(F.struct("n_met", *SET)).alias("centre")
     )
-    shapes = store(shapes.where("has_pairs").drop("has_pairs"), "bucket-blocks")
-    seats = (
-        members.join(shapes, "bucket")
-        .selectExpr("*", "pmod(text_hash, n) AS own", "explode(sequence(0, n - 1)) AS other")
-        .selectExpr(
-            "bucket",
-            "least(own, other) AS low_block",
-            "greatest(own, other) AS high_block",
-            "own > other AS side",
-            *SET,
-        )
+    crowded = store(homes.where(f"weight > {BLOCK_SHINGLES}").select("home", "centre.*"), "homes")
+    if crowded.isEmpty():
+        return colliding.selectExpr(*SET, "0L AS n_linked", "home AS root").limit(0)
+
+    centres = store(_with_texts(crowded, texts).selectExpr("home", "text AS centre"), "centres")
+    crowds = colliding.join(crowded, "home", "left_semi").select(*SET, "home", "n_copies")
+    members = _with_texts(store(crowds, "crowds"), texts).join(centres, "home")
+    core = store(map_texts(members, partial(_near_centre, n_words, least), MEMBER), "cores")
+    totals = core.groupBy("home").agg(F.sum("n_copies").alias("n"), F.min("doc_id").alias("root"))
+    counted = core.join(store(totals, "core-sizes"), "home")
+    return store(counted.selectExpr(*SET, "n - n_copies AS n_linked", "root"), "core-links")
+
+
+def _near_centre(n_words: int, least: float, members: pa.RecordBatch) -> dict:
+    centres = members["centre"].dictionary_encode()
+    sets = minhash.shingle_sets(pa.concat_arrays([members["text"], centres.dictionary]), n_words)
+    own, centre = np.arange(len(members)), len(members) + centres.indices.to_numpy()
+    near = members.filter(minhash.jaccard(sets, own, centre) >= least)
+    return {name: near[name] for name in (*SET, "home", "n_copies")}
+
+
+def _seats(colliding: DataFrame, core: DataFrame) -> DataFrame:
+    """No pairs are needed within a core, nor within a home in the bucket of a band."""
+    members = (
+        colliding.join(core.select(*SET, "root"), list(SET), "left")
+        .select(*SET, "weight", "home", "root", F.explode("buckets").alias("bucket"))
+        .selectExpr("*", f"if(bucket & 255 = {HOME_BAND}, root, home) AS party")
     )
+    seats = assign_seats(members, SET, BLOCK_SHINGLES)
     return seats.join(colliding.select(*SET, "home", "n_copies", "signature"), list(SET))
 
 
-def _tiles(seats: DataFrame) -> DataFrame:
-    """One row per tile, with its ``members`` ordered by side."""
-    others = [name for name in seats.columns if name not in (*TILE, "side", *SET)]
-    members = F.sort_array(F.collect_list(F.struct("side", *SET, *others)))
-    return seats.groupBy(*TILE).agg(members.alias("members"))
+def _plausible(similarity: Similarity, batches: Batches) -> Iterator[Pairing]:
+    """The pairs that are due in their tile and that pruning leaves."""
+    for pairs in pairings(batches):
+        home = pairs.members["home"].to_numpy()
+        band = (pairs.tiles["bucket"].to_numpy() & 255)[pairs.tile[pairs.left]]
+        is_due = (home[pairs.left] == home[pairs.right]) == (band == HOME_BAND)
+        due, band = pairs.only(is_due), np.where(band == HOME_BAND, 0, band)[is_due]
+        values = np.frombuffer(b"".join(due.members["signature"].to_pylist()), (VALUE, N_HASHES))
+        yield due.only(minhash.prune(values, due.left, due.right, band, similarity))
 
 
 def _survivors(similarity: Similarity, batches: Batches) -> Batches:
     """The seats of the members that have a plausible partner in their tile."""
-    for tiles, members, tile, left, right in _plausible_pairs(similarity, batches):
+    for tiles, members, tile, left, right in _plausible(similarity, batches):
         paired = np.flatnonzero(np.bincount(np.append(left, right)))
         columns = [*tiles.select(TILE).take(tile[paired]).columns, *members.take(paired).columns]
         yield pa.record_batch(columns, names=[*TILE, *members.schema.names])
@@ -188,7 +218,7 @@ def _survivors(similarity: Similarity, batches: Batches) -> Batches:
 
 def _verify(similarity: Similarity, batches: Batches) -> Batches:
     """For each linked member of a tile: the rows it is linked to there, and their smallest id."""
-    for _, members, tile, left, right in _plausible_pairs(similarity, batches):
+    for _, members, tile, left, right in _plausible(similarity, batches):
         linked = np.zeros(len(left), bool)
         member_offsets, pair_offsets = run_offsets(tile), run_offsets(tile[left])
         for start, stop in zip(pair_offsets[:-1], pair_offsets[1:]):
@@ -206,32 +236,3 @@ def _verify(similarity: Similarity, batches: Batches) -> Batches:
         root = smallest_linked(members["doc_id"].to_numpy(), left, right)
         links = {name: members[name] for name in SET} | {"n_linked": n_linked, "root": root}
         yield pa.record_batch(links).filter(n_linked > 0)
-
-
-def _plausible_pairs(similarity: Similarity, batches: Batches) -> Iterator[tuple]:
-    """Some tiles, their members, each member's tile, and the pairs of members left by pruning."""
-    for batch in batches:
-        sizes = batch["members"].value_lengths().to_numpy().astype(np.int64)
-        for start, stop in stretches(sizes**2, PAIRS_AT_ONCE):
-            tiles, offsets = batch.slice(start, stop - start), offsets_of(sizes[start:stop])
-            members = pa.RecordBatch.from_struct_array(tiles["members"].flatten())
-            tile, home = owners(offsets), members["home"].to_numpy()
-            left, right = _pairs(tiles, members, offsets)
-            band = (tiles["bucket"].to_numpy() & 0xFF)[tile[left]]
-            due = (home[left] == home[right]) == (band == HOME_BAND)
-            left, right, band = left[due], right[due], band[due] % HOME_BAND
-            values = np.frombuffer(b"".join(members["signature"].to_pylist()), VALUE)
-            kept = minhash.prune(values.reshape(-1, N_HASHES), left, right, band, similarity)
-            yield tiles, members, tile, left[kept], right[kept]
-
-
-def _pairs(
-    tiles: pa.RecordBatch, members: pa.RecordBatch, offsets: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Within one block a member meets those after it; otherwise the low side meets the high."""
-    tile, member = owners(offsets), np.arange(len(members))
-    high = members["side"].to_numpy(zero_copy_only=False)
-    one_block = (tiles["low_block"].to_numpy() == tiles["high_block"].to_numpy())[tile]
-    end, n_high = offsets[1:][tile], reduce_each(np.add, high.astype(np.int64), offsets)[tile]
-    n_partners = np.where(one_block, end - member - 1, np.where(high, 0, n_high))
-    return np.repeat(member, n_partners), ranges(end - n_partners, n_partners)

@@ -9,6 +9,7 @@ from fareloom.llm import jaccard_join as join
 from fareloom.llm import minhash, queries
 from fareloom.llm.components import connected_components, smallest_linked
 from fareloom.llm.minhash import Similarity
+from fareloom.llm.tiles import assign_seats, gather_tiles
 from tests.compare import assert_same_rows, tuples
 from tests.llm.texts import (
     documents,
@@ -53,6 +54,7 @@ def test_the_query_finds_every_link_and_no_other(spark, medium_data):
 def test_a_crowd_in_many_tiles_a_chain_a_tie_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr(join, "LEAST_WEIGHT", join.BLOCK_SHINGLES // 30)
     crowd = [(n, reworded(prose(120, "crowd"), n % 4, n)) for n in range(150)]
+    crowd += crowd[1:4]
     chain = [(300 - n, " ".join(words_of(prose(300, "chain"))[8 * n :][:100])) for n in range(12)]
     sharing = [(400 + n, f"{prose(60, 'passage')} {prose(25, n)}") for n in range(80)]
     # The first has 100 shingles, of which the second has 80 and the third 79.
@@ -62,6 +64,15 @@ def test_a_crowd_in_many_tiles_a_chain_a_tie_and_odd_rows(spark, monkeypatch):
     found = tuples(join.jaccard_join(with_clashing_columns(documents(spark, rows))))
     assert {(500, 500, 1), (501, 500, 1), (502, 502, 0), (300, 289, 1)} <= set(found)
     assert_same_rows(found, brute_force(rows))
+    kept = join.drop_near_duplicates(documents(spark, rows)).select("doc_id")
+    assert_same_rows(kept, [(doc_id,) for doc_id, class_id, _ in found if doc_id == class_id])
+
+
+def test_a_huge_party_with_a_few_strangers_takes_about_one_seat_each(spark):
+    members = spark.range(5000).selectExpr("id", "7L AS bucket", "1 AS weight")
+    seats = assign_seats(members.selectExpr("*", "if(id < 3, NULL, 1) AS party"), ["id"], 100)
+    assert seats.count() == 4997 + 3 * 51
+    assert max(len(row.members) for row in gather_tiles(seats).collect()) < 150
 
 
 def test_one_document_of_each_class_stays_with_its_columns(spark):
