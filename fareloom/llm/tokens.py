@@ -1,5 +1,7 @@
 """Turn texts into token ids with a ready-made vocabulary."""
 
+import os
+import string
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
@@ -10,19 +12,22 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fareloom.llm.batches import offsets_of, ranges, stretches
+from fareloom.llm.batches import binary_rows, offsets_of, ranges, raw_bytes, stretches
 from fareloom.llm.words import Words
 
-CALL_BYTES = 1 << 16
+CALL_BYTES = 1 << 12
 MAX_REMEMBERED_BYTES = 64 << 20
 
+IdsAndOffsets = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A ``tokenizers`` definition, and the id that ends a document.
 
-    Set ``by_word`` if the tokenizer drops white space and never joins words across it. Each
-    distinct word is then encoded only once, which gives the same ids several times faster.
+    Set ``by_word`` if the tokenizer ignores case, drops white space, and never joins letters with
+    the punctuation after them. Each distinct word is then encoded only once, which gives the same
+    ids several times faster.
     """
 
     definition: str
@@ -39,19 +44,21 @@ class Encoder:
     """Encodes slices of texts, and remembers a bounded number of the words that it has met."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
+        # A task owns one core, on which the tokenizer's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._vocabulary = vocabulary
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> IdsAndOffsets:
         """The ids of all texts end to end, each followed by the end id, and their offsets."""
         ids, offsets = self._by_word(texts) if self._vocabulary.by_word else self._whole(texts)
         ended = np.insert(ids, offsets[1:], self._vocabulary.end_id)
         return ended, offsets + np.arange(len(offsets))
 
-    def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _whole(self, texts: pa.Array) -> IdsAndOffsets:
         ids, sizes = [np.empty(0, "<u4")], []
         for start, stop in stretches(pc.binary_length(texts).to_numpy(), CALL_BYTES):
             strings = texts[start:stop].to_pylist()
@@ -61,13 +68,14 @@ class Encoder:
             sizes.extend(map(len, lists))
         return np.concatenate(ids), offsets_of(sizes)
 
-    def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _by_word(self, texts: pa.Array) -> IdsAndOffsets:
         words = Words.of(texts)
         coded = words.strings().dictionary_encode()
-        places = self._remember(coded.dictionary)
-        starts, codes = self._offsets[places], coded.indices.to_numpy()
-        sizes = (self._offsets[places + 1] - starts)[codes]
-        return self._ids[ranges(starts[codes], sizes)], offsets_of(sizes)[words.offsets]
+        parts = _stems_and_endings(coded.dictionary).dictionary_encode()
+        places = self._remember(parts.dictionary)[parts.indices.to_numpy()]
+        ids, offsets = _gather(self._ids, self._offsets, places.reshape(2, -1).T.ravel())
+        ids, offsets = _gather(ids, offsets[::2], coded.indices.to_numpy())
+        return ids, offsets[words.offsets]
 
     def _remember(self, distinct: pa.Array) -> np.ndarray:
         """Encode those of the words that are new, and give the places of all in memory."""
@@ -96,3 +104,21 @@ class Encoder:
 def encoder_for(vocabulary: Vocabulary) -> Encoder:
     """One encoder per Python worker, which lasts from task to task."""
     return Encoder(vocabulary)
+
+
+def _stems_and_endings(words: pa.Array) -> pa.Array:
+    """The lower-cased letters of all words, then the marks after them. Other words stay whole."""
+    stems = pc.ascii_rtrim(words, string.punctuation)
+    # Some other last letters, such as a dotted capital I, turn into a letter and a mark.
+    is_plain = pc.match_substring_regex(stems, r"^\pL*[\p{Ll}A-Z]$")
+    data, offsets = raw_bytes(words)
+    cuts = offsets[:-1] + pc.binary_length(pc.if_else(is_plain, stems, words)).to_numpy()
+    endings = binary_rows(data[ranges(cuts, offsets[1:] - cuts)], offsets_of(offsets[1:] - cuts))
+    stems = pc.if_else(is_plain, pc.ascii_lower(stems), words)
+    return pa.concat_arrays([stems, endings.cast(stems.type)])
+
+
+def _gather(ids: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> IdsAndOffsets:
+    """The chosen stretches of ``ids`` end to end, and their new offsets."""
+    sizes = np.diff(offsets)[rows]
+    return ids[ranges(offsets[rows], sizes)], offsets_of(sizes)

@@ -1,5 +1,7 @@
 import math
 import os
+import random
+import string
 import zlib
 from collections import defaultdict
 from itertools import accumulate
@@ -107,3 +109,12 @@ def test_the_encoder_gives_the_tokenizers_ids_whatever_it_remembers(monkeypatch,
         ids, offsets = encoder.encode(pa.array(texts))
         found += [part.tolist() for part in np.split(ids, offsets[1:-1])]
     assert found == plain_ids(vocabulary, [text for texts in slices for text in texts])
+
+
+def test_case_and_punctuation_never_change_the_ids_of_remembered_words():
+    draw, vocabulary = random.Random(0), recipe.vocabulary()
+    pieces = [*"aBsTÉßİΣK7한ᄒ ᅡ  \n\u0301\u0338", *string.punctuation, "'ll", "<|endoftext|>", "Re"]
+    pieces += ["<|ENDOFTEXT|>", *"abcdef" * 5, *" " * 10]
+    texts = ["".join(draw.choices(pieces, k=30)) for _ in range(3000)]
+    ids, _ = Encoder(vocabulary).encode(pa.array(texts))
+    assert ids.tolist() == [one for own in plain_ids(vocabulary, texts) for one in own]
