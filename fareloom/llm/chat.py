@@ -6,7 +6,8 @@ valid if the machine ends in an accepting state. Markers that occur inside a tex
 text can forge a turn, and :func:`read_turns` gives back exactly what went in.
 
 A long conversation is cut into parts by turn number. Each part is run from every state at once, and
-only those small tables of end states are chained, so no task needs a whole conversation.
+only those small tables of end states are chained, so no task needs a whole conversation, and the
+texts are shuffled once.
 """
 
 from collections.abc import Mapping
@@ -82,7 +83,7 @@ INSTRUCT = Template(
 
 
 def format_parts(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
-    """Give each ``part`` of each ``conv_id`` its ``segments``, of ``text`` and ``loss``.
+    """Give each ``part`` of the ``n_parts`` of a ``conv_id`` its ``segments`` of text and loss.
 
     ``valid`` tells whether the whole conversation keeps the template's order; those that do not are
     formatted all the same. The input has ``conv_id``, ``turn``, ``role`` and ``text``.
@@ -92,17 +93,18 @@ def format_parts(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     ``conv_id`` form one conversation. An empty table gives no rows.
     """
     role = F.coalesce("role", F.lit("")).alias("role")
-    turn = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role, whole_text().alias("text"))
-    parts = turns.groupBy("conv_id", F.expr(f"turn DIV {TURNS_PER_PART}").alias("part")).agg(
-        F.sort_array(F.collect_list(turn)).alias("turns")
-    )
-    verdicts = _verdicts(parts, template)
+    place = F.struct("conv_id", F.expr(f"turn DIV {TURNS_PER_PART}").alias("part")).alias("place")
+    order = F.isnull("turn").alias("unnumbered"), "turn", "role"
+    parts = turns.select(place, "turn", role, whole_text().alias("text")).groupBy("place")
+
+    def gathered(*fields: Column | str) -> DataFrame:
+        return parts.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("turns"))
+
     segments = F.flatten(F.transform("turns", lambda one: _segments(one, template)))
     begun = F.array_prepend(segments, _segment(F.lit(template.beginning), False))
-    is_first = F.col("part").eqNullSafe(F.col("first_part"))
-    return parts.join(verdicts, F.col("conv_id").eqNullSafe(F.col("judged_id"))).select(
-        "conv_id", "part", "valid", F.when(is_first, begun).otherwise(segments).alias("segments")
-    )
+    segments = F.when(F.col("number") == 0, begun).otherwise(segments).alias("segments")
+    judged = gathered(*order, "text").join(_verdicts(gathered(*order), template), "place")
+    return judged.select("place.*", "n_parts", "valid", segments)
 
 
 def format_conversations(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
@@ -110,8 +112,10 @@ def format_conversations(turns: DataFrame, template: Template = INSTRUCT) -> Dat
 
     Use :func:`format_parts` where a conversation may be too long for one row.
     """
-    conversations = format_parts(turns, template).groupBy("conv_id", "valid")
-    whole = conversations.agg(F.flatten(_by_part("segments")["segments"]).alias("segments"))
+    parts = format_parts(turns, template)
+    joined = F.flatten(_by_part("segments")["segments"]).alias("segments")
+    long = parts.where("n_parts > 1").groupBy("conv_id", "valid").agg(joined)
+    whole = parts.where("n_parts = 1").select(long.columns).union(long)
     return whole.withColumn("text", F.array_join("segments.text", ""))
 
 
@@ -150,7 +154,7 @@ def unescape(text: Column) -> Column:
 
 
 def _verdicts(parts: DataFrame, template: Template) -> DataFrame:
-    """Each conversation's first part, and whether the machine accepts the whole."""
+    """Each part's number in its conversation, and whether the machine accepts the whole."""
 
     def step(state: Column, role: Column) -> Column:
         following = F.lit(REJECTED)
@@ -164,11 +168,14 @@ def _verdicts(parts: DataFrame, template: Template) -> DataFrame:
 
     states = F.lit(list(template.transitions))
     ends = F.transform(states, lambda state: F.aggregate("turns.role", state, step))
-    chains = parts.withColumn("ends", F.map_from_arrays(states, ends)).groupBy("conv_id")
-    return chains.agg(_by_part("ends").alias("chain")).select(
-        F.col("conv_id").alias("judged_id"),
-        F.col("chain")[0]["part"].alias("first_part"),
-        F.aggregate("chain", F.lit(START), cross).isin(*template.accepting).alias("valid"),
+    tables = parts.select("place.*", F.map_from_arrays(states, ends).alias("ends"))
+    valid = F.aggregate("chain", F.lit(START), cross).isin(*template.accepting)
+    return (
+        tables.groupBy("conv_id")
+        .agg(_by_part("ends").alias("chain"))
+        .withColumns({"valid": valid, "n_parts": F.size("chain")})
+        .selectExpr("conv_id", "valid", "n_parts", "posexplode(chain.part) AS (number, part)")
+        .selectExpr("struct(conv_id, part) AS place", "number", "n_parts", "valid")
     )
 
 
