@@ -1,8 +1,9 @@
 """A Spark session with the settings that suit these jobs."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
@@ -33,3 +34,17 @@ def build_session(
 def shuffle_width(spark: SparkSession) -> int:
     """The number of partitions that the deployment wants a large shuffle to have."""
     return int(spark.conf.get(SHUFFLE_WIDTH))
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str | int]) -> DataFrame:
+    """The same table or stream in a copy of its session with other settings."""
+    spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for name, value in (spark.conf.getAll | dict(settings)).items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    # Dropping a view uncaches its plan, which must therefore not be the caller's own.
+    rows.where("true").createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -1,6 +1,5 @@
 """Parquet sinks that count every row once, across stops and restarts."""
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from fareloom.functions.columns import all_of
-from fareloom.session import SHUFFLE_WIDTH, shuffle_width
+from fareloom.session import SHUFFLE_WIDTH, shuffle_width, with_settings
 from fareloom.sources import files
 from fareloom.sources.tables import read_table, replace_partitions, write_table
 
@@ -101,7 +100,8 @@ def upsert_groups(
     def write(changes: DataFrame, batch_id: int) -> None:
         upsert_batch(changes, batch_id, keys, output)
 
-    writer = _in_narrow_session(dated, max_state_stores).writeStream
+    width = min(shuffle_width(groups.sparkSession), max_state_stores)
+    writer = with_settings(dated, {SHUFFLE_WIDTH: width}).writeStream
     return _start(groups, writer.outputMode("update").foreachBatch(write), output)
 
 
@@ -139,17 +139,3 @@ def _start(result: DataFrame, writer: DataStreamWriter, output: Output) -> LiveT
     trigger = {"processingTime": output.every} if output.every else {"availableNow": True}
     query = writer.option("checkpointLocation", output.checkpoint).trigger(**trigger).start()
     return LiveTable(spark, query, output.table, result.schema)
-
-
-def _in_narrow_session(stream: DataFrame, max_width: int) -> DataFrame:
-    """The same stream in a copy of its session whose shuffles have at most ``max_width`` parts."""
-    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
-    own = spark.newSession()
-    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(name, value)
-    own.conf.set(SHUFFLE_WIDTH, min(shuffle_width(spark), max_width))
-    stream.createGlobalTempView(view)
-    try:
-        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        spark.catalog.dropGlobalTempView(view)
