@@ -54,6 +54,26 @@ def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTE
         sizes = np.maximum(pc.binary_length(batch["text"]).to_numpy(), ROW_BYTES)
         for start, stop in stretches(sizes, slice_bytes):
             yield batch.slice(start, stop - start)
+        del batch
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. A Python worker outlives its task, and would keep its peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def shrink_heaps(spark: SparkSession) -> None:
+    """Ask the executors' JVMs to hand back heap, before a step that needs memory in Python.
+
+    Both share the executor's limit, and a heap that earlier sorts have grown stays at its full size
+    until it is collected in full.
+    """
+    context = spark.sparkContext
+    if context.master.partition("[")[0] != "local":
+        slots = spark.range(context.defaultParallelism, numPartitions=context.defaultParallelism)
+        slots.selectExpr("try_reflect('java.lang.System', 'gc')").collect()
 
 
 def stretches(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

@@ -11,6 +11,7 @@ to spare are pooled across tasks and packed once more.
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,13 +19,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.batches import Batches, binary_rows, map_batches, ranges, text_slices
+from fareloom.llm.batches import (
+    Batches,
+    binary_rows,
+    map_batches,
+    ranges,
+    shrink_heaps,
+    text_slices,
+)
 from fareloom.llm.frames import ids_and_texts
-from fareloom.llm.tokens import Vocabulary, encoder_for
+from fareloom.llm.tokens import Encoder, Vocabulary, borrowed_encoder
+from fareloom.session import with_settings
 from fareloom.workspace import store
 
 POOL_TOKENS = 1 << 22
 TOKENISED_BYTES = 4 << 20
+# A worker also holds the tokenizer and a pool, so it gets its texts in small batches.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "3840k"}
 # A sequence with more than this share unused is worth packing again.
 LOOSE_SHARE = 0.005
 
@@ -50,10 +61,13 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, capacity: int = 4096
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def tokenise_and_pack(batches: Batches) -> Batches:
-        slices = text_slices(batches, TOKENISED_BYTES)
-        return _pack_pools((_pieces(part, shared.value, capacity) for part in slices), capacity, 0)
+        with borrowed_encoder(shared.value) as encoder:
+            cut = partial(_pieces, encoder=encoder, capacity=capacity)
+            yield from _pack_pools(map(cut, text_slices(batches, TOKENISED_BYTES)), capacity, 0)
 
-    packed = store(map_batches(ids_and_texts(docs), tokenise_and_pack, PIECES), "packed-pieces")
+    shrink_heaps(docs.sparkSession)
+    texts = with_settings(ids_and_texts(docs), SMALL_BATCHES)
+    packed = store(map_batches(texts, tokenise_and_pack, PIECES), "packed-pieces")
     is_loose = F.col("sequence_length") < math.ceil(capacity * (1 - LOOSE_SHARE))
     loose = packed.where(is_loose)
     n_pools = (loose.agg(F.sum("length")).first()[0] or 0) // POOL_TOKENS + 1
@@ -143,8 +157,8 @@ def _highest_bit(bits: int, limit: int) -> int:
     return max((bits & (2 << limit) - 1).bit_length() - 1, 0)
 
 
-def _pieces(docs: pa.RecordBatch, vocabulary: Vocabulary, capacity: int) -> pa.RecordBatch:
-    ids, offsets = encoder_for(vocabulary).encode(docs["text"])
+def _pieces(docs: pa.RecordBatch, encoder: Encoder, capacity: int) -> pa.RecordBatch:
+    ids, offsets = encoder.encode(docs["text"])
     n_pieces = -(-np.diff(offsets) // capacity)
     doc = np.repeat(np.arange(len(docs)), n_pieces)
     piece = ranges(np.zeros_like(n_pieces), n_pieces)
@@ -175,6 +189,7 @@ def _pack_pools(pieces: Batches, capacity: int, attempt: int) -> Batches:
         for name, column in zip(("sequence_id", "offset", "sequence_length"), places):
             pool = pool.append_column(name, pa.array(column))
         yield from pool.to_batches()
+        del pool
 
 
 def _pools(pieces: Batches) -> Iterator[pa.Table]:

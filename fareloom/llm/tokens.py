@@ -2,8 +2,10 @@
 
 import os
 import string
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
@@ -12,11 +14,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fareloom.llm.batches import binary_rows, offsets_of, ranges, raw_bytes, stretches
+from fareloom.llm.batches import (
+    binary_rows,
+    offsets_of,
+    ranges,
+    raw_bytes,
+    release_memory,
+    stretches,
+)
 from fareloom.llm.words import Words
 
 CALL_BYTES = 1 << 12
 MAX_REMEMBERED_BYTES = 64 << 20
+IDLE_SECONDS = 3
 
 IdsAndOffsets = tuple[np.ndarray, np.ndarray]
 
@@ -100,10 +110,25 @@ class Encoder:
         self._ids, self._offsets = np.empty(0, "<u4"), np.zeros(1, np.int64)
 
 
-@lru_cache(maxsize=1)
-def encoder_for(vocabulary: Vocabulary) -> Encoder:
-    """One encoder per Python worker, which lasts from task to task."""
-    return Encoder(vocabulary)
+_RESTING: dict[Vocabulary, tuple[Encoder, threading.Timer]] = {}
+
+
+@contextmanager
+def borrowed_encoder(vocabulary: Vocabulary) -> Iterator[Encoder]:
+    """The Python worker's encoder, which lasts from task to task and goes when none follows."""
+
+    def dismiss() -> None:
+        _RESTING.pop(vocabulary, None)
+        release_memory()
+
+    encoder, timer = _RESTING.pop(vocabulary, None) or (Encoder(vocabulary), None)
+    if timer:
+        timer.cancel()
+    yield encoder
+    timer = threading.Timer(IDLE_SECONDS, dismiss)
+    timer.daemon = True
+    _RESTING[vocabulary] = encoder, timer
+    timer.start()
 
 
 def _stems_and_endings(words: pa.Array) -> pa.Array:

@@ -2,6 +2,7 @@ import math
 import os
 import random
 import string
+import time
 import zlib
 from collections import defaultdict
 from itertools import accumulate
@@ -118,3 +119,17 @@ def test_case_and_punctuation_never_change_the_ids_of_remembered_words():
     texts = ["".join(draw.choices(pieces, k=30)) for _ in range(3000)]
     ids, _ = Encoder(vocabulary).encode(pa.array(texts))
     assert ids.tolist() == [one for own in plain_ids(vocabulary, texts) for one in own]
+
+
+def test_a_worker_keeps_its_encoder_between_tasks_but_not_when_idle(monkeypatch):
+    vocabulary = recipe.vocabulary()
+
+    def borrow():
+        with tokens.borrowed_encoder(vocabulary) as encoder:
+            return encoder
+
+    first = borrow()
+    monkeypatch.setattr(tokens, "IDLE_SECONDS", 0)
+    assert borrow() is first
+    time.sleep(1)
+    assert borrow() is not first
