@@ -10,7 +10,7 @@ Every text is cut into non-overlapping blocks of half a window, so any window co
 3. *Cut.* Overlapping repeats are joined into maximal passages and taken out of the texts.
 
 Before each shuffle a task settles the repeats within its own slice, so even the commonest passage
-sends only one record from each slice to its shard. The texts are shuffled once, by id, and all
+sends only one record from each slice to its shard. The texts are shuffled once, by row, and all
 three steps read that shuffle. Fingerprints have at least 96 bits.
 """
 
@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareloom.llm.batches import (
@@ -32,21 +32,21 @@ from fareloom.llm.batches import (
     run_offsets,
 )
 from fareloom.llm.frames import ids_and_texts
+from fareloom.llm.ordering import with_row_key
 from fareloom.llm.parcels import Sharding
 from fareloom.llm.words import GOLDEN, Words, rolling_hashes, scramble
 from fareloom.session import shuffle_width
 from fareloom.workspace import store
 
 SHARD_TEXT_BYTES = 8 << 20
-LAST_ID = 2**63 - 1
 
-# A place is a word's number in its text; the upper half tells rows with the same id apart.
+# A doc is a row's key, and a place is a word's number in its text.
 # A settled record needs no lookup, and goes to any shard just to be passed on.
-LOCATION = [("shard", "<u4"), ("doc", "<i8"), ("place", "<i8"), ("settled", "?"), ("hash", "<u4")]
+LOCATION = [("shard", "<u4"), ("doc", "<i8"), ("place", "<i4"), ("settled", "?"), ("hash", "<u4")]
 ANCHOR = np.dtype([*LOCATION, ("is_block", "?")])
 EXTENSION = np.dtype([*LOCATION, ("check", "<u8")])
 
-RUNS = "doc long, start long, stop long"
+RUNS = "doc long, start int, stop int"
 RESULT = (
     "doc_id long, n_words long, n_removed long, "
     "repeats array<struct<start: long, stop: long>>, text string"
@@ -66,14 +66,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     if window < 1:
         raise ValueError("a window must have at least one word")
-    keyed = ids_and_texts(docs).withColumn("doc", F.coalesce("doc_id", F.lit(LAST_ID)))
+    keyed = with_row_key(ids_and_texts(docs), "doc")
     originals = store(_originals(keyed), "original-texts")
-    same_id = Window.partitionBy("doc").orderBy(F.asc_nulls_last("doc_id"), "text")
-    texts = (
-        keyed.repartition("doc")
-        .withColumn("tie", F.row_number().over(same_id).cast("long") - 1)
-        .join(originals.select("doc", F.lit(True).alias("is_original")), "doc", "left")
-    )
+    marks = originals.select("doc", F.lit(True).alias("is_original"))
+    texts = keyed.repartition("doc").join(marks, "doc", "left")
 
     width = shuffle_width(docs.sparkSession)
     n_bytes = originals.agg(F.sum("n_bytes")).first()[0] or 1
@@ -89,10 +85,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
 
 def _originals(keyed: DataFrame) -> DataFrame:
-    """The ids under which some text first appears. All windows of any other row are repeats."""
+    """The rows in which some text first appears. All windows of any other row are repeats."""
     first = F.min("doc").alias("doc"), F.min(F.octet_length("text")).alias("n_bytes")
     distinct = keyed.groupBy(F.unhex(F.sha2("text", 256))).agg(*first)
-    return distinct.groupBy("doc").agg(F.sum("n_bytes").alias("n_bytes"))
+    return distinct.select("doc", "n_bytes")
 
 
 def _by_document(runs: DataFrame) -> DataFrame:
@@ -108,7 +104,7 @@ def _anchors(index: Sharding, window: int, docs: pa.RecordBatch) -> np.ndarray:
     words, block = Words.of(docs["text"]), _block_words(window)
     starts, _ = words.window_starts(block)
     records = _located(index, docs, words, starts, rolling_hashes(words.hashes(), block)[starts])
-    records["is_block"] = records["place"].astype(np.uint32) % block == 0
+    records["is_block"] = records["place"] % block == 0
     return records
 
 
@@ -208,8 +204,7 @@ def _located(
     records = np.zeros(len(starts), sharding.dtype)
     records["shard"], records["hash"] = sharding.shard_of(hashes), hashes
     records["doc"] = np.repeat(docs["doc"].to_numpy(), counts)
-    shift = (docs["tie"].to_numpy() << 32) - words.offsets[:-1]
-    records["place"] = starts + np.repeat(shift, counts)
+    records["place"] = starts - np.repeat(words.offsets[:-1], counts)
     return records
 
 
@@ -237,9 +232,7 @@ def _word_ranges(docs: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.nda
     """The ``runs`` of each row, as ranges of the slice's words."""
     row = owners(offsets_of(docs["runs"].value_lengths().fill_null(0).to_numpy()))
     start, stop = (column.to_numpy() for column in docs["runs"].flatten().flatten())
-    tie = docs["tie"].to_numpy()[row]
-    own, shift = start >> 32 == tie, words.offsets[row] - (tie << 32)
-    return (start + shift)[own], (stop + shift)[own]
+    return start + words.offsets[row], stop + words.offsets[row]
 
 
 def _covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:

@@ -59,6 +59,13 @@ def test_texts_of_three_words_through_relayed_shards(spark, monkeypatch, configu
     assert_agrees(documents(spark, rows), rows, window)
 
 
+def test_most_rows_may_share_one_id_or_have_none(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    texts = [f"{prose(15, n)} {prose(25, -(n % 7))}" for n in range(90)]
+    rows = [((None, 40, n)[n % 3], text) for n, text in enumerate(texts + texts[:12])]
+    assert_agrees(documents(spark, rows), rows, 20)
+
+
 def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):
     docs = documents(spark, [(1, "a b c d\ne f"), (2, "é\n\nb c\td e\nx  y a b c")])
     first, second = sorted(tuples(remove_repeated_passages(docs, window=3)))
