@@ -6,21 +6,26 @@ valid if the machine ends in an accepting state. Markers that occur inside a tex
 text can forge a turn, and :func:`read_turns` gives back exactly what went in.
 
 A long conversation is cut into parts by turn number. Each part is run from every state at once, and
-only those small tables of end states are chained, so no task needs a whole conversation, and the
-texts are shuffled once.
+only those small tables of end states are chained, section by section. So no task needs a whole
+conversation, and the texts are shuffled once. A conversation whose turn numbers repeat too often to
+cut it is sorted and numbered afresh first.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fareloom.llm.frames import whole_text
+from fareloom.llm.frames import broadcast_if_few, whole_text
+from fareloom.llm.ordering import numbered_in_order
+from fareloom.workspace import store
 
 ESCAPE = "\\"
 TURNS_PER_PART = 256
+MAX_ROWS_PER_PART = 1024
+PARTS_PER_SECTION = 4096
 START, REJECTED = "start", "rejected"
 
 
@@ -93,17 +98,17 @@ def format_parts(turns: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     ``conv_id`` form one conversation. An empty table gives no rows.
     """
     role = F.coalesce("role", F.lit("")).alias("role")
-    place = F.struct("conv_id", F.expr(f"turn DIV {TURNS_PER_PART}").alias("part")).alias("place")
+    turns, reach = _cuttable(turns.select("conv_id", "turn", role, whole_text().alias("text")))
     order = F.isnull("turn").alias("unnumbered"), "turn", "role"
-    parts = turns.select(place, "turn", role, whole_text().alias("text")).groupBy("place")
+    parts = turns.withColumn("place", F.struct("conv_id", _part())).groupBy("place")
 
     def gathered(*fields: Column | str) -> DataFrame:
         return parts.agg(F.sort_array(F.collect_list(F.struct(*fields))).alias("turns"))
 
     segments = F.flatten(F.transform("turns", lambda one: _segments(one, template)))
     begun = F.array_prepend(segments, _segment(F.lit(template.beginning), False))
-    segments = F.when(F.col("number") == 0, begun).otherwise(segments).alias("segments")
-    judged = gathered(*order, "text").join(_verdicts(gathered(*order), template), "place")
+    segments = F.when(F.col("is_first"), begun).otherwise(segments).alias("segments")
+    judged = gathered(*order, "text").join(_verdicts(gathered(*order), reach, template), "place")
     return judged.select("place.*", "n_parts", "valid", segments)
 
 
@@ -153,8 +158,25 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def _verdicts(parts: DataFrame, template: Template) -> DataFrame:
-    """Each part's number in its conversation, and whether the machine accepts the whole."""
+def _part() -> Column:
+    return F.expr(f"turn DIV {TURNS_PER_PART}").alias("part")
+
+
+def _cuttable(turns: DataFrame) -> tuple[DataFrame, int]:
+    """The turns with numbers that give parts of bounded size, and how far from 0 those reach."""
+    sizes = turns.groupBy("conv_id", _part()).agg(F.count("*").alias("n"))
+    fullest, reach = sizes.agg(F.max("n"), F.max(F.abs("part"))).first()
+    if (fullest or 0) <= MAX_ROWS_PER_PART:
+        return turns, reach or 0
+    ids = sizes.where(F.col("n") > MAX_ROWS_PER_PART).selectExpr("conv_id AS crowded_id")
+    crowded = broadcast_if_few(store(ids.distinct(), "crowded-conversations"))
+    same_id = F.col("conv_id").eqNullSafe(F.col("crowded_id"))
+    renumbered = numbered_in_order(turns.join(crowded, same_id, "left_semi"), "turn")
+    return _cuttable(turns.join(crowded, same_id, "left_anti").unionByName(renumbered))
+
+
+def _verdicts(parts: DataFrame, reach: int, template: Template) -> DataFrame:
+    """For each ``place``: whether it ``is_first``, and its conversation's size and validity."""
 
     def step(state: Column, role: Column) -> Column:
         following = F.lit(REJECTED)
@@ -163,22 +185,39 @@ def _verdicts(parts: DataFrame, template: Template) -> DataFrame:
                 following = F.when((state == source) & (role == name), target).otherwise(following)
         return following
 
+    ends = _end_states("turns.role", step, template)
+    return _chained(parts.select("place.*", ends, F.lit(1).alias("size")), reach, template)
+
+
+def _chained(tables: DataFrame, reach: int, template: Template) -> DataFrame:
+    """Chain parts into sections, and those in turn, until one is left. Hand its verdict back."""
+
     def cross(state: Column, part: Column) -> Column:
         return F.coalesce(part["ends"][state], F.lit(REJECTED))
 
-    states = F.lit(list(template.transitions))
-    ends = F.transform(states, lambda state: F.aggregate("turns.role", state, step))
-    tables = parts.select("place.*", F.map_from_arrays(states, ends).alias("ends"))
-    valid = F.aggregate("chain", F.lit(START), cross).isin(*template.accepting)
-    return (
-        tables.groupBy("conv_id")
-        .agg(_by_part("ends").alias("chain"))
-        .withColumns({"valid": valid, "n_parts": F.size("chain")})
-        .selectExpr("conv_id", "valid", "n_parts", "posexplode(chain.part) AS (number, part)")
-        .selectExpr("struct(conv_id, part) AS place", "number", "n_parts", "valid")
+    chained = _by_part("ends").alias("chain"), F.sum("size").alias("size")
+    if reach < PARTS_PER_SECTION:
+        valid = F.aggregate("chain", F.lit(START), cross).isin(*template.accepting)
+        verdict = {"valid": valid, "n_parts": F.col("size"), "is_first": F.lit(True)}
+        judged = tables.groupBy("conv_id").agg(*chained).withColumns(verdict)
+    else:
+        section = F.expr(f"struct(conv_id, part DIV {PARTS_PER_SECTION} AS part) AS place")
+        sections = store(tables.groupBy(section).agg(*chained), "conversation-sections")
+        as_parts = sections.select("place.*", _end_states("chain", cross, template), "size")
+        verdicts = _chained(as_parts, reach // PARTS_PER_SECTION, template)
+        judged = sections.join(verdicts, "place").withColumn("conv_id", F.col("place.conv_id"))
+    return judged.selectExpr("*", "posexplode(chain.part) AS (number, part)").selectExpr(
+        "struct(conv_id, part) AS place", "is_first AND number = 0 AS is_first", "n_parts", "valid"
     )
 
 
+def _end_states(steps: str, move: Callable[[Column, Column], Column], template: Template) -> Column:
+    """A map from every state to the one that the array ``steps`` leads to from there."""
+    states = F.lit(list(template.transitions))
+    ends = F.transform(states, lambda state: F.aggregate(steps, state, move))
+    return F.map_from_arrays(states, ends).alias("ends")
+
+
 def _by_part(name: str) -> Column:
     return F.array_sort(
         F.collect_list(F.struct("part", name)),

@@ -47,6 +47,37 @@ def test_the_machine_judges_turn_order_across_parts(spark, monkeypatch):
     assert max(len(part.segments) for part in parts) == 1 + 3 * 3
 
 
+def test_the_verdict_passes_through_several_levels_of_sections(spark, monkeypatch):
+    monkeypatch.setattr(chat, "TURNS_PER_PART", 3)
+    monkeypatch.setattr(chat, "PARTS_PER_SECTION", 4)
+    alternating = [(n, ("user", "assistant")[n % 2], str(n)) for n in range(-20, 100)]
+    said = {1: alternating, 2: alternating[:70] + alternating[71:], 3: alternating[:2]}
+    said[None] = [*alternating[:-1], (None, "assistant", "last")]
+    rows = [(key, *turn) for key, turns in said.items() for turn in turns]
+    found = format_conversations(turns_of(spark, rows)).collect()
+    assert {row.conv_id: row.valid for row in found} == {1: True, 2: False, 3: True, None: True}
+    for row in found:
+        assert row.text.rindex("<s>") == 0
+        assert [one.text for one in row.segments[2::3]] == [text for *_, text in said[row.conv_id]]
+
+
+def test_a_conversation_whose_turn_numbers_repeat_is_still_cut_into_parts(spark, monkeypatch):
+    monkeypatch.setattr(chat, "TURNS_PER_PART", 8)
+    monkeypatch.setattr(chat, "MAX_ROWS_PER_PART", 16)
+    crowd = [(0, "assistant", f"{n:03}") for n in range(50)] + [(0, "user", "again")] * 50
+    crowd += [(1, "assistant", "next")] + [(None, "user", "unnumbered")] * 30
+    rows = [(None, *turn) for turn in crowd[::-1]] + [(1, 0, "user", "q"), (1, 1, "assistant", "a")]
+    parts = format_parts(turns_of(spark, rows)).orderBy("part").collect()
+    own = [part for part in parts if part.conv_id is None]
+    assert {(part.conv_id, part.valid, part.n_parts) for part in parts} == {
+        (None, False, len(own)),
+        (1, True, 1),
+    }
+    assert max(len(part.segments) for part in own) <= 1 + 3 * 8
+    segments = [segment.text for part in own for segment in part.segments]
+    assert segments[2::3] == [text for *_, text in crowd]
+
+
 def test_texts_made_of_markers_and_their_halves_come_back_unchanged(spark):
     draw = random.Random(0)
     pieces = [*INSTRUCT.markers, "\\", "[", "<", "/s>", "INST]", "$1", "\n", "\r", "🚕", ""]
