@@ -6,7 +6,7 @@ when they are due. A source's documents stand in a fixed random order, repeated
 target needs; inverting the running integral at the middle of a document gives that copy its
 position. Sorted by position, any stretch of the mix follows the schedules.
 
-Planning shuffles only word counts, and no source is ever gathered in one task.
+Planning shuffles only word counts, and no source or repeated row is gathered in one task.
 """
 
 import math
@@ -19,12 +19,17 @@ from pyspark.sql import functions as F
 
 from fareloom.config import SEED
 from fareloom.llm.frames import WORD, let, literal_table, whole_text
+from fareloom.operators.keys import COPY, number_copies
 from fareloom.session import shuffle_width
 from fareloom.workspace import store
 
 # The plan has a row per source and is broadcast. More sources than this are refused.
 MAX_SOURCES = 100_000
 LANES_PER_PARTITION = 8
+# Identical rows get their text in runs of this many, each of which may go to another task.
+ROWS_PER_RUN = 10_000
+
+CONTENT = ("row_hash", "id_hash")
 
 PLAN_SCHEMA = (
     "source: string, source_number: int, source_size: long, target: double, n_lanes: int, "
@@ -125,28 +130,42 @@ def mix_sources(docs: DataFrame, curriculum: Curriculum, position: str | None =
     Rows keep all their columns. The position is added under the name ``position`` if one is given.
     Of rows that agree in id, source and text, one stands in for all.
     """
-    key = "ticket", "id_hash"
-    id_hash = F.xxhash64("doc_id").alias("id_hash")
-    plan = _with_positions(_sized(docs, curriculum), curriculum)
-    rows = docs.select(F.struct("*").alias("doc"), _ticket(curriculum), id_hash).dropDuplicates(key)
-    copies = plan.select("ticket", id_hash, F.explode("positions").alias("position"))
-    ordered = rows.join(copies, list(key)).orderBy("position", *key)
+    sized = _sized(docs, curriculum)
+    copies = _with_positions(sized, curriculum).select(
+        *CONTENT, "run", F.explode("positions").alias("position")
+    )
+    rows = docs.select(F.struct("*").alias("doc"), *_content(curriculum)).dropDuplicates(CONTENT)
+    mixed = rows.join(copies.where("run = 0"), list(CONTENT))
+    later_runs = sized.where("run > 0").select(*CONTENT, "run")
+    if not later_runs.isEmpty():
+        spread = rows.join(later_runs.distinct(), list(CONTENT)).repartition(
+            shuffle_width(docs.sparkSession), *later_runs.columns
+        )
+        mixed = mixed.unionByName(spread.join(copies, later_runs.columns))
+    ordered = mixed.orderBy("position", *CONTENT)
     names = [name for name in docs.columns if position is None or name.lower() != position.lower()]
     added = [] if position is None else [F.col("position").alias(position)]
     return ordered.select(*(F.col("doc")[name].alias(name) for name in names), *added)
 
 
-def _ticket(curriculum: Curriculum) -> Column:
-    """A row's place in the fixed random order of its source."""
+def _content(curriculum: Curriculum) -> list[Column]:
+    """Two hashes on which the rows with the same id, source and text agree."""
     parts = F.lit(curriculum.seed), "doc_id", F.isnull("source"), "source", whole_text()
-    return F.xxhash64(*parts).alias("ticket")
+    return [F.xxhash64(*parts).alias("row_hash"), F.xxhash64("doc_id").alias("id_hash")]
 
 
 def _sized(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
-    """Each row's id, source, word count and ticket, stored so that words are counted once."""
+    """Each row's id, source, word count, ticket and run, stored so that words are counted once.
+
+    A ticket is a place in the fixed random order of a source. Identical rows get different ones,
+    which spreads them over the tasks and over the course of training.
+    """
     source = F.col("source").cast("string").alias("source")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
-    return store(docs.select("doc_id", source, size, _ticket(curriculum)), "word-counts")
+    counted = docs.select("doc_id", source, size, *_content(curriculum))
+    ticket = f"if({COPY} = 0, row_hash, xxhash64(row_hash, {COPY})) AS ticket"
+    run = f"{COPY} DIV {ROWS_PER_RUN} AS run"
+    return store(number_copies(counted).selectExpr(*counted.columns, ticket, run), "word-counts")
 
 
 def _with_positions(sized: DataFrame, curriculum: Curriculum) -> DataFrame:

@@ -95,6 +95,15 @@ def test_odd_rows_give_one_plan_at_any_width_and_the_mix_obeys_it(spark, configu
     assert_same_rows(plan_mix(documents(spark, rows[::-1], 5), EVEN), [tuple(row) for row in plan])
 
 
+def test_a_much_repeated_row_is_spread_over_training_and_loses_no_copy(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "ROWS_PER_RUN", 30)
+    rows = [(n, prose(3, n)) for n in range(400)] + [(None, "again and again")] * 200
+    twice = Curriculum(EVEN.schedule_of, budget=2)
+    mix = tuples(mix_sources(documents(spark, rows), twice).select("doc_id", "text"))
+    assert Counter(mix) == Counter(2 * rows)
+    assert all(40 < mix[start : start + 200].count(rows[-1]) < 95 for start in range(0, 1200, 200))
+
+
 def test_an_empty_table(spark):
     docs = documents(spark, [])
     assert plan_mix(docs, EVEN).count() == mix_sources(docs, EVEN).count() == 0
