@@ -162,10 +162,10 @@ def _sized(docs: DataFrame, curriculum: Curriculum) -> DataFrame:
     """
     source = F.col("source").cast("string").alias("source")
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
-    counted = docs.select("doc_id", source, size, *_content(curriculum))
+    counted = store(docs.select("doc_id", source, size, *_content(curriculum)), "word-counts")
     ticket = f"if({COPY} = 0, row_hash, xxhash64(row_hash, {COPY})) AS ticket"
     run = f"{COPY} DIV {ROWS_PER_RUN} AS run"
-    return store(number_copies(counted).selectExpr(*counted.columns, ticket, run), "word-counts")
+    return store(number_copies(counted).selectExpr(*counted.columns, ticket, run), "tickets")
 
 
 def _with_positions(sized: DataFrame, curriculum: Curriculum) -> DataFrame:
