@@ -4,12 +4,17 @@ from collections.abc import Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from fareloom.session import with_settings
 from fareloom.sources import files
 
+# How many partitions a task writes side by side, and how much it buffers for each of them.
+SIDE_BY_SIDE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+ROW_GROUP_BYTES = 16 * 2**20
+
 
 def read_table(spark: SparkSession, location: str, schema: StructType | None = None) -> DataFrame:
     """Read a Parquet file or folder. With a ``schema``, the folder may also be empty."""
@@ -23,14 +28,14 @@ def write_table(
     """Write a Parquet table, by default in place of an earlier one, and return it as stored."""
     if mode == "overwrite":
         files.require_replaceable(rows.sparkSession, location)
-    rows.write.parquet(location, mode=mode, partitionBy=list(partition_by) or None)
+    _writer(rows, partition_by).parquet(location, mode=mode)
     return read_table(rows.sparkSession, location, rows.schema)
 
 
 def replace_partitions(rows: DataFrame, location: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions of a table that ``rows`` has rows for, and leave the others alone."""
-    writer = rows.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(location, mode="overwrite", partitionBy=list(partition_by) or None)
+    writer = _writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
+    writer.parquet(location, mode="overwrite")
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -50,3 +55,16 @@ def report_table(spark: SparkSession, rows: Sequence[Mapping[str, Any]], schema:
     """
     struct = StructType.fromDDL(schema)
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
+
+
+def _writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    """A writer whose tasks pass each row straight to the open file of its partition.
+
+    By default a task first sorts all its rows by partition, which takes about ten times their
+    stored size in memory. Here it sorts only the rows left once it has opened all the files it may.
+    """
+    if not partition_by:
+        return rows.write
+    if any(rows.sparkSession.conf.get(name) != value for name, value in SIDE_BY_SIDE.items()):
+        rows = with_settings(rows, SIDE_BY_SIDE)
+    return rows.write.partitionBy(*partition_by).option("parquet.block.size", ROW_GROUP_BYTES)

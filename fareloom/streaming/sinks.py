@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from fareloom.functions.columns import all_of
 from fareloom.session import SHUFFLE_WIDTH, shuffle_width, with_settings
 from fareloom.sources import files
-from fareloom.sources.tables import read_table, replace_partitions, write_table
+from fareloom.sources.tables import SIDE_BY_SIDE, read_table, replace_partitions, write_table
 
 PERIOD = "period"
 
@@ -101,7 +101,8 @@ def upsert_groups(
         upsert_batch(changes, batch_id, keys, output)
 
     width = min(shuffle_width(groups.sparkSession), max_state_stores)
-    writer = with_settings(dated, {SHUFFLE_WIDTH: width}).writeStream
+    # With the writer's settings already in place, no batch needs a session of its own.
+    writer = with_settings(dated, {SHUFFLE_WIDTH: width} | SIDE_BY_SIDE).writeStream
     return _start(groups, writer.outputMode("update").foreachBatch(write), output)
 
 
