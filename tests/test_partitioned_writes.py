@@ -3,9 +3,9 @@
 import pyarrow.parquet as pq
 import pytest
 
-from fareloom.queries.catalog import all_queries
+from fareloom.queries.catalog import all_queries, statement_of
 from fareloom.sources.tables import read_table, replace_partitions, write_table
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.task_memory import mixed_months, with_sort_memory
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
@@ -45,3 +45,10 @@ def test_the_scaling_report_stores_its_months_without_a_sort(spark, tmp_path):
     report, memory = with_sort_memory(spark, tmp_path / "log", lambda: query(spark, data))
     assert memory == 0
     assert {row.n_files: row.n_rows for row in report.collect()} == {1: 20, 4: 80, 16: 440, 24: 840}
+
+
+def test_missing_months_are_appended_without_a_sort(spark, tmp_path):
+    query, data = all_queries()["append_missing_months"], mixed_months(tmp_path / "data")
+    result, memory = with_sort_memory(spark, tmp_path / "log", lambda: query(spark, data))
+    assert memory == 0
+    assert_matches_sql(result, statement_of(query), data)
