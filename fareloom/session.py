@@ -2,7 +2,9 @@
 
 import uuid
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
@@ -40,7 +42,11 @@ def with_settings(rows: DataFrame, settings: Mapping[str, str | int]) -> DataFra
     """The same table or stream in a copy of its session with other settings."""
     spark, view = rows.sparkSession, f"rows_{uuid.uuid4().hex}"
     own = spark.newSession()
-    for name, value in (spark.conf.getAll | dict(settings)).items() - own.conf.getAll.items():
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        # The session of a stream's batch also lists settings that are fixed for the application.
+        with suppress(AnalysisException):
+            own.conf.set(name, value)
+    for name, value in settings.items():
         own.conf.set(name, value)
     # Dropping a view uncaches its plan, which must therefore not be the caller's own.
     rows.where("true").createGlobalTempView(view)
