@@ -52,3 +52,10 @@ def test_missing_months_are_appended_without_a_sort(spark, tmp_path):
     result, memory = with_sort_memory(spark, tmp_path / "log", lambda: query(spark, data))
     assert memory == 0
     assert_matches_sql(result, statement_of(query), data)
+
+
+def test_reissued_months_are_replaced_without_a_sort(spark, tmp_path):
+    query, data = all_queries()["replace_reissued_months"], mixed_months(tmp_path / "data")
+    result, memory = with_sort_memory(spark, tmp_path / "log", lambda: query(spark, data))
+    assert memory == 0
+    assert_matches_sql(result, statement_of(query), data)
