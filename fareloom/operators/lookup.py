@@ -35,13 +35,15 @@ def broadcast_if_small(rows: DataFrame, n_rows: int) -> DataFrame:
 def keep_listed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows whose key is in ``keys``, a table of distinct values in a column of the same name.
 
-    A few keys become a filter, which lets the scan skip whole files and row groups.
+    A few keys become a filter, which lets the scan skip whole files and row groups. More are
+    broadcast as long as their number allows, so that the rows need no shuffle or sort.
     """
     (key,) = keys.columns
     listed = [value for (value,) in keys.take(MAX_LISTED_KEYS + 1)]
     if len(listed) <= MAX_LISTED_KEYS:
         return rows.where(F.col(key).isin(listed))
-    return rows.join(materialize(keys), key, "semi")
+    keys = materialize(keys)
+    return rows.join(broadcast_if_small(keys, keys.count()), key, "semi")
 
 
 def align_key(

@@ -8,7 +8,7 @@ from fareloom.config import SOURCE_FILE
 from fareloom.functions.columns import quoted, require_columns
 from fareloom.operators.lookup import keep_listed
 from fareloom.sources import files
-from fareloom.sources.tables import read_table, replace_partitions, write_table
+from fareloom.sources.tables import read_table, regroup_if_mixed, replace_partitions, write_table
 from fareloom.workspace import materialize
 
 _LEDGER_SCHEMA = StructType([StructField(SOURCE_FILE, StringType())])
@@ -19,8 +19,8 @@ class MonthlyTable:
 
     A delivery overwrites the partitions of its own files and only then enters them in the ledger.
     After a stop at any point, applying it again leaves each file whole and there once. Rows are
-    never shuffled, so a large month is written by as many tasks as read it, and stored rows are
-    not read at all. One writer may work on a table at a time.
+    shuffled only if a task reads dozens of files, a large month is always written by many tasks,
+    and stored rows are not read at all. One writer may work on a table at a time.
     """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
@@ -98,7 +98,7 @@ class MonthlyTable:
         )
 
     def _write(self, rows: DataFrame, names: DataFrame) -> None:
-        replace_partitions(rows, self._rows, [SOURCE_FILE])
+        replace_partitions(regroup_if_mixed(rows, [SOURCE_FILE]), self._rows, [SOURCE_FILE])
         write_table(_new_names(names), self._ledger, mode="append")
 
 

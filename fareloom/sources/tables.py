@@ -5,6 +5,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -12,7 +13,8 @@ from fareloom.session import with_settings
 from fareloom.sources import files
 
 # How many partitions a task writes side by side, and how much it buffers for each of them.
-SIDE_BY_SIDE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+MAX_OPEN_FILES = 32
+SIDE_BY_SIDE = {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES)}
 ROW_GROUP_BYTES = 16 * 2**20
 
 
@@ -38,6 +40,19 @@ def replace_partitions(rows: DataFrame, location: str, partition_by: Sequence[st
     writer.parquet(location, mode="overwrite")
 
 
+def regroup_if_mixed(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """The same rows, in tasks that can write them by partition with little memory.
+
+    A task that meets more partitions than it may keep open would sort nearly all it reads. If a
+    scan of the partition columns finds such a task, the rows are shuffled by partition. Adaptive
+    execution splits large partitions and merges small ones, so each task then gets about the
+    advisory partition size, however large the table or any one partition is.
+    """
+    met = rows.select(F.spark_partition_id().alias("task"), F.struct(*partition_by)).distinct()
+    crowded = met.groupBy("task").count().where(F.col("count") >= MAX_OPEN_FILES)
+    return rows if crowded.isEmpty() else rows.hint("rebalance", *partition_by)
+
+
 def table_location(data_dir: str, name: str) -> str:
     """Where a data folder keeps the named table."""
     return files.child(data_dir, f"{name}.parquet")

@@ -13,6 +13,9 @@ YEAR = [f"yellow_tripdata_2026-{month:02}.parquet" for month in range(1, 13)]
 # Tasks that write fewer rows than this write a ledger or a report.
 FEWEST_TRIPS = 100
 
+# Unless this is off, the few rows of a test all meet in one task after any shuffle.
+MERGE_SMALL_TASKS = "spark.sql.adaptive.coalescePartitions.enabled"
+
 
 def mixed_months(folder: Path) -> str:
     """A data folder of made-up trips, in each table of which twelve files take turns."""
@@ -25,6 +28,21 @@ def mixed_months(folder: Path) -> str:
     )
 
 
+def mixed_years(folder: Path) -> str:
+    """A data folder of made-up trips, whose tables mix more files than a task may keep open."""
+
+    def trips_of(*years: str) -> list[dict]:
+        names = [name.replace("2026", year) for year in years for name in YEAR]
+        return plain_trips(FEWEST_TRIPS * len(names), names)
+
+    return write_data_dir(
+        folder,
+        trips=trips_of("2024", "2025", "2026"),
+        trips_legacy=trips_of("2021", "2022", "2023"),
+        trips_incoming=trips_of("2026", "2027", "2028", "2029"),
+    )
+
+
 def with_sort_memory(spark, folder: Path, job: Callable[[], DataFrame]) -> tuple[DataFrame, int]:
     """The result of ``job``, and the most bytes of execution memory in a task that wrote trips."""
     folder.mkdir()

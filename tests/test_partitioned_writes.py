@@ -4,9 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from fareloom.queries.catalog import all_queries, statement_of
-from fareloom.sources.tables import read_table, replace_partitions, write_table
+from fareloom.sources.tables import read_table, regroup_if_mixed, replace_partitions, write_table
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.task_memory import mixed_months, with_sort_memory
+from tests.task_memory import MERGE_SMALL_TASKS, mixed_months, mixed_years, with_sort_memory
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -59,3 +59,28 @@ def test_reissued_months_are_replaced_without_a_sort(spark, tmp_path):
     result, memory = with_sort_memory(spark, tmp_path / "log", lambda: query(spark, data))
     assert memory == 0
     assert_matches_sql(result, statement_of(query), data)
+
+
+@pytest.mark.parametrize("month", ["id % 31", "id DIV 10"])
+def test_rows_are_not_shuffled_while_each_task_can_keep_its_partitions_open(spark, month):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id", f"{month} AS month")
+    assert regroup_if_mixed(rows, ["month"]) is rows
+
+
+def test_regrouping_keeps_every_row_and_spreads_a_large_partition(spark, configure, tmp_path):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    month = "if(id % 3 = 0, nullif(id % 32, 31), 0) AS month"
+    rows = spark.range(0, 24_000, 1, 4).selectExpr("id DIV 2 AS ride", month)
+    stored = write_table(regroup_if_mixed(rows, ["month"]), str(tmp_path), ["month"])
+    assert_same_rows(stored, rows)
+    n_parts = {folder.name: len(list(folder.glob("part-*"))) for folder in tmp_path.glob("month=*")}
+    assert n_parts["month=0"] > 1
+    assert min(n_parts.values()) == 1
+
+
+def test_years_of_mixed_months_are_appended_without_a_sort(spark, configure, tmp_path):
+    configure(MERGE_SMALL_TASKS, "false")
+    query, data = all_queries()["append_missing_months"], mixed_years(tmp_path / "data")
+    result, memory = with_sort_memory(spark, tmp_path / "log", lambda: query(spark, data))
+    assert memory == 0
+    assert_matches_sql(result, statement_of(query), data)

@@ -110,6 +110,14 @@ def test_a_derived_table_is_broadcast_only_within_its_bound(spark, configure, ex
         assert ("Broadcast" in plan) == expected
 
 
+def test_more_keys_than_a_filter_takes_need_no_shuffle_of_the_rows(spark, configure, explain):
+    configure("spark.sql.autoBroadcastJoinThreshold", "1")
+    n_keys = lookup.MAX_LISTED_KEYS + 1
+    kept = lookup.keep_listed(spark.range(5000), spark.range(n_keys))
+    assert not {"Exchange", "Sort"} & set(steps(explain(kept)))
+    assert kept.count() == n_keys
+
+
 def test_reading_one_stored_file_skips_the_others(spark, tmp_path, explain):
     table = MonthlyTable(spark, str(tmp_path))
     table.replace_files(frame_of(spark, source_file=["jan", "feb"], fare=[1, 2]))
