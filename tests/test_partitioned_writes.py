@@ -84,3 +84,11 @@ def test_years_of_mixed_months_are_appended_without_a_sort(spark, configure, tmp
     result, memory = with_sort_memory(spark, tmp_path / "log", lambda: query(spark, data))
     assert memory == 0
     assert_matches_sql(result, statement_of(query), data)
+
+
+def test_years_of_mixed_months_are_replaced_without_a_sort(spark, configure, tmp_path):
+    configure(MERGE_SMALL_TASKS, "false")
+    query, data = all_queries()["replace_reissued_months"], mixed_years(tmp_path / "data")
+    result, memory = with_sort_memory(spark, tmp_path / "log", lambda: query(spark, data))
+    assert memory == 0
+    assert_matches_sql(result, statement_of(query), data)
